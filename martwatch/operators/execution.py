@@ -1,6 +1,6 @@
 """Computing something once for several consumers, and running independent actions together."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -18,13 +18,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def share(rows: DataFrame) -> DataFrame:
+def share(rows: DataFrame, clustered_by: Sequence[str] = ()) -> DataFrame:
     """Let all branches of one plan reuse the shuffle that produces `rows`.
 
     Spark reuses a shuffle only if the branches ask for exactly the same one, which they no longer do
     once each has pushed its own filters and columns into it. Nothing is pushed through a generator.
+    The columns `clustered_by` bypass it, so that Spark still knows the rows to be partitioned by them.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    others = ", ".join(f"`{column}`" for column in rows.columns if column not in clustered_by)
+    return rows.selectExpr(f"inline(array(struct({others})))", *clustered_by)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

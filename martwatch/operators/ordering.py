@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from martwatch.operators.execution import materialize
 
-MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS = 100_000
+# Group sizes are judged from a sample in which a group of the maximum size has this many rows.
+SAMPLED_GROUP_ROWS = 50
 RANGE_COLUMN = "_range"
 
 
@@ -29,16 +31,27 @@ class Ordering:
     slices: Column | None
 
 
+def sizing_sample(rows: DataFrame) -> DataFrame:
+    """The sample for `has_large_group`. It only ever chooses a plan; results come from all rows."""
+    return rows.sample(min(1.0, SAMPLED_GROUP_ROWS / MAX_GROUP_ROWS), seed=0)
+
+
+def has_large_group(sample: DataFrame, by: Sequence[str]) -> bool:
+    """Whether a `sizing_sample` points to a group of more than MAX_GROUP_ROWS."""
+    large = F.col("count") > min(SAMPLED_GROUP_ROWS, MAX_GROUP_ROWS)
+    return not sample.groupBy(*by).count().where(large).isEmpty()
+
+
 def slice_large_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 ) -> tuple[DataFrame, Ordering]:
     """Find an `Ordering` for rows whose order has no natural slices, such as hours.
 
-    If some group has more than MAX_GROUP_ROWS, the slices are Spark's sampled sort ranges, which are
-    even for any distribution. They are stored with the rows, in RANGE_COLUMN, since a second sample
-    would cut elsewhere.
+    If some group is large, the slices are Spark's sampled sort ranges, which are even for any
+    distribution. They are stored with the rows, in RANGE_COLUMN, since a second sample would cut
+    elsewhere.
     """
-    if rows.groupBy(*by).count().where(F.col("count") > MAX_GROUP_ROWS).isEmpty():
+    if not has_large_group(sizing_sample(rows), by):
         return rows, Ordering(by, order, None)
     ranged = rows.repartitionByRange(*by, *order).withColumn(RANGE_COLUMN, F.spark_partition_id())
     return materialize(ranged), Ordering(by, order, F.col(RANGE_COLUMN))

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.documents import json_object
+from martwatch.operators.execution import share
 from martwatch.operators.rows import latest_rows
 from martwatch.operators.statistics import count_values
 from martwatch.plans.metrics.dictionary import ACTIVE_EXECUTORS
 from martwatch.plans.metrics.series import BUCKET, ROLL_UP
 from martwatch.plans.pricing import USD_PER_DPU_HOUR, billed_worker
-from martwatch.plans.runs.events import CONTAINER_START, LOG_ORDER, parse_lines
-from martwatch.plans.runs.records import node_events
+from martwatch.plans.runs.events import CONTAINER_START, LOG_ORDER, delivered_events, parse_lines
 
 RUN_SETTINGS = ("worker_type", "workers", "glue_session_id", "command", "region")
 START_LINE_SCHEMA = ", ".join(f"{field} string" for field in ("event", *RUN_SETTINGS))
@@ -55,22 +55,26 @@ def cost_by_entity(series: DataFrame, settings: DataFrame) -> DataFrame:
     return preferred.select("entity", *_priced(), "avg_executors", "peak_executors")
 
 
-def cost_and_outcomes(events: DataFrame, series: DataFrame) -> DataFrame:
+def cost_and_outcomes(lines: DataFrame, series: DataFrame) -> DataFrame:
     """Each session's containers, passed and failed finishes, and cost, which is null without metrics.
 
     A container belongs to the session that its last start line names.
     """
-    starts = latest_rows(events.where(F.col("code") == CONTAINER_START), ["log_stream"], LOG_ORDER)
-    containers = starts.select("log_stream", *LOG_ORDER, json_object("detail", START_LINE_SCHEMA).alias("settings"))
-    outcomes = node_events(events).groupBy("log_stream").agg(*count_values("status", {"passed": "OK", "failed": "error"}))
+    is_start = F.col("code") == CONTAINER_START
+    counted = F.col("status").isin("OK", "error") & (F.col("unique_id") != "")
+    events = delivered_events(lines).where(is_start | counted)
+    events = share(events.select(*LOG_ORDER, "log_stream", "status", F.when(is_start, F.col("detail")).alias("line")).distinct())
+    starts = latest_rows(events.where(F.isnotnull("line")), ["log_stream"], LOG_ORDER)
+    containers = starts.select("log_stream", *LOG_ORDER, json_object("line", START_LINE_SCHEMA).alias("settings"))
+    outcomes = events.groupBy("log_stream").agg(*count_values("status", {"passed": "OK", "failed": "error"}))
     sessions = (
         containers.where("settings.glue_session_id != ''")
-        .join(outcomes, "log_stream", "left")
+        .join(outcomes, "log_stream")
         .groupBy(F.col("settings.glue_session_id").alias("session_id"))
         .agg(
             F.count("*").alias("containers"),
-            F.coalesce(F.sum("passed"), F.lit(0)).alias("passed"),
-            F.coalesce(F.sum("failed"), F.lit(0)).alias("failed"),
+            F.sum("passed").alias("passed"),
+            F.sum("failed").alias("failed"),
             billed_worker(F.max_by("settings.worker_type", F.struct(*LOG_ORDER))).alias("worker"),
         )
     )

@@ -6,7 +6,6 @@ from martwatch.functions.times import ALL_TIME, TimeWindow
 from martwatch.plans.metrics import cost, sizing, summaries
 from martwatch.plans.metrics.dictionary import enrich
 from martwatch.plans.metrics.series import SessionNaming, session_series
-from martwatch.plans.runs.events import run_events
 from martwatch.sources.inputs import read_input
 
 
@@ -65,5 +64,4 @@ def entity_dpu_cost(spark: SparkSession, source: str) -> DataFrame:
 
 def session_cost_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """What each build session cost and how its nodes ended."""
-    events = run_events(read_input(spark, source, "run_log_lines"))
-    return cost.cost_and_outcomes(events, session_metric_series(spark, source))
+    return cost.cost_and_outcomes(read_input(spark, source, "run_log_lines"), session_metric_series(spark, source))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwatch.functions.documents import json_object
 from martwatch.functions.text import first_filled, last_part, or_empty
 from martwatch.functions.times import ALL_TIME, TimeWindow, parse_instant
-from martwatch.operators.execution import share
+from martwatch.operators.rows import latest_rows
 
 # The codes by which the build tool marks its events.
 NODE_START = "Q011"
@@ -33,7 +33,7 @@ LINE_SCHEMA = """
         run_result struct<message string>, description string, exc string, stat_line string>"""
 
 # Columns of an event that only the jobs built on events need.
-EVENT_PAYLOAD = ("status", "detail")
+EVENT_PAYLOAD = ("status", "detail", "node_key")
 
 
 def mentions(*words: str) -> Column:
@@ -77,53 +77,58 @@ def delivered_events(lines: DataFrame) -> DataFrame:
 
     `status` is the outcome of a finish and null for other events. `detail` is the error text of a
     failed finish, the closing message of the run totals, or the whole line of a container start.
+    `node_key` is a hash shared by all events that have to meet to pair and classify a node.
     """
-    parsed = parse_lines(lines, '"Q0', RUN_TOTALS, CONTAINER_START)
     container = F.col("event").eqNullSafe(CONTAINER_START)
     of_invocation = F.col("info.code").isin(*INVOCATION_CODES) & (F.col("info.invocation_id") != "")
-    events = parsed.where(container | of_invocation).withColumns(
-        {
-            "code": F.when(container, CONTAINER_START).otherwise(F.col("info.code")),
-            "info": F.when(~container, F.col("info")),
-            "data": F.when(~container, F.col("data")),
-        }
+    events = (
+        parse_lines(lines, '"Q0', RUN_TOTALS, CONTAINER_START)
+        .where(container | of_invocation)
+        .withColumns(
+            {
+                "code": F.when(container, CONTAINER_START).otherwise(F.col("info.code")),
+                "info": F.when(~container, F.col("info")),
+                "data": F.when(~container, F.col("data")),
+            }
+        )
     )
     code, stamp = F.col("code"), F.col("info.ts")
-    events = events.withColumn("status", F.when(code.isin(*FINISH_CODES), outcome_of(F.col("data.node_info.node_status"))))
+    invocation_id, unique_id = or_empty("info.invocation_id"), or_empty("data.node_info.unique_id")
+    status = F.when(code.isin(*FINISH_CODES), outcome_of(F.col("data.node_info.node_status")))
     usual_type = F.when(code == TEST_RESULT, "test").when(code.isin(NODE_START, NODE_FINISH), "model")
     result_text = F.when(code == NODE_FINISH, F.col("data.run_result.message"))
     detail = (
-        F.when(code == CONTAINER_START, F.col("message"))
+        F.when(container, F.col("message"))
         .when(code == RUN_TOTALS, F.coalesce("data.stat_line", "info.msg"))
-        .when(F.col("status") == "error", first_filled(result_text, "data.description", "info.msg"))
+        .when(status == "error", first_filled(result_text, "data.description", "info.msg"))
     )
     return events.select(
         "event_id",
         "logged_at",
         "log_stream",
         "code",
-        or_empty("info.invocation_id").alias("invocation_id"),
+        invocation_id.alias("invocation_id"),
         F.when(stamp.isNull(), F.col("logged_at")).otherwise(parse_instant(stamp)).alias("event_time"),
         or_empty("info.thread_name").alias("thread_name"),
-        or_empty("data.node_info.unique_id").alias("unique_id"),
+        unique_id.alias("unique_id"),
+        last_part(unique_id).alias("model_name"),
+        entity_of(unique_id).alias("entity"),
         or_empty("data.node_info.resource_type", usual_type).alias("resource_type"),
         or_empty("data.node_info.materialized").alias("materialized"),
-        "status",
+        status.alias("status"),
         or_empty(detail).alias("detail"),
+        F.xxhash64(invocation_id, last_part(unique_id), F.when(container, F.col("event_id"))).alias("node_key"),
     )
 
 
-def with_node_names(events: DataFrame) -> DataFrame:
-    """Add `model_name` and `entity` right after the `unique_id` that they come from."""
-    unique_id, columns = F.col("unique_id"), events.columns
-    cut = columns.index("unique_id") + 1
-    names = [last_part(unique_id).alias("model_name"), entity_of(unique_id).alias("entity")]
-    return events.select(*columns[:cut], *names, *columns[cut:])
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each event once. Copies are dropped within each input partition before the shuffle."""
+    return latest_rows(events, ["event_id"], ["logged_at"])
 
 
 def run_events(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:
-    """One row per run event logged in the window. Whatever is built on them parses the lines once."""
-    return with_node_names(share(delivered_events(lines.where(window.contains("logged_at"))).distinct()))
+    """One row per run event logged in the window."""
+    return without_copies(delivered_events(lines.where(window.contains("logged_at"))))
 
 
 def error_lines(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:

@@ -70,7 +70,7 @@ class Arrival:
         nodes = self._touched((records.node_events(self.events), records.NODE))
         return union_all(
             [
-                records.node_records(records.timed_node_events(nodes)),
+                records.node_records(records.RunLog.from_events(nodes).timed),
                 records.notice_records(self.events),
                 records.duration_records(self.spans),
             ]
@@ -80,7 +80,7 @@ class Arrival:
         """The status of every node that the events concern, also by closing its invocation."""
         closings = self.events.where(F.col("code") == RUN_TOTALS)
         nodes = self._touched((records.node_events(self.events), status.MODEL_RUN), (closings, ["invocation_id"]))
-        return status.classify_events(records.timed_node_events(nodes), self.spans.where("completed"), now)
+        return status.classify_events(records.RunLog.from_events(nodes).timed, self.spans.where("completed"), now)
 
     def _touched(self, *touches: tuple[DataFrame, Sequence[str]]) -> DataFrame:
         """The events, old and new, that share the given key with any of the given new events."""

@@ -13,8 +13,9 @@ from martwatch.operators.execution import materialize
 from martwatch.operators.rows import row_counts
 from martwatch.plans.defaults import REPORT_TIME, REPORT_WEEK
 from martwatch.plans.metrics.series import session_series
-from martwatch.plans.runs import events, monitor, record_files, records, status, summaries
+from martwatch.plans.runs import events, monitor, record_files, status, summaries
 from martwatch.plans.runs.incremental import RecordBuffer
+from martwatch.plans.runs.records import RunLog
 from martwatch.sources.inputs import read_input
 from martwatch.sources.workspace import new_folder
 
@@ -29,6 +30,10 @@ def _events(spark: SparkSession, source: str) -> DataFrame:
     return events.run_events(_lines(spark, source))
 
 
+def _log(spark: SparkSession, source: str) -> RunLog:
+    return RunLog.from_lines(_lines(spark, source))
+
+
 def run_log_events(spark: SparkSession, source: str, window: TimeWindow = ALL_TIME) -> DataFrame:
     """The container starts, node starts, finishes and run totals in the log, typed and each once."""
     return events.run_events(_lines(spark, source), window).drop(*events.EVENT_PAYLOAD)
@@ -36,7 +41,7 @@ def run_log_events(spark: SparkSession, source: str, window: TimeWindow = ALL_TI
 
 def node_finishes(spark: SparkSession, source: str) -> DataFrame:
     """Each model or test finish, paired with its start."""
-    return records.paired_finishes(_events(spark, source))
+    return _log(spark, source).finishes()
 
 
 def run_log_records(
@@ -68,12 +73,12 @@ def earliest_run_lines(spark: SparkSession, source: str, limit: int = 10_000) ->
 
 def model_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The final status, times and thread of every model of every invocation."""
-    return status.models(status.node_statuses(_events(spark, source), now))
+    return status.models(status.node_statuses(_log(spark, source), now))
 
 
 def data_test_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The final status, times and thread of every data test of every invocation."""
-    return status.data_tests(status.node_statuses(_events(spark, source), now))
+    return status.data_tests(status.node_statuses(_log(spark, source), now))
 
 
 def legacy_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -111,7 +116,7 @@ def run_debug_dump(
 
 def invocation_summary(spark: SparkSession, source: str) -> DataFrame:
     """The span, duration and closing message of each finished invocation."""
-    return summaries.finished_invocations(_events(spark, source))
+    return summaries.finished_invocations(events.delivered_events(_lines(spark, source)))
 
 
 def invocation_counters(spark: SparkSession, source: str) -> DataFrame:
@@ -161,8 +166,8 @@ def entity_timeline(spark: SparkSession, source: str, now: datetime = REPORT_TIM
 
 def failed_model_errors(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The failed model runs with their error text."""
-    logged = _events(spark, source)
-    return summaries.failures_with_errors(status.models(status.node_statuses(logged, now)), logged)
+    run_log = _log(spark, source)
+    return summaries.failures_with_errors(status.models(status.node_statuses(run_log, now)), run_log.events)
 
 
 def running_models(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:

@@ -1,15 +1,25 @@
 """Run records: the fourteen-column account of what started and ended in each invocation."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.text import or_empty
-from martwatch.functions.times import period_number, rounded_seconds_between
-from martwatch.operators.ordering import Ordering, with_previous
+from martwatch.functions.times import ALL_TIME, TimeWindow, period_number, rounded_seconds_between
+from martwatch.operators.execution import share
+from martwatch.operators.ordering import Ordering, has_large_group, sizing_sample, with_previous
 from martwatch.operators.rows import union_all
-from martwatch.plans.runs.events import CONTAINER_START, LOG_ORDER, NODE_CODES, NODE_START, RUN_TOTALS
+from martwatch.plans.runs.events import (
+    CONTAINER_START,
+    LOG_ORDER,
+    NODE_CODES,
+    NODE_START,
+    RUN_TOTALS,
+    delivered_events,
+    without_copies,
+)
 
 RECORD_TYPES = {
     "invocation_id": "string",
@@ -42,34 +52,72 @@ def node_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("code").isin(*NODE_CODES) & (F.col("unique_id") != ""))
 
 
-def timed_node_events(events: DataFrame) -> DataFrame:
-    """`node_events` with `start_time`, `end_time`, `duration` and `error_message`.
-
-    A finish starts at its node's last start before it in log order; without one it takes no time.
-    A start has no end and no duration.
-    """
+def _with_times(events: DataFrame, slices: Column | None) -> DataFrame:
+    """One pass over each node's events in log order, which pairs them and drops any copies."""
     is_start = F.col("code") == NODE_START
-    ordering = Ordering(NODE, LOG_ORDER, period_number("logged_at", PAIRING_SLICE))
     # The struct tells a start whose time is unreadable from no start at all.
-    paired = with_previous(node_events(events), ordering, {"last_start": F.when(is_start, F.struct("event_time"))})
+    earlier = {"last_start": F.when(is_start, F.struct("event_time")), "last_event": F.col("event_id")}
+    paired = with_previous(node_events(events), Ordering(["node_key", *NODE], LOG_ORDER, slices), earlier)
     own_time = is_start | F.isnull("last_start")
-    timed = paired.withColumns(
-        {
-            "start_time": F.when(own_time, F.col("event_time")).otherwise(F.col("last_start.event_time")),
-            "end_time": F.when(~is_start, F.col("event_time")),
-        }
-    )
     return (
-        timed.withColumn("duration", rounded_seconds_between("start_time", "end_time"))
-        .withColumnRenamed("detail", "error_message")
-        .drop("last_start")
+        paired.where(~F.equal_null("event_id", "last_event"))
+        .withColumns(
+            {
+                "start_time": F.when(own_time, F.col("event_time")).otherwise(F.col("last_start.event_time")),
+                "end_time": F.when(~is_start, F.col("event_time")),
+                "error_message": F.col("detail"),
+            }
+        )
+        .withColumn("duration", rounded_seconds_between("start_time", "end_time"))
+        .drop("detail", *earlier)
     )
 
 
-def paired_finishes(events: DataFrame) -> DataFrame:
-    """Each finish with its start, duration, outcome and error text."""
-    finishes = timed_node_events(events).where(F.col("code") != NODE_START)
-    return finishes.select("event_id", *NODE, "start_time", "end_time", "duration", "status", "error_message")
+@dataclass(frozen=True)
+class RunLog:
+    """Distinct run `events`, and the node events among them `timed`.
+
+    A timed event has `start_time`, `end_time`, `duration` and `error_message`. A finish starts at its
+    node's last start before it in log order; without one it takes no time. A start has no end.
+    Any plan built on both frames parses the lines once.
+    """
+
+    events: DataFrame
+    timed: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, window: TimeWindow = ALL_TIME) -> "RunLog":
+        """The log of the raw lines logged in the window."""
+        lines = lines.where(window.contains("logged_at"))
+        return cls._arrange(delivered_events(lines), delivered_events(sizing_sample(lines)))
+
+    @classmethod
+    def from_events(cls, events: DataFrame) -> "RunLog":
+        """The log of events that have been stored or materialized."""
+        return cls._arrange(events, sizing_sample(events))
+
+    @classmethod
+    def _arrange(cls, events: DataFrame, sample: DataFrame) -> "RunLog":
+        if has_large_group(sample, ["node_key"]):
+            distinct = share(without_copies(events))
+            return cls(distinct, _with_times(distinct, period_number("logged_at", PAIRING_SLICE)))
+        # With small nodes, one shuffle serves to drop copies, to pair and to classify.
+        clustered = share(events.repartition("node_key"), clustered_by=["node_key"])
+        return cls(clustered.distinct(), _with_times(clustered, None))
+
+    def closings(self) -> DataFrame:
+        """The events that report an invocation's totals, and so that it has completed."""
+        return self.events.where(F.col("code") == RUN_TOTALS)
+
+    def finishes(self) -> DataFrame:
+        """Each finish with its start, duration, outcome and error text."""
+        finishes = self.timed.where(F.col("code") != NODE_START)
+        return finishes.select("event_id", *NODE, "start_time", "end_time", "duration", "status", "error_message")
+
+    def records(self) -> DataFrame:
+        """All records, followed by the `logged_at` and `event_id` of the event behind each."""
+        spans = invocation_spans(self.events)
+        return union_all([node_records(self.timed), notice_records(self.events), duration_records(spans)])
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -111,7 +159,7 @@ def _as_records(rows: DataFrame) -> DataFrame:
 
 
 def node_records(timed: DataFrame) -> DataFrame:
-    """A MODEL_START for each start of `timed_node_events`; a MODEL_END and a STATUS for each finish."""
+    """A MODEL_START for each timed start; a MODEL_END and a STATUS for each finish."""
     kinds = f"explode(if(code = '{NODE_START}', array('MODEL_START'), array('MODEL_END', 'STATUS')))"
     lead = """CASE record_type WHEN 'MODEL_START' THEN 'Starting ' WHEN 'MODEL_END' THEN 'Completed '
               ELSE upper(status) || ' - ' END"""
@@ -149,13 +197,6 @@ def duration_records(spans: DataFrame) -> DataFrame:
     return _run_level_records(totals, F.lit("EXECUTION_DURATION"))
 
 
-def run_records(events: DataFrame) -> DataFrame:
-    """All records of the events, followed by the `logged_at` and `event_id` of the event behind each."""
-    return union_all(
-        [node_records(timed_node_events(events)), notice_records(events), duration_records(invocation_spans(events))]
-    )
-
-
 def model_records(records: DataFrame, include_tests: bool = False) -> DataFrame:
     """The start, end and status records of named models, and of data tests too if asked."""
     named = records.where(F.col("record_type").isin(*NODE_RECORDS) & (F.col("model_name") != ""))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.times import instant
 from martwatch.operators.joins import salted_join
-from martwatch.plans.runs.events import LOG_ORDER, RUN_TOTALS
-from martwatch.plans.runs.records import CLOSING_RECORDS, model_records, timed_node_events
+from martwatch.plans.runs.events import LOG_ORDER
+from martwatch.plans.runs.records import CLOSING_RECORDS, RunLog, model_records
 
 # A node that has been silent for longer than this is no longer believed to be running.
 STALE_AFTER = timedelta(minutes=30)
@@ -25,12 +25,18 @@ def final_status(now: datetime) -> Column:
 
 
 def _classify(
-    steps: DataFrame, closings: DataFrame, order: Sequence[str], scope: Sequence[str], now: datetime
+    steps: DataFrame,
+    closings: DataFrame,
+    order: Sequence[str],
+    scope: Sequence[str],
+    now: datetime,
+    clustered_by: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce each node's steps, which may carry an `outcome` and may have `ended`, to one row."""
     invocation, place, ended = [*scope, "invocation_id"], F.struct(*order), F.bool_or("ended")
     last_outcome = F.max_by("outcome", F.when(F.isnotnull("outcome"), place))
-    nodes = steps.groupBy(*scope, *MODEL_RUN, F.col("resource_type").eqNullSafe("test").alias("is_test")).agg(
+    is_test = F.col("resource_type").eqNullSafe("test").alias("is_test")
+    nodes = steps.groupBy(*clustered_by, *scope, *MODEL_RUN, is_test).agg(
         F.coalesce(last_outcome, F.when(ended, "OK")).alias("outcome"),
         F.min("start_time").alias("start_time"),
         F.when(ended, F.max("end_time")).alias("end_time"),
@@ -42,11 +48,11 @@ def _classify(
 
 
 def classify_events(timed: DataFrame, closings: DataFrame, now: datetime) -> DataFrame:
-    """One row per node of `timed_node_events`. `closings` names the invocations that have completed."""
+    """One row per node of the timed events. `closings` names the invocations that have completed."""
     steps = timed.where(F.col("model_name") != "").withColumns(
         {"outcome": F.col("status"), "ended": F.isnotnull("status"), "thread": F.col("thread_name")}
     )
-    return _classify(steps, closings, LOG_ORDER, (), now)
+    return _classify(steps, closings, LOG_ORDER, (), now, clustered_by=["node_key"])
 
 
 def classify_records(
@@ -68,9 +74,9 @@ def classify_records(
     return _classify(steps, records.where(kind.isin(*CLOSING_RECORDS)), order, scope, now)
 
 
-def node_statuses(events: DataFrame, now: datetime) -> DataFrame:
-    """The status at `now` of every node in the events, for `models` and `data_tests` to pick from."""
-    return classify_events(timed_node_events(events), events.where(F.col("code") == RUN_TOTALS), now)
+def node_statuses(run_log: RunLog, now: datetime) -> DataFrame:
+    """The status at `now` of every node in the log, for `models` and `data_tests` to pick from."""
+    return classify_events(run_log.timed, run_log.closings(), now)
 
 
 def models(statuses: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from martwatch.operators.joins import salted_join, with_group_size
 from martwatch.operators.rows import top_rows
 from martwatch.operators.statistics import count_values
 from martwatch.plans.runs.events import CONTAINER_START, LOG_ORDER, RUN_TOTALS
-from martwatch.plans.runs.records import invocation_spans, node_events
+from martwatch.plans.runs.records import node_events
 from martwatch.plans.runs.status import MODEL_RUN
 
 # 2^14 buckets give a standard error of 0.8%.
@@ -26,18 +26,16 @@ def first_closings(events: DataFrame) -> DataFrame:
 
 
 def finished_invocations(events: DataFrame) -> DataFrame:
-    """The span, the duration and the first closing message of each completed invocation."""
-    return (
-        invocation_spans(events)
-        .join(first_closings(events), "invocation_id")
-        .select(
-            "invocation_id",
-            "start_time",
-            "end_time",
-            rounded_seconds_between("start_time", "end_time").alias("total_duration_s"),
-            F.col("detail").alias("status_message"),
-        )
+    """The span, the duration and the first closing message of each completed invocation. Copies do no harm."""
+    closing = F.when(F.col("code") == RUN_TOTALS, F.struct(*LOG_ORDER, "detail"))
+    start, end = F.min("event_time"), F.max("event_time")
+    invocations = events.groupBy("invocation_id").agg(
+        start.alias("start_time"),
+        end.alias("end_time"),
+        rounded_seconds_between(start, end).alias("total_duration_s"),
+        F.min(closing)["detail"].alias("status_message"),
     )
+    return invocations.where(F.isnotnull("status_message"))
 
 
 def finish_counts(events: DataFrame) -> DataFrame:
