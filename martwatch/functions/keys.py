@@ -1,15 +1,14 @@
-"""Surrogate keys."""
+"""Hashed keys."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+KEY_BITS = 62
 
-def surrogate_key(*parts: Column | str) -> Column:
-    """A non-negative 63-bit key that depends on nothing but its parts, which must not be null.
 
-    Hashing needs no coordination between tasks and gives the same key on every run and every retry.
-    """
-    return F.shiftrightunsigned(F.xxhash64(*parts), 1)
+def hash_key(*parts: Column | str, bits: int = KEY_BITS) -> Column:
+    """A non-negative hash of the parts. It needs no coordination and is the same on every run and retry."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 64 - bits)
 
 
 def murmur_key(*parts: Column | str) -> Column:

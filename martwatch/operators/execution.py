@@ -29,6 +29,11 @@ def share(rows: DataFrame, clustered_by: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(f"inline(array(struct({others})))", *clustered_by)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side; once all have ended, raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -1,11 +1,18 @@
-"""Reachability in many directed graphs at once, exact for paths of any length and for cycles."""
+"""Reachability in many directed graphs at once, exact for paths of any length and for cycles.
 
-from collections.abc import Sequence
+Edges lead from `src` to `dst`, and the `by` columns say which graph they belong to. As with the
+choice between a broadcast and a shuffled join, the size of a graph decides how it is searched.
+"""
 
+from collections.abc import Callable, Sequence
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from martwatch.operators.execution import materialize
+from martwatch.operators.execution import materialize, shuffle_partitions
 from martwatch.operators.joins import salted_join
 from martwatch.operators.rows import union_all
 
@@ -13,113 +20,131 @@ from martwatch.operators.rows import union_all
 MAX_COPIED_EDGES = 50_000
 # The searches of a copied graph are divided into one share for every so many edges.
 EDGES_PER_SHARE = 1_000
+SEARCHES_PER_BATCH = 128
 # The levels of a search by joins are folded into one stored frame when there are this many.
 MAX_OPEN_LEVELS = 16
 
+Search = Callable[[DataFrame], DataFrame]
 
-def reachable(edges: DataFrame, by: Sequence[str], origin: Column, onward: Column | None = None) -> DataFrame:
-    """Breadth-first searches along the `src` to `dst` edges of each graph `by`.
 
-    `origin` names the search that takes an edge as its first hop and is null for other edges.
-    `onward` says whether an edge may be a later hop; by default all may. The result has the `by`
-    columns, `origin`, each `vertex` that the search reaches and the fewest `hops` to it.
+def degrees(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `in_degree` and `out_degree` of each `vertex` with an edge; a self-edge counts in both."""
+    ends = edges.select(*by, F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
+    return ends.groupBy(*by, "vertex").agg(
+        F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree")
+    )
+
 
-    As with a broadcast or a shuffled join, the size of a graph decides how it is searched.
+def reachable(edges: DataFrame, by: Sequence[str], origin: Column, onward: Column | bool = True) -> DataFrame:
+    """Each `vertex` that each search, named by its `origin`, reaches, and the fewest `hops` to it.
+
+    `origin` names the search that takes an edge as its first hop and is null for other edges.
+    `onward` says whether an edge may be a later hop.
     """
-    onward = F.lit(True) if onward is None else onward
-    edges = materialize(
-        edges.dropna(subset=["src", "dst"]).select(*by, "src", "dst", origin.alias("origin"), onward.alias("onward"))
+    return _by_size(
+        _labelled(edges, by, origin, onward, marked=False),
+        by,
+        small=lambda links: _search_in_tasks(links, by, list_visits=True).select(*by, "origin", F.inline("visits")),
+        large=lambda links: _search_by_joins(links, by).drop("marked"),
     )
-    large = edges.groupBy(*by).count().where(F.col("count") > MAX_COPIED_EDGES).drop("count")
-    if large.isEmpty():
-        return _search_in_tasks(edges, by)
-    return _search_in_tasks(salted_join(edges, large, by, "left_anti"), by).unionByName(
-        _search_by_joins(salted_join(edges, large, by, "left_semi"), by)
+
+
+def reach_counts(edges: DataFrame, by: Sequence[str], marked: Column) -> DataFrame:
+    """How many other vertices each `origin` of an edge has `reached`, and how many of them are `marked`.
+
+    `marked` says of an edge whether its `dst` is. For a small graph, the pairs are never listed.
+    """
+
+    def count_visits(links: DataFrame) -> DataFrame:
+        others = _search_by_joins(links, by).withColumn("other", F.col("vertex") != F.col("origin"))
+        return others.groupBy(*by, "origin").agg(
+            F.count_if("other").alias("reached"), F.count_if(F.col("other") & F.col("marked")).alias("marked")
+        )
+
+    return _by_size(
+        _labelled(edges, by, F.col("src"), True, marked),
+        by,
+        small=lambda links: _search_in_tasks(links, by, list_visits=False).drop("visits"),
+        large=count_visits,
     )
 
 
-def _first_hops(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    starting = edges.where(F.isnotnull("origin"))
-    return starting.select(*by, "origin", F.col("dst").alias("vertex"), F.lit(1).alias("hops"))
+def _labelled(
+    edges: DataFrame, by: Sequence[str], origin: Column, onward: Column | bool, marked: Column | bool
+) -> DataFrame:
+    labels = {"origin": origin, "onward": F.lit(onward), "marked": F.lit(marked)}
+    return materialize(edges.dropna(subset=["src", "dst"]).withColumns(labels).select(*by, "src", "dst", *labels))
+
+
+def _by_size(links: DataFrame, by: Sequence[str], small: Search, large: Search) -> DataFrame:
+    oversized = links.groupBy(*by).count().where(F.col("count") > MAX_COPIED_EDGES).drop("count")
+    if oversized.isEmpty():
+        return small(links)
+    return small(salted_join(links, oversized, by, "left_anti")).unionByName(
+        large(salted_join(links, oversized, by, "left_semi"))
+    )
 
 
-def _search_by_joins(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _search_by_joins(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Advance all searches by one level per job, until none finds a new vertex."""
-    visit = [*by, "origin", "vertex"]
-    # Both sides of the join are stored, which lets adaptive execution split a hub on either.
-    steps = materialize(edges.where("onward").select(*by, F.col("src").alias("vertex"), "dst").distinct())
-    frontier = materialize(_first_hops(edges, by).distinct())
+    visit = [*by, "origin", F.col("dst").alias("vertex"), "marked"]
+    # Both sides of each join are stored, which lets adaptive execution split a hub on either.
+    steps = materialize(links.where("onward").select(*by, F.col("src").alias("vertex"), "dst", "marked").distinct())
+    frontier = materialize(links.where(F.isnotnull("origin")).select(*visit, F.lit(1).alias("hops")).distinct())
     levels = [frontier]
     while not frontier.isEmpty():
         if len(levels) >= MAX_OPEN_LEVELS:
             levels = [materialize(union_all(levels))]
-        beyond = frontier.join(steps, [*by, "vertex"]).select(
-            *by, "origin", F.col("dst").alias("vertex"), (F.col("hops") + 1).alias("hops")
-        )
-        frontier = materialize(beyond.dropDuplicates(visit).join(union_all(levels), visit, "left_anti"))
+        beyond = frontier.drop("marked").join(steps, [*by, "vertex"]).select(*visit, F.expr("hops + 1 AS hops"))
+        frontier = materialize(beyond.distinct().join(union_all(levels), [*by, "origin", "vertex"], "left_anti"))
         levels.append(frontier)
     return union_all(levels)
 
 
-def _search_in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each share of a small graph's searches its own copy of the edges."""
-    keys = list(by)
-
-    # A nested function is shipped by value, so executors don't need this package installed.
-    def search(batches):
-        import pyarrow as pa
-
-        def visits(links, share, shares):
-            first_hops, successors = {}, {}
-            for link in links:
-                if link["origin"] is not None:
-                    first_hops.setdefault(link["origin"], set()).add(link["dst"])
-                if link["onward"]:
-                    successors.setdefault(link["src"], set()).add(link["dst"])
-            for origin in sorted(first_hops)[share::shares]:
-                hops, frontier, seen = 1, first_hops[origin], set()
-                while frontier:
-                    yield from ((origin, vertex, hops) for vertex in frontier)
-                    seen |= frontier
-                    frontier = {after for vertex in frontier for after in successors.get(vertex, ())} - seen
-                    hops += 1
-
-        def as_batch(source, found):
-            rows, origins, vertices, hops = zip(*found)
-            link = source.schema.field("links").type.value_type
-            return (
-                source.select(keys)
-                .take(pa.array(rows))
-                .append_column("origin", pa.array(origins, link.field("origin").type))
-                .append_column("vertex", pa.array(vertices, link.field("dst").type))
-                .append_column("hops", pa.array(hops, pa.int32()))
-            )
-
+def _search_in_tasks(links: DataFrame, by: Sequence[str], list_visits: bool) -> DataFrame:
+    """One row per search, made by giving each share of a graph's searches its own copy of the edges."""
+    keys, fields = list(by), ("src", "dst", "origin", "onward", "marked")
+    result = links.selectExpr(
+        *by, "origin", "0L AS reached", "0L AS marked", "array(struct(dst AS vertex, 0 AS hops)) AS visits"
+    ).schema.toNullable()
+    row_type = pa.struct(to_arrow_schema(result))
+
+    # Nested functions are shipped by value, so executors don't need this package installed.
+    def searches(edges, share, shares):
+        first_hops, successors, marked = {}, {}, set()
+        for src, dst, origin, onward, is_marked in edges:
+            if origin is not None:
+                first_hops.setdefault(origin, set()).add(dst)
+            if onward:
+                successors.setdefault(src, set()).add(dst)
+            if is_marked:
+                marked.add(dst)
+        for origin in sorted(first_hops)[share::shares]:
+            hops, frontier, depth = {}, first_hops[origin], 1
+            while frontier:
+                hops.update(dict.fromkeys(frontier, depth))
+                frontier = {dst for src in frontier for dst in successors.get(src, ()) if dst not in hops}
+                depth += 1
+            others = hops.keys() - {origin}
+            yield origin, len(others), len(others & marked), list(hops.items()) if list_visits else None
+
+    def result_rows(batches):
         for batch in batches:
-            found = []
-            for row in range(batch.num_rows):
-                for visit in visits(*(batch[name][row].as_py() for name in ("links", "share", "shares"))):
-                    found.append((row, *visit))
-                    if len(found) == 65_536:
-                        yield as_batch(batch, found)
-                        found = []
-            if found:
-                yield as_batch(batch, found)
-
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        edges.groupBy(*by)
-        .agg(F.collect_list(F.struct("src", "dst", "origin", "onward")).alias("links"))
-        .withColumn("shares", F.ceil(F.size("links") / EDGES_PER_SHARE))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(tasks, *by, "share")
-        .mapInArrow(search, _first_hops(edges, by).schema.toNullable())
-    )
+            for row, graph in enumerate(batch.select([*keys, "share", "shares"]).to_pylist()):
+                edges = zip(*(batch[field][row].as_py() for field in fields))
+                for found in searches(edges, graph["share"], graph["shares"]):
+                    yield *(graph[key] for key in keys), *found
 
+    def result_batches(batches):
+        rows = result_rows(batches)
+        while some := list(islice(rows, SEARCHES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-def degrees(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `in_degree` and `out_degree` of each `vertex` with an edge; a self-edge counts in both."""
-    ends = edges.select(*by, F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
-    return ends.groupBy(*by, "vertex").agg(
-        F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree")
+    return (
+        links.groupBy(*by)
+        .agg(F.collect_list(F.struct(*fields)).alias("links"))
+        .withColumn("shares", F.ceil(F.size("links") / EDGES_PER_SHARE))
+        .selectExpr(*by, *(f"links.{field}" for field in fields), "shares", "explode(sequence(0, shares - 1)) AS share")
+        .repartition(shuffle_partitions(links), *by, "share")
+        .mapInArrow(result_batches, result)
     )

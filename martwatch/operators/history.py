@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwatch.functions.keys import surrogate_key
 from martwatch.operators.execution import materialize
 from martwatch.operators.joins import lookup_join
 from martwatch.operators.ordering import slice_large_groups, with_next, with_previous
@@ -24,7 +23,9 @@ class Dimension:
     """How source rows become versions.
 
     `attributes` and `audit` columns are stored; a difference in a `tracked` one opens a version, as
-    does a later `clock` in an extract. Source rows are dated by `date` and ordered by `sequence`.
+    does a later `clock` in an extract. Source rows are dated by `date` and ordered by `sequence`,
+    a number that no two of them share. A version takes its `surrogate` key from that of its opening
+    row, so keys can't collide and don't depend on how the source is cut into loads.
     """
 
     key: str
@@ -49,18 +50,18 @@ def current_rows(dimension: DataFrame) -> DataFrame:
 
 def _as_delta(versions: DataFrame, columns: list[str]) -> DataFrame:
     """Label the versions, which know their `end_date` and whether they are `_stored` or `_first`."""
-    return versions.where("NOT _stored OR end_date IS NOT NULL").withColumns(
-        {
-            "change_kind": F.expr("CASE WHEN _stored THEN 'expired' WHEN _first THEN 'new' ELSE 'changed' END"),
-            "is_current": F.expr("if(end_date IS NULL, 'Y', 'N')"),
-        }
-    ).select("change_kind", *columns)
+    labels = {
+        "change_kind": F.expr("CASE WHEN _stored THEN 'expired' WHEN _first THEN 'new' ELSE 'changed' END"),
+        "is_current": F.expr("if(end_date IS NULL, 'Y', 'N')"),
+    }
+    return versions.where("NOT _stored OR end_date IS NOT NULL").withColumns(labels).select("change_kind", *columns)
 
 
-def _candidates(source: DataFrame, spec: Dimension, identity: list[str], current: DataFrame | None) -> DataFrame:
+def _candidates(source: DataFrame, spec: Dimension, current: DataFrame | None = None) -> DataFrame:
     """Source rows as the versions that they would open, together with the stored current versions."""
+    without_sign = F.col(spec.sequence).bitwiseAND((1 << 63) - 1)
     candidates = source.withColumns(
-        {spec.surrogate: surrogate_key(*identity), "effective_date": F.col(spec.date), "_stored": F.lit(False)}
+        {spec.surrogate: without_sign, "effective_date": F.col(spec.date), "_stored": F.lit(False)}
     )
     if current is None:
         return candidates
@@ -70,7 +71,7 @@ def _candidates(source: DataFrame, spec: Dimension, identity: list[str], current
 def initial_versions(extract: DataFrame, spec: Dimension) -> DataFrame:
     """The dimension that a single extract gives: one current version per key."""
     counted = latest_rows(extract, [spec.key], [spec.sequence])
-    versions = _candidates(counted, spec, [spec.key, spec.date], None)
+    versions = _candidates(counted, spec)
     return versions.withColumns({"end_date": F.lit(None).cast("date"), "is_current": F.lit("Y")}).select(spec.columns)
 
 
@@ -95,7 +96,7 @@ def extract_delta(extracts: DataFrame, spec: Dimension, current: DataFrame | Non
     counted = latest_rows(extracts, [spec.key, spec.date], [spec.sequence])
     version = F.struct("effective_date", "_stored", spec.surrogate, *spec.attributes, *spec.audit)
     versions = (
-        _candidates(counted, spec, [spec.key, spec.date], current)
+        _candidates(counted, spec, current)
         .groupBy(spec.key)
         .agg(F.sort_array(F.collect_list(version)).alias("rows"))
         .select(spec.key, F.aggregate("rows", F.slice("rows", 1, 0), step).alias("opened"))
@@ -117,7 +118,7 @@ def change_delta(changes: DataFrame, spec: Dimension, current: DataFrame | None
         place = F.struct(F.col(spec.date).alias("effective_date"), spec.sequence)
         unseen = lookup_join(changes, applied, spec.key).where(F.isnull("_applied") | (place > F.col("_applied")))
         changes = materialize(unseen.drop("_applied"))
-    records = _candidates(changes, spec, [spec.key, spec.date, spec.sequence], current)
+    records = _candidates(changes, spec, current)
     records, ordering = slice_large_groups(records.drop("end_date"), [spec.key], ["effective_date", spec.sequence])
     tracked = F.struct(*spec.tracked)
     opening = (

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwatch.operators.execution import shuffle_partitions
+
 # Keys with at least this share of the rows are salted; adaptive execution splits the lesser ones.
 HOT_SHARE = 0.01
 HOT_KEY_SALTS = 256
@@ -29,7 +31,7 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column:
     hot = hashes.freqItems(["key"], HOT_SHARE).first()[0]
     if not hot:
         return F.lit(1)
-    salts = min(HOT_KEY_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2)
+    salts = min(HOT_KEY_SALTS, 2 * shuffle_partitions(rows))
     return F.expr(f"if(xxhash64(`{key}`) IN ({', '.join(f'{value}L' for value in hot)}), {salts}, 1)")
 
 

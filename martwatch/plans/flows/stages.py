@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.text import comma_tokens, or_empty, strip
@@ -41,10 +41,10 @@ _ROW_LINKS = f"""stack(5,
 def weighted_edges(sheets: DataFrame) -> DataFrame:
     """Each sheet's distinct edges, with the number of times that it states them as `weight`."""
 
-    def name(cell: str):
+    def name(cell: str) -> Column:
         return strip(or_empty(cell))
 
-    def names(cell: str):
+    def names(cell: str) -> Column:
         return F.filter(comma_tokens(cell), lambda token: ~is_not_applicable(token))
 
     rows = fill_merged_cells(sheets, ["entity"]).where(F.isnotnull("model_view"))
@@ -70,9 +70,10 @@ def export_edges(edges: DataFrame, path: str) -> DataFrame:
 
 def stage_counts(edges: DataFrame) -> DataFrame:
     """Each sheet's number of distinct names in every stage, and its distinct and total edges."""
-    ends = edges.selectExpr("sheet_id", "stack(2, src_stage, src, weight, dst_stage, dst, NULL) AS (stage, name, weight)")
-    nodes = ends.groupBy("sheet_id", "stage", "name").agg(
-        F.count("weight").alias("leaving"), F.sum("weight").alias("weight")
+    nodes = (
+        edges.selectExpr("sheet_id", "stack(2, src_stage, src, weight, dst_stage, dst, NULL) AS (stage, name, weight)")
+        .groupBy("sheet_id", "stage", "name")
+        .agg(F.count("weight").alias("leaving"), F.sum("weight").alias("weight"))
     )
     return nodes.groupBy("sheet_id").agg(
         *count_values("stage", STAGE_COUNTS),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.operators.execution import materialize, run_together
+from martwatch.operators.rows import union_all
 from martwatch.operators.statistics import count_values
 from martwatch.plans.lineage import catalog
 from martwatch.plans.lineage.documents import (
@@ -63,13 +64,18 @@ def _nested_models(projects: DataFrame, entities: DataFrame, relationships: Data
 
 
 def _model_sizes(projects: DataFrame, manifests: DataFrame, entities: DataFrame, relationships: DataFrame) -> DataFrame:
-    parts = entities.select("project_id", "kind", "column_count")
-    for more in (relationships.select("project_id", "kind"), manifests.selectExpr("project_id", "'manifest' AS kind"), projects):
-        parts = parts.unionByName(more, allowMissingColumns=True)
+    parts = union_all(
+        [
+            entities.select("project_id", "kind", "column_count"),
+            relationships.selectExpr("project_id", "kind", "0 AS column_count"),
+            manifests.selectExpr("project_id", "'manifest' AS kind", "0 AS column_count"),
+            projects.selectExpr("project_id", "'catalog' AS kind", "0 AS column_count"),
+        ]
+    )
     return parts.groupBy("project_id").agg(
-        F.bool_or(F.col("kind").eqNullSafe("manifest")).alias("has_manifest"),
+        F.bool_or(F.col("kind") == "manifest").alias("has_manifest"),
         *count_values("kind", {"node_entities": "node", "source_entities": "source"}),
-        F.coalesce(F.sum("column_count"), F.lit(0)).alias("column_count"),
+        F.sum("column_count").alias("column_count"),
         *count_values("kind", {"lineage_edges": "lineage", "foreign_key_edges": "foreign_key"}),
     )
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import matches_glob
 from martwatch.operators.execution import materialize
-from martwatch.operators.graph import degrees, reachable
-from martwatch.operators.rows import top_rows, union_all, union_tagged
+from martwatch.operators.graph import degrees, reach_counts, reachable
+from martwatch.operators.rows import top_rows
 from martwatch.plans.lineage.documents import entries
 from martwatch.plans.lineage.relationships import BUILT_TYPES
 
@@ -51,6 +51,12 @@ class DependencyGraph:
         children = self.vertices.selectExpr("project_id", "explode(depends_on) AS src", *end("dst"))
         return children.join(self.vertices.selectExpr("project_id", *end("src")), ["project_id", "src"])
 
+    def _both_ways(self, attribute: str) -> DataFrame:
+        """Each edge as it is, and reversed to lead `upstream`."""
+        src, dst = f"src, src_{attribute}", f"dst, dst_{attribute}"
+        both = f"stack(2, false, {src}, {dst}, true, {dst}, {src}) AS (upstream, {src}, {dst})"
+        return self.edges(attribute).selectExpr("project_id", both)
+
     def named_edges(self) -> DataFrame:
         """The edges with the names of their ends."""
         return self.edges("name").selectExpr(
@@ -69,37 +75,29 @@ class DependencyGraph:
         return ranked.select("project_id", "position", "unique_id", "name", "degree")
 
     def select(self, selector: str) -> DataFrame:
-        """The models whose name matches, plus all upstream after a leading `+` and downstream after a trailing one."""
+        """The models whose name matches, with all upstream after a leading `+` and downstream after a trailing one."""
         matched = (F.col("kind") == "model") & matches_glob("name", selector.removeprefix("+").removesuffix("+"))
         vertices = self.vertices.withColumn("matched", matched.eqNullSafe(True))
-        edges = DependencyGraph(vertices).edges("matched")
-        backwards = edges.selectExpr("project_id", "dst AS src", "src AS dst", "dst_matched AS starts")
-        forwards = edges.selectExpr("project_id", "src", "dst", "src_matched AS starts")
-        followed = {
-            "upstream": backwards.where(F.lit(selector.startswith("+"))),
-            "downstream": forwards.where(F.lit(selector.endswith("+"))),
-        }
-        direction = F.col("direction")
+        followed = F.when(F.col("upstream"), selector.startswith("+")).otherwise(selector.endswith("+"))
+        edges = DependencyGraph(vertices)._both_ways("matched").where(followed)
         flags = (
-            reachable(union_tagged(followed, "direction"), ["project_id", "direction"], F.when(F.col("starts"), 0))
+            reachable(edges, ["project_id", "upstream"], origin=F.when(F.col("src_matched"), "matches"))
             .groupBy("project_id", F.col("vertex").alias("unique_id"))
-            .agg(*(F.bool_or(direction == name).alias(name) for name in followed))
+            .agg(F.bool_or("upstream").alias("upstream"), F.bool_or(~F.col("upstream")).alias("downstream"))
         )
-        flagged = vertices.join(flags, VERTEX, "left").fillna(False, list(followed))
-        return flagged.where("matched OR upstream OR downstream").select(*VERTEX, "name", "matched", *followed)
+        flagged = vertices.join(flags, VERTEX, "left").select(*VERTEX, "name", "matched", "upstream", "downstream")
+        return flagged.fillna(False).where("matched OR upstream OR downstream")
 
     def reach_counts(self) -> DataFrame:
         """How many other vertices, and how many sources, lie upstream of each vertex, and how many downstream."""
-        paths = reachable(self.edges(), ["project_id"], F.col("src")).where("origin != vertex")
-        sources = self.vertices.where("kind = 'source'").selectExpr("project_id", "unique_id AS origin", "1 AS source")
-        ends = paths.join(sources, ["project_id", "origin"], "left").selectExpr(
-            "project_id", "stack(2, vertex, 1, 0, coalesce(source, 0), origin, 0, 1, 0) AS (unique_id, up, down, source)"
+        counts = reach_counts(self._both_ways("kind"), ["project_id", "upstream"], F.col("dst_kind") == "source")
+        everyone = counts.withColumnRenamed("origin", "unique_id").unionByName(
+            self.vertices.select(*VERTEX), allowMissingColumns=True
         )
-        everyone = self.vertices.selectExpr(*VERTEX, "0 AS up", "0 AS down", "0 AS source")
-        return union_all([ends, everyone]).groupBy(*VERTEX).agg(
-            F.sum("up").alias("upstream_count"),
-            F.sum("down").alias("downstream_count"),
-            F.sum("source").alias("source_count"),
+        return everyone.groupBy(*VERTEX).agg(
+            F.expr("sum(if(upstream, reached, 0)) AS upstream_count"),
+            F.expr("sum(if(NOT upstream, reached, 0)) AS downstream_count"),
+            F.expr("sum(if(upstream, marked, 0)) AS source_count"),
         )
 
     def impact_of(self, failures: DataFrame) -> DataFrame:

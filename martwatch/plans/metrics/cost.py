@@ -62,8 +62,8 @@ def cost_and_outcomes(lines: DataFrame, series: DataFrame) -> DataFrame:
     """
     is_start = F.col("code") == CONTAINER_START
     counted = F.col("status").isin("OK", "error") & (F.col("unique_id") != "")
-    events = delivered_events(lines).where(is_start | counted)
-    events = share(events.select(*LOG_ORDER, "log_stream", "status", F.when(is_start, F.col("detail")).alias("line")).distinct())
+    events = delivered_events(lines).where(is_start | counted).withColumn("line", F.when(is_start, F.col("detail")))
+    events = share(events.select(*LOG_ORDER, "log_stream", "status", "line").distinct())
     starts = latest_rows(events.where(F.isnotnull("line")), ["log_stream"], LOG_ORDER)
     containers = starts.select("log_stream", *LOG_ORDER, json_object("line", START_LINE_SCHEMA).alias("settings"))
     outcomes = events.groupBy("log_stream").agg(*count_values("status", {"passed": "OK", "failed": "error"}))

@@ -123,7 +123,7 @@ def delivered_events(lines: DataFrame) -> DataFrame:
 
 def without_copies(events: DataFrame) -> DataFrame:
     """Each event once. Copies are dropped within each input partition before the shuffle."""
-    return latest_rows(events, ["event_id"], ["logged_at"])
+    return latest_rows(events, ["event_id", "logged_at"], ["event_id"])
 
 
 def run_events(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:

@@ -49,7 +49,7 @@ class EventTable:
         """Append those of the distinct `events` that aren't stored yet. Copies share their log date."""
         if self.table.exists():
             stored = self.read_dates(events, "logged_at", "logged_at")
-            events = events.join(stored.select("event_id"), "event_id", "left_anti")
+            events = events.join(stored, ["event_id", "logged_at"], "left_anti")
         dated = events.withColumn("log_date", utc_date("logged_at"))
         self.table.append(dated.hint("rebalance", "log_date"), **progress)
 
@@ -112,9 +112,10 @@ class EventArchive:
 
 def recent_records(buffered: DataFrame, now: datetime) -> DataFrame:
     """Cut the records back if they reach too far into the past. Those without a start always stay."""
-    oldest = buffered.agg(F.min("start_time")).scalar()
-    expired = (oldest < instant(now - BUFFER_LIMIT)) & (F.col("start_time") < instant(now - BUFFER_KEPT))
-    return buffered.where(F.isnull("start_time") | ~expired)
+    start = F.col("start_time")
+    if buffered.where(start < instant(now - BUFFER_LIMIT)).isEmpty():
+        return buffered
+    return buffered.where(start.isNull() | (start >= instant(now - BUFFER_KEPT)))
 
 
 class RecordBuffer:
@@ -128,19 +129,20 @@ class RecordBuffer:
         """The distinct buffered records."""
         return self.table.read().select(records.RECORD_COLUMNS).distinct()
 
-    def merge(self, lines: DataFrame, now: datetime | None, **progress: Any) -> None:
-        """Merge in the records of the lines, then cut the buffer back as of `now`, if that is given."""
-        merged = self._archive.absorb(lines).changed_records()
+    def merge(self, lines: DataFrame, now: datetime, **progress: Any) -> None:
+        """Merge in the records of the lines, then cut the buffer back as of `now`."""
+        merged = changed = materialize(self._archive.absorb(lines).changed_records())
         if self.table.exists():
-            changed, key = materialize(merged), F.struct(*RECORD_KEY)
-            stored = self.table.read().withColumn("key", key)
-            merged = stored.join(changed.select(key.alias("key")), "key", "left_anti").drop("key").unionByName(changed)
-        self.table.replace(recent_records(materialize(merged), now) if now else merged, **progress)
+            stored = self.table.read()
+            same_record = [stored[column].eqNullSafe(changed[column]) for column in RECORD_KEY]
+            merged = stored.join(changed, same_record, "left_anti").unionByName(changed)
+        self.table.replace(recent_records(merged, now), **progress)
 
     def fill(self, lines: DataFrame, before: datetime) -> None:
         """Start the buffer with all lines ingested before an instant, unless it has been started."""
         if not self.table.exists():
-            self.merge(lines.where(F.col("ingested_at") < instant(before)), None, fetched_to=before.isoformat())
+            arrival = self._archive.absorb(lines.where(F.col("ingested_at") < instant(before)))
+            self.table.replace(arrival.changed_records(), fetched_to=before.isoformat())
 
     def refresh(self, lines: DataFrame, now: datetime) -> DataFrame:
         """Merge in the lines ingested since the last fetch, and return the buffer."""

@@ -13,7 +13,7 @@ from martwatch.operators.execution import materialize
 from martwatch.operators.rows import row_counts
 from martwatch.plans.defaults import REPORT_TIME, REPORT_WEEK
 from martwatch.plans.metrics.series import session_series
-from martwatch.plans.runs import events, monitor, record_files, status, summaries
+from martwatch.plans.runs import dump, events, monitor, record_files, status, summaries
 from martwatch.plans.runs.incremental import RecordBuffer
 from martwatch.plans.runs.records import RunLog
 from martwatch.sources.inputs import read_input
@@ -34,6 +34,11 @@ def _log(spark: SparkSession, source: str) -> RunLog:
     return RunLog.from_lines(_lines(spark, source))
 
 
+def _legacy_records(spark: SparkSession, source: str) -> DataFrame:
+    files = read_input(spark, source, "project_files").where("file_name = 'legacy_runs.csv'")
+    return materialize(record_files.legacy_records(files))
+
+
 def run_log_events(spark: SparkSession, source: str, window: TimeWindow = ALL_TIME) -> DataFrame:
     """The container starts, node starts, finishes and run totals in the log, typed and each once."""
     return events.run_events(_lines(spark, source), window).drop(*events.EVENT_PAYLOAD)
@@ -83,12 +88,15 @@ def data_test_run_status(spark: SparkSession, source: str, now: datetime = REPOR
 
 def legacy_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The model statuses in the projects' old ten-column record files, file by file."""
-    files = read_input(spark, source, "project_files").where("file_name = 'legacy_runs.csv'")
-    old_records = materialize(record_files.legacy_records(files))
-    classified = status.classify_records(old_records, now, order=["line"], scope=["file_id"])
+    classified = status.classify_records(_legacy_records(spark, source), now, order=["line"], scope=["file_id"])
     return classified.select("file_id", *status.STATUS_COLUMNS)
 
 
+def legacy_invocation_summary(spark: SparkSession, source: str) -> DataFrame:
+    """The span, duration and closing message of each finished invocation in the old record files."""
+    return summaries.recorded_invocations(_legacy_records(spark, source), order=["line"], scope=["file_id"])
+
+
 def run_monitor_report(
     spark: SparkSession, source: str, window: TimeWindow = REPORT_WEEK, now: datetime = REPORT_TIME
 ) -> DataFrame:
@@ -110,7 +118,7 @@ def run_debug_dump(
 ) -> DataFrame:
     """Dump the monitor's intermediate tables, and give the rows that each holds when read back."""
     metrics = session_series(read_input(spark, source, "metric_samples"))
-    dumped = monitor.dump_intermediates(_lines(spark, source), metrics, target or new_folder(spark, "dumps"), now)
+    dumped = dump.dump_intermediates(_lines(spark, source), metrics, target or new_folder(spark, "dumps"), now)
     return row_counts(dumped, "dataset")
 
 

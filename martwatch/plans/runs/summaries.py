@@ -1,6 +1,6 @@
 """The monitor's views of run events and of classified model runs."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,23 @@ def finished_invocations(events: DataFrame) -> DataFrame:
     return invocations.where(F.isnotnull("status_message"))
 
 
+def recorded_invocations(records: DataFrame, order: Sequence[str] = LOG_ORDER, scope: Sequence[str] = ()) -> DataFrame:
+    """Like `finished_invocations`, from records: one row per duration record, with N/A for a missing message."""
+    invocation = [*scope, "invocation_id"]
+    messages = (
+        records.where("record_type = 'EXECUTION_STATUS'")
+        .groupBy(*invocation)
+        .agg(F.min_by(or_empty("message"), F.struct(*order)).alias("closing"))
+    )
+    return salted_join(records.where("record_type = 'EXECUTION_DURATION'"), messages, invocation).selectExpr(
+        *invocation,
+        "start_time",
+        "end_time",
+        "duration AS total_duration_s",
+        "coalesce(closing, 'N/A') AS status_message",
+    )
+
+
 def finish_counts(events: DataFrame) -> DataFrame:
     """Each invocation's passed, failed and skipped finishes, retries included, and whether it completed."""
     outcomes = events.where(F.col("code") != CONTAINER_START).withColumn(
@@ -163,5 +180,5 @@ def failures_with_errors(runs: DataFrame, events: DataFrame) -> DataFrame:
 def running_now(runs: DataFrame, now: datetime) -> DataFrame:
     """The running models, with their elapsed seconds and how many are running for their entity."""
     elapsed = F.coalesce(seconds_between("start_time", instant(now)), F.lit(0.0))
-    running = runs.where("final_status = 'running'").select(*MODEL_RUN, "start_time", "thread", elapsed.alias("elapsed_s"))
-    return with_group_size(materialize(running), ["entity"], "running_in_entity")
+    running = materialize(runs.where("final_status = 'running'").select(*MODEL_RUN, "start_time", "thread"))
+    return with_group_size(running.withColumn("elapsed_s", elapsed), ["entity"], "running_in_entity")

@@ -14,7 +14,7 @@ from martwatch.operators.execution import run_together
 from martwatch.operators.quality import run_checks
 from martwatch.plans.warehouse.checks import MART_CHECKS
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, PRODUCTS, StoredDimension
-from martwatch.plans.warehouse.facts import order_facts, order_item_facts
+from martwatch.plans.warehouse.facts import order_facts, order_item_facts, with_order_key
 from martwatch.plans.warehouse.staging import read_sources, stage
 from martwatch.sources.table import Table
 
@@ -100,7 +100,7 @@ class Warehouse:
                     order_facts(orders, items, models["dim_customers"])
                 ),
                 "fact_order_items": lambda: self.table("fact_order_items").replace(
-                    order_item_facts(items, orders, models["dim_products"])
+                    order_item_facts(items, with_order_key(orders), models["dim_products"])
                 ),
             }
         )

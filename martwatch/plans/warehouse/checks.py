@@ -62,8 +62,9 @@ def murmur_key_audit(sources: Sources) -> DataFrame:
         version_text = utc_text(version) if version else F.lit(None).cast("string")
         return sources[table].select(F.col(NATURAL_KEYS[table]).alias("natural_key"), version_text.alias("version"))
 
-    values = union_tagged({table: hashed_values(table, version) for table, version in KEY_VERSIONS.items()}, "table_name")
-    keyed = values.distinct().select(
+    values = {table: hashed_values(table, version) for table, version in KEY_VERSIONS.items()}
+    distinct = union_tagged(values, "table_name").distinct()
+    keyed = distinct.select(
         "table_name",
         "natural_key",
         or_empty("version").alias("version_text"),

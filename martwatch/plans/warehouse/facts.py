@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.functions.keys import surrogate_key
 from martwatch.operators.history import Dimension, current_rows
 from martwatch.operators.joins import lookup_join, many_to_many_join
+from martwatch.operators.keys import with_surrogate_key
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, PRODUCTS
 
 UNPAYABLE_STATUSES = ("cancelled", "pending")
@@ -22,12 +22,17 @@ def items_per_order(items: DataFrame) -> DataFrame:
     return items.where(F.isnotnull("order_id")).groupBy("order_id").agg(F.count("*").alias("total_items"))
 
 
+def with_order_key(orders: DataFrame) -> DataFrame:
+    """The orders with their `order_sk`."""
+    return with_surrogate_key(orders, "order_id", "order_sk")
+
+
 def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order row, with its item count and its customer's current version, if known."""
-    counted = lookup_join(orders, items_per_order(items), "order_id")
+    counted = lookup_join(with_order_key(orders), items_per_order(items), "order_id", keys_from=orders)
     keyed = lookup_join(counted, current_keys(customers, CUSTOMERS), "customer_id", keys_from=orders)
     return keyed.select(
-        surrogate_key("order_id").alias("order_sk"),
+        "order_sk",
         "order_id",
         "customer_sk",
         "customer_effective_date",
@@ -44,13 +49,13 @@ def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Da
 def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per item row and row of its order, with its product's current version, if known.
 
-    An order's key follows from its id, so `orders` may be the source as well as the order fact.
+    `orders` is the order fact, or the orders `with_order_key`.
     """
-    order_keys = orders.select("order_id", surrogate_key("order_id").alias("order_sk"))
-    ordered = many_to_many_join(items, order_keys, "order_id")
+    numbered = with_surrogate_key(items, "order_item_id", "order_item_sk")
+    ordered = many_to_many_join(numbered, orders.select("order_id", "order_sk"), "order_id")
     keyed = lookup_join(ordered, current_keys(products, PRODUCTS), "product_id", keys_from=items)
     return keyed.select(
-        surrogate_key("order_item_id").alias("order_item_sk"),
+        "order_item_sk",
         "order_item_id",
         "order_sk",
         "product_sk",

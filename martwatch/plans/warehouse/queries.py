@@ -99,7 +99,7 @@ def fact_order_items(spark: SparkSession, source: str, target: str | None = None
     """Replace the order item fact: each item with its order key and current product key."""
     sources = read_sources(spark, source)
     products = full_history(sources["src_products"], PRODUCTS)
-    rows = facts.order_item_facts(sources["src_order_items"], sources["src_orders"], products)
+    rows = facts.order_item_facts(sources["src_order_items"], facts.with_order_key(sources["src_orders"]), products)
     return Table(spark, target or new_folder(spark, "fact_order_items")).replace(rows)
 
 
@@ -112,7 +112,8 @@ def order_customer_analysis(spark: SparkSession, source: str) -> DataFrame:
 
 def order_totals_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the orders with totals recomputed from their items, and show old against new."""
-    rows = facts.recomputed_totals(read_input(spark, source, "src_orders"), read_input(spark, source, "src_order_items"))
+    sources = read_sources(spark, source)
+    rows = facts.recomputed_totals(sources["src_orders"], sources["src_order_items"])
     stored = Table(spark, target or new_folder(spark, "order_totals")).replace(rows)
     return stored.select("order_id", "previous_amount", "total_amount", "changed")
 

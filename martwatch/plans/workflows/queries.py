@@ -42,6 +42,11 @@ def execution_status_matrix(spark: SparkSession, source: str) -> DataFrame:
     return executions.status_matrix(execution_history(spark, source))
 
 
+def execution_environment_totals(spark: SparkSession, source: str) -> DataFrame:
+    """The environments side by side: one row each, with a count for every usual status."""
+    return executions.status_totals(execution_history(spark, source), "environment")
+
+
 def execution_duration_stats(spark: SparkSession, source: str) -> DataFrame:
     """Exact duration statistics of each environment's executions."""
     return executions.duration_statistics(execution_history(spark, source))

@@ -31,6 +31,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.files.minPartitionNum": str(2 * cores),
             **(settings or {}),
         }
     )

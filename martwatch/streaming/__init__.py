@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-Input may come late without limit, so what has to be remembered lives in the tables themselves and
-not in executor state. Each job keeps its tables and its checkpoint together in one folder, and goes
-on from there when it is started again.
+Where input counts however late it comes, no watermark could ever release Spark's state, so what has
+to be remembered lives in the tables themselves. Each job keeps its tables and its checkpoint together
+in one folder, and goes on from there when it is started again.
 """

@@ -12,6 +12,7 @@ from martwatch.plans.defaults import REPORT_TIME
 from martwatch.plans.warehouse.dimensions import CUSTOMER_CONTACTS, CUSTOMERS, full_history
 from martwatch.sources.inputs import read_input, stream_input
 from martwatch.sources.workspace import new_folder
+from martwatch.streaming.alerts import SilenceAlerts, silences
 from martwatch.streaming.logs import CompletionWatch, EventIngest, LiveBuffer, LiveModelStatus, LiveRecords
 from martwatch.streaming.monitoring import CurrentExecutions, MetricBuckets
 from martwatch.streaming.warehouse import DimensionChanges, LiveOrderFacts, order_changes
@@ -51,6 +52,12 @@ def live_monitor_buffer_stream(
     return job.catch_up(stream_input(spark, source, "run_log_lines"))
 
 
+def silent_invocations_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Raise an alert for each invocation that stops logging for half an hour without having finished."""
+    job = SilenceAlerts(spark, target or new_folder(spark, "silence_alerts"))
+    return job.catch_up(silences(stream_input(spark, source, "run_log_lines")))
+
+
 def metric_buckets_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep five-minute statistics of all gauges up to date from the samples."""
     job = MetricBuckets(spark, target or new_folder(spark, "metric_buckets"))

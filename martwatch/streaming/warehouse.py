@@ -54,4 +54,5 @@ class LiveOrderFacts(StreamJob):
     def read(self) -> DataFrame:
         known = self.table.read().where(F.isnotnull("order")).select("order_id", "order.*", "total_items")
         customer = ["customer_id", "customer_sk", "customer_effective_date"]
-        return known.select("order_id", *customer, "order_date", "order_status", "total_amount", "updated_at", "total_items")
+        order = ["order_date", "order_status", "total_amount", "updated_at"]
+        return known.select("order_id", *customer, *order, "total_items")

@@ -19,6 +19,7 @@ STREAM_DEFINITIONS = {
     "live_model_status_stream": "model_run_status",
     "completed_invocations_stream": "completed_invocations",
     "live_monitor_buffer_stream": "run_records_refresh",
+    "silent_invocations_stream": "silent_invocations",
     "metric_buckets_stream": "metric_buckets",
     "execution_upsert_stream": "execution_history",
     "customer_change_stream": "customer_change_apply",
