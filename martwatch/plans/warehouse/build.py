@@ -14,7 +14,7 @@ from martwatch.operators.execution import run_together
 from martwatch.operators.quality import run_checks
 from martwatch.plans.warehouse.checks import MART_CHECKS
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, PRODUCTS, StoredDimension
-from martwatch.plans.warehouse.facts import order_facts, order_item_facts, with_order_key
+from martwatch.plans.warehouse.facts import order_facts, order_item_facts
 from martwatch.plans.warehouse.staging import read_sources, stage
 from martwatch.sources.table import Table
 
@@ -94,16 +94,11 @@ class Warehouse:
             }
         )
         orders, items = models["stg_orders"], models["stg_order_items"]
-        self._build_layer(
-            {
-                "fact_orders": lambda: self.table("fact_orders").replace(
-                    order_facts(orders, items, models["dim_customers"])
-                ),
-                "fact_order_items": lambda: self.table("fact_order_items").replace(
-                    order_item_facts(items, with_order_key(orders), models["dim_products"])
-                ),
-            }
-        )
+        self._build_fact("fact_orders", order_facts, orders, items, models["dim_customers"])
+        self._build_fact("fact_order_items", order_item_facts, items, models["fact_orders"], models["dim_products"])
+
+    def _build_fact(self, name: str, model: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        self._build_model(name, lambda: self.table(name).replace(model(*inputs)))
 
     def _build_layer(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         run_together(self.spark, [partial(self._build_model, name, builder) for name, builder in builders.items()])

@@ -11,13 +11,24 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first."""
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's path class, and the file system that the session uses for a path."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return path_class, path_class(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    path_class, files = _hadoop(spark, folder)
+    return [child.getPath().getName() for child in files.listStatus(path_class(folder))]
+
+
 class CommitFolder:
     """A folder of the files `1.json`, `2.json` and so on, without gaps."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path, self._files = _hadoop(spark, path)
 
     def _file(self, number: int):
         return self._path(f"{self._folder}/{number}.json")

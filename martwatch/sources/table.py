@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwatch.sources.commits import CommitFolder
+from martwatch.sources.commits import CommitFolder, child_names
 
 # This many segments of the same generation are rewritten as one of the next, so that a stream
 # leaves a logarithmic number of folders and rewrites each row a logarithmic number of times.
@@ -88,6 +88,11 @@ class Table:
         generations = {**head.generations, self._write(rows): 0}
         self._commit(head, head.schema or rows.schema.jsonValue(), generations, {**head.progress, **progress})
 
+    def unused_segments(self) -> list[str]:
+        """The folders of earlier states and of unfinished writes, which may go once no job is using them."""
+        in_use = self._head().generations
+        return [name for name in child_names(self.spark, self.path) if name.startswith("segment=") and name not in in_use]
+
     def _head(self) -> _Commit:
         number = self._commits.last_number(self._known.number)
         if number != self._known.number:
