@@ -91,7 +91,8 @@ class Table:
     def unused_segments(self) -> list[str]:
         """The folders of earlier states and of unfinished writes, which may go once no job is using them."""
         in_use = self._head().generations
-        return [name for name in child_names(self.spark, self.path) if name.startswith("segment=") and name not in in_use]
+        segments = (name for name in child_names(self.spark, self.path) if name.startswith("segment="))
+        return [name for name in segments if name not in in_use]
 
     def _head(self) -> _Commit:
         number = self._commits.last_number(self._known.number)

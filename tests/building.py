@@ -20,7 +20,9 @@ def ago(**span):
 def arrow_table(schema, rows):
     """Tuples, or dicts that may leave columns out, under a DDL schema or that of a declared input."""
     columns = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns
+    )
 
 
 def frame(spark, schema, rows):

@@ -23,5 +23,7 @@ def test_a_backward_window_is_refused(capsys):
 
 def test_a_result_is_written_where_asked(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["model_hubs", f"{data_root}/sf0.001", "--limit", "1", "--output", f"{tmp_path}/out", "--output-format", "csv"])
+    cli.main(
+        ["model_hubs", f"{data_root}/sf0.001", "--limit", "1", "--output", f"{tmp_path}/out", "--output-format", "csv"]
+    )
     assert set(rows_of(read_csv(spark, f"{tmp_path}/out"), "position")) == {("1",)}

@@ -25,7 +25,7 @@ def test_flattening_fills_splits_and_cleans(spark, any_group_size):
     rows = sheet(
         spark,
         (),
-        (None, "before any entity", "N/a", " n/A ", ", ,"),
+        (None, "before any entity", "N/a", " n/A ", ",\u00a0,"),
         (" Order\t", "v", "n/a", "a, a", "x,N/A, N/a"),
         (),
         ("", "blank is not merged"),
@@ -45,7 +45,9 @@ def test_flattening_fills_splits_and_cleans(spark, any_group_size):
 
 def test_sheets_from_csv_keep_their_order_and_end_up_as_json_lines(spark, tmp_path, caplog):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text('Entity,Model  View (v2.0),Lookups\nA,"two\nlines","x,y"\n,second,\nB,third,z\n')
+    (tmp_path / "in" / "a.csv").write_text(
+        'Entity,Model  View (v2.0),Lookups\nA,"two\nlines","x,y"\n,second,\nB,third,z\n'
+    )
     (tmp_path / "in" / "b.csv").write_text("Entity,Model  View (v2.0),Lookups\n,other sheet,\n")
     rows = sheets.read_sheets(spark, f"{tmp_path}/in")
     flat = sheets.flatten(rows, fill=["ENTITY", "Colour"], split=["lookups"], stamp=NOW)
@@ -127,7 +129,9 @@ def test_nodes_are_numbered_by_level_and_first_appearance(spark, any_group_size)
         (10, "A", 5, 0, 0),
         (10, "D", 6, 7, 0),
     ]
-    assert dict(rows_of(levels.first_appearances(steps), "name", "level")) == {"A": 1, "B": 2, "B ": 2, "C": 10, "D": 10}
+    assert dict(
+        rows_of(levels.first_appearances(steps), "name", "level")
+    ) == {"A": 1, "B": 2, "B ": 2, "C": 10, "D": 10}
 
 
 def test_unusable_level_files_are_reported_with_the_reason(spark, tmp_path):

@@ -48,7 +48,9 @@ def test_dates_periods_and_text_are_utc(spark):
         start = times.period_start(moment, timedelta(minutes=5))
         return F.struct(times.utc_date(moment), times.utc_text(moment), times.utc_text(start))
 
-    result = applied(spark, views, [datetime(2025, 3, 1, 0, 9, 59, 120000), datetime(1969, 12, 31, 23, 59)], "timestamp")
+    result = applied(
+        spark, views, [datetime(2025, 3, 1, 0, 9, 59, 120000), datetime(1969, 12, 31, 23, 59)], "timestamp"
+    )
     assert [tuple(value.values()) for value in result.values()] == [
         (date(2025, 3, 1), "2025-03-01 00:09:59.12", "2025-03-01 00:05:00"),
         (date(1969, 12, 31), "1969-12-31 23:59:00", "1969-12-31 23:55:00"),
@@ -71,7 +73,7 @@ def test_a_window_must_start_before_it_ends(start):
 
 
 def test_comma_tokens_are_stripped_of_unicode_white_space(spark):
-    expected = {"\ta , b c ,,　, a\n": ["a", "b c", "a"], "": [], None: [], "​x": ["​x"]}
+    expected = {"\ta\u00a0, b c ,,\u3000, a\n": ["a", "b c", "a"], "": [], None: [], "\u200bx": ["\u200bx"]}
     assert applied(spark, text.comma_tokens, expected) == expected
 
 
@@ -84,7 +86,17 @@ def test_only_one_complete_object_is_json(spark):
     whole = json.dumps({"a": "x", "b": {"c": [1, {"d": "]}"}], "e": None}, "f": {"g": "y"}})
     # Deliberately damaged versions of the made-up document.
     damaged = [whole[:length] for length in range(len(whole))]
-    damaged += [f"{whole} x", f"{whole}]", whole * 2, f"{whole},{whole}", f"[{whole}]", "null", "42", "{'a': 'x'}", None]
+    damaged += [
+        f"{whole} x",
+        f"{whole}]",
+        whole * 2,
+        f"{whole},{whole}",
+        f"[{whole}]",
+        "null",
+        "42",
+        "{'a': 'x'}",
+        None,
+    ]
     sound = {whole: "x", f" {whole}\n": "x", "{}": None, '{"b": 5, "a": "x"}': "x"}
     schema = "a string, b struct<c array<string>>, f map<string, string>"
     parsed = applied(spark, lambda value: json_object(value, schema), [*damaged, *sound])

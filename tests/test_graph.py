@@ -47,7 +47,9 @@ def test_searches_start_and_go_on_only_where_they_may(spark, edges, any_group_si
 def test_reach_counts_leave_out_the_vertex_itself(spark, edges, any_group_size):
     expected = []
     for g, origin in {edge[:2] for edge in edges}:
-        others = [end for graph_id, start, end in distances(edges) if (graph_id, start) == (g, origin) and end != origin]
+        others = [
+            end for graph_id, start, end in distances(edges) if (graph_id, start) == (g, origin) and end != origin
+        ]
         expected.append((g, origin, len(others), sum(end < 5 for end in others)))
     assert_rows(rows_of(graph.reach_counts(frame(spark, SCHEMA, edges), ["g"], F.col("dst") < 5)), expected)
 

@@ -77,7 +77,8 @@ def murmur3(text, seed):
 
 def test_key_audit_matches_a_plain_murmur3(spark, sample):
     keys = {}
-    for table, column in [("customers", "customer"), ("products", "product"), ("orders", "order"), ("order_items", "order_item")]:
+    for table in ("customers", "products", "orders", "order_items"):
+        column = table.removesuffix("s")
         for row in pq.read_table(f"{sample}/src_{table}.parquet").to_pylist():
             updated = row["updated_at"] if "extract_date" in row else None
             version = f"{updated:%Y-%m-%d %H:%M:%S.%f}".rstrip("0").rstrip(".") if updated else ""

@@ -35,7 +35,13 @@ def manifest(models, sources=(), **other_nodes):
 
 def foreign_key(attached, column="id", **target):
     described = {"name": "relationships", "kwargs": {"column_name": column, "field": "key"}}
-    return {"resource_type": "test", "test_metadata": described, "attached_node": attached, "column_name": "own", **target}
+    return {
+        "resource_type": "test",
+        "test_metadata": described,
+        "attached_node": attached,
+        "column_name": "own",
+        **target,
+    }
 
 
 def newest(spark, name, document):
@@ -50,8 +56,12 @@ def star(spark):
 def test_an_unreadable_newest_document_hides_older_ones(spark):
     whole = json.dumps({"nodes": {"a": {}}})
     # Two of these made-up documents are cut off on purpose.
-    files = project_files(spark, (1, CATALOG, whole), (1, CATALOG, whole[:-1]), (2, CATALOG, whole[:9]), (2, CATALOG, whole))
-    assert rows_of(catalog.described_entities(latest_documents(files, CATALOG)), "project_id", "column_count") == [(2, 0)]
+    files = project_files(
+        spark, (1, CATALOG, whole), (1, CATALOG, whole[:-1]), (2, CATALOG, whole[:9]), (2, CATALOG, whole)
+    )
+    assert rows_of(
+        catalog.described_entities(latest_documents(files, CATALOG)), "project_id", "column_count"
+    ) == [(2, 0)]
 
 
 def test_a_row_count_must_be_a_whole_number(spark):
@@ -63,7 +73,9 @@ def test_a_row_count_must_be_a_whole_number(spark):
 
 def test_columns_follow_their_index_and_then_the_document(spark):
     columns = {"z": {}, "y": {"index": 2, "name": "Y"}, "x": {"index": 10, "name": ""}, "w": {"index": 2}, "v": None}
-    listed = catalog.column_rows(catalog.described_entities(newest(spark, CATALOG, {"nodes": {"t": {"columns": columns}}})))
+    listed = catalog.column_rows(
+        catalog.described_entities(newest(spark, CATALOG, {"nodes": {"t": {"columns": columns}}}))
+    )
     assert_rows(rows_of(listed, "position", "column_name"), enumerate(["Y", "w", "", "z", "v"], 1))
 
 
@@ -93,15 +105,25 @@ def test_foreign_keys_lead_to_the_first_model_or_source_of_that_name(spark):
 
 
 def test_rewiring_bridges_views_and_stops_at_tables(spark, any_group_size):
-    kinds = [("a", "source", None), ("b", "node", "base table"), ("c", "node", "BASE TABLE"), ("v", "node", "BASE TABLE ")]
-    entities = frame(spark, "project_id int, unique_id string, kind string, entity_type string", [(1, *k) for k in kinds])
+    kinds = [
+        ("a", "source", None),
+        ("b", "node", "base table"),
+        ("c", "node", "BASE TABLE"),
+        ("v", "node", "BASE TABLE "),
+    ]
+    entities = frame(
+        spark, "project_id int, unique_id string, kind string, entity_type string", [(1, *k) for k in kinds]
+    )
     document = manifest(
         {"v": ["a", "uncatalogued"], "uncatalogued": ["v"], "a": ["v"], "b": ["uncatalogued", "v"], "c": ["b"]},
         kept=foreign_key("c", refs=[["c"]]),
         lost=foreign_key("v", refs=[["c"]]),
     )
     lineage = rewire(entities, manifest_relationships(newest(spark, MANIFEST, document)))
-    assert_rows(rows_of(lineage.edges, "kind", "from_id", "to_id"), [("lineage", "a", "b"), ("lineage", "b", "c"), ("foreign_key", "c", "c")])
+    assert_rows(
+        rows_of(lineage.edges, "kind", "from_id", "to_id"),
+        [("lineage", "a", "b"), ("lineage", "b", "c"), ("foreign_key", "c", "c")],
+    )
     assert rows_of(lineage.dropped, "unique_id") == [("v",)]
     assert lineage.report() == {"kept": 3, "dropped": 1, "edges": 3}
 
@@ -110,7 +132,9 @@ def test_the_star_schema_has_thirteen_edges_and_two_hubs(star):
     assert (star.vertices.count(), star.edges().count()) == (14, 13)
     assert star.restrict(include_sources=False).edges().count() == 8
     assert rows_of(star.restrict("fac").edges(), "src", "dst") == [("fact_orders", "fact_order_items")]
-    assert_rows(rows_of(star.hubs(2), "position", "name", "degree"), [(1, "fact_orders", 4), (2, "fact_order_items", 3)])
+    assert_rows(
+        rows_of(star.hubs(2), "position", "name", "degree"), [(1, "fact_orders", 4), (2, "fact_order_items", 3)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -130,7 +154,9 @@ def test_selectors(star, selector, selected):
 def test_reach_and_impact_in_the_star_schema(spark, star, any_group_size):
     counts = {name: tuple(rest) for _, name, *rest in rows_of(star.reach_counts())}
     assert (counts["fact_order_items"], counts["fact_orders"], counts["payments"]) == ((11, 0, 4), (7, 1, 3), (0, 1, 0))
-    failures = frame(spark, "project_id bigint, unique_id string", [(1, "stg_orders"), (1, "fact_orders"), (1, "a test")] * 2)
+    failures = frame(
+        spark, "project_id bigint, unique_id string", [(1, "stg_orders"), (1, "fact_orders"), (1, "a test")] * 2
+    )
     assert_rows(
         rows_of(star.impact_of(failures).drop("project_id")),
         [

@@ -45,7 +45,9 @@ def test_buckets_average_the_finite_gauges(spark):
     samples = [sample("etl.a_x", "m", value, minutes) for value, minutes in values]
     samples += [sample("etl.a_x", "m", 99.0, kind="count"), sample("etl.a_y", "m", 7.0)]
     options = {"naming": SessionNaming("etl.a"), "entity": "x"}
-    assert_rows(rows_of(series(spark, *samples, **options), "bucket_start", "value"), [(ago(minutes=5), 2.0), (NOW, 9.0)])
+    assert_rows(
+        rows_of(series(spark, *samples, **options), "bucket_start", "value"), [(ago(minutes=5), 2.0), (NOW, 9.0)]
+    )
     recent = series(spark, *samples, **options, window=TimeWindow(ago(minutes=2), ago(microseconds=1)))
     assert rows_of(recent, "value") == [(4.0,)]
 
@@ -79,7 +81,10 @@ def test_roll_up_rows_are_preferred_by_entity_or_by_metric(spark):
 
 
 def test_cost_counts_the_head_node_at_the_last_known_worker_type(spark):
-    starts = [container_start(worker_type="G.2X", workers=3, region="a"), container_start(worker_type="G.8X", region="")]
+    starts = [
+        container_start(worker_type="G.2X", workers=3, region="a"),
+        container_start(worker_type="G.8X", region=""),
+    ]
     settings = cost.current_settings(log_lines(spark, starts))
     assert rows_of(settings) == [("G.8X", 3, None, None, "", "G.1X", 1.0, 16, 4)]
     counts = [sample("wh_build_a", ACTIVE_EXECUTORS, 2.0, 5), sample("wh_build_a", ACTIVE_EXECUTORS, 3.0)]
@@ -97,7 +102,9 @@ def test_a_container_belongs_to_the_session_that_it_named_last(spark):
         {"log_stream": "third", "message": container_start(glue_session_id="without metrics")},
         {"log_stream": "fourth", "message": container_start(glue_session_id="")},
     ]
-    outcomes = cost.cost_and_outcomes(log_lines(spark, lines), series(spark, sample("wh_build_a", ACTIVE_EXECUTORS, 5.0)))
+    outcomes = cost.cost_and_outcomes(
+        log_lines(spark, lines), series(spark, sample("wh_build_a", ACTIVE_EXECUTORS, 5.0))
+    )
     expected = [("wh_build_a", 2, 1, 1, "Z.2X", 1.0, 0.44), ("without metrics", 1, 0, 0, "G.1X", None, None)]
     assert_rows(rows_of(outcomes), expected)
 

@@ -17,17 +17,17 @@ def executed_plan(spark, data_root, sql_conf, capsys):
     def plan(name, then=lambda rows: rows, **options):
         result = then(JOBS[name](spark, f"{data_root}/sf0.001", **options))
         result.collect()
+        capsys.readouterr()
         result.explain()
-        return capsys.readouterr().out.rpartition("== Initial Plan ==")[0] or plain(result)
-
-    def plain(result):
-        result.explain()
-        return capsys.readouterr().out
+        explained = capsys.readouterr().out
+        return explained.rpartition("== Initial Plan ==")[0] or explained
 
     return plan
 
 
-@pytest.mark.parametrize("name", ["model_run_status", "run_monitor_report", "failed_model_errors", "session_cost_outcomes"])
+@pytest.mark.parametrize(
+    "name", ["model_run_status", "run_monitor_report", "failed_model_errors", "session_cost_outcomes"]
+)
 def test_all_branches_share_one_parse_of_the_log(executed_plan, any_group_size, name):
     assert len(re.findall(r"FileScan .*run_log_lines", executed_plan(name))) == 1
 
@@ -38,7 +38,9 @@ def test_small_nodes_are_paired_in_a_single_shuffle(executed_plan):
 
 
 def test_a_time_window_reaches_the_scan(executed_plan):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(logged_at", executed_plan("run_log_events", window=REPORT_WEEK))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(logged_at", executed_plan("run_log_events", window=REPORT_WEEK)
+    )
 
 
 def test_repeated_polls_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(executed_plan):

@@ -169,7 +169,13 @@ def test_old_record_files_are_classified_by_line_order(spark, caplog):
     old = record_files.legacy_records(project_files(spark, *((1, "legacy_runs.csv", text) for text in contents)))
     assert "1 record files aren't in the ten-column layout" in caplog.text
     assert_rows(
-        rows_of(status.classify_records(old, NOW, ["line"], ["file_id"]), "model_name", "final_status", "duration_s", "thread"),
+        rows_of(
+            status.classify_records(old, NOW, ["line"], ["file_id"]),
+            "model_name",
+            "final_status",
+            "duration_s",
+            "thread",
+        ),
         [
             ("retried", "pass", 9.0, "T1"),
             ("no end", "OK", None, "T1"),

@@ -17,7 +17,18 @@ from martwatch.streaming.logs import EventIngest
 from tests.building import ago, event, frame
 from tests.comparing import assert_rows, rows_of
 
-AWKWARD_TEXTS = ['a "b", c', "back\\slash\\", '\\"', " padded\t", "one\ntwo", "one\r\ntwo\r", "#hash", "Größe 𝄞", '""', "null"]
+AWKWARD_TEXTS = [
+    'a "b", c',
+    "back\\slash\\",
+    '\\"',
+    " padded\t",
+    "one\ntwo",
+    "one\r\ntwo\r",
+    "#hash",
+    "Größe 𝄞",
+    '""',
+    "null",
+]
 
 
 def test_readers_see_a_table_before_or_after_a_change(spark, tmp_path):
@@ -73,7 +84,9 @@ def test_commits_are_found_and_never_replaced(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly(spark, tmp_path):
-    values = [(number, text, ago(microseconds=number)) for number, text in enumerate([*AWKWARD_TEXTS, None, "x" * 2_000_000])]
+    values = [
+        (number, text, ago(microseconds=number)) for number, text in enumerate([*AWKWARD_TEXTS, None, "x" * 2_000_000])
+    ]
     rows = frame(spark, "n int, text string, at timestamp", values)
     assert write_counted_csv(rows, str(tmp_path / "out")) == len(values)
     assert_rows(rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)), values)
@@ -100,7 +113,9 @@ def test_plain_log_files_serve_batches_and_streams(spark, tmp_path):
     finish = event("Q012", "model.p.a", ts=ago(seconds=1))
     logs = tmp_path / "logs"
     logs.mkdir()
-    (logs / "build.log").write_text("\n".join([finish, "plain text", event("Q011", "model.p.a", ts=ago(seconds=4)), finish]))
+    (logs / "build.log").write_text(
+        "\n".join([finish, "plain text", event("Q011", "model.p.a", ts=ago(seconds=4)), finish])
+    )
     assert rows_of(RunLog.from_lines(as_log_lines(spark.read.text(str(logs)))).finishes(), "duration") == [(3.0,)]
     streamed = EventIngest(spark, str(tmp_path / "job")).catch_up(as_log_lines(spark.readStream.text(str(logs))))
     assert_rows(rows_of(streamed, "code"), [("Q011",), ("Q012",)])
@@ -113,7 +128,9 @@ def test_each_folder_of_documents_is_a_project(spark, tmp_path):
         (tmp_path / name / "notes.txt").write_text("not a project file")
     files = read_project_folders(spark, str(tmp_path))
     assert files.count() == 2
-    assert_rows(rows_of(latest_documents(files, MANIFEST).select("document.metadata.project_name")), [("shop",), ("bank",)])
+    assert_rows(
+        rows_of(latest_documents(files, MANIFEST).select("document.metadata.project_name")), [("shop",), ("bank",)]
+    )
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

@@ -114,7 +114,9 @@ def test_a_live_status_follows_the_lines_and_the_clock(spark, tmp_path):
 
 def test_silence_raises_one_alert_once_the_log_has_moved_on(spark, tmp_path, monkeypatch):
     def alerts_after(*lines):
-        rows = log_rows([{"message": event(code, invocation=name), "logged_at": ago(minutes=m)} for name, code, m in lines])
+        rows = log_rows(
+            [{"message": event(code, invocation=name), "logged_at": ago(minutes=m)} for name, code, m in lines]
+        )
         deliver(tmp_path, "run_log_lines", arrow_table("run_log_lines", rows))
         stream = silences(stream_input(spark, str(tmp_path), "run_log_lines"))
         return rows_of(SilenceAlerts(spark, f"{tmp_path}/job").catch_up(stream))
@@ -123,4 +125,6 @@ def test_silence_raises_one_alert_once_the_log_has_moved_on(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         stop_at_commit(patch, committed=True)
         alerts_after(("crashed", "Q012", 280), ("done", "Z038", 275), ("slow", "Q012", 245), ("slow", "Q012", 220))
-    assert_rows(alerts_after(("slow", "Z038", 200), ("new", "Q011", 0)), [("crashed", ago(minutes=300), ago(minutes=280))])
+    assert_rows(
+        alerts_after(("slow", "Z038", 200), ("new", "Q011", 0)), [("crashed", ago(minutes=300), ago(minutes=280))]
+    )

@@ -35,7 +35,9 @@ def day(number):
 
 def customers(spark, *rows):
     """Customer rows from (day, id, other columns), numbered in the order given."""
-    numbered = [{"row_id": n, "extract_date": day(d), "customer_id": key, **more} for n, (d, key, more) in enumerate(rows)]
+    numbered = [
+        {"row_id": n, "extract_date": day(d), "customer_id": key, **more} for n, (d, key, more) in enumerate(rows)
+    ]
     return frame(spark, "src_customers", numbered)
 
 
@@ -138,8 +140,14 @@ def test_change_records_count_nulls_and_are_applied_once(spark, tmp_path, any_gr
 
 def test_a_delivery_is_stored_once_across_a_stop(spark, source, tmp_path, monkeypatch):
     append = Table.append
+
+    def stop_at_orders(table, rows, **progress):
+        if table.path.endswith("/orders"):
+            raise Stopped
+        append(table, rows, **progress)
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "append", lambda table, *a, **k: (stop if "order" in table.path[-12:] else append)(table, *a, **k))
+        patch.setattr(Table, "append", stop_at_orders)
         load_delivery(spark, source, str(tmp_path))
     once = load_delivery(spark, source, str(tmp_path))
     assert_as_defined(once, "source_tables_load", source)
@@ -178,7 +186,7 @@ def test_facts_carry_the_keys_of_current_versions_and_of_their_orders(spark):
     products = dimensions.full_history(frame(spark, "src_products", [(-5, day(1), "p")]), dimensions.PRODUCTS)
     orders = frame(spark, "src_orders", [("o1", "c"), ("o1", "unknown"), ("o2", None)])
     items = frame(spark, "src_order_items", [("i1", "o1", "p"), ("i2", "unknown", None), ("i2", None, "unknown")])
-    ((customer_key,),), ((product_key,),) = rows_of(current_rows(history), "customer_sk"), rows_of(products, "product_sk")
+    customer_key, product_key = current_rows(history).first().customer_sk, products.first().product_sk
     assert product_key >= 0
     order_rows = facts.order_facts(orders, items, history)
     assert_rows(
@@ -201,7 +209,9 @@ def test_totals_and_payments_treat_nulls_as_documented(spark):
         rows_of(facts.recomputed_totals(orders, items), "order_id", "total_amount", "changed"),
         [("exact", 3, False), ("no items", None, False), ("wrong", None, True)],
     )
-    statuses = frame(spark, "src_orders", [{"order_id": str(s), "order_status": s} for s in ("pending", "Pending", None)])
+    statuses = frame(
+        spark, "src_orders", [{"order_id": str(s), "order_status": s} for s in ("pending", "Pending", None)]
+    )
     attempts = [("None", "failed", Decimal(7)), ("None", "completed", Decimal(7)), ("None", "completed", None)]
     payments = frame(spark, "order_id string, payment_status string, amount decimal(10,2)", attempts)
     due = facts.orders_due(statuses, payments)

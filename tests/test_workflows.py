@@ -24,7 +24,11 @@ def polls(spark, *sightings):
 
 
 def raw_runs(spark, *runs):
-    usual = {"job_name": "raw-to-base-a-eu-west-1", "job_run_state": "SUCCEEDED", "started_on": ago(hours=1).isoformat()}
+    usual = {
+        "job_name": "raw-to-base-a-eu-west-1",
+        "job_run_state": "SUCCEEDED",
+        "started_on": ago(hours=1).isoformat(),
+    }
     return frame(spark, "batch_job_runs", [{"job_run_id": f"jr_{n}", **usual, **more} for n, more in enumerate(runs)])
 
 
@@ -70,7 +74,12 @@ def test_environments_and_bdes_come_from_whole_names(spark):
 def test_the_workflow_monitor_keeps_its_pattern_window_and_environments(spark, any_group_size):
     seen = polls(
         spark,
-        {"start_date": ago(hours=2).isoformat(), "stop_date": ago(hours=1).isoformat(), "status": "FAILED", "error": "b"},
+        {
+            "start_date": ago(hours=2).isoformat(),
+            "stop_date": ago(hours=1).isoformat(),
+            "status": "FAILED",
+            "error": "b",
+        },
         {"start_date": NOW.isoformat(), "stop_date": NOW.isoformat(), "status": "TIMED_OUT"},
         {"status": "PENDING_REDRIVE"},
         {"start_date": ago(hours=5).isoformat()},
@@ -96,7 +105,9 @@ def test_the_success_rate_counts_executions_without_a_duration(spark):
         {"name": "never timed"},
     )
     performance = executions.performance_by_bde(executions.history(seen))
-    assert rows_of(performance, "bde_name", "execution_count", "success_rate") == [("slow", 1, 50.0), ("quick", 1, 100.0)]
+    assert rows_of(
+        performance, "bde_name", "execution_count", "success_rate"
+    ) == [("slow", 1, 50.0), ("quick", 1, 100.0)]
 
 
 def test_job_runs_are_billed_by_capacity_else_by_workers(spark, caplog):
@@ -122,5 +133,7 @@ def test_job_runs_are_billed_by_capacity_else_by_workers(spark, caplog):
 def test_each_kind_of_failure_is_numbered_from_its_newest(spark):
     starts = [ago(days=3), NOW, ago(days=3), ago(minutes=1)]
     failed = polls(spark, *({"status": "FAILED", "start_date": start.isoformat()} for start in starts))
-    listed = failure_list(executions.history(failed), job_runs.history(raw_runs(spark, {"job_run_state": "TIMEOUT"}, {})))
+    listed = failure_list(
+        executions.history(failed), job_runs.history(raw_runs(spark, {"job_run_state": "TIMEOUT"}, {}))
+    )
     assert dict(rows_of(listed, "run_id", "position")) == {"arn:1": 1, "arn:3": 2, "arn:0": 3, "arn:2": 4, "jr_0": 1}
