@@ -158,10 +158,10 @@ def event_lines(lines: DataFrame) -> DataFrame:
 def earliest_event_lines(lines: DataFrame, limit: int) -> DataFrame:
     """The first `limit` distinct `event_lines` in log order, with their `position`.
 
-    They are chosen by their keys alone, so the text of all other lines is never shuffled.
+    They are chosen by their keys alone, so the text of all other lines is never shuffled. Only these
+    `limit` keys are numbered in one task and broadcast.
     """
-    candidates = event_lines(lines)
-    first = candidates.select(*LOG_ORDER).distinct().orderBy(*LOG_ORDER).limit(limit)
-    numbered = first.select("event_id", F.row_number().over(Window.orderBy(*LOG_ORDER)).alias("position"))
-    chosen = lines.join(numbered, "event_id").select("event_id", "position", "logged_at", "log_stream", "message")
-    return chosen.distinct()
+    first = event_lines(lines).select(*LOG_ORDER).distinct().orderBy(*LOG_ORDER).limit(limit)
+    numbered = first.withColumn("position", F.row_number().over(Window.orderBy(*LOG_ORDER)))
+    chosen = lines.join(F.broadcast(numbered), list(LOG_ORDER))
+    return chosen.select("event_id", "position", "logged_at", "log_stream", "message").distinct()

@@ -67,7 +67,9 @@ def test_a_large_group_is_cut_into_even_slices(spark, sql_conf):
 
 
 def test_latest_rows_put_nulls_lowest_and_group_null_keys(spark):
-    rows = frame(spark, "k string, a int, b int", [("x", None, 9), ("x", 1, 1), ("x", 1, 2), (None, 1, 1), (None, 2, 0)])
+    rows = frame(
+        spark, "k string, a int, b int", [("x", None, 9), ("x", 1, 1), ("x", 1, 2), (None, 1, 1), (None, 2, 0)]
+    )
     assert_rows(rows_of(latest_rows(rows, ["k"], ["a", "b"])), [("x", 1, 2), (None, 2, 0)])
 
 
@@ -101,7 +103,7 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, sql_conf, join
     sql_conf({**SHUFFLED_JOINS, "spark.sql.shuffle.partitions": "24"})
     skewed = spark.range(0, 9_000, 1, 24).selectExpr("if(id % 3 = 0, 0, id) AS k")
     joined = join(skewed, spark.range(9_000).selectExpr("id AS k", "-id AS v"))
-    sizes = [size for (size,) in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")]
+    sizes = Counter(rows_of(joined.select(F.spark_partition_id()))).values()
     assert max(sizes) < sum(sizes) / 8
 
 
@@ -191,7 +193,9 @@ def test_data_tests_count_their_failures_and_let_nulls_pass(spark):
 
 
 def test_row_counts_include_empty_frames(spark):
-    assert_rows(rows_of(row_counts({"some": spark.range(3), "none": spark.range(0)}, "name")), [("some", 3), ("none", 0)])
+    assert_rows(
+        rows_of(row_counts({"some": spark.range(3), "none": spark.range(0)}, "name")), [("some", 3), ("none", 0)]
+    )
 
 
 def test_a_failing_action_lets_the_others_finish(spark):
