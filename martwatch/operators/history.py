@@ -146,7 +146,7 @@ def number_versions(dimension: DataFrame, spec: Dimension) -> DataFrame:
     of_key = Window.partitionBy(spec.key)
     return dimension.withColumns(
         {
-            "position": F.row_number().over(of_key.orderBy(F.desc("effective_date"))),
+            "position": F.row_number().over(of_key.orderBy(F.desc("effective_date"), F.desc(spec.surrogate))),
             "versions": F.count("*").over(of_key).cast("int"),
         }
     )

@@ -42,21 +42,22 @@ def has_large_group(sample: DataFrame, by: Sequence[str]) -> bool:
     return not sample.groupBy(*by).count().where(large).isEmpty()
 
 
-def slice_large_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
-) -> tuple[DataFrame, Ordering]:
-    """Find an `Ordering` for rows whose order has no natural slices, such as hours.
-
-    If some group is large, the slices are Spark's sampled sort ranges, which are even for any
-    distribution. They are stored with the rows, in RANGE_COLUMN, since a second sample would cut
-    elsewhere.
+def slice_by_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, Ordering]:
+    """Slice by Spark's sampled sort ranges, which are even for any distribution of the rows.
+
+    The ranges are stored with the rows, in RANGE_COLUMN, since a second sample would cut elsewhere.
     """
-    if not has_large_group(sizing_sample(rows), by):
-        return rows, Ordering(by, order, None)
     ranged = rows.repartitionByRange(*by, *order).withColumn(RANGE_COLUMN, F.spark_partition_id())
     return materialize(ranged), Ordering(by, order, F.col(RANGE_COLUMN))
 
 
+def slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, Ordering]:
+    """`slice_by_ranges` if some group is large; otherwise leave the rows to ordinary windows."""
+    if has_large_group(sizing_sample(rows), by):
+        return slice_by_ranges(rows, by, order)
+    return rows, Ordering(by, order, None)
+
+
 def _before(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

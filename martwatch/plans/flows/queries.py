@@ -29,9 +29,11 @@ def sheet_flatten(
     split: Sequence[str] = sheets.LIST_COLUMNS,
     file_format: str = "csv",
     stamp: datetime | None = None,
+    from_csv: bool = False,
 ) -> DataFrame:
-    """Write the relationship sheets as one clean row per dependency and lookup, for a search index."""
-    flat = sheets.flatten(read_input(spark, source, "relationship_rows"), fill, split, stamp)
+    """Write the sheets, or with `from_csv` the CSV files at the source, as one row per dependency and lookup."""
+    rows = sheets.read_sheets(spark, source) if from_csv else read_input(spark, source, "relationship_rows")
+    flat = sheets.flatten(rows, fill, split, stamp)
     return sheets.export_flat(flat, target or new_folder(spark, "flat_sheets"), file_format)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.text import comma_tokens, or_empty, strip
-from martwatch.operators.execution import materialize, share
+from martwatch.operators.execution import materialize
+from martwatch.operators.joins import salted_join
 from martwatch.operators.rows import union_all
 from martwatch.operators.statistics import count_values
 from martwatch.plans.flows.sheets import fill_merged_cells, is_not_applicable
@@ -95,14 +96,13 @@ def flow_of_first_entities(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     of_entities = edges.where(F.col("src_stage") == ENTITY)
     first = of_entities.groupBy("sheet_id").agg(F.min("src").alias("src"))
-    return _flow_from(edges, of_entities.join(first, ["sheet_id", "src"], "left_semi"))
+    return _flow_from(edges, salted_join(of_entities, first, ["sheet_id", "src"], "left_semi"))
 
 
 def _flow_from(edges: DataFrame, first_edges: DataFrame) -> DataFrame:
     """Edges only lead to later stages and none leaves a lookup, so one semi-join per stage finds them all."""
     levels = [first_edges]
     for stage in (MODEL_VIEW, TRIGGER, DEPENDENCY):
-        levels[-1] = share(levels[-1])
         reached = levels[-1].where(F.col("dst_stage") == stage).selectExpr("sheet_id", "dst AS src").distinct()
-        levels.append(edges.where(F.col("src_stage") == stage).join(reached, ["sheet_id", "src"], "left_semi"))
+        levels.append(salted_join(edges.where(F.col("src_stage") == stage), reached, ["sheet_id", "src"], "left_semi"))
     return union_all(levels).select(*EDGE, "weight")

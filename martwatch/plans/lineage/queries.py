@@ -12,6 +12,7 @@ from martwatch.plans.lineage.graphs import DependencyGraph
 from martwatch.plans.lineage.relationships import manifest_relationships, rewire
 from martwatch.plans.lineage.results import failed_nodes
 from martwatch.sources.inputs import read_input
+from martwatch.sources.text_files import write_csv_set
 from martwatch.sources.workspace import new_folder
 
 
@@ -47,10 +48,12 @@ def er_model_export(spark: SparkSession, source: str, target: str | None = None)
     return exports.export_er_models(_files(spark, source), target or new_folder(spark, "er_models"))
 
 
-def table_lineage_rewire(spark: SparkSession, source: str) -> DataFrame:
-    """The edges between sources and stored tables once the views are taken out."""
+def table_lineage_rewire(spark: SparkSession, source: str, details: str | None = None) -> DataFrame:
+    """The edges between sources and stored tables; the kept and dropped entities go to the `details` folder."""
     lineage = rewire(catalog_entities(spark, source), er_relationships(spark, source))
     lineage.report()
+    if details:
+        write_csv_set(details, kept=lineage.kept, dropped=lineage.dropped, edges=lineage.edges)
     return lineage.edges
 
 

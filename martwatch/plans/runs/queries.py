@@ -98,10 +98,15 @@ def legacy_invocation_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_monitor_report(
-    spark: SparkSession, source: str, window: TimeWindow = REPORT_WEEK, now: datetime = REPORT_TIME
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = REPORT_WEEK,
+    now: datetime = REPORT_TIME,
+    details: str | None = None,
 ) -> DataFrame:
-    """The model and test totals of a window, in one row."""
-    return monitor.monitor_runs(_lines(spark, source), window, now).totals
+    """The model and test totals of a window; its models, tests and invocations go to the `details` folder."""
+    views = monitor.monitor_runs(_lines(spark, source), window, now)
+    return (views.export(details) if details else views).totals()
 
 
 def run_records_refresh(

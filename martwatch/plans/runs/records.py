@@ -1,15 +1,21 @@
 """Run records: the fourteen-column account of what started and ended in each invocation."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.text import or_empty
-from martwatch.functions.times import ALL_TIME, TimeWindow, period_number, rounded_seconds_between
+from martwatch.functions.times import ALL_TIME, TimeWindow, rounded_seconds_between
 from martwatch.operators.execution import share
-from martwatch.operators.ordering import Ordering, has_large_group, sizing_sample, with_previous
+from martwatch.operators.ordering import (
+    RANGE_COLUMN,
+    Ordering,
+    has_large_group,
+    sizing_sample,
+    slice_by_ranges,
+    with_previous,
+)
 from martwatch.operators.rows import union_all
 from martwatch.plans.runs.events import (
     CONTAINER_START,
@@ -43,8 +49,8 @@ NODE_RECORDS = ("MODEL_START", "MODEL_END", "STATUS")
 CLOSING_RECORDS = ("EXECUTION_DURATION", "EXECUTION_STATUS")
 
 NODE = ("invocation_id", "unique_id")
-# A node that is retried without end is paired in slices of this much log time.
-PAIRING_SLICE = timedelta(hours=1)
+# The hash comes first because numbers sort faster than long ids with equal beginnings.
+PAIRED_WITHIN = ("node_key", *NODE)
 
 
 def node_events(events: DataFrame) -> DataFrame:
@@ -52,12 +58,12 @@ def node_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("code").isin(*NODE_CODES) & (F.col("unique_id") != ""))
 
 
-def _with_times(events: DataFrame, slices: Column | None) -> DataFrame:
+def _with_times(events: DataFrame, ordering: Ordering) -> DataFrame:
     """One pass over each node's events in log order, which pairs them and drops any copies."""
     is_start = F.col("code") == NODE_START
     # The struct tells a start whose time is unreadable from no start at all.
     earlier = {"last_start": F.when(is_start, F.struct("event_time")), "last_event": F.col("event_id")}
-    paired = with_previous(node_events(events), Ordering(["node_key", *NODE], LOG_ORDER, slices), earlier)
+    paired = with_previous(node_events(events), ordering, earlier)
     own_time = is_start | F.isnull("last_start")
     return (
         paired.where(~F.equal_null("event_id", "last_event"))
@@ -99,11 +105,12 @@ class RunLog:
     @classmethod
     def _arrange(cls, events: DataFrame, sample: DataFrame) -> "RunLog":
         if has_large_group(sample, ["node_key"]):
-            distinct = share(without_copies(events))
-            return cls(distinct, _with_times(distinct, period_number("logged_at", PAIRING_SLICE)))
+            # A node that is retried without end, or a line that is delivered without end.
+            distinct, ordering = slice_by_ranges(without_copies(events), PAIRED_WITHIN, LOG_ORDER)
+            return cls(distinct.drop(RANGE_COLUMN), _with_times(distinct, ordering).drop(RANGE_COLUMN))
         # With small nodes, one shuffle serves to drop copies, to pair and to classify.
         clustered = share(events.repartition("node_key"), clustered_by=["node_key"])
-        return cls(clustered.distinct(), _with_times(clustered, None))
+        return cls(clustered.distinct(), _with_times(clustered, Ordering(PAIRED_WITHIN, LOG_ORDER, None)))
 
     def closings(self) -> DataFrame:
         """The events that report an invocation's totals, and so that it has completed."""

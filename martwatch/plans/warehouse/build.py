@@ -32,6 +32,8 @@ LAYERS = {
     "fact_order_items": "fact",
 }
 
+LOGGED_SETTINGS = ("spark.app.id", "spark.master", "spark.executor.instances", "spark.sql.shuffle.partitions")
+
 MODEL_RUN_SCHEMA = (
     "build_id string, model string, layer string, status string, seconds double, row_count bigint, error string"
 )
@@ -66,7 +68,8 @@ class Warehouse:
 
         A failing model ends the build with its error, after the outcomes have been written.
         """
-        log.info("build %s of %s from %s on Spark %s", self.build_id, self.target, self.source, self.spark.version)
+        settings = {name: self.spark.conf.get(name, None) for name in LOGGED_SETTINGS}
+        log.info("build %s of %s from %s with %s", self.build_id, self.target, self.source, settings)
         try:
             self._build_models()
         finally:

@@ -3,6 +3,7 @@
 Jobs that store tables put them in `target`, by default a new folder inside the shared one.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,13 +79,19 @@ def customer_change_apply(spark: SparkSession, source: str, target: str | None =
     return dimension.apply_changes(read_input(spark, source, "src_customers"))
 
 
-def customer_version_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Every customer's names and addresses from the stored dimension, numbered from the newest."""
+def customer_version_history(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    customers: Collection[str] = (),
+    current_only: bool = False,
+) -> DataFrame:
+    """The names and addresses of some or all customers from the stored dimension, numbered from the newest."""
     dimension = StoredDimension(spark, target or new_folder(spark, "dim_customers"), CUSTOMERS)
     dimension.load_extracts(read_input(spark, source, "src_customers"))
     validity = ["position", "versions", "effective_date", "end_date", "is_current"]
     details = ["first_name", "last_name", "address", "city", "state", "zip_code", "status"]
-    return dimension.versions().select("customer_id", *validity, *details)
+    return dimension.versions(customers, current_only).select("customer_id", *validity, *details)
 
 
 def fact_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from martwatch.operators.joins import with_group_size
 from martwatch.operators.ordering import slice_large_groups, with_position
 from martwatch.operators.rows import latest_rows
 from martwatch.operators.statistics import count_values, describe
+from martwatch.sources.text_files import write_csv_set
 
 STATUSES = ("RUNNING", "SUCCEEDED", "FAILED", "TIMED_OUT", "ABORTED")
 ERROR_STATUSES = ("FAILED", "TIMED_OUT")
@@ -153,6 +154,19 @@ class ExecutionMonitor:
         """The duration statistics of each environment."""
         return duration_statistics(self.selected)
 
+    def export(self, folder: str) -> "ExecutionMonitor":
+        """Write every view as CSV from one reading of the polls, and return the monitor of that reading."""
+        kept = ExecutionMonitor(materialize(self.selected))
+        write_csv_set(
+            folder,
+            executions=kept.executions(),
+            totals=kept.totals(),
+            statuses=kept.statuses(),
+            errors=kept.errors(),
+            durations=kept.durations(),
+        )
+        return kept
+
 
 def monitor_executions(
     polls: DataFrame, pattern: str, window: TimeWindow, environments: Collection[str] = ()

@@ -1,19 +1,13 @@
 """Failed workflow executions and failed job runs in one list."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.functions.times import period_number
-from martwatch.operators.execution import share
-from martwatch.operators.ordering import Ordering, with_position
+from martwatch.operators.execution import materialize
+from martwatch.operators.ordering import slice_large_groups, with_position
 from martwatch.plans.workflows.executions import failed_executions
 from martwatch.plans.workflows.job_runs import failed_job_runs
 
-# There are only two kinds, so their failures are numbered in slices of this much start time.
-NUMBERING_SLICE = timedelta(minutes=10)
-
 
 def failure_list(executions: DataFrame, job_runs: DataFrame) -> DataFrame:
     """The failures of both kinds with their reasons; `position` numbers each kind from its newest."""
@@ -39,5 +33,6 @@ def failure_list(executions: DataFrame, job_runs: DataFrame) -> DataFrame:
         "execution_time_sec AS seconds",
         "error_message AS reason",
     )
-    newest_first = Ordering(["kind"], [F.desc("start_time"), "run_id"], -period_number("start_time", NUMBERING_SLICE))
-    return with_position(share(of_workflows).unionByName(of_jobs, allowMissingColumns=True), newest_first)
+    failures = materialize(of_workflows.unionByName(of_jobs, allowMissingColumns=True))
+    numbered = with_position(*slice_large_groups(failures, ["kind"], [F.desc("start_time"), "run_id"]))
+    return numbered.select(*failures.columns, "position")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import matches_glob, or_empty
 from martwatch.functions.times import TimeWindow, parse_instant, utc_date
+from martwatch.operators.execution import materialize
 from martwatch.operators.statistics import count_values, describe
 from martwatch.plans.pricing import USD_PER_DPU_HOUR
+from martwatch.sources.text_files import write_csv_set
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +99,12 @@ class JobRunMonitor:
             "total", *counts, "durations.*", "total_cost", "average_cost"
         )
 
+    def export(self, folder: str) -> "JobRunMonitor":
+        """Write every view as CSV from one reading of the runs, and return the monitor of that reading."""
+        kept = JobRunMonitor(materialize(self.selected))
+        write_csv_set(folder, runs=kept.runs(), failures=kept.failures(), totals=kept.totals())
+        return kept
+
 
 def monitor_job_runs(raw_runs: DataFrame, pattern: str, window: TimeWindow) -> JobRunMonitor:
     """Monitor the runs that started in the window, of the jobs whose name matches `pattern`."""

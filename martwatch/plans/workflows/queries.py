@@ -31,10 +31,12 @@ def execution_monitor_report(
     pattern: str = DEFAULT_PATTERN,
     window: TimeWindow = REPORT_WEEK,
     environments: Collection[str] = WATCHED_ENVIRONMENTS,
+    details: str | None = None,
 ) -> DataFrame:
-    """The status counts of the watched machines and environments in a window, in one row."""
+    """The status counts of the watched machines in a window; their other views go to the `details` folder."""
     polls = read_input(spark, source, "execution_polls")
-    return executions.monitor_executions(polls, pattern, window, environments).totals()
+    views = executions.monitor_executions(polls, pattern, window, environments)
+    return (views.export(details) if details else views).totals()
 
 
 def execution_status_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -80,10 +82,15 @@ def job_run_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def job_run_monitor_report(
-    spark: SparkSession, source: str, pattern: str = DEFAULT_PATTERN, window: TimeWindow = REPORT_WEEK
+    spark: SparkSession,
+    source: str,
+    pattern: str = DEFAULT_PATTERN,
+    window: TimeWindow = REPORT_WEEK,
+    details: str | None = None,
 ) -> DataFrame:
-    """Statuses, durations and cost of the watched jobs in a window, in one row."""
-    return job_runs.monitor_job_runs(read_input(spark, source, "batch_job_runs"), pattern, window).totals()
+    """Statuses, durations and cost of the watched jobs in a window; their runs go to the `details` folder."""
+    views = job_runs.monitor_job_runs(read_input(spark, source, "batch_job_runs"), pattern, window)
+    return (views.export(details) if details else views).totals()
 
 
 def job_run_daily_cost(spark: SparkSession, source: str) -> DataFrame:

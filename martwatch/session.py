@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams would otherwise keep the checkpoint files of every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A warehouse build or a micro-batch has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

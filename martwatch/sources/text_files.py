@@ -14,7 +14,8 @@ log = logging.getLogger(__name__)
 _CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true"}
+# A file whose header differs from the schema is refused rather than read by position.
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "timestampFormat": _TIMESTAMP_FORMAT,
@@ -34,6 +35,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.save(path, "csv", **CSV_WRITE_OPTIONS)
 
 
+def write_csv_set(folder: str, **tables: DataFrame) -> None:
+    """Write each table as CSV to the subfolder of its name."""
+    for name, rows in tables.items():
+        write_csv(rows, f"{folder}/{name}")
+
+
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, with null fields spelled out."""
     rows.write.save(path, "json", **JSON_WRITE_OPTIONS)

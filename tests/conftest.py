@@ -1,5 +1,4 @@
 import os
-from datetime import timedelta
 
 import pytest
 
@@ -42,10 +41,10 @@ def sql_conf(spark):
 
 
 @pytest.fixture(params=["small groups", "large groups"])
-def any_group_size(request, monkeypatch):
+def any_group_size(request, monkeypatch, sql_conf):
     """Run a test twice, the second time with limits so low that every group counts as too large for a task."""
     if request.param == "large groups":
         monkeypatch.setattr("martwatch.operators.ordering.MAX_GROUP_ROWS", 1)
         monkeypatch.setattr("martwatch.operators.graph.MAX_COPIED_EDGES", 1)
         monkeypatch.setattr("martwatch.plans.flows.sheets.ROWS_PER_SLICE", 2)
-        monkeypatch.setattr("martwatch.plans.runs.records.PAIRING_SLICE", timedelta(seconds=2))
+        sql_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -49,8 +49,7 @@ def test_windows_over_natural_slices_equal_whole_windows(spark, series):
     assert_rows(rows_of(with_everything(rows, order)), neighbours(series))
 
 
-def test_windows_over_sampled_ranges_equal_whole_windows(spark, series, any_group_size, sql_conf):
-    sql_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_windows_over_sampled_ranges_equal_whole_windows(spark, series, any_group_size):
     rows = frame(spark, "grp string, step int, value int", series)
     assert_rows(rows_of(with_everything(*ordering.slice_large_groups(rows, ["grp"], ["step"]))), neighbours(series))
 
@@ -144,8 +143,7 @@ def test_describe_gives_exact_medians(spark, chance):
     assert rows_of(describe(rows.where("x IS NULL"), [], "x")) == [(0, None, None, None, None)]
 
 
-def test_the_nearest_reading_is_found_at_any_distance(spark, chance, any_group_size, sql_conf):
-    sql_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_the_nearest_reading_is_found_at_any_distance(spark, chance, any_group_size):
     asked = [(chance.choice("aaabc"), ago(minutes=chance.randrange(-20, 120))) for _ in range(150)]
     asked += [("a", ago(days=400)), ("a", None)]
     readings = [(chance.choice("aab"), ago(minutes=4 * chance.randrange(25)), -n, n) for n in range(40)]

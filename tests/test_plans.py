@@ -28,10 +28,15 @@ def executed_plan(spark, data_root, sql_conf, capsys):
 @pytest.mark.parametrize(
     "name", ["model_run_status", "run_monitor_report", "failed_model_errors", "session_cost_outcomes"]
 )
-def test_all_branches_share_one_parse_of_the_log(executed_plan, any_group_size, name):
+def test_all_branches_share_one_parse_of_the_log(executed_plan, name):
     assert len(re.findall(r"FileScan .*run_log_lines", executed_plan(name))) == 1
 
 
+def test_with_a_large_node_all_branches_read_the_stored_parse(executed_plan, monkeypatch):
+    monkeypatch.setattr("martwatch.operators.ordering.MAX_GROUP_ROWS", 1)
+    assert "FileScan" not in executed_plan("run_monitor_report")
+
+
 def test_small_nodes_are_paired_in_a_single_shuffle(executed_plan):
     plan = executed_plan("node_finishes")
     assert (plan.count("Exchange "), plan.count("from_json(")) == (1, 1)

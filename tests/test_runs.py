@@ -228,7 +228,7 @@ def test_the_earliest_lines_count_a_copy_once(spark):
     assert_rows(rows_of(earliest, "position", "message"), [(1, "Q011 first"), (2, "cut off Z038")])
 
 
-def test_the_monitor_sees_only_its_window(spark):
+def test_the_monitor_sees_only_its_window(spark, tmp_path):
     lines = log_lines(
         spark,
         [
@@ -239,11 +239,12 @@ def test_the_monitor_sees_only_its_window(spark):
             event("Z038", ts=ago(minutes=7), msg="done"),
         ],
     )
-    monitor = monitor_runs(lines, TimeWindow(ago(hours=1), NOW), NOW)
-    assert rows_of(monitor.models, "model_name", "duration_s") == [("stg_a", 0.0)]
-    assert rows_of(monitor.tests, "final_status") == [("warn",)]
-    assert rows_of(monitor.invocations, "total_duration_s", "status_message") == [(120.0, "done")]
-    assert rows_of(monitor.totals) == [(1, 1, 0, 0, 0, 0, 1, 1, 0, 0, 1, ago(minutes=9), ago(minutes=7))]
+    monitor = monitor_runs(lines, TimeWindow(ago(hours=1), NOW), NOW).export(str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"models", "tests", "invocations", "totals"}
+    assert rows_of(monitor.models(), "model_name", "duration_s") == [("stg_a", 0.0)]
+    assert rows_of(monitor.tests(), "final_status") == [("warn",)]
+    assert rows_of(monitor.invocations(), "total_duration_s", "status_message") == [(120.0, "done")]
+    assert rows_of(monitor.totals()) == [(1, 1, 0, 0, 0, 0, 1, 1, 0, 0, 1, ago(minutes=9), ago(minutes=7))]
 
 
 def test_parallel_models_are_not_added_up_and_selections_narrow(spark):

@@ -1,8 +1,9 @@
 import pytest
 
 from martwatch.functions.times import TimeWindow
-from martwatch.plans.workflows import DEFAULT_PATTERN, executions, job_runs
+from martwatch.plans.workflows import DEFAULT_PATTERN, executions, job_runs, queries
 from martwatch.plans.workflows.failures import failure_list
+from martwatch.sources.text_files import read_csv
 from tests.building import NOW, ago, frame
 from tests.comparing import assert_rows, rows_of
 
@@ -130,7 +131,15 @@ def test_job_runs_are_billed_by_capacity_else_by_workers(spark, caplog):
     assert rows_of(nothing.totals()) == [(0, 0, 0, 0, 0, 0, None, None, None, None, 0.0, 0.0)]
 
 
-def test_each_kind_of_failure_is_numbered_from_its_newest(spark):
+def test_the_monitors_write_their_views_newest_first(spark, data_root, tmp_path):
+    for report, listing in ((queries.execution_monitor_report, "executions"), (queries.job_run_monitor_report, "runs")):
+        totals = report(spark, f"{data_root}/sf0.001", details=f"{tmp_path}/{listing}")
+        files = sorted((tmp_path / listing / listing).glob("*.csv"))
+        starts = [start for path in files for start in rows_of(read_csv(spark, str(path)), "start_time")]
+        assert starts == sorted(starts, reverse=True) and len(starts) == totals.first().total > 0
+
+
+def test_each_kind_of_failure_is_numbered_from_its_newest(spark, any_group_size):
     starts = [ago(days=3), NOW, ago(days=3), ago(minutes=1)]
     failed = polls(spark, *({"status": "FAILED", "start_date": start.isoformat()} for start in starts))
     listed = failure_list(
