@@ -1,7 +1,8 @@
 """Reachability in many directed graphs at once, exact for paths of any length and for cycles.
 
-Edges lead from `src` to `dst`, and the `by` columns say which graph they belong to. As with the
-choice between a broadcast and a shuffled join, the size of a graph decides how it is searched.
+Edges lead from `src` to `dst`, and the `by` columns say which graph they belong to. Vertices and
+searches are named by text. As with the choice between a broadcast and a shuffled join, the size of a
+graph decides how it is searched.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,9 +18,10 @@ from martwatch.operators.joins import salted_join
 from martwatch.operators.rows import union_all
 
 # Graphs up to this size are copied to the tasks that search them; larger ones are searched by joins.
-MAX_COPIED_EDGES = 50_000
-# The searches of a copied graph are divided into one share for every so many edges.
-EDGES_PER_SHARE = 1_000
+MAX_COPIED_EDGES = 200_000
+# The searches of a copied graph are divided into shares, each of which gets a copy.
+SEARCHES_PER_SHARE = 256
+MAX_SHARES = 32
 SEARCHES_PER_BATCH = 128
 # The levels of a search by joins are folded into one stored frame when there are this many.
 MAX_OPEN_LEVELS = 16
@@ -131,7 +133,7 @@ def _search_in_tasks(links: DataFrame, by: Sequence[str], list_visits: bool) ->
     def result_rows(batches):
         for batch in batches:
             for row, graph in enumerate(batch.select([*keys, "share", "shares"]).to_pylist()):
-                edges = zip(*(batch[field][row].as_py() for field in fields))
+                edges = zip(*(batch[field][row].values.to_numpy(zero_copy_only=False) for field in fields))
                 for found in searches(edges, graph["share"], graph["shares"]):
                     yield *(graph[key] for key in keys), *found
 
@@ -140,11 +142,14 @@ def _search_in_tasks(links: DataFrame, by: Sequence[str], list_visits: bool) ->
         while some := list(islice(rows, SEARCHES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
+    tasks = shuffle_partitions(links)
+    wanted_shares = F.floor(F.size(F.array_distinct("origin")) / SEARCHES_PER_SHARE) + 1
     return (
         links.groupBy(*by)
         .agg(F.collect_list(F.struct(*fields)).alias("links"))
-        .withColumn("shares", F.ceil(F.size("links") / EDGES_PER_SHARE))
-        .selectExpr(*by, *(f"links.{field}" for field in fields), "shares", "explode(sequence(0, shares - 1)) AS share")
-        .repartition(shuffle_partitions(links), *by, "share")
+        .select(*by, *(f"links.{field}" for field in fields))
+        .withColumn("shares", F.least(wanted_shares, F.lit(min(tasks, MAX_SHARES))))
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .repartition(tasks, *by, "share")
         .mapInArrow(result_batches, result)
     )

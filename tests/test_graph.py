@@ -1,7 +1,7 @@
 """Both ways of searching a graph, against all-pairs shortest paths."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,56 +10,56 @@ from martwatch.operators import graph
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
-SCHEMA = "g int, src int, dst int"
+SCHEMA = "g int, src string, dst string"
+VERTICES = "abcdefghijklmnopqr"
+STOPS = set(VERTICES[::3])
 
 
 @pytest.fixture
 def edges(monkeypatch):
-    """A tangle with cycles, repeats and self-edges, a chain that reuses its ids, and a single edge."""
-    monkeypatch.setattr(graph, "EDGES_PER_SHARE", 8)
+    """A tangle with cycles, repeats and self-edges, a chain that reuses its names, and a lone self-edge."""
+    monkeypatch.setattr(graph, "SEARCHES_PER_SHARE", 4)
     monkeypatch.setattr(graph, "MAX_OPEN_LEVELS", 3)
     chance = random.Random(3)
-    tangle = [(1, chance.randrange(18), chance.randrange(18)) for _ in range(30)] + [(1, 2, 2), (1, 2, 2), (1, 20, 20)]
-    return tangle + [(2, number, number + 1) for number in range(7)] + [(3, 0, 1)]
+    tangle = [(1, *chance.choices(VERTICES, k=2)) for _ in range(30)] + [(1, "c", "c")] * 2
+    return tangle + [(2, *link) for link in pairwise(VERTICES[:8])] + [(3, "a", "a")]
 
 
-def distances(edges, passable=lambda vertex: True):
-    """The fewest hops from each vertex to each other one of its graph, through passable vertices."""
+def distances(edges, passable=VERTICES):
+    """The fewest hops from each vertex to each one that it reaches in its graph through passable vertices."""
     hops = dict.fromkeys(edges, 1)
-    for middle, g, start, end in product(filter(passable, range(21)), (1, 2, 3), range(21), range(21)):
+    for middle, g, start, end in product(passable, (1, 2, 3), VERTICES, VERTICES):
         if (g, start, middle) in hops and (g, middle, end) in hops:
             hops[g, start, end] = min(hops.get((g, start, end), 99), hops[g, start, middle] + hops[g, middle, end])
     return hops
 
 
 def test_searches_find_the_shortest_paths(spark, edges, any_group_size):
-    found = graph.reachable(frame(spark, SCHEMA, [*edges, (1, None, 2), (1, 2, None)]), ["g"], F.col("src"))
+    found = graph.reachable(frame(spark, SCHEMA, [*edges, (1, None, "c"), (1, "c", None)]), ["g"], F.col("src"))
     assert_rows(rows_of(found), [(*pair, hops) for pair, hops in distances(edges).items()])
 
 
 def test_searches_start_and_go_on_only_where_they_may(spark, edges, any_group_size):
-    stops = F.col("src") % 3 == 0
+    stops = F.col("src").isin(*STOPS)
     found = graph.reachable(frame(spark, SCHEMA, edges), ["g"], F.when(stops, F.col("src")), onward=~stops)
-    expected = distances(edges, passable=lambda vertex: vertex % 3)
-    assert_rows(rows_of(found), [(*pair, hops) for pair, hops in expected.items() if pair[1] % 3 == 0])
+    expected = distances(edges, passable=set(VERTICES) - STOPS)
+    assert_rows(rows_of(found), [(*pair, hops) for pair, hops in expected.items() if pair[1] in STOPS])
 
 
 def test_reach_counts_leave_out_the_vertex_itself(spark, edges, any_group_size):
-    expected = []
-    for g, origin in {edge[:2] for edge in edges}:
-        others = [
-            end for graph_id, start, end in distances(edges) if (graph_id, start) == (g, origin) and end != origin
-        ]
-        expected.append((g, origin, len(others), sum(end < 5 for end in others)))
-    assert_rows(rows_of(graph.reach_counts(frame(spark, SCHEMA, edges), ["g"], F.col("dst") < 5)), expected)
+    pairs, expected = distances(edges), []
+    for start in {edge[:2] for edge in edges}:
+        others = {pair[2] for pair in pairs if pair[:2] == start} - {start[1]}
+        expected.append((*start, len(others), len(others & STOPS)))
+    assert_rows(rows_of(graph.reach_counts(frame(spark, SCHEMA, edges), ["g"], F.col("dst").isin(*STOPS))), expected)
 
 
 def test_paths_may_be_thousands_of_edges_long(spark):
-    ring = spark.range(3_000).selectExpr("1 AS g", "id AS src", "(id + 1) % 3000 AS dst")
-    found = graph.reachable(ring, ["g"], F.when(F.col("src") == 0, "only"))
-    assert_rows(rows_of(found, "vertex", "hops"), [(hops % 3_000, hops) for hops in range(1, 3_001)])
+    ring = spark.range(3_000).selectExpr("1 AS g", "string(id) AS src", "string((id + 1) % 3000) AS dst")
+    found = graph.reachable(ring, ["g"], F.when(F.col("src") == "0", "only"))
+    assert_rows(rows_of(found, "vertex", "hops"), [(str(hops % 3_000), hops) for hops in range(1, 3_001)])
 
 
 def test_a_self_edge_counts_in_both_degrees(spark):
-    counted = graph.degrees(frame(spark, SCHEMA, [(1, 1, 1), (1, 1, 2), (2, 2, 1)]), ["g"])
-    assert_rows(rows_of(counted), [(1, 1, 1, 2), (1, 2, 1, 0), (2, 2, 0, 1), (2, 1, 1, 0)])
+    counted = graph.degrees(frame(spark, SCHEMA, [(1, "a", "a"), (1, "a", "b"), (2, "b", "a")]), ["g"])
+    assert_rows(rows_of(counted), [(1, "a", 1, 2), (1, "b", 1, 0), (2, "b", 0, 1), (2, "a", 1, 0)])
