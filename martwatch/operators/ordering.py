@@ -15,6 +15,8 @@ from martwatch.operators.execution import materialize
 MAX_GROUP_ROWS = 100_000
 # Group sizes are judged from a sample in which a group of the maximum size has this many rows.
 SAMPLED_GROUP_ROWS = 50
+# With more large groups than this, they aren't listed and every group is treated as large.
+MAX_LISTED_GROUPS = 500
 RANGE_COLUMN = "_range"
 
 
@@ -22,40 +24,49 @@ RANGE_COLUMN = "_range"
 class Ordering:
     """Rows in a total `order` within the groups `by`.
 
-    The `by` columns must not be null; a struct of nullable columns groups nulls together. `slices`
-    is never null and never decreases along the order. It is None if every group is known to be small.
+    The `by` columns must not be null; a struct of nullable columns groups nulls together. The column
+    `slices` never decreases along the order, or is null throughout a small group. It is None if all
+    groups are small.
     """
 
     by: Sequence[str]
     order: Sequence[Column | str]
-    slices: Column | None
+    slices: str | None
 
 
 def sizing_sample(rows: DataFrame) -> DataFrame:
-    """The sample for `has_large_group`. It only ever chooses a plan; results come from all rows."""
+    """The sample for `large_groups`. It only ever chooses a plan; results come from all rows."""
     return rows.sample(min(1.0, SAMPLED_GROUP_ROWS / MAX_GROUP_ROWS), seed=0)
 
 
-def has_large_group(sample: DataFrame, by: Sequence[str]) -> bool:
-    """Whether a `sizing_sample` points to a group of more than MAX_GROUP_ROWS."""
-    large = F.col("count") > min(SAMPLED_GROUP_ROWS, MAX_GROUP_ROWS)
-    return not sample.groupBy(*by).count().where(large).isEmpty()
+def large_groups(sample: DataFrame, by: Sequence[str]) -> Column | None:
+    """Whether a row's group has more than MAX_GROUP_ROWS, going by a `sizing_sample`; None if no group has."""
+    group = F.xxhash64(F.struct(*by))
+    sizes = sample.groupBy(group.alias("group")).count()
+    large = sizes.where(F.col("count") > min(SAMPLED_GROUP_ROWS, MAX_GROUP_ROWS)).take(MAX_LISTED_GROUPS + 1)
+    if len(large) > MAX_LISTED_GROUPS:
+        return F.lit(True)
+    return group.isin([row["group"] for row in large]) if large else None
 
 
-def slice_by_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, Ordering]:
-    """Slice by Spark's sampled sort ranges, which are even for any distribution of the rows.
+def slice_by_ranges(
+    large: DataFrame, small: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, Ordering]:
+    """The rows of `large` and of `small` groups together, the former sliced by Spark's sampled sort ranges.
 
-    The ranges are stored with the rows, in RANGE_COLUMN, since a second sample would cut elsewhere.
+    These are even for any distribution of the rows. They are stored with the rows, in RANGE_COLUMN,
+    since a second sample would cut elsewhere.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn(RANGE_COLUMN, F.spark_partition_id())
-    return materialize(ranged), Ordering(by, order, F.col(RANGE_COLUMN))
+    ranged = materialize(large.repartitionByRange(*by, *order).withColumn(RANGE_COLUMN, F.spark_partition_id()))
+    return ranged.unionByName(small, allowMissingColumns=True), Ordering(by, order, RANGE_COLUMN)
 
 
 def slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, Ordering]:
-    """`slice_by_ranges` if some group is large; otherwise leave the rows to ordinary windows."""
-    if has_large_group(sizing_sample(rows), by):
-        return slice_by_ranges(rows, by, order)
-    return rows, Ordering(by, order, None)
+    """The rows with an `Ordering` that slices whichever of their groups are large."""
+    large = large_groups(sizing_sample(rows), by)
+    if large is None:
+        return rows, Ordering(by, order, None)
+    return slice_by_ranges(rows.where(large), rows.where(~large), by, order)
 
 
 def _before(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -64,40 +75,39 @@ def _before(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
 
 def with_position(rows: DataFrame, ordering: Ordering, name: str = "position") -> DataFrame:
     """Number the rows of each group from 1. The order may hold sort expressions like `desc("x")`."""
-    by, order = ordering.by, ordering.order
-    if ordering.slices is None:
+    by, order, slices = ordering.by, ordering.order, ordering.slices
+    if slices is None:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
-    piece = [*by, "_slice"]
-    sliced = rows.withColumn("_slice", ordering.slices)
+    piece = [*by, slices]
     offsets = (
-        sliced.groupBy(*piece)
+        rows.where(F.isnotnull(slices))
+        .groupBy(*piece)
         .count()
-        .select(*piece, F.sum("count").over(_before(by, ["_slice"])).alias("_offset"))
+        .select(*piece, F.sum("count").over(_before(by, [slices])).alias("_offset"))
         .dropna(subset="_offset")
     )
     position = F.coalesce("_offset", F.lit(0)) + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return sliced.join(offsets, piece, "left").select(*rows.columns, position.alias(name))
+    return rows.join(offsets, piece, "left").select(*rows.columns, position.alias(name))
 
 
 def _with_neighbours(
     rows: DataFrame, ordering: Ordering, values: Mapping[str, Column], direction: Callable, outermost: Callable
 ) -> DataFrame:
-    by, order = ordering.by, [direction(column) for column in ordering.order]
-    if ordering.slices is None:
+    by, order, slices = ordering.by, [direction(column) for column in ordering.order], ordering.slices
+    if slices is None:
         group = _before(by, order)
         return rows.withColumns({name: F.last(value, True).over(group) for name, value in values.items()})
-    piece = [*by, "_slice"]
-    sliced = rows.withColumn("_slice", ordering.slices)
-    place = F.struct(*ordering.order)
-    other_slices, own_slice = _before(by, [direction("_slice")]), _before(piece, order)
+    piece, place = [*by, slices], F.struct(*ordering.order)
+    other_slices, own_slice = _before(by, [direction(slices)]), _before(piece, order)
     handed_over = (
-        sliced.groupBy(*piece)
+        rows.where(F.isnotnull(slices))
+        .groupBy(*piece)
         .agg(*(outermost(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items()))
         .select(*piece, *(F.last(name, True).over(other_slices).alias(name) for name in values))
         .dropna("all", subset=list(values))
     )
     nearest = [F.coalesce(F.last(value, True).over(own_slice), name).alias(name) for name, value in values.items()]
-    return sliced.join(handed_over, piece, "left").select(*rows.columns, *nearest)
+    return rows.join(handed_over, piece, "left").select(*rows.columns, *nearest)
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, values: Mapping[str, Column]) -> DataFrame:

@@ -27,7 +27,7 @@ LIST_COLUMNS = ("base_bde_dependancy", "parallel_lookup")
 # What people type for "no value".
 BLANKS = ("", "N/A", "n/a")
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 WRITERS = {"csv": write_csv, "json": write_json_lines}
 
 
@@ -54,8 +54,8 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
 
 def fill_merged_cells(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each row of a merged block the value in its first row, however long the sheet is."""
-    ordering = Ordering(["sheet_id"], ["row_no"], F.expr(f"row_no DIV {ROWS_PER_SLICE}"))
-    return forward_fill(sheets, ordering, columns)
+    sliced = sheets.withColumn("_slice", F.expr(f"row_no DIV {ROWS_PER_SLICE}"))
+    return forward_fill(sliced, Ordering(["sheet_id"], ["row_no"], "_slice"), columns).drop("_slice")
 
 
 def _known(names: Sequence[str], cells: Sequence[str]) -> list[str]:

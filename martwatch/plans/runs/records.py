@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import or_empty
 from martwatch.functions.times import ALL_TIME, TimeWindow, rounded_seconds_between
-from martwatch.operators.execution import share
+from martwatch.operators.execution import materialize, share
 from martwatch.operators.ordering import (
     RANGE_COLUMN,
     Ordering,
-    has_large_group,
+    large_groups,
     sizing_sample,
     slice_by_ranges,
     with_previous,
@@ -104,13 +104,15 @@ class RunLog:
 
     @classmethod
     def _arrange(cls, events: DataFrame, sample: DataFrame) -> "RunLog":
-        if has_large_group(sample, ["node_key"]):
-            # A node that is retried without end, or a line that is delivered without end.
-            distinct, ordering = slice_by_ranges(without_copies(events), PAIRED_WITHIN, LOG_ORDER)
-            return cls(distinct.drop(RANGE_COLUMN), _with_times(distinct, ordering).drop(RANGE_COLUMN))
-        # With small nodes, one shuffle serves to drop copies, to pair and to classify.
-        clustered = share(events.repartition("node_key"), clustered_by=["node_key"])
-        return cls(clustered.distinct(), _with_times(clustered, Ordering(PAIRED_WITHIN, LOG_ORDER, None)))
+        large = large_groups(sample, ["node_key"])
+        if large is None:
+            # One shuffle serves to drop copies, to pair and to classify.
+            events = share(events.repartition("node_key"), clustered_by=["node_key"])
+            return cls(events.distinct(), _with_times(events, Ordering(PAIRED_WITHIN, LOG_ORDER, None)))
+        # Some node has been retried, or some line delivered, too often for one task.
+        events = materialize(events)
+        sliced = slice_by_ranges(without_copies(events.where(large)), events.where(~large), PAIRED_WITHIN, LOG_ORDER)
+        return cls(events.distinct(), _with_times(*sliced).drop(RANGE_COLUMN))
 
     def closings(self) -> DataFrame:
         """The events that report an invocation's totals, and so that it has completed."""

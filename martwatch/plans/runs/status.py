@@ -35,8 +35,8 @@ def _classify(
     """Reduce each node's steps, which may carry an `outcome` and may have `ended`, to one row."""
     invocation, place, ended = [*scope, "invocation_id"], F.struct(*order), F.bool_or("ended")
     last_outcome = F.max_by("outcome", F.when(F.isnotnull("outcome"), place))
-    is_test = F.col("resource_type").eqNullSafe("test").alias("is_test")
-    nodes = steps.groupBy(*clustered_by, *scope, *MODEL_RUN, is_test).agg(
+    steps = steps.withColumn("is_test", F.col("resource_type").eqNullSafe("test"))
+    nodes = steps.groupBy(*clustered_by, *scope, *MODEL_RUN, "is_test").agg(
         F.coalesce(last_outcome, F.when(ended, "OK")).alias("outcome"),
         F.min("start_time").alias("start_time"),
         F.when(ended, F.max("end_time")).alias("end_time"),

@@ -45,11 +45,15 @@ def with_everything(rows, order):
 
 def test_windows_over_natural_slices_equal_whole_windows(spark, series):
     rows = frame(spark, "grp string, step int, value int", series)
-    order = ordering.Ordering(["grp"], ["step"], F.floor(F.col("step") / 7))
-    assert_rows(rows_of(with_everything(rows, order)), neighbours(series))
+    weeks = rows.withColumn("week", F.floor(F.col("step") / 7))
+    assert_rows(rows_of(with_everything(weeks, ordering.Ordering(["grp"], ["step"], "week"))), neighbours(series))
 
 
-def test_windows_over_sampled_ranges_equal_whole_windows(spark, series, any_group_size):
+@pytest.mark.parametrize(("group_rows", "listed"), [(1_000, 9), (50, 9), (1, 9), (1, 1)])
+def test_windows_over_sampled_ranges_equal_whole_windows(spark, series, monkeypatch, sql_conf, group_rows, listed):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", group_rows)
+    monkeypatch.setattr(ordering, "MAX_LISTED_GROUPS", listed)
+    sql_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = frame(spark, "grp string, step int, value int", series)
     assert_rows(rows_of(with_everything(*ordering.slice_large_groups(rows, ["grp"], ["step"]))), neighbours(series))
 
@@ -59,7 +63,7 @@ def test_a_large_group_is_cut_into_even_slices(spark, sql_conf):
     rows = spark.range(900_000).selectExpr("if(id < 300000, -1, id DIV 10) AS grp", "xxhash64(id) AS step")
     assert ordering.slice_large_groups(rows.where("grp >= 0"), ["grp"], ["step"])[1].slices is None
     sliced, order = ordering.slice_large_groups(rows, ["grp"], [F.desc("step")])
-    assert sliced.groupBy(order.slices).count().agg(F.max("count")).first()[0] < 130_000
+    assert sliced.groupBy("grp", order.slices).count().agg(F.max("count")).first()[0] < 45_000
     positions = ordering.with_position(sliced, order).where("grp = -1")
     summary = positions.agg(F.count_distinct("position"), F.max_by("position", "step"), F.min_by("position", "step"))
     assert tuple(summary.first()) == (300_000, 1, 300_000)
