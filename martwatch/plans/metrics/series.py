@@ -64,10 +64,9 @@ def session_series(
 
     readings, run_id = gauge_readings(samples.where(window.contains("sampled_at"))), F.col("job_run_id")
     of_sessions = readings.where(naming.is_session(run_id) & (run_id != ROLL_UP))
-    first_sessions = of_sessions.select("job_name", "job_run_id").distinct().groupBy("job_name")
-    roll_ups = means(readings.where(run_id == ROLL_UP), ROLL_UP).join(
-        first_sessions.agg(F.min(run_id).alias("session_id")), "job_name"
-    )
+    first_sessions = of_sessions.groupBy("job_name").agg(F.min(run_id).alias("session_id"))
+    # Only the roll-ups are joined, and only as buckets, so a busy job is no hot key here.
+    roll_ups = means(readings.where(run_id == ROLL_UP), ROLL_UP).join(first_sessions, "job_name")
     both = means(of_sessions, "session").withColumn("session_id", run_id).unionByName(roll_ups)
     built = naming.entity(F.col("session_id"), F.col("job_name")).alias("entity")
     series = both.select(*BUCKET_KEY, built, "run_id_type", "value")

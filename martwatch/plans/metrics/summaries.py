@@ -47,10 +47,9 @@ def _statistics_preferring_roll_ups(series: DataFrame, within: str) -> DataFrame
 
 
 def summary_by_entity(series: DataFrame) -> DataFrame:
-    """Mean, peak and total of each entity's metrics, from its roll-up rows if it has any."""
-    return names.enrich(_statistics_preferring_roll_ups(series, "entity")).select(
-        "entity", "metric_name", "unit", "category", "average", "peak", "total", "samples"
-    )
+    """Mean, peak and total of each entity's metrics, by category and label, from its roll-up rows if it has any."""
+    described = names.enrich(_statistics_preferring_roll_ups(series, "entity")).orderBy("entity", "category", "label")
+    return described.select("entity", "metric_name", "unit", "category", "average", "peak", "total", "samples")
 
 
 def health_indicators(series: DataFrame) -> DataFrame:

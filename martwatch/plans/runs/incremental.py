@@ -1,11 +1,11 @@
 """Keeping events, records and statuses up to date as lines arrive, in any order and however late.
 
-Past events are kept in a table by log date rather than in executor memory. An arrival reads only
-the dates of the invocations that it mentions, and recomputes only the nodes that it touches. Every
-step may be repeated without effect, which makes a replay after a stop harmless.
+Past events are kept in a table by log date rather than in executor memory. An arrival searches one
+key column over the dates of its invocations, reads whole rows only of the dates on which its nodes
+were active, and recomputes only these nodes. Every step may be repeated without effect, which makes
+a replay after a stop harmless.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any
@@ -56,21 +56,20 @@ class EventTable:
 
 @dataclass(frozen=True)
 class Arrival:
-    """Newly delivered `events`, the whole `spans` of their invocations, and the `history` around them.
+    """Newly delivered `events`, the whole `spans` of their invocations, and the `history` that they joined.
 
-    `history` includes the new events. It is None if nothing arrived before.
+    `history` is None if nothing arrived before.
     """
 
     events: DataFrame
     spans: DataFrame
-    history: DataFrame | None
+    history: EventTable | None
 
     def changed_records(self) -> DataFrame:
         """Every record that the events add or may have altered, with its values now."""
-        nodes = self._touched((records.node_events(self.events), records.NODE))
         return union_all(
             [
-                records.node_records(records.RunLog.from_events(nodes).timed),
+                records.node_records(self._touched_nodes(by_closing=False).timed),
                 records.notice_records(self.events),
                 records.duration_records(self.spans),
             ]
@@ -78,16 +77,24 @@ class Arrival:
 
     def changed_statuses(self, now: datetime) -> DataFrame:
         """The status of every node that the events concern, also by closing its invocation."""
-        closings = self.events.where(F.col("code") == RUN_TOTALS)
-        nodes = self._touched((records.node_events(self.events), status.MODEL_RUN), (closings, ["invocation_id"]))
-        return status.classify_events(records.RunLog.from_events(nodes).timed, self.spans.where("completed"), now)
+        return status.classify_events(self._touched_nodes(by_closing=True).timed, self.spans.where("completed"), now)
 
-    def _touched(self, *touches: tuple[DataFrame, Sequence[str]]) -> DataFrame:
-        """The events, old and new, that share the given key with any of the given new events."""
+    def _touched_nodes(self, by_closing: bool) -> records.RunLog:
+        """The whole log of each node with a new event and, if asked, of each newly closed invocation."""
         if self.history is None:
-            return self.events
-        sharing = (salted_join(self.history, new.select(*key).distinct(), key, "left_semi") for new, key in touches)
-        return materialize(union_all(sharing).distinct())
+            return records.RunLog.from_events(self.events)
+        candidates = self.history.read_dates(self.spans, "first_logged", "last_logged")
+        nodes = records.node_events(self.events).select("node_key")
+        if by_closing:
+            closed = self.events.where(F.col("code") == RUN_TOTALS).select("invocation_id").distinct()
+            nodes = nodes.union(salted_join(candidates, closed, ["invocation_id"], "left_semi").select("node_key"))
+        nodes = materialize(nodes.distinct())
+
+        def of_nodes(events: DataFrame) -> DataFrame:
+            return salted_join(events, nodes, ["node_key"], "left_semi")
+
+        active_days = self.history.read_dates(of_nodes(candidates), "logged_at", "logged_at")
+        return records.RunLog.from_events(materialize(of_nodes(active_days)))
 
 
 class EventArchive:
@@ -106,8 +113,7 @@ class EventArchive:
         run_together(self._spark, [lambda: self._events.add(events), lambda: self._spans.upsert(spans)])
         if first:
             return Arrival(events, spans, None)
-        spans = materialize(self._spans.lookup(events.select("invocation_id")))
-        return Arrival(events, spans, self._events.read_dates(spans, "first_logged", "last_logged"))
+        return Arrival(events, materialize(self._spans.lookup(events.select("invocation_id"))), self._events)
 
 
 def recent_records(buffered: DataFrame, now: datetime) -> DataFrame:

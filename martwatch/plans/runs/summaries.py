@@ -134,10 +134,12 @@ def wall_clock_by_entity(runs: DataFrame) -> DataFrame:
 
 
 def durations_by_model(runs: DataFrame) -> DataFrame:
-    """Duration statistics of each model over its timed runs, with the ids of their invocations."""
-    timed = runs.where(F.isnotnull("duration_s"))
-    return timed.groupBy("entity", "model_name").agg(
-        *_seconds_summary("duration_s"), sorted_list("invocation_id").alias("invocation_ids")
+    """Duration statistics of each model over its timed runs, with the ids of their invocations, slowest first."""
+    return (
+        runs.where(F.isnotnull("duration_s"))
+        .groupBy("entity", "model_name")
+        .agg(*_seconds_summary("duration_s"), sorted_list("invocation_id").alias("invocation_ids"))
+        .orderBy(F.desc("avg_s"), "entity", "model_name")
     )
 
 

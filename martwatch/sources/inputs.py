@@ -10,6 +10,9 @@ from martwatch.sources.text_files import CSV_READ_OPTIONS
 
 READ_OPTIONS = {"parquet": {}, "json": {"timeZone": "UTC"}, "csv": CSV_READ_OPTIONS}
 
+# A backlog is worked off in batches of this size, so that a stop loses the work of only one.
+BATCH_BYTES = 128 << 30
+
 
 def input_path(folder: str, name: str, file_format: str = "parquet") -> str:
     """Where an input is expected."""
@@ -31,9 +34,8 @@ def stream_input(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read an input's files as they appear, oldest first, with its declared schema."""
-    reader = spark.readStream.options(**READ_OPTIONS[file_format])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.options(**READ_OPTIONS[file_format], **batch_size)
     # The file source takes a single file only when it is named by a pattern.
     pattern = input_path(folder, f"{{{name}}}", file_format)
     return reader.load(pattern, file_format, INPUT_SCHEMAS[name])
