@@ -1,4 +1,4 @@
-"""Computing something once for several consumers, and running independent actions together."""
+"""Computing something once for several consumers, and keeping all cores busy."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +29,15 @@ def share(rows: DataFrame, clustered_by: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(f"inline(array(struct({others})))", *clustered_by)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly parsing, spread a scan over all cores if it is too small to occupy them by itself.
+
+    Text compresses so well that a file of one partition can hold many seconds of work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.documents import json_object
-from martwatch.operators.execution import share
+from martwatch.operators.execution import share, spread
 from martwatch.operators.rows import latest_rows
 from martwatch.operators.statistics import count_values
 from martwatch.plans.metrics.dictionary import ACTIVE_EXECUTORS
@@ -62,7 +62,8 @@ def cost_and_outcomes(lines: DataFrame, series: DataFrame) -> DataFrame:
     """
     is_start = F.col("code") == CONTAINER_START
     counted = F.col("status").isin("OK", "error") & (F.col("unique_id") != "")
-    events = delivered_events(lines).where(is_start | counted).withColumn("line", F.when(is_start, F.col("detail")))
+    events = delivered_events(spread(lines, "event_id")).where(is_start | counted)
+    events = events.withColumn("line", F.when(is_start, F.col("detail")))
     events = share(events.select(*LOG_ORDER, "log_stream", "status", "line").distinct())
     starts = latest_rows(events.where(F.isnotnull("line")), ["log_stream"], LOG_ORDER)
     containers = starts.select("log_stream", *LOG_ORDER, json_object("line", START_LINE_SCHEMA).alias("settings"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwatch.functions.documents import json_object
 from martwatch.functions.text import first_filled, last_part, or_empty
 from martwatch.functions.times import ALL_TIME, TimeWindow, parse_instant
+from martwatch.operators.execution import spread
 from martwatch.operators.rows import latest_rows
 
 # The codes by which the build tool marks its events.
@@ -128,7 +129,7 @@ def without_copies(events: DataFrame) -> DataFrame:
 
 def run_events(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:
     """One row per run event logged in the window."""
-    return without_copies(delivered_events(lines.where(window.contains("logged_at"))))
+    return without_copies(delivered_events(spread(lines.where(window.contains("logged_at")), "event_id")))
 
 
 def error_lines(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:

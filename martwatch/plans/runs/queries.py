@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from martwatch.functions.times import ALL_TIME, TimeWindow
-from martwatch.operators.execution import materialize
+from martwatch.operators.execution import materialize, spread
 from martwatch.operators.rows import row_counts
 from martwatch.plans.defaults import REPORT_TIME, REPORT_WEEK
 from martwatch.plans.metrics.series import session_series
@@ -129,7 +129,7 @@ def run_debug_dump(
 
 def invocation_summary(spark: SparkSession, source: str) -> DataFrame:
     """The span, duration and closing message of each finished invocation."""
-    return summaries.finished_invocations(events.delivered_events(_lines(spark, source)))
+    return summaries.finished_invocations(events.delivered_events(spread(_lines(spark, source), "event_id")))
 
 
 def invocation_counters(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import or_empty
 from martwatch.functions.times import ALL_TIME, TimeWindow, rounded_seconds_between
-from martwatch.operators.execution import materialize, share
+from martwatch.operators.execution import materialize, share, spread
 from martwatch.operators.ordering import (
     RANGE_COLUMN,
     Ordering,
@@ -95,7 +95,7 @@ class RunLog:
     def from_lines(cls, lines: DataFrame, window: TimeWindow = ALL_TIME) -> "RunLog":
         """The log of the raw lines logged in the window."""
         lines = lines.where(window.contains("logged_at"))
-        return cls._arrange(delivered_events(lines), delivered_events(sizing_sample(lines)))
+        return cls._arrange(delivered_events(spread(lines, "event_id")), delivered_events(sizing_sample(lines)))
 
     @classmethod
     def from_events(cls, events: DataFrame) -> "RunLog":

@@ -27,12 +27,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, sized so that small inputs still use all of its cores."""
+    """A session on this machine, with partitions to match its cores."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.files.minPartitionNum": str(2 * cores),
             **(settings or {}),
         }

@@ -37,7 +37,8 @@ def test_with_a_large_node_all_branches_read_the_stored_parse(executed_plan, mon
     assert "FileScan" not in executed_plan("run_monitor_report")
 
 
-def test_small_nodes_are_paired_in_a_single_shuffle(executed_plan):
+def test_a_log_of_many_partitions_and_small_nodes_is_paired_in_a_single_shuffle(executed_plan, sql_conf):
+    sql_conf({"spark.sql.files.maxPartitionBytes": "8k"})
     plan = executed_plan("node_finishes")
     assert (plan.count("Exchange "), plan.count("from_json(")) == (1, 1)
 
