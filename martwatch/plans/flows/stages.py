@@ -103,6 +103,7 @@ def _flow_from(edges: DataFrame, first_edges: DataFrame) -> DataFrame:
     """Edges only lead to later stages and none leaves a lookup, so one semi-join per stage finds them all."""
     levels = [first_edges]
     for stage in (MODEL_VIEW, TRIGGER, DEPENDENCY):
-        reached = levels[-1].where(F.col("dst_stage") == stage).selectExpr("sheet_id", "dst AS src").distinct()
-        levels.append(salted_join(edges.where(F.col("src_stage") == stage), reached, ["sheet_id", "src"], "left_semi"))
+        arriving, leaving = levels[-1].where(F.col("dst_stage") == stage), edges.where(F.col("src_stage") == stage)
+        reached = materialize(arriving.selectExpr("sheet_id", "dst AS src").distinct())
+        levels.append(salted_join(leaving, reached, ["sheet_id", "src"], "left_semi"))
     return union_all(levels).select(*EDGE, "weight")

@@ -58,7 +58,10 @@ def classify_events(timed: DataFrame, closings: DataFrame, now: datetime) -> Dat
 def classify_records(
     records: DataFrame, now: datetime, order: Sequence[str] = LOG_ORDER, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `classify_events`, from records. Invocation ids mean something only within `scope`."""
+    """Like `classify_events`, from records. Invocation ids mean something only within `scope`.
+
+    Records that have been through CSV no longer know their log position; `order` them by `timestamp`.
+    """
     kind = F.col("record_type")
     steps = (
         model_records(records, include_tests=True)

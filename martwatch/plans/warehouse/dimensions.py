@@ -29,7 +29,7 @@ PRODUCTS = Dimension("product_id", "product_sk", _PRODUCT, tracked=_PRODUCT, clo
 CUSTOMER_CONTACTS = replace(CUSTOMERS, tracked=_CONTACT, clock=None)
 
 # A backlog is merged this many extracts at a time, which bounds the rows folded for one key.
-EXTRACTS_PER_COMMIT = 64
+EXTRACTS_PER_COMMIT = 366
 
 
 def full_history(extracts: DataFrame, spec: Dimension) -> DataFrame:
