@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.operators.execution import materialize
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import lookup_join
 from martwatch.operators.ordering import slice_large_groups, with_next, with_previous
 
 
@@ -35,4 +35,4 @@ def nearest_join(
     later_if_nearer = F.when(F.col("_later._at") - at < at - F.col("_earlier._at"), F.col("_later"))
     nearest = F.coalesce("_reading", later_if_nearer, "_earlier", "_later")
     matches = timeline.select(*instant, nearest["_value"].alias(value))
-    return salted_join(rows, matches, instant).select(*rows.columns, value)
+    return lookup_join(rows, matches, instant).select(*rows.columns, value)

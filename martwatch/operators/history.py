@@ -116,7 +116,7 @@ def change_delta(changes: DataFrame, spec: Dimension, current: DataFrame | None
     if current is not None:
         applied = current.select(spec.key, F.struct("effective_date", spec.sequence).alias("_applied"))
         place = F.struct(F.col(spec.date).alias("effective_date"), spec.sequence)
-        unseen = lookup_join(changes, applied, spec.key).where(F.isnull("_applied") | (place > F.col("_applied")))
+        unseen = lookup_join(changes, applied, [spec.key]).where(F.isnull("_applied") | (place > F.col("_applied")))
         changes = materialize(unseen.drop("_applied"))
     records = _candidates(changes, spec, current)
     records, ordering = slice_large_groups(records.drop("end_date"), [spec.key], ["effective_date", spec.sequence])

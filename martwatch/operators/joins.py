@@ -25,14 +25,18 @@ def _replicate(rows: DataFrame, salts: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def _salts_of_hot_keys(rows: DataFrame, key: str) -> Column:
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
     """How many salts a key needs, from a one-pass sketch that names at most 1 / HOT_SHARE keys."""
-    hashes = rows.select(F.xxhash64(key).alias("key"))
-    hot = hashes.freqItems(["key"], HOT_SHARE).first()[0]
+    key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
+    hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
     if not hot:
         return F.lit(1)
     salts = min(HOT_KEY_SALTS, 2 * shuffle_partitions(rows))
-    return F.expr(f"if(xxhash64(`{key}`) IN ({', '.join(f'{value}L' for value in hot)}), {salts}, 1)")
+    return F.expr(f"if({key} IN ({', '.join(f'{value}L' for value in hot)}), {salts}, 1)")
+
+
+def _join_on_salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: Column) -> DataFrame:
+    return _scatter(rows, salts, "_salt").join(_replicate(lookup, salts, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,29 +45,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     This reads `rows` once, so it suits rows that are costly to compute. `how` is a join that never
     returns unmatched rows of `lookup`: inner, left, left_semi or left_anti.
     """
-    salts = F.lit(EVERY_KEY_SALTS)
-    joined = _scatter(rows, salts, "_salt").join(_replicate(lookup, salts, "_salt"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return _join_on_salt(rows, lookup, on, how, F.lit(EVERY_KEY_SALTS))
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join to a `lookup` of any size, replicating only its rows for the hot keys of `rows`.
 
-    Finding these takes an extra pass over the key column, of `keys_from` if that holds the same keys
+    Finding these takes an extra pass over the key columns, of `keys_from` if that holds the same keys
     more cheaply. Null counts as a key here, though it matches nothing. `how` is as in `salted_join`.
     """
-    salts = _salts_of_hot_keys(rows if keys_from is None else keys_from, key)
-    joined = _scatter(rows, salts, "_salt").join(_replicate(lookup, salts, "_salt"), [key, "_salt"], how)
-    return joined.drop("_salt")
+    return _join_on_salt(rows, lookup, on, how, _salts_of_hot_keys(rows if keys_from is None else keys_from, on))
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join in which a key may be hot on either side, or on both."""
     right = right.where(F.isnotnull(key)).withColumn("_matched", F.lit(True))
-    left_salts = _salts_of_hot_keys(left, key)
-    right_salts = _salts_of_hot_keys(right, key)
+    left_salts = _salts_of_hot_keys(left, [key])
+    right_salts = _salts_of_hot_keys(right, [key])
     joined = _replicate(_scatter(left, left_salts, "_left"), right_salts, "_right").join(
         _replicate(_scatter(right, right_salts, "_right"), left_salts, "_left"), [key, "_left", "_right"], "left"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import last_part
 
+# How result documents spell the outcomes of models and of tests.
 PASSED_STATUSES = ("success", "pass")
 FAILED_STATUSES = ("error", "fail")
 TIME_METRICS = ("TotalExecutionTime", "ModelExecutionTime")

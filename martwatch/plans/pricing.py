@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The service's list price.
 USD_PER_DPU_HOUR = 0.44
 
 

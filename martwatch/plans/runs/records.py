@@ -27,7 +27,8 @@ from martwatch.plans.runs.events import (
     without_copies,
 )
 
-RECORD_TYPES = {
+# The columns of a record file, in order.
+RECORD_LAYOUT = {
     "invocation_id": "string",
     "timestamp": "timestamp",
     "entity": "string",
@@ -43,7 +44,7 @@ RECORD_TYPES = {
     "materialized": "string",
     "error_message": "string",
 }
-RECORD_COLUMNS = list(RECORD_TYPES)
+RECORD_COLUMNS = list(RECORD_LAYOUT)
 
 NODE_RECORDS = ("MODEL_START", "MODEL_END", "STATUS")
 CLOSING_RECORDS = ("EXECUTION_DURATION", "EXECUTION_STATUS")
@@ -163,7 +164,7 @@ def _as_records(rows: DataFrame) -> DataFrame:
             return name
         return f"'' AS {name}" if kind == "string" else f"CAST(NULL AS {kind}) AS {name}"
 
-    layout = {**RECORD_TYPES, "logged_at": "timestamp", "event_id": "bigint"}
+    layout = {**RECORD_LAYOUT, "logged_at": "timestamp", "event_id": "bigint"}
     return rows.selectExpr(*(value(name, kind) for name, kind in layout.items()))
 
 

@@ -175,7 +175,7 @@ def failures_with_errors(runs: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(*model)
         .agg(F.max_by("detail", F.struct(*LOG_ORDER)).alias("error_message"))
     )
-    failed = salted_join(runs.where("final_status = 'error'"), errors, model)
+    failed = runs.where("final_status = 'error'").join(errors, model, "left")
     return failed.select(*MODEL_RUN, "start_time", "thread", or_empty("error_message").alias("error_message"))
 
 

@@ -10,6 +10,7 @@ from martwatch.operators.quality import AcceptedValues, NotNull, Relationship, U
 from martwatch.operators.rows import union_tagged
 from martwatch.plans.warehouse.staging import NATURAL_KEYS, Sources
 
+# The tests that every build runs.
 MART_CHECKS = (
     Unique("dim_customers", "customer_sk"),
     NotNull("dim_customers", "customer_sk"),
@@ -31,6 +32,7 @@ MART_CHECKS = (
 
 SOURCE_KEYS = tuple(Unique(table, key) for table, key in NATURAL_KEYS.items())
 
+# The values that the operational systems are meant to use.
 SOURCE_VALUES = (
     AcceptedValues("src_customers", "status", ("active", "inactive")),
     AcceptedValues("src_products", "status", ("active", "discontinued")),

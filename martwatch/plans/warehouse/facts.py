@@ -29,8 +29,8 @@ def with_order_key(orders: DataFrame) -> DataFrame:
 
 def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order row, with its item count and its customer's current version, if known."""
-    counted = lookup_join(with_order_key(orders), items_per_order(items), "order_id", keys_from=orders)
-    keyed = lookup_join(counted, current_keys(customers, CUSTOMERS), "customer_id", keys_from=orders)
+    counted = lookup_join(with_order_key(orders), items_per_order(items), ["order_id"], keys_from=orders)
+    keyed = lookup_join(counted, current_keys(customers, CUSTOMERS), ["customer_id"], keys_from=orders)
     return keyed.select(
         "order_sk",
         "order_id",
@@ -53,7 +53,7 @@ def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -
     """
     numbered = with_surrogate_key(items, "order_item_id", "order_item_sk")
     ordered = many_to_many_join(numbered, orders.select("order_id", "order_sk"), "order_id")
-    keyed = lookup_join(ordered, current_keys(products, PRODUCTS), "product_id", keys_from=items)
+    keyed = lookup_join(ordered, current_keys(products, PRODUCTS), ["product_id"], keys_from=items)
     return keyed.select(
         "order_item_sk",
         "order_item_id",
@@ -73,8 +73,8 @@ def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -
 def orders_with_names(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """The order rows of known customers, with their item count and the customer's current name."""
     names = current_rows(customers).select("customer_id", "first_name", "last_name")
-    named = lookup_join(orders, names, "customer_id", "inner")
-    return lookup_join(named, items_per_order(items), "order_id", keys_from=orders).select(
+    named = lookup_join(orders, names, ["customer_id"], "inner")
+    return lookup_join(named, items_per_order(items), ["order_id"], keys_from=orders).select(
         "order_id",
         "first_name",
         "last_name",
@@ -87,7 +87,7 @@ def orders_with_names(orders: DataFrame, items: DataFrame, customers: DataFrame)
 def recomputed_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders with `total_amount` summed from their items, the `previous_amount` and whether it `changed`."""
     totals = items.groupBy("order_id").agg(F.sum("line_total").alias("total_amount"))
-    updated = lookup_join(orders.withColumnRenamed("total_amount", "previous_amount"), totals, "order_id")
+    updated = lookup_join(orders.withColumnRenamed("total_amount", "previous_amount"), totals, ["order_id"])
     changed = ~F.equal_null("previous_amount", "total_amount")
     return updated.select(*orders.columns, "previous_amount", changed.alias("changed"))
 
@@ -99,7 +99,7 @@ def orders_due(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.count("*").alias("payment_count"),
         F.sum(F.when(F.col("payment_status") == "completed", F.col("amount"))).alias("paid_amount"),
     )
-    return lookup_join(due, paid, "order_id").select(
+    return lookup_join(due, paid, ["order_id"]).select(
         "order_id",
         "order_date",
         F.col("total_amount").alias("amount"),

@@ -16,6 +16,7 @@ from martwatch.operators.rows import latest_rows
 from martwatch.operators.statistics import count_values, describe
 from martwatch.sources.text_files import write_csv_set
 
+# The statuses that the workflow service reports, and those that mean an error.
 STATUSES = ("RUNNING", "SUCCEEDED", "FAILED", "TIMED_OUT", "ABORTED")
 ERROR_STATUSES = ("FAILED", "TIMED_OUT")
 

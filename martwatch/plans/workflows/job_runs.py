@@ -15,6 +15,7 @@ from martwatch.sources.text_files import write_csv_set
 
 log = logging.getLogger(__name__)
 
+# The states that the batch service reports, and those that mean an error.
 STATUSES = ("SUCCEEDED", "FAILED", "TIMEOUT", "RUNNING", "STOPPED")
 ERROR_STATUSES = ("FAILED", "TIMEOUT")
 

@@ -49,7 +49,7 @@ class LiveOrderFacts(StreamJob):
         buyers = batch.where(F.isnotnull("order")).select("order.customer_id")
         # Only the batch's customers take part in the join, not the whole dimension.
         customers = self._customers.join(buyers.distinct(), "customer_id", "left_semi")
-        keyed = lookup_join(merged, customers, "customer_id", keys_from=buyers)
+        keyed = lookup_join(merged, customers, ["customer_id"], keys_from=buyers)
         order = F.col("order")
         for column in ("customer_sk", "customer_effective_date"):
             order = order.withField(column, F.col(column))

@@ -72,5 +72,5 @@ def defined_result(name, folder):
 def assert_as_defined(result, name, folder):
     """A job's result has the columns and rows of its definition."""
     expected = defined_result(STREAM_DEFINITIONS.get(name, name), folder)
-    assert set(result.columns) - OPEN_COLUMNS == set(expected.column_names)
+    assert set(result.schema.names) - OPEN_COLUMNS == set(expected.column_names)
     assert_rows(rows_of(result, *expected.column_names), rows_of(expected))

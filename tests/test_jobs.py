@@ -2,6 +2,7 @@
 
 import struct
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,17 +34,30 @@ def sample(data_root):
     return f"{data_root}/sf0.01"
 
 
+def run_selected_jobs(request, spark, folder):
+    """The future result of each job whose test uses the fixture. Small jobs mostly wait, so they run together."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample):
+    return run_selected_jobs(request, spark, sample)
+
+
 @pytest.fixture(scope="module")
-def no_input(spark, tmp_path_factory):
+def results_without_input(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no_input")
     for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
-    return str(folder)
+    return run_selected_jobs(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_gives_what_its_definition_states(spark, sample, name):
-    assert_as_defined(JOBS[name](spark, sample), name, sample)
+def test_job_gives_what_its_definition_states(sample_results, sample, name):
+    assert_as_defined(sample_results[name].result(), name, sample)
 
 
 def test_only_hashes_and_estimates_lack_a_definition():
@@ -55,8 +69,8 @@ def test_only_hashes_and_estimates_lack_a_definition():
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_without_input(spark, no_input, name):
-    assert len(rows_of(JOBS[name](spark, no_input))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_without_input(results_without_input, name):
+    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def murmur3(text, seed):

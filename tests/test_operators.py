@@ -83,7 +83,7 @@ def test_salted_joins_equal_plain_joins(spark, chance, sql_conf, how):
     lookup = frame(spark, "k int, v int", [(k, -k) for k in range(1, 600, 2)] + [(1, 0), (None, 0)])
     expected = rows_of(rows.join(lookup, "k", how))
     assert_rows(rows_of(joins.salted_join(rows, lookup, ["k"], how)), expected)
-    assert_rows(rows_of(joins.lookup_join(rows, lookup, "k", how)), expected)
+    assert_rows(rows_of(joins.lookup_join(rows, lookup, ["k"], how)), expected)
 
 
 def test_a_many_to_many_join_equals_a_plain_join(spark, chance, sql_conf):
@@ -97,7 +97,7 @@ def test_a_many_to_many_join_equals_a_plain_join(spark, chance, sql_conf):
     "join",
     [
         lambda skewed, even: joins.salted_join(skewed, even, ["k"]),
-        lambda skewed, even: joins.lookup_join(skewed, even, "k"),
+        lambda skewed, even: joins.lookup_join(skewed, even, ["k"]),
         lambda skewed, even: joins.many_to_many_join(skewed, even, "k"),
         lambda skewed, even: joins.many_to_many_join(even, skewed, "k"),
     ],

@@ -147,6 +147,7 @@ def test_records_and_their_csv_say_the_same(spark, tmp_path):
     assert_rows(rows_of(record_files.read_records(spark, f"{tmp_path}/out")), rows_of(expected, *RECORD_COLUMNS))
 
 
+# A made-up record file.
 LEGACY_FILE = "\r\n".join(
     [
         LEGACY_HEADER,
@@ -191,7 +192,7 @@ def test_old_record_files_are_classified_by_line_order(spark, caplog):
 def test_the_layout_of_a_record_file_is_told_by_its_header(spark, tmp_path):
     (tmp_path / "old.csv").write_text(LEGACY_FILE, newline="")
     old = record_files.read_records(spark, f"{tmp_path}/old.csv")
-    assert old.dtypes == list(records.RECORD_TYPES.items())
+    assert old.dtypes == list(records.RECORD_LAYOUT.items())
     assert rows_of(old, "record_type")[:5] == [("STATUS",), ("MODEL_END",), ("STATUS",), ("STATUS",), (None,)]
     (tmp_path / "other.csv").write_text("a,b\n1,2\n")
     with pytest.raises(ValueError, match="doesn't hold run records"):
