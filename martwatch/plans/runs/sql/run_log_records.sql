@@ -1,12 +1,12 @@
--- The fourteen-column run records.
+-- The fourteen-column run records. DuckDB alone doesn't turn a sharp s into SS.
 SELECT invocation_id, event_time AS "timestamp", entity, model_name, start_time, end_time, duration, '' AS status,
        'MODEL_START' AS record_type, 'Starting ' || model_name AS message, thread_name AS thread_info,
        resource_type, "materialized", '' AS error_message
 FROM node_steps WHERE code = 'Q011'
 UNION ALL
 SELECT invocation_id, event_time, entity, model_name, start_time, end_time, duration, status,
-       unnest(['MODEL_END', 'STATUS']), unnest(['Completed ', upper(status) || ' - ']) || model_name, thread_name,
-       resource_type, "materialized", error_message
+       unnest(['MODEL_END', 'STATUS']), unnest(['Completed ', upper(replace(status, 'ß', 'ss')) || ' - ']) || model_name,
+       thread_name, resource_type, "materialized", error_message
 FROM node_steps WHERE code <> 'Q011'
 UNION ALL
 SELECT invocation_id, event_time, '', '', NULL, NULL, NULL,
