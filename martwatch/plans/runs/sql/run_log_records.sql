@@ -5,7 +5,8 @@ SELECT invocation_id, event_time AS "timestamp", entity, model_name, start_time,
 FROM node_steps WHERE code = 'Q011'
 UNION ALL
 SELECT invocation_id, event_time, entity, model_name, start_time, end_time, duration, status,
-       unnest(['MODEL_END', 'STATUS']), unnest(['Completed ', upper(replace(status, 'ß', 'ss')) || ' - ']) || model_name,
+       unnest(['MODEL_END', 'STATUS']),
+       unnest(['Completed ', upper(replace(status, 'ß', 'ss')) || ' - ']) || model_name,
        thread_name, resource_type, "materialized", error_message
 FROM node_steps WHERE code <> 'Q011'
 UNION ALL

@@ -129,9 +129,8 @@ def test_nodes_are_numbered_by_level_and_first_appearance(spark, any_group_size)
         (10, "A", 5, 0, 0),
         (10, "D", 6, 7, 0),
     ]
-    assert dict(
-        rows_of(levels.first_appearances(steps), "name", "level")
-    ) == {"A": 1, "B": 2, "B ": 2, "C": 10, "D": 10}
+    first_levels = dict(rows_of(levels.first_appearances(steps), "name", "level"))
+    assert first_levels == {"A": 1, "B": 2, "B ": 2, "C": 10, "D": 10}
 
 
 def test_unusable_level_files_are_reported_with_the_reason(spark, tmp_path):

@@ -106,9 +106,8 @@ def test_the_success_rate_counts_executions_without_a_duration(spark):
         {"name": "never timed"},
     )
     performance = executions.performance_by_bde(executions.history(seen))
-    assert rows_of(
-        performance, "bde_name", "execution_count", "success_rate"
-    ) == [("slow", 1, 50.0), ("quick", 1, 100.0)]
+    rates = rows_of(performance, "bde_name", "execution_count", "success_rate")
+    assert rates == [("slow", 1, 50.0), ("quick", 1, 100.0)]
 
 
 def test_job_runs_are_billed_by_capacity_else_by_workers(spark, caplog):
