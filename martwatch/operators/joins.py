@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.operators.execution import shuffle_partitions
+from martwatch.operators.execution import share, shuffle_partitions
 
 # Keys with at least this share of the rows are salted; adaptive execution splits the lesser ones.
 HOT_SHARE = 0.01
@@ -39,6 +39,16 @@ def _join_on_salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
     return _scatter(rows, salts, "_salt").join(_replicate(lookup, salts, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
+def adaptive_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to a `lookup` of any size, reading both once and leaving hot keys to adaptive execution.
+
+    That splits a large partition only if both sides come straight from a shuffle, so the lookup is shuffled
+    even if it was just grouped by the same key. `how` is a join that never returns unmatched rows of
+    `lookup`: inner, left, left_semi or left_anti.
+    """
+    return rows.join(share(lookup), list(on), how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join to a much smaller `lookup`, all of whose rows are replicated a few times.
 

@@ -49,16 +49,22 @@ def large_groups(sample: DataFrame, by: Sequence[str]) -> Column | None:
     return group.isin([row["group"] for row in large]) if large else None
 
 
-def slice_by_ranges(
-    large: DataFrame, small: DataFrame, by: Sequence[str], order: Sequence[Column | str]
-) -> tuple[DataFrame, Ordering]:
-    """The rows of `large` and of `small` groups together, the former sliced by Spark's sampled sort ranges.
+def slice_all_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, Ordering]:
+    """The rows sliced by Spark's sampled sort ranges.
 
     These are even for any distribution of the rows. They are stored with the rows, in RANGE_COLUMN,
     since a second sample would cut elsewhere.
     """
-    ranged = materialize(large.repartitionByRange(*by, *order).withColumn(RANGE_COLUMN, F.spark_partition_id()))
-    return ranged.unionByName(small, allowMissingColumns=True), Ordering(by, order, RANGE_COLUMN)
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn(RANGE_COLUMN, F.spark_partition_id()))
+    return ranged, Ordering(by, order, RANGE_COLUMN)
+
+
+def slice_by_ranges(
+    large: DataFrame, small: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, Ordering]:
+    """The rows of `large` and of `small` groups together, only the former sliced."""
+    ranged, ordering = slice_all_groups(large, by, order)
+    return ranged.unionByName(small, allowMissingColumns=True), ordering
 
 
 def slice_large_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, Ordering]:
