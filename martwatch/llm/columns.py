@@ -14,10 +14,9 @@ def other_columns(rows: DataFrame, replaced: Iterable[str] = ()) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns if name.lower() not in taken]
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add each field of a struct as a column. The struct is computed once, whatever later steps do with them."""
-    names = rows.select(fields).schema[0].dataType.names
-    return rows.select(*other_columns(rows, names), F.inline(F.array(fields)))
+def packed(rows: DataFrame, replaced: Iterable[str] = ()) -> Column:
+    """The `other_columns` as one struct called `row`, in which their names can't clash with working columns."""
+    return F.struct(*other_columns(rows, replaced)).alias("row")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,13 +24,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The cumulative sums of an array of integers. Appending copies an array, so they are built in short runs."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each step of folding an array of integers from 0. Appending copies an array, so they are built in short runs."""
 
     def add_run(runs: Column, run: Column) -> Column:
         before = F.slice(F.element_at(runs, -1), -1, 1)
-        totals = F.aggregate(run, before, lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number))
-        return F.array_append(runs, F.slice(totals, 2, _RUN))
+        steps = F.aggregate(run, before, lambda done, item: F.array_append(done, combine(F.element_at(done, -1), item)))
+        return F.array_append(runs, F.slice(steps, 2, _RUN))
 
     def all_runs(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_RUN))

@@ -43,4 +43,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
         .limit(max_docs)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    # The sample is small but costly to examine, so it is spread over all cores.
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")

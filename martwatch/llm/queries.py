@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwatch.llm.columns import held_out
+from martwatch.llm.embeddings import near_duplicate_vectors
 from martwatch.llm.extraction import extract_main_text
 from martwatch.llm.inputs import read_spread, read_table
 from martwatch.llm.line_quality import fit_line_model, score_quality
+from martwatch.llm.minhash import near_duplicates
+from martwatch.llm.mixing import Mixture, damped_weights
+from martwatch.llm.personal_data import find_personal_data, fit_span_classifier
+from martwatch.llm.personal_kinds import KINDS
 from martwatch.llm.quality_rules import judge_quality
 from martwatch.llm.tokenization import Vocabulary, encode
+from martwatch.llm.toxicity import ToxicityModel, score_toxicity
+from martwatch.llm.toxicity_training import fit_toxicity
 
 # A classifier predicts label 1 from this score on.
 THRESHOLD = 0.3
@@ -30,20 +37,22 @@ def _prediction(fold: tuple[int, int]) -> list[Column | str]:
     return ["doc_id", held_out(*fold).alias("held_out"), "score", predicted.alias("predicted")]
 
 
-def token_digests() -> list[Column]:
-    """The number of an encoded document's tokens, and the SHA-256 of their ids and of the bytes they decode to."""
-    return [
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-    ]
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    """Add the number of a document's tokens, and the SHA-256 of their ids and of the bytes that they decode to."""
+    return encoded.withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
+            "decoded_sha256": F.sha2("decoded_bytes", 256),
+        }
+    )
 
 
 def token_round_trip(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
-    encoded = encode(_texts(spark, source), Vocabulary.from_ranks(ranks), decoded=True)
+    encoded = with_token_digests(encode(_texts(spark, source), Vocabulary.from_ranks(ranks), decoded=True))
     covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("bigint")
-    return encoded.select("doc_id", *token_digests(), covered.alias("n_chars_covered"))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", covered.alias("n_chars_covered"))
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -69,3 +78,49 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "quality_probability"),
     )
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """The schedule that mixes all documents by their length, with the weight of large sources damped."""
+    docs = read_table(spark, source, "documents")
+    return Mixture(docs, damped_weights(docs)).schedule()
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The group of near duplicates to which each document belongs."""
+    return near_duplicates(_texts(spark, source))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The group of near duplicates to which each vector belongs, and its number of links."""
+    return near_duplicate_vectors(read_table(spark, source, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """The spans of personal data in every document as text, with the counts and a digest of the base ones."""
+    docs = _texts(spark, source)
+    base = F.filter("spans", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return find_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS if kind.base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """A model fitted to the labels outside the held-out fold."""
+    return fit_toxicity(read_table(spark, source, "documents"), _training_labels(spark, source, "toxic", TOXICITY_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The toxicity of every document."""
+    scored = score_toxicity(_texts(spark, source), toxicity_model(spark, source))
+    return scored.select(*_prediction(TOXICITY_FOLD), F.size("hits").alias("n_hits"))
