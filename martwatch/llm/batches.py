@@ -48,12 +48,15 @@ def with_computed(
     """
     added = StructType.fromDDL(schema)
     kept = rows.select(*other_columns(rows, added.names)).schema
-    kept_names, names = kept.names, [*kept.names, *added.names]
+    places = [place for place, name in enumerate(rows.columns) if name in kept.names]
+    source, names = list(map(str.lower, rows.columns)).index(column), [*kept.names, *added.names]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, count in bounded_runs(value_sizes(batch[column]), slice_size):
+            for first, count in bounded_runs(value_sizes(batch[source]), slice_size):
                 part = batch.slice(first, count)
-                yield pa.RecordBatch.from_arrays([*part.select(kept_names).columns, *compute(part[column])], names)
+                yield pa.RecordBatch.from_arrays([*part.select(places).columns, *compute(part[source])], names)
 
-    return rows.mapInArrow(extend, StructType([*kept, *added]))
+    # `mapInArrow` would take a dot in a name for a field access.
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    return numbered.mapInArrow(extend, StructType([*kept, *added]))

@@ -115,9 +115,13 @@ class Mixture:
         self._quota = F.get(self._quotas, "lane")
         self._places = materialize(_one_period(docs.sparkSession, self._quotas, self._period))
 
-        # A lane is the place of a source among those with a weight.
-        named = F.nullif(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0)) - 1
-        lane = F.coalesce(named, F.lit(sources.index(None) if None in sources else -1)).cast("int")
+        # A lane is the place of a source among those with a positive weight; -1 is for what is left out.
+        listed = F.lit([*sources, *(source for source in weights if not weights[source])]).cast("array<string>")
+        place = F.coalesce(
+            F.nullif(F.array_position(listed, F.col("source")), F.lit(0)) - 1,
+            F.lit(sources.index(None) if None in sources else -1),
+        )
+        lane = F.when(place < len(sources), place).otherwise(-1).cast("int")
         draw = F.xxhash64(F.lit(seed), "doc_id")
         self._keys = [lane.alias("lane"), F.pmod(draw, SLICES_PER_SOURCE).alias("slice"), draw.alias("draw"), _size(size)]
         self._slices = materialize(docs.select(*self._keys).groupBy("lane", "slice").agg(F.sum("size").alias("size")))
