@@ -51,6 +51,7 @@ def matches_glob(text: Column | str, pattern: str) -> Column:
     return F.like(text, F.lit(escaped.replace("*", "%")))
 
 
-def is_selected(column: str, selection: Collection[str]) -> Column:
-    """Whether the column's value was selected. An empty selection selects everything."""
-    return F.col(column).isin(list(selection)) if selection else F.lit(True)
+def is_selected(value: Column | str, selection: Collection[str]) -> Column:
+    """Whether the value was selected. An empty selection selects everything."""
+    column = F.col(value) if isinstance(value, str) else value
+    return column.isin(list(selection)) if selection else F.lit(True)

@@ -1,20 +1,25 @@
-"""Equi-joins that spread a hot key over many tasks.
+"""Equi-joins that spread a hot key over many tasks, and lookups that read only what they need.
 
 The salt is the number of the row's input partition. Unlike a random number it is the same when a
 task is retried, and unlike a hash of the row it also separates identical copies.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.operators.execution import share, shuffle_partitions
+from martwatch.operators.execution import shuffle_partitions
 
 # Keys with at least this share of the rows are salted; adaptive execution splits the lesser ones.
 HOT_SHARE = 0.01
 HOT_KEY_SALTS = 256
-EVERY_KEY_SALTS = 16
+# The most values of a key column that are handed to a scan as a list.
+MAX_LISTED_KEYS = 5_000
+
+# The `xxhash64` of each key that is to be salted.
+HotKeys = Sequence[int]
 
 
 def _scatter(rows: DataFrame, salts: Column, name: str) -> DataFrame:
@@ -25,63 +30,82 @@ def _replicate(rows: DataFrame, salts: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
-    """How many salts a key needs, from a one-pass sketch that names at most 1 / HOT_SHARE keys."""
-    key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
-    hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot:
-        return F.lit(1)
-    salts = min(HOT_KEY_SALTS, 2 * shuffle_partitions(rows))
-    return F.expr(f"if({key} IN ({', '.join(f'{value}L' for value in hot)}), {salts}, 1)")
+def _is_among(expression: str, values: Sequence[int | str | date]) -> Column:
+    """Like `isin`, which would make a call to the JVM for every value."""
 
+    def literal(value: int | str | date) -> str:
+        if isinstance(value, str):
+            return f"string(X'{value.encode().hex()}')"
+        return f"DATE'{value}'" if isinstance(value, date) else f"{value:d}L"
 
-def _join_on_salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: Column) -> DataFrame:
-    return _scatter(rows, salts, "_salt").join(_replicate(lookup, salts, "_salt"), [*on, "_salt"], how).drop("_salt")
+    return F.expr(f"{expression} IN ({', '.join(map(literal, values))})") if values else F.lit(False)
 
 
-def adaptive_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join to a `lookup` of any size, reading both once and leaving hot keys to adaptive execution.
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """The hot values of each key, at most 1 / HOT_SHARE of them, from one pass of a sketch over all key columns."""
+    hashes = rows.select(*(F.xxhash64(*key).alias(f"key_{number}") for number, key in enumerate(keys)))
+    return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
 
-    That splits a large partition only if both sides come straight from a shuffle, so the lookup is shuffled
-    even if it was just grouped by the same key. `how` is a join that never returns unmatched rows of
-    `lookup`: inner, left, left_semi or left_anti.
-    """
-    return rows.join(share(lookup), list(on), how)
+
+def _salts(rows: DataFrame, on: Sequence[str], hot: HotKeys | None) -> Column:
+    """How many salts a key needs."""
+    key = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
+    is_hot = _is_among(key, hot_keys(rows, on)[0] if hot is None else hot)
+    return F.when(is_hot, min(HOT_KEY_SALTS, 2 * shuffle_partitions(rows))).otherwise(1)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join to a much smaller `lookup`, all of whose rows are replicated a few times.
+def adaptive_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join to a `lookup` of any size, reading both once and leaving hot keys to adaptive execution.
 
-    This reads `rows` once, so it suits rows that are costly to compute. `how` is a join that never
-    returns unmatched rows of `lookup`: inner, left, left_semi or left_anti.
+    That splits a large partition only if no step before or after the join shares its partitioning. An
+    extra key, which is always 0, sees to that. `how` is a join that never returns unmatched rows of
+    `lookup`: inner, left, left_semi or left_anti.
     """
-    return _join_on_salt(rows, lookup, on, how, F.lit(EVERY_KEY_SALTS))
+    zero = F.hash(on[0]).bitwiseAND(0)
+    return rows.withColumn("_zero", zero).join(lookup.withColumn("_zero", zero), [*on, "_zero"], how).drop("_zero")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join to a `lookup` of any size, replicating only its rows for the hot keys of `rows`.
 
-    Finding these takes an extra pass over the key columns, of `keys_from` if that holds the same keys
-    more cheaply. Null counts as a key here, though it matches nothing. `how` is as in `salted_join`.
+    Unless these are given as `hot`, finding them takes an extra pass over the key columns. Null counts
+    as a key here, though it matches nothing. `how` is as in `adaptive_join`.
     """
-    return _join_on_salt(rows, lookup, on, how, _salts_of_hot_keys(rows if keys_from is None else keys_from, on))
+    salts = _salts(rows, on, hot)
+    return _scatter(rows, salts, "_salt").join(_replicate(lookup, salts, "_salt"), [*on, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, left_hot: HotKeys | None = None, right_hot: HotKeys | None = None
+) -> DataFrame:
     """Left join in which a key may be hot on either side, or on both."""
     right = right.where(F.isnotnull(key)).withColumn("_matched", F.lit(True))
-    left_salts = _salts_of_hot_keys(left, [key])
-    right_salts = _salts_of_hot_keys(right, [key])
+    left_salts, right_salts = _salts(left, [key], left_hot), _salts(right, [key], right_hot)
     joined = _replicate(_scatter(left, left_salts, "_left"), right_salts, "_right").join(
         _replicate(_scatter(right, right_salts, "_right"), left_salts, "_left"), [key, "_left", "_right"], "left"
     )
     # A key that is hot on the right has a match, so its replicas without one are only padding.
-    return joined.where(F.isnotnull("_matched") | (right_salts == 1)).drop("_left", "_right", "_matched")
+    unmatched = (right_salts == 1) | (F.isnull(key) & (F.col("_right") == 0))
+    return joined.where(F.isnotnull("_matched") | unmatched).drop("_left", "_right", "_matched")
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of `keys`, whose columns hold integers, text or dates.
+
+    A column with few values also becomes a filter of the scan, which then skips the partitions, files
+    and pages that hold none of them.
+    """
+    candidates = stored
+    for column in keys.columns:
+        values = keys.select(column).dropna().distinct().take(MAX_LISTED_KEYS + 1)
+        if len(values) <= MAX_LISTED_KEYS:
+            candidates = candidates.where(_is_among(f"`{column}`", [value for (value,) in values]))
+    return adaptive_join(candidates, keys.distinct(), keys.columns, "left_semi").select(stored.columns)
 
 
 def with_group_size(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows in each row's group, without moving a group into one task."""
     sizes = rows.groupBy(*by).agg(F.count("*").alias(name))
-    return salted_join(rows, sizes, by).select(*rows.columns, name)
+    return adaptive_join(rows, sizes, by).select(*rows.columns, name)

@@ -1,32 +1,69 @@
-"""Surrogate keys that stay distinct at any table size."""
+"""One pass over a table's key columns, for surrogate keys that stay distinct at any size and for its hot keys."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.keys import KEY_BITS, hash_key
-from martwatch.operators.joins import salted_join
+from martwatch.operators.execution import materialize
+from martwatch.operators.joins import HotKeys, adaptive_join
 
 # Two numbers per row, so this many rows take some tens of megabytes.
 MAX_BROADCAST_COLLISIONS = 1_000_000
+# A value is hot if it has this many rows, going by a sample in which such a value has SAMPLED_HOT_ROWS.
+HOT_ROWS = 50_000
+SAMPLED_HOT_ROWS = 50
+MAX_HOT_KEYS = 300
+
+_ALL_ROWS, _SURROGATE = "*", "#"
 
 
-def with_surrogate_key(rows: DataFrame, natural_key: str, name: str, bits: int = KEY_BITS) -> DataFrame:
-    """Add a non-negative key that is equal exactly where the natural key is, and the same on every run.
+class KeyProfile:
+    """A table's `row_count`, the `hot` values of each key column, and the natural keys whose hashes collide.
 
-    The key is a hash, and among billions of values some hashes collide. A second, independent hash
-    finds these, by a shuffle of numbers only. All but one of the values that share a hash then take
-    their second hash instead, moved to a range that first hashes never use.
+    All come from a single shuffle of numbers. Among billions of values some hashes do collide; a
+    second, independent hash finds these.
     """
-    keyed = rows.withColumn(name, hash_key(natural_key, bits=bits))
-    second = hash_key(F.lit("second"), natural_key)
-    collisions = keyed.groupBy(name).agg(F.min(second).alias("_owner"), F.max(second).alias("_last"))
-    collisions = collisions.where("_owner != _last").drop("_last")
-    count = collisions.count()
-    if not count:
-        return keyed
-    if count <= MAX_BROADCAST_COLLISIONS:
-        marked = keyed.join(F.broadcast(collisions), name, "left")
-    else:
-        marked = salted_join(keyed, collisions, [name])
-    key = F.when(second != F.col("_owner"), second + (1 << KEY_BITS)).otherwise(F.col(name))
-    return marked.select(*rows.columns, key.alias(name))
+
+    def __init__(self, rows: DataFrame, natural_key: str, *other_keys: str, bits: int = KEY_BITS) -> None:
+        self.rows = rows
+        self._first, self._second = hash_key(natural_key, bits=bits), hash_key(F.lit("second"), natural_key)
+
+        def fact(subject: str, value: Column) -> Column:
+            return F.struct(F.lit(subject).alias("subject"), value.cast("bigint").alias("value"))
+
+        always = [fact(_ALL_ROWS, F.lit(0)), fact(_SURROGATE, self._first)]
+        sampled = [fact(column, F.xxhash64(column)) for column in (natural_key, *other_keys)]
+        facts = F.when(F.rand(0) < SAMPLED_HOT_ROWS / HOT_ROWS, F.array(*always, *sampled)).otherwise(F.array(*always))
+        frequent = (F.col("subject") == _ALL_ROWS) | (F.col("rows") >= min(SAMPLED_HOT_ROWS, HOT_ROWS))
+        is_collision = F.col("subject") == _SURROGATE
+        findings = materialize(
+            rows.select(facts.alias("facts"), self._second.alias("second"))
+            .select(F.inline("facts"), "second")
+            .groupBy("subject", "value")
+            .agg(F.count("*").alias("rows"), F.min("second").alias("_owner"), F.max("second").alias("last"))
+            .where(F.when(is_collision, F.col("_owner") != F.col("last")).otherwise(frequent))
+        )
+        self._collisions = findings.where(is_collision).select("value", "_owner")
+        self.row_count = 0
+        self.hot: dict[str, HotKeys] = defaultdict(list)
+        for finding in findings.where(~is_collision).orderBy(F.desc("rows"), "subject").take(MAX_HOT_KEYS + 1):
+            if finding.subject == _ALL_ROWS:
+                self.row_count = finding.rows
+            else:
+                self.hot[finding.subject].append(finding.value)
+
+    def with_surrogate_key(self, name: str) -> DataFrame:
+        """The rows with a non-negative key that is equal exactly where the natural key is, and the same on every run.
+
+        The key is a hash. All but one of the values that share a hash take their second hash instead,
+        moved to a range that first hashes never use.
+        """
+        keyed, collisions = self.rows.withColumn(name, self._first), self._collisions.withColumnRenamed("value", name)
+        count = collisions.count()
+        if not count:
+            return keyed
+        marked = adaptive_join(keyed, F.broadcast(collisions) if count <= MAX_BROADCAST_COLLISIONS else collisions, [name])
+        key = F.when(self._second != F.col("_owner"), self._second + (1 << KEY_BITS)).otherwise(F.col(name))
+        return marked.select(*self.rows.columns, key.alias(name))

@@ -35,3 +35,12 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
 def row_counts(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """One row per frame, also for empty ones: its name in `tag` and its `row_count`."""
     return union_tagged({name: rows.selectExpr("count(*) AS row_count") for name, rows in frames.items()}, tag)
+
+
+def row_changes(before: DataFrame, after: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """One row: `rows_before`, `rows_after`, `rows_added` and `rows_removed`. Equal rows are matched one to one."""
+    sides = union_tagged({"before": before.select(*compared), "after": after.select(*compared)}, "_side")
+    old, new = (F.count_if(F.col("_side") == side).alias(side) for side in ("before", "after"))
+    totals = {"before": "before", "after": "after", "added": "after - before", "removed": "before - after"}
+    counted = sides.groupBy(*compared).agg(old, new)
+    return counted.selectExpr(*(f"coalesce(sum(greatest({rows}, 0)), 0) AS rows_{name}" for name, rows in totals.items()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwatch.functions.text import comma_tokens, strip
 from martwatch.functions.times import as_utc
 from martwatch.operators.execution import materialize
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import adaptive_join
 from martwatch.operators.ordering import Ordering, forward_fill
 from martwatch.sources.text_files import read_csv, write_csv, write_json_lines
 
@@ -48,7 +48,7 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     scanned = cells.select(F.col("_metadata.file_path"), F.monotonically_increasing_id(), "*")
     scanned = materialize(scanned.toDF(*PLACE, *map(snake_case, cells.columns)))
     starts = scanned.groupBy("sheet_id").agg(F.min("row_no").alias("_start"))
-    numbered = salted_join(scanned, starts, ["sheet_id"]).withColumn("row_no", F.expr("row_no - _start + 1"))
+    numbered = adaptive_join(scanned, starts, ["sheet_id"]).withColumn("row_no", F.expr("row_no - _start + 1"))
     return numbered.drop("_start")
 
 

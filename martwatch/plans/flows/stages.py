@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import comma_tokens, or_empty, strip
 from martwatch.operators.execution import materialize
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import adaptive_join
 from martwatch.operators.rows import union_all
 from martwatch.operators.statistics import count_values
 from martwatch.plans.flows.sheets import fill_merged_cells, is_not_applicable
@@ -96,7 +96,7 @@ def flow_of_first_entities(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     of_entities = edges.where(F.col("src_stage") == ENTITY)
     first = of_entities.groupBy("sheet_id").agg(F.min("src").alias("src"))
-    return _flow_from(edges, salted_join(of_entities, first, ["sheet_id", "src"], "left_semi"))
+    return _flow_from(edges, adaptive_join(of_entities, first, ["sheet_id", "src"], "left_semi"))
 
 
 def _flow_from(edges: DataFrame, first_edges: DataFrame) -> DataFrame:
@@ -105,5 +105,5 @@ def _flow_from(edges: DataFrame, first_edges: DataFrame) -> DataFrame:
     for stage in (MODEL_VIEW, TRIGGER, DEPENDENCY):
         arriving, leaving = levels[-1].where(F.col("dst_stage") == stage), edges.where(F.col("src_stage") == stage)
         reached = materialize(arriving.selectExpr("sheet_id", "dst AS src").distinct())
-        levels.append(salted_join(leaving, reached, ["sheet_id", "src"], "left_semi"))
+        levels.append(adaptive_join(leaving, reached, ["sheet_id", "src"], "left_semi"))
     return union_all(levels).select(*EDGE, "weight")

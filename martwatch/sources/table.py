@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwatch.operators.joins import rows_with_keys
 from martwatch.sources.commits import CommitFolder, child_names
 
 # This many segments of the same generation are rewritten as one of the next, so that a stream
 # leaves a logarithmic number of folders and rewrites each row a logarithmic number of times.
 SEGMENTS_PER_COMPACTION = 8
 
+# Parquet settings under which a lookup in sorted files reads little more than the rows that it finds.
+LOOKUP_OPTIONS = {"parquet.page.row.count.limit": 500, "parquet.bloom.filter.adaptive.enabled": True}
+
 
 class SchemaMismatchError(ValueError):
     """Rows don't have the columns and types of their table."""
@@ -44,12 +48,15 @@ class _Commit:
 
 
 class Table:
-    """A stored table that can be replaced or appended to."""
+    """A stored table that can be replaced or appended to. Its files are sorted by the keys in `sort_by`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
+        self._sort_by = sort_by
         self._commits = CommitFolder(spark, f"{path}/_commits")
         self._known = _Commit()
 
@@ -114,7 +121,12 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         segment = f"segment={uuid.uuid4()}"
-        rows.write.parquet(f"{self.path}/{segment}", partitionBy=self._partition_by or None)
+        writer = rows.write
+        if self._sort_by:
+            filters = {f"parquet.bloom.filter.enabled#{key}": True for key in self._sort_by}
+            ordered = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+            writer = ordered.write.options(**LOOKUP_OPTIONS, **filters)
+        writer.parquet(f"{self.path}/{segment}", partitionBy=self._partition_by or None)
         return segment
 
     def _read(self, head: _Commit, segments: list[str]) -> DataFrame:
@@ -147,8 +159,9 @@ class KeyedTable(Table):
         path: str,
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, sort_by)
         self.merge = merge
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
@@ -158,8 +171,7 @@ class KeyedTable(Table):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows with the given keys. Other rows are dropped before the merge shuffles anything."""
         head = self._existing_head()
-        stored = super()._read(head, list(head.generations))
-        return self.merge(stored.join(keys.distinct(), keys.columns, "left_semi").select(stored.columns))
+        return self.merge(rows_with_keys(super()._read(head, list(head.generations)), keys))
 
     def _read(self, head: _Commit, segments: list[str]) -> DataFrame:
         rows = super()._read(head, segments)

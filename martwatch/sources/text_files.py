@@ -4,11 +4,14 @@ Writers refuse a folder that already exists, so an export never destroys an earl
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwatch.operators.execution import run_together
+
 log = logging.getLogger(__name__)
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
@@ -36,9 +39,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_set(folder: str, **tables: DataFrame) -> None:
-    """Write each table as CSV to the subfolder of its name."""
-    for name, rows in tables.items():
-        write_csv(rows, f"{folder}/{name}")
+    """Write each table as CSV to the subfolder of its name, all side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    run_together(spark, [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()])
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from martwatch.operators import joins, keys, ordering, quality
 from martwatch.operators.asof import nearest_join
 from martwatch.operators.execution import run_together
-from martwatch.operators.rows import latest_rows, row_counts
+from martwatch.operators.rows import latest_rows, row_changes, row_counts
 from martwatch.operators.statistics import describe
 from tests.building import ago, frame
 from tests.comparing import assert_rows, rows_of
@@ -82,7 +83,7 @@ def test_salted_joins_equal_plain_joins(spark, chance, sql_conf, how):
     rows = frame(spark, "k int, n int", [(chance.choice([1, 1, 1, None, n]), n % 5) for n in range(600)])
     lookup = frame(spark, "k int, v int", [(k, -k) for k in range(1, 600, 2)] + [(1, 0), (None, 0)])
     expected = rows_of(rows.join(lookup, "k", how))
-    assert_rows(rows_of(joins.salted_join(rows, lookup, ["k"], how)), expected)
+    assert_rows(rows_of(joins.adaptive_join(rows, lookup, ["k"], how)), expected)
     assert_rows(rows_of(joins.lookup_join(rows, lookup, ["k"], how)), expected)
 
 
@@ -91,12 +92,14 @@ def test_a_many_to_many_join_equals_a_plain_join(spark, chance, sql_conf):
     left = frame(spark, "k int, a int", [(chance.choice([1, 2, -1, None, n, n]), n) for n in range(300)] + [(3, 0)])
     right = frame(spark, "k int, b int", [(chance.choice([1, 3, -2, None, n, n]), n) for n in range(300)] + [(2, None)])
     assert_rows(rows_of(joins.many_to_many_join(left, right, "k")), rows_of(left.join(right, "k", "left")))
+    (hot_with_null,) = joins.hot_keys(right, ["k"])
+    joined = joins.many_to_many_join(left, right, "k", [], hot_with_null)
+    assert_rows(rows_of(joined), rows_of(left.join(right, "k", "left")))
 
 
 @pytest.mark.parametrize(
     "join",
     [
-        lambda skewed, even: joins.salted_join(skewed, even, ["k"]),
         lambda skewed, even: joins.lookup_join(skewed, even, ["k"]),
         lambda skewed, even: joins.many_to_many_join(skewed, even, "k"),
         lambda skewed, even: joins.many_to_many_join(even, skewed, "k"),
@@ -110,6 +113,42 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, sql_conf, join
     assert max(sizes) < sum(sizes) / 8
 
 
+def test_adaptive_execution_can_split_a_hot_key_between_two_aggregates(spark, sql_conf, capsys):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    sql_conf({f"spark.sql.adaptive.{size}": "1k" for size in sizes})
+    sql_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "48"})
+    sql_conf({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    skewed = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    joined = joins.adaptive_join(skewed, skewed.groupBy("k").count(), ["k"]).groupBy("k").max("v", "count")
+    joined.collect()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("listed", [0, 100])
+def test_rows_are_looked_up_by_whole_keys(spark, monkeypatch, listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    schema, day = "n bigint, name string, day date", date(2025, 3, 1)
+    wanted = [(-(2**63), "it's \\ ${é}", day), (2, "", day)]
+    stored = frame(spark, schema, [*wanted, *wanted, (2, wanted[0][1], day), (None, "", day)])
+    found = joins.rows_with_keys(stored, frame(spark, schema, [*wanted, wanted[0], (None, "", day), (3, "x", day)]))
+    assert_rows(rows_of(found), wanted * 2)
+    assert joins.rows_with_keys(stored, stored.limit(0)).isEmpty()
+
+
+def test_changes_match_equal_rows_one_to_one(spark):
+    before, after = (frame(spark, "v int", zip(values)) for values in ([1, 1, 1, None, 2], [1, None, None, 3]))
+    assert rows_of(row_changes(before, after, ["v"])) == [(5, 4, 2, 3)]
+    assert rows_of(row_changes(before.limit(0), after.limit(0), ["v"])) == [(0, 0, 0, 0)]
+
+
+def test_a_key_profile_counts_the_rows_and_names_the_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(keys, "HOT_ROWS", 500)
+    profile = keys.KeyProfile(spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k"), "id", "k")
+    zero_hashed = spark.range(1).select(F.xxhash64("id")).first()[0]
+    assert (profile.row_count, profile.hot["id"], profile.hot["k"]) == (9_000, [], [zero_hashed])
+
+
 def test_group_sizes(spark, series):
     sizes = Counter(group for group, _, _ in series)
     sized = joins.with_group_size(frame(spark, "grp string, step int, value int", series), ["grp"], "size")
@@ -120,11 +159,11 @@ def test_group_sizes(spark, series):
 def test_surrogate_keys_stay_distinct_when_hashes_collide(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keys, "MAX_BROADCAST_COLLISIONS", broadcast_limit)
     rows = frame(spark, "id string", [(f"id-{number % 300}",) for number in range(700)] + [("",), (" ",)])
-    keyed = rows_of(keys.with_surrogate_key(rows, "id", "sk", bits=8))
+    keyed = rows_of(keys.KeyProfile(rows, "id", bits=8).with_surrogate_key("sk"))
     assert len(keyed) == 702
     assert len(set(keyed)) == len({key for _, key in keyed}) == 302
     assert min(key for _, key in keyed) >= 0
-    assert_rows(rows_of(keys.with_surrogate_key(rows.repartition(3), "id", "sk", bits=8)), keyed)
+    assert_rows(rows_of(keys.KeyProfile(rows.repartition(3), "id", bits=8).with_surrogate_key("sk")), keyed)
 
 
 def test_describe_gives_exact_medians(spark, chance):
