@@ -1,32 +1,29 @@
-"""Reachability in many directed graphs at once, exact for paths of any length and for cycles.
+"""Searching and ordering many directed graphs at once, exactly, for paths of any length and for cycles.
 
 Edges lead from `src` to `dst`, and the `by` columns say which graph they belong to. Vertices and
-searches are named by text. As with the choice between a broadcast and a shuffled join, the size of a
-graph decides how it is searched.
+searches are named by text.
+
+Each graph here is read from a single document, so its edges take less room than one input value and
+always fit a task. What can outgrow a task is the work: a search from every vertex takes quadratic
+time. So a graph's searches are divided among as many tasks as they fill, each with a copy of the
+edges. That takes two shuffles, whatever the size and the depth of the graph.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from martwatch.operators.execution import materialize, shuffle_partitions
-from martwatch.operators.joins import salted_join
-from martwatch.operators.rows import union_all
+from martwatch.operators.execution import shuffle_partitions
 
-# Graphs up to this size are copied to the tasks that search them; larger ones are searched by joins.
-MAX_COPIED_EDGES = 200_000
-# The searches of a copied graph are divided into shares, each of which gets a copy.
+# The searches that make it worth giving another task a copy of the graph.
 SEARCHES_PER_SHARE = 256
-MAX_SHARES = 32
-SEARCHES_PER_BATCH = 128
-# The levels of a search by joins are folded into one stored frame when there are this many.
-MAX_OPEN_LEVELS = 16
-
-Search = Callable[[DataFrame], DataFrame]
+ROWS_PER_BATCH = 10_000
 
 
 def degrees(edges: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -43,82 +40,72 @@ def reachable(edges: DataFrame, by: Sequence[str], origin: Column, onward: Colum
     `origin` names the search that takes an edge as its first hop and is null for other edges.
     `onward` says whether an edge may be a later hop.
     """
-    return _by_size(
-        _labelled(edges, by, origin, onward, marked=False),
-        by,
-        small=lambda links: _search_in_tasks(links, by, list_visits=True).select(*by, "origin", F.inline("visits")),
-        large=lambda links: _search_by_joins(links, by).drop("marked"),
-    )
+
+    def visits(name, hops, marked):
+        return ((name, *visit) for visit in hops.items())
+
+    labels = {"origin": origin, "onward": F.lit(onward), "marked": F.lit(False)}
+    return _search(edges.withColumns(labels), by, visits, "origin string, vertex string, hops int")
 
 
 def reach_counts(edges: DataFrame, by: Sequence[str], marked: Column) -> DataFrame:
     """How many other vertices each `origin` of an edge has `reached`, and how many of them are `marked`.
 
-    `marked` says of an edge whether its `dst` is. For a small graph, the pairs are never listed.
+    `marked` says of an edge whether its `dst` is. The pairs are never listed.
     """
 
-    def count_visits(links: DataFrame) -> DataFrame:
-        others = _search_by_joins(links, by).withColumn("other", F.col("vertex") != F.col("origin"))
-        return others.groupBy(*by, "origin").agg(
-            F.count_if("other").alias("reached"), F.count_if(F.col("other") & F.col("marked")).alias("marked")
-        )
-
-    return _by_size(
-        _labelled(edges, by, F.col("src"), True, marked),
-        by,
-        small=lambda links: _search_in_tasks(links, by, list_visits=False).drop("visits"),
-        large=count_visits,
-    )
-
+    def counts(name, hops, marked_vertices):
+        others = hops.keys() - {name}
+        return [(name, len(others), len(others & marked_vertices))]
 
-def _labelled(
-    edges: DataFrame, by: Sequence[str], origin: Column, onward: Column | bool, marked: Column | bool
-) -> DataFrame:
-    labels = {"origin": origin, "onward": F.lit(onward), "marked": F.lit(marked)}
-    return materialize(edges.dropna(subset=["src", "dst"]).withColumns(labels).select(*by, "src", "dst", *labels))
+    labels = {"origin": F.col("src"), "onward": F.lit(True), "marked": marked}
+    return _search(edges.withColumns(labels), by, counts, "origin string, reached bigint, marked bigint")
 
 
-def _by_size(links: DataFrame, by: Sequence[str], small: Search, large: Search) -> DataFrame:
-    oversized = links.groupBy(*by).count().where(F.col("count") > MAX_COPIED_EDGES).drop("count")
-    if oversized.isEmpty():
-        return small(links)
-    return small(salted_join(links, oversized, by, "left_anti")).unionByName(
-        large(salted_join(links, oversized, by, "left_semi"))
-    )
-
+def waves(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `wave` of each `vertex` with an edge, which is the longest path to it, and whether it is `on_cycle`.
 
-def _search_by_joins(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Advance all searches by one level per job, until none finds a new vertex."""
-    visit = [*by, "origin", F.col("dst").alias("vertex"), "marked"]
-    # Both sides of each join are stored, which lets adaptive execution split a hub on either.
-    steps = materialize(links.where("onward").select(*by, F.col("src").alias("vertex"), "dst", "marked").distinct())
-    frontier = materialize(links.where(F.isnotnull("origin")).select(*visit, F.lit(1).alias("hops")).distinct())
-    levels = [frontier]
-    while not frontier.isEmpty():
-        if len(levels) >= MAX_OPEN_LEVELS:
-            levels = [materialize(union_all(levels))]
-        beyond = frontier.drop("marked").join(steps, [*by, "vertex"]).select(*visit, F.expr("hops + 1 AS hops"))
-        frontier = materialize(beyond.distinct().join(union_all(levels), [*by, "origin", "vertex"], "left_anti"))
-        levels.append(frontier)
-    return union_all(levels)
-
-
-def _search_in_tasks(links: DataFrame, by: Sequence[str], list_visits: bool) -> DataFrame:
-    """One row per search, made by giving each share of a graph's searches its own copy of the edges."""
-    keys, fields = list(by), ("src", "dst", "origin", "onward", "marked")
-    result = links.selectExpr(
-        *by, "origin", "0L AS reached", "0L AS marked", "array(struct(dst AS vertex, 0 AS hops)) AS visits"
-    ).schema.toNullable()
-    row_type = pa.struct(to_arrow_schema(result))
+    A vertex that lies on a cycle or behind one has no wave.
+    """
 
-    # Nested functions are shipped by value, so executors don't need this package installed.
-    def searches(edges, share, shares):
-        first_hops, successors, marked = {}, {}, set()
-        for src, dst, origin, onward, is_marked in edges:
+    def in_finishing_order(starts, following, seen):
+        """Depth-first search, without recursion: each new vertex once all that it leads to are done."""
+        path = [(None, iter(starts))]
+        while path:
+            step = next((vertex for vertex in path[-1][1] if vertex not in seen), None)
+            if step is not None:
+                seen.add(step)
+                path.append((step, iter(following[step])))
+            elif (done := path.pop()[0]) is not None:
+                yield done
+
+    def order(links, share, shares):
+        children, parents = defaultdict(set), defaultdict(set)
+        for src, dst in links:
+            children[src].add(dst)
+            parents[dst].add(src)
+        # Kosaraju's algorithm yields the strongly connected components, parents first.
+        placed, wave = set(), {}
+        for start in reversed(list(in_finishing_order(list(children), children, set()))):
+            component = list(in_finishing_order([start], parents, placed))
+            for vertex in component:
+                if all(parent in wave for parent in parents[vertex]):
+                    wave[vertex] = max((wave[parent] + 1 for parent in parents[vertex]), default=0)
+                yield vertex, wave.get(vertex), len(component) > 1 or vertex in parents[vertex]
+
+    return _per_graph(edges, by, ("src", "dst"), F.lit(1), order, "vertex string, wave int, on_cycle boolean")
+
+
+def _search(edges: DataFrame, by: Sequence[str], report: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Run every search breadth first, and `report` on its origin, its hops to each vertex and the marked vertices."""
+
+    def searches(links, share, shares):
+        first_hops, successors, marked = defaultdict(set), defaultdict(set), set()
+        for src, dst, origin, onward, is_marked in links:
             if origin is not None:
-                first_hops.setdefault(origin, set()).add(dst)
+                first_hops[origin].add(dst)
             if onward:
-                successors.setdefault(src, set()).add(dst)
+                successors[src].add(dst)
             if is_marked:
                 marked.add(dst)
         for origin in sorted(first_hops)[share::shares]:
@@ -127,28 +114,46 @@ def _search_in_tasks(links: DataFrame, by: Sequence[str], list_visits: bool) ->
                 hops.update(dict.fromkeys(frontier, depth))
                 frontier = {dst for src in frontier for dst in successors.get(src, ()) if dst not in hops}
                 depth += 1
-            others = hops.keys() - {origin}
-            yield origin, len(others), len(others & marked), list(hops.items()) if list_visits else None
+            yield from report(origin, hops, marked)
+
+    shares = F.floor(F.size(F.array_distinct("origin")) / SEARCHES_PER_SHARE) + 1
+    return _per_graph(edges, by, ("src", "dst", "origin", "onward", "marked"), shares, searches, schema)
+
+
+def _per_graph(
+    edges: DataFrame,
+    by: Sequence[str],
+    fields: Sequence[str],
+    shares: Column,
+    solve: Callable[[Iterator[tuple], int, int], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `solve(edges, share, shares)` yields for each share of each graph, after the `by` columns.
+
+    Tasks run only nested functions, which are shipped by value, so executors don't need this package installed.
+    """
+    keys, tasks = list(by), shuffle_partitions(edges)
+    result = StructType([*edges.select(keys).schema, *StructType.fromDDL(schema)]).toNullable()
+    row_type = pa.struct(to_arrow_schema(result))
 
     def result_rows(batches):
         for batch in batches:
             for row, graph in enumerate(batch.select([*keys, "share", "shares"]).to_pylist()):
-                edges = zip(*(batch[field][row].values.to_numpy(zero_copy_only=False) for field in fields))
-                for found in searches(edges, graph["share"], graph["shares"]):
-                    yield *(graph[key] for key in keys), *found
+                links = zip(*(batch[field][row].values.to_numpy(zero_copy_only=False) for field in fields))
+                names = tuple(graph[key] for key in keys)
+                yield from (names + found for found in solve(links, graph["share"], graph["shares"]))
 
     def result_batches(batches):
         rows = result_rows(batches)
-        while some := list(islice(rows, SEARCHES_PER_BATCH)):
+        while some := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    tasks = shuffle_partitions(links)
-    wanted_shares = F.floor(F.size(F.array_distinct("origin")) / SEARCHES_PER_SHARE) + 1
     return (
-        links.groupBy(*by)
+        edges.dropna(subset=["src", "dst"])
+        .groupBy(*by)
         .agg(F.collect_list(F.struct(*fields)).alias("links"))
         .select(*by, *(f"links.{field}" for field in fields))
-        .withColumn("shares", F.least(wanted_shares, F.lit(min(tasks, MAX_SHARES))))
+        .withColumn("shares", F.least(shares, F.lit(tasks)))
         .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
         .repartition(tasks, *by, "share")
         .mapInArrow(result_batches, result)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwatch.functions.text import matches_glob
 from martwatch.operators.execution import materialize
-from martwatch.operators.graph import degrees, reach_counts, reachable
+from martwatch.operators.graph import degrees, reach_counts, reachable, waves
 from martwatch.operators.rows import top_rows
 from martwatch.plans.lineage.documents import entries
 from martwatch.plans.lineage.relationships import BUILT_TYPES
@@ -100,6 +100,14 @@ class DependencyGraph:
             F.expr("sum(if(upstream, marked, 0)) AS source_count"),
         )
 
+    def build_order(self) -> DataFrame:
+        """The `wave` in which each vertex can be built, unless its `status` is that it lies on a cycle or behind one."""
+        ordered = waves(self.edges(), ["project_id"]).withColumnRenamed("vertex", "unique_id")
+        wave = F.when(F.isnull("on_cycle"), 0).otherwise(F.col("wave"))
+        status = F.when(wave.isNotNull(), "buildable").when(F.col("on_cycle"), "cycle").otherwise("blocked")
+        placed = self.vertices.join(ordered, VERTEX, "left")
+        return placed.select(*VERTEX, "kind", status.alias("status"), wave.alias("wave"))
+
     def impact_of(self, failures: DataFrame) -> DataFrame:
         """Every other vertex downstream of each failed one, how many `hops` away, and whether it failed too."""
         failed = failures.select(*VERTEX).distinct().withColumn("failed", F.lit(True))

@@ -1,4 +1,4 @@
-"""Both ways of searching a graph, against all-pairs shortest paths."""
+"""Searching and ordering graphs, against all-pairs shortest paths."""
 
 import random
 from itertools import pairwise, product
@@ -19,7 +19,6 @@ STOPS = set(VERTICES[::3])
 def edges(monkeypatch):
     """A tangle with cycles, repeats and self-edges, a chain that reuses its names, and a lone self-edge."""
     monkeypatch.setattr(graph, "SEARCHES_PER_SHARE", 4)
-    monkeypatch.setattr(graph, "MAX_OPEN_LEVELS", 3)
     chance = random.Random(3)
     tangle = [(1, *chance.choices(VERTICES, k=2)) for _ in range(30)] + [(1, "c", "c")] * 2
     return tangle + [(2, *link) for link in pairwise(VERTICES[:8])] + [(3, "a", "a")]
@@ -34,19 +33,19 @@ def distances(edges, passable=VERTICES):
     return hops
 
 
-def test_searches_find_the_shortest_paths(spark, edges, any_group_size):
+def test_searches_find_the_shortest_paths(spark, edges):
     found = graph.reachable(frame(spark, SCHEMA, [*edges, (1, None, "c"), (1, "c", None)]), ["g"], F.col("src"))
     assert_rows(rows_of(found), [(*pair, hops) for pair, hops in distances(edges).items()])
 
 
-def test_searches_start_and_go_on_only_where_they_may(spark, edges, any_group_size):
+def test_searches_start_and_go_on_only_where_they_may(spark, edges):
     stops = F.col("src").isin(*STOPS)
     found = graph.reachable(frame(spark, SCHEMA, edges), ["g"], F.when(stops, F.col("src")), onward=~stops)
     expected = distances(edges, passable=set(VERTICES) - STOPS)
     assert_rows(rows_of(found), [(*pair, hops) for pair, hops in expected.items() if pair[1] in STOPS])
 
 
-def test_reach_counts_leave_out_the_vertex_itself(spark, edges, any_group_size):
+def test_reach_counts_leave_out_the_vertex_itself(spark, edges):
     pairs, expected = distances(edges), []
     for start in {edge[:2] for edge in edges}:
         others = {pair[2] for pair in pairs if pair[:2] == start} - {start[1]}
@@ -54,10 +53,34 @@ def test_reach_counts_leave_out_the_vertex_itself(spark, edges, any_group_size):
     assert_rows(rows_of(graph.reach_counts(frame(spark, SCHEMA, edges), ["g"], F.col("dst").isin(*STOPS))), expected)
 
 
-def test_paths_may_be_thousands_of_edges_long(spark):
-    ring = spark.range(3_000).selectExpr("1 AS g", "string(id) AS src", "string((id + 1) % 3000) AS dst")
+def test_a_cycle_may_be_hundreds_of_thousands_of_edges_long(spark):
+    ring = spark.range(210_000).selectExpr("1 AS g", "string(id) AS src", "string((id + 1) % 210000) AS dst")
     found = graph.reachable(ring, ["g"], F.when(F.col("src") == "0", "only"))
-    assert_rows(rows_of(found, "vertex", "hops"), [(str(hops % 3_000), hops) for hops in range(1, 3_001)])
+    assert rows_of(found.orderBy("hops"), "vertex", "hops") == [(str(hops % 210_000), hops) for hops in range(1, 210_001)]
+
+
+def test_the_searches_of_a_large_graph_are_divided_among_tasks(spark):
+    rings = spark.range(210_000).selectExpr("1 AS g", "string(id) AS src", "string(id - id % 7 + (id + 1) % 7) AS dst")
+    counts = graph.reach_counts(rings, ["g"], F.lit(False)).withColumn("task", F.spark_partition_id())
+    ((reached, origins, tasks),) = rows_of(counts.groupBy("reached").agg(F.count("*"), F.count_distinct("task")))
+    assert (reached, origins) == (6, 210_000) and tasks > 1
+
+
+def test_waves_follow_the_longest_path_and_end_at_cycles(spark):
+    links = ["ab", "bc", "ac", "ac", "cd", "de", "ed", "ef", "fg", "gg", "gh", "ah"]
+    found = graph.waves(frame(spark, SCHEMA, [*((1, *link) for link in links), (2, "h", "d")]), ["g"])
+    buildable = [(1, "a", 0, False), (1, "b", 1, False), (1, "c", 2, False), (2, "h", 0, False), (2, "d", 1, False)]
+    assert_rows(rows_of(found), [*buildable, *((1, vertex, None, vertex in "deg") for vertex in "defgh")])
+
+
+def test_cycles_are_those_that_the_shortest_paths_show(spark, edges):
+    cyclic = {pair[:2] for pair in distances(edges) if pair[1] == pair[2]}
+    assert set(rows_of(graph.waves(frame(spark, SCHEMA, edges), ["g"]).where("on_cycle"), "g", "vertex")) == cyclic
+
+
+def test_waves_need_no_recursion(spark):
+    chain = spark.range(5_000).selectExpr("1 AS g", "string(id) AS src", "string(id + 1) AS dst")
+    assert graph.waves(chain, ["g"]).where("wave = int(vertex)").count() == 5_001
 
 
 def test_a_self_edge_counts_in_both_degrees(spark):
