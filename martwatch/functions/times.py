@@ -6,11 +6,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The pieces of an ISO-8601 instant in extended format.
-_DATE = r"\d{4}-\d\d-\d\d"
-_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
-_SECOND = rf"{_MINUTE}:\d\d(?:\.\d+)?"
+# An ISO-8601 instant as logs usually write it, and in any calendar form: extended or basic, and of any precision.
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ANY_INSTANT = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_OFFSET})?)?\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -25,13 +24,12 @@ def instant(moment: datetime) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 text. No offset means UTC; anything unreadable or impossible gives null."""
-    with_seconds = F.regexp_replace(text, rf"^({_MINUTE})", "$1:00")
+    extended = F.regexp_replace(text, _ANY_INSTANT, "$1-$3-$4T$5:$6:$7.$8 $9")
+    filled = F.regexp_replace(F.regexp_replace(extended, r"(?<=[T:.])(?=[:. ])", "00"), r" \z", "Z")
     complete = (
-        F.when(text.rlike(rf"^{_SECOND}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_MINUTE}{_OFFSET}\z"), with_seconds)
-        .when(text.rlike(rf"^{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(text.rlike(rf"{_USUAL_INSTANT}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_USUAL_INSTANT}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ANY_INSTANT), F.replace(filled, F.lit(" ")))
     )
     return complete.try_cast("timestamp")
 

@@ -1,8 +1,22 @@
-"""The moment and the week that the ready-made queries report on unless they are given others."""
+"""The moment and the week on which jobs report unless they are given others."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
-from martwatch.functions.times import TimeWindow
+from martwatch.functions.times import TimeWindow, as_utc
 
-REPORT_TIME = datetime(2025, 3, 15, tzinfo=UTC)
-REPORT_WEEK = TimeWindow(REPORT_TIME - timedelta(days=7), REPORT_TIME)
+# Set to an ISO-8601 instant, this environment variable stops the clock for all jobs, to reproduce past reports.
+CLOCK_VARIABLE = "MARTWATCH_NOW"
+REPORT_SPAN = timedelta(days=7)
+
+
+def report_time(now: datetime | None = None) -> datetime:
+    """The given instant, else that at which the clock is stopped, else the present."""
+    stopped_at = os.environ.get(CLOCK_VARIABLE)
+    return as_utc(now or (datetime.fromisoformat(stopped_at) if stopped_at else datetime.now(UTC)))
+
+
+def report_period(window: TimeWindow | None, now: datetime | None = None) -> tuple[TimeWindow, datetime]:
+    """A monitor's window and its `now`. Each follows from the other: the window is the week that ends now."""
+    now = report_time(now or (window and window.end))
+    return window or TimeWindow(now - REPORT_SPAN, now), now

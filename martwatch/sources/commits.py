@@ -17,6 +17,12 @@ def _hadoop(spark: SparkSession, path: str) -> tuple:
     return path_class, path_class(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    path_class, files = _hadoop(spark, path)
+    return files.exists(path_class(path))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside a folder."""
     path_class, files = _hadoop(spark, folder)

@@ -1,14 +1,19 @@
 """Batch and streaming readers of the declared inputs.
 
-An input lives at `<folder>/<name>.<format>`, which may be one file or a folder of files.
+An input lives at `<folder>/<name>.<format>`, which may be one file or a folder of files. The format is
+Parquet, JSON lines or CSV. The log may also be the build tool's own files, as `run_log_lines.log`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from martwatch.sources.commits import path_exists
+from martwatch.sources.raw_files import as_log_lines
 from martwatch.sources.schemas import INPUT_SCHEMAS
 from martwatch.sources.text_files import CSV_READ_OPTIONS
 
 READ_OPTIONS = {"parquet": {}, "json": {"timeZone": "UTC"}, "csv": CSV_READ_OPTIONS}
+PLAIN_LOG = "log"
 
 # A backlog is worked off in batches of this size, so that a stop loses the work of only one.
 BATCH_BYTES = 128 << 30
@@ -19,23 +24,34 @@ def input_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{folder}/{name}.{file_format}"
 
 
-def read_input(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read an input from Parquet, JSON lines or CSV with its declared schema."""
-    return spark.read.load(
-        input_path(folder, name, file_format), file_format, INPUT_SCHEMAS[name], **READ_OPTIONS[file_format]
-    )
+def input_format(spark: SparkSession, folder: str, name: str) -> str:
+    """The first format in which the folder has the input; Parquet if there is none."""
+    formats = [*READ_OPTIONS, PLAIN_LOG] if name == "run_log_lines" else READ_OPTIONS
+    return next((each for each in formats if path_exists(spark, input_path(folder, name, each))), "parquet")
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str, file_format: str) -> DataFrame:
+    if file_format == PLAIN_LOG:
+        return as_log_lines(reader.text(path))
+    return reader.load(path, file_format, INPUT_SCHEMAS[name], **READ_OPTIONS[file_format])
+
+
+def read_input(spark: SparkSession, folder: str, name: str, file_format: str | None = None) -> DataFrame:
+    """Read an input with its declared schema, by default in the format in which it is found."""
+    file_format = file_format or input_format(spark, folder, name)
+    return _load(spark.read, input_path(folder, name, file_format), name, file_format)
 
 
 def stream_input(
     spark: SparkSession,
     folder: str,
     name: str,
-    file_format: str = "parquet",
+    file_format: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read an input's files as they appear, oldest first, with its declared schema."""
+    file_format = file_format or input_format(spark, folder, name)
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    reader = spark.readStream.options(**READ_OPTIONS[file_format], **batch_size)
     # The file source takes a single file only when it is named by a pattern.
     pattern = input_path(folder, f"{{{name}}}", file_format)
-    return reader.load(pattern, file_format, INPUT_SCHEMAS[name])
+    return _load(spark.readStream.options(**batch_size), pattern, name, file_format)

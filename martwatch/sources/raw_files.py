@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwatch.functions.keys import hash_key
+from martwatch.functions.text import last_part
 from martwatch.functions.times import parse_instant
 
 PROJECT_FILE_NAMES = ("catalog.json", "manifest.json", "run_results.json", "levels.csv", "legacy_runs.csv")
@@ -26,15 +27,19 @@ def as_log_lines(text: DataFrame) -> DataFrame:
 
 
 def read_project_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The `project_files` anywhere below `root`. Each `folder` that holds some is one project."""
+    """The `project_files` anywhere below `root`, each read whole.
+
+    Each `folder` that holds some, directly or in its subfolder `target`, is one project. Its name is the
+    project's id if it is a number; otherwise the id is a hash of its path.
+    """
     files = spark.read.text(
         root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(PROJECT_FILE_NAMES)}}}"
     )
     path = F.col("_metadata.file_path")
-    folder = F.regexp_replace(path, r"/[^/]*\z", "")
+    folder = F.regexp_replace(path, r"(/target)?/[^/]*\z", "")
     return files.select(
         hash_key(path).alias("file_id"),
-        hash_key(folder).alias("project_id"),
+        F.coalesce(last_part(folder, "/").try_cast("bigint"), hash_key(folder)).alias("project_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("content"),

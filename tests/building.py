@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,14 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def input_folder(folder, **inputs):
+    """Write the rows of declared inputs into a folder, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in inputs.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def event(code, node=None, *, invocation="run-1", status=None, kind=None, data=None, **info):
     """The JSON line of a build event; further keywords go into its `info`."""
     node_info = {"unique_id": node, "node_status": status, "resource_type": kind}

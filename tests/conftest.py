@@ -1,8 +1,20 @@
+import json
 import os
+from contextlib import contextmanager
 
 import pytest
 
+from martwatch.plans.defaults import CLOCK_VARIABLE
 from martwatch.session import local_session
+from tests.building import NOW
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stopped_clock():
+    """The sample inputs end at NOW, so that is the present for all jobs."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(CLOCK_VARIABLE, NOW.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +34,38 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample inputs at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """A context that gives a list, and at its end fills it with the rows that each task in it read from files."""
+
+    @contextmanager
+    def counting():
+        folder, context, java = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
+        settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        event_log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+        )
+        context.listenerBus().waitUntilEmpty()
+        event_log.start()
+        context.addSparkListener(event_log)
+        counts = []
+        try:
+            yield counts
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, (folder / "events").read_bytes().splitlines())
+        counts += [event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event]
+
+    return counting
+
+
 @pytest.fixture
 def sql_conf(spark):
     """Change session settings until the end of the test."""
@@ -45,6 +86,5 @@ def any_group_size(request, monkeypatch, sql_conf):
     """Run a test twice, the second time with limits so low that every group counts as too large for a task."""
     if request.param == "large groups":
         monkeypatch.setattr("martwatch.operators.ordering.MAX_GROUP_ROWS", 1)
-        monkeypatch.setattr("martwatch.operators.graph.MAX_COPIED_EDGES", 1)
         monkeypatch.setattr("martwatch.plans.flows.sheets.ROWS_PER_SLICE", 2)
         sql_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -29,6 +29,11 @@ def test_instants_are_read_as_utc_or_not_at_all(spark):
         "2025-03-01T10:00+01": datetime(2025, 3, 1, 9),
         "2025-03-09T02:30": datetime(2025, 3, 9, 2, 30),
         "2025-03-01": datetime(2025, 3, 1),
+        "2025-03-01T10": datetime(2025, 3, 1, 10),
+        "2025-03-01T10:00:00,5Z": datetime(2025, 3, 1, 10, 0, 0, 500000),
+        "20250301T100000Z": datetime(2025, 3, 1, 10),
+        "20250301T1030+0530": datetime(2025, 3, 1, 5),
+        **dict.fromkeys(["20250230T100000Z", "2025-0301", "1741000000"]),
         **dict.fromkeys([None, "", "now", "2025", "10:00:00", "2025-02-30T10:00:00Z", "2025-03-01T10:00:00Z\n"]),
     }
     assert applied(spark, times.parse_instant, expected) == expected

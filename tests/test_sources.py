@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from martwatch.jobs import JOBS
 from martwatch.plans.lineage.documents import MANIFEST, latest_documents
 from martwatch.plans.runs.records import RunLog
 from martwatch.sources import table as tables
@@ -121,6 +122,14 @@ def test_plain_log_files_serve_batches_and_streams(spark, tmp_path):
     assert_rows(rows_of(streamed, "code"), [("Q011",), ("Q012",)])
 
 
+def test_jobs_find_their_inputs_in_any_format(spark, tmp_path):
+    (tmp_path / "run_log_lines.log").write_text("\n".join([event("Q012", "model.p.a"), "plain text", event("Z038")]))
+    (tmp_path / "batch_job_runs.json").write_text('{"job_run_id": "r", "job_name": "j", "started_on": "2025-03-01"}')
+    assert rows_of(JOBS["invocation_counters"](spark, str(tmp_path))) == [("run-1", 1, 0, 0, True)]
+    assert rows_of(JOBS["completed_invocations_stream"](spark, str(tmp_path)), "invocation_id") == [("run-1",)]
+    assert rows_of(JOBS["job_run_history"](spark, str(tmp_path)), "job_run_id") == [("r",)]
+
+
 def test_each_folder_of_documents_is_a_project(spark, tmp_path):
     for name in ("shop", "bank"):
         (tmp_path / name / "target").mkdir(parents=True)
