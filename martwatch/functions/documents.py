@@ -14,7 +14,8 @@ def json_object(text: Column | str, schema: str) -> Column:
     On its own, `from_json` returns the leading fields of a cut-off object and overlooks trailing
     text. Here the text is parsed as the first item of a list that has to end in a marker, which
     only a complete value allows. A field of an unexpected type is null, as is a list or map with
-    such an item, and the other fields are kept.
+    such an item, and the other fields are kept. To keep the other items, declare them as strings,
+    which take any JSON as text, and parse each by itself.
 
     The result is a one-row generator, to be used directly in a `select`. That keeps the optimizer
     from copying the parse into every filter on one of its fields.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.plans.lineage.documents import entries
+from martwatch.plans.lineage.documents import COLUMN_SCHEMA, entries
 
 
 def _whole_number(value: Column) -> Column:
@@ -25,7 +25,8 @@ def _ordered_columns(columns: Column) -> Column:
         )
         return F.struct(column["index"].isNull(), column["index"], place, described.alias("column"))
 
-    ordered = F.sort_array(F.transform(F.map_entries(columns), sortable))["column"]
+    parsed = F.transform_values(columns, lambda _, text: F.from_json(text, COLUMN_SCHEMA))
+    ordered = F.sort_array(F.transform(F.map_entries(parsed), sortable))["column"]
     return F.coalesce(ordered, F.array())
 
 

@@ -1,38 +1,53 @@
 """The JSON documents among the project files, with their declared schemas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.documents import json_object
+from martwatch.operators.execution import share
 
 CATALOG = "catalog.json"
 MANIFEST = "manifest.json"
 RUN_RESULTS = "run_results.json"
 
-_CATALOG_ENTRY = """struct<
-    metadata struct<type string, database string, schema string, name string, comment string, owner string>,
-    stats struct<row_count struct<value variant>>,
-    columns map<string, struct<name string, type string, index int, comment string>>>"""
-
-# An item of `refs` is an object or a list, so it is kept as JSON text.
-_MANIFEST_ENTRY = """struct<
-    resource_type string, name string, source_name string, schema string, package_name string,
-    depends_on struct<nodes array<string>>,
-    test_metadata struct<name string, kwargs struct<column_name string, field string>>,
-    attached_node string, column_name string, refs array<string>, sources array<array<string>>>"""
-
+# Maps and lists hold their members as JSON text, so that a member of another shape spoils only itself.
+_SECTIONS = "nodes map<string, string>, sources map<string, string>"
 DOCUMENT_SCHEMAS = {
-    CATALOG: f"nodes map<string, {_CATALOG_ENTRY}>, sources map<string, {_CATALOG_ENTRY}>",
-    MANIFEST: f"""metadata struct<project_name string>,
-        nodes map<string, {_MANIFEST_ENTRY}>, sources map<string, {_MANIFEST_ENTRY}>""",
-    RUN_RESULTS: "results array<struct<unique_id string, status string, execution_time double>>",
+    CATALOG: _SECTIONS,
+    MANIFEST: f"metadata struct<project_name string>, {_SECTIONS}",
+    RUN_RESULTS: "results array<string>",
+}
+ENTRY_SCHEMAS = {
+    CATALOG: """
+        metadata struct<type string, database string, schema string, name string, comment string, owner string>,
+        stats struct<row_count struct<value variant>>, columns map<string, string>""",
+    MANIFEST: """
+        resource_type string, name string, source_name string, schema string, package_name string,
+        depends_on struct<nodes array<string>>,
+        test_metadata struct<name string, kwargs struct<column_name string, field string>>,
+        attached_node string, column_name string, refs array<string>, sources array<string>""",
+    RUN_RESULTS: "unique_id string, status string, execution_time double",
 }
+COLUMN_SCHEMA = "name string, type string, index int, comment string"
+
+
+def _with_parsed_entries(document: Column, file_name: str) -> Column:
+    """An entry that is no object keeps its place, with nulls for all its fields."""
+    schema = ENTRY_SCHEMAS[file_name]
+    if file_name == RUN_RESULTS:
+        return document.withField("results", F.transform(document["results"], lambda text: F.from_json(text, schema)))
+    parsed = document
+    for section in ("nodes", "sources"):
+        members = F.transform_values(document[section], lambda _, text: F.from_json(text, schema))
+        parsed = parsed.withField(section, members)
+    return parsed
 
 
 def all_documents(files: DataFrame, file_name: str) -> DataFrame:
     """Every file of that name with its parsed `document`, null unless it is a complete JSON object."""
-    document = json_object("content", DOCUMENT_SCHEMAS[file_name]).alias("document")
-    return files.where(F.col("file_name") == file_name).select("project_id", "file_id", document)
+    outline = json_object("content", DOCUMENT_SCHEMAS[file_name]).alias("document")
+    documents = files.where(F.col("file_name") == file_name).select("project_id", "file_id", outline)
+    return share(documents.withColumn("document", _with_parsed_entries(F.col("document"), file_name)))
 
 
 def latest_documents(files: DataFrame, file_name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The lineage jobs on a folder of inputs.
 
-Jobs that write put their output in `target`, by default a new folder inside the shared one.
+Jobs that write put their output in `target` or `details`, by default a new folder inside the shared one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from martwatch.plans.lineage import catalog, exports
 from martwatch.plans.lineage.documents import CATALOG, MANIFEST, RUN_RESULTS, latest_documents
 from martwatch.plans.lineage.graphs import DependencyGraph
+from martwatch.plans.lineage.importing import import_documents
 from martwatch.plans.lineage.relationships import manifest_relationships, rewire
 from martwatch.plans.lineage.results import failed_nodes
 from martwatch.sources.inputs import read_input
+from martwatch.sources.raw_files import read_project_folders
 from martwatch.sources.text_files import write_csv_set
 from martwatch.sources.workspace import new_folder
 
@@ -52,8 +54,8 @@ def table_lineage_rewire(spark: SparkSession, source: str, details: str | None =
     """The edges between sources and stored tables; the kept and dropped entities go to the `details` folder."""
     lineage = rewire(catalog_entities(spark, source), er_relationships(spark, source))
     lineage.report()
-    if details:
-        write_csv_set(details, kept=lineage.kept, dropped=lineage.dropped, edges=lineage.edges)
+    details = details or new_folder(spark, "table_lineage")
+    write_csv_set(details, kept=lineage.kept, dropped=lineage.dropped, edges=lineage.edges)
     return lineage.edges
 
 
@@ -90,6 +92,11 @@ def model_reach_counts(spark: SparkSession, source: str) -> DataFrame:
     return _graph(spark, source).reach_counts()
 
 
+def model_build_order(spark: SparkSession, source: str) -> DataFrame:
+    """The wave in which each vertex can be built, and those that a dependency cycle blocks."""
+    return _graph(spark, source).build_order()
+
+
 def failure_downstream_impact(spark: SparkSession, source: str) -> DataFrame:
     """What each failure in a project's latest build affects."""
     return _graph(spark, source).impact_of(failed_nodes(latest_documents(_files(spark, source), RUN_RESULTS)))
@@ -98,3 +105,8 @@ def failure_downstream_impact(spark: SparkSession, source: str) -> DataFrame:
 def run_results_metrics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the totals and the per-node metrics of every build's result document."""
     return exports.export_result_metrics(_files(spark, source), target or new_folder(spark, "result_metrics"))
+
+
+def project_folders_import(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the JSON documents of the project folders below `source` into the folder of inputs `target`."""
+    return import_documents(read_project_folders(spark, source), target or new_folder(spark, "imported_projects"))

@@ -48,7 +48,7 @@ def _foreign_keys(declared: DataFrame) -> DataFrame:
         )
         .agg(F.min_by("unique_id", "place").alias("to_id"))
     )
-    first_ref, first_source = F.get("entry.refs", 0), F.get("entry.sources", 0)
+    first_ref, first_source = F.get("entry.refs", 0), F.from_json(F.get("entry.sources", 0), "array<string>")
     model_name = F.coalesce(
         F.from_json(first_ref, "name string")["name"],
         F.try_element_at(F.from_json(first_ref, "array<string>"), F.lit(-1)),

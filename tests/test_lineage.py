@@ -2,10 +2,11 @@ import json
 
 import pytest
 
-from martwatch.plans.lineage import catalog, exports
+from martwatch.plans.lineage import catalog, exports, queries
 from martwatch.plans.lineage.documents import CATALOG, MANIFEST, RUN_RESULTS, latest_documents
 from martwatch.plans.lineage.graphs import DependencyGraph
 from martwatch.plans.lineage.relationships import manifest_relationships, rewire
+from martwatch.plans.lineage.results import result_metrics
 from martwatch.sources.text_files import read_csv
 from tests.building import frame, project_files
 from tests.comparing import assert_rows, rows_of
@@ -213,3 +214,57 @@ def test_result_metrics_fill_in_what_is_missing(spark, tmp_path):
     )
     assert rows_of(metrics.where("file_id = 2"), "value") == [(0.0,)] * 5
     assert rows_of(read_csv(spark, f"{tmp_path}/rejected"), "file_id") == [("3",)]
+
+
+def test_a_member_that_is_no_object_spoils_only_itself(spark):
+    odd = {"text": "x", "number": 1, "list": [{"resource_type": "model"}], "nothing": None}
+    good = {"metadata": {"name": "good"}, "columns": {"id": {"index": 1}, **odd}}
+    files = project_files(
+        spark,
+        (1, CATALOG, {"nodes": {"good": good, **odd}}),
+        (1, MANIFEST, manifest({"a": [], "b": ["a"]}, **odd)),
+        (1, RUN_RESULTS, {"results": ["x", {"unique_id": "model.p.a", "status": "error"}]}),
+    )
+    described = catalog.described_entities(latest_documents(files, CATALOG))
+    assert_rows(rows_of(described, "unique_id", "name"), [("good", "good"), *((key, None) for key in odd)])
+    assert_rows(rows_of(catalog.column_rows(described), "position", "column_name"), enumerate(["id", *odd], 1))
+    graph = DependencyGraph.from_manifests(latest_documents(files, MANIFEST))
+    assert_rows(rows_of(graph.build_order(), "unique_id", "wave"), [("a", 0), ("b", 1)])
+    totals = dict(rows_of(result_metrics(latest_documents(files, RUN_RESULTS)), "metric_name", "value"))
+    assert (totals["ModelsTotal"], totals["ModelsFailed"]) == (2, 1)
+
+
+def test_the_build_order_tells_cycles_from_what_they_block(spark):
+    models = {"alone": ["unknown"], "a": ["s"], "b": ["s", "a"], "x": ["y", "b"], "y": ["x"], "z": ["y"], "o": ["o"]}
+    files = project_files(spark, (1, MANIFEST, manifest(models, ["s"])))
+    order = DependencyGraph.from_manifests(latest_documents(files, MANIFEST)).build_order()
+    assert {name: wave if status == "buildable" else status for _, name, _, status, wave in rows_of(order)} == {
+        **{"alone": 0, "s": 0, "a": 1, "b": 2},
+        **{"x": "cycle", "y": "cycle", "o": "cycle", "z": "blocked"},
+    }
+
+
+def test_imported_folders_feed_the_jobs_and_only_changes_are_added(spark, tmp_path, caplog):
+    def write(path, text):
+        (tmp_path / "projects" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "projects" / path).write_text(text, newline="")
+
+    def imported():
+        described = rows_of(queries.project_folders_import(spark, f"{tmp_path}/projects", f"{tmp_path}/inputs"))
+        return described, spark.read.parquet(f"{tmp_path}/inputs/project_files.parquet")
+
+    # Made-up documents, the second deliberately cut off.
+    results, cut_off = '{\r\n"results": [1, {}, "é"], "nodes": {"a": 1}}\r\n', '{"nodes": {'
+    write(f"7/{RUN_RESULTS}", results)
+    write(f"7/target/{MANIFEST}", cut_off)
+    for _ in range(2):
+        described, stored = imported()
+        assert_rows(described, [(7, RUN_RESULTS, len(results) + 1, True, 3), (7, MANIFEST, 11, False, None)])
+        assert_rows(rows_of(stored, "content"), [(results,), (cut_off,)])
+    assert "1 documents are not complete JSON objects, such as project 7's manifest.json" in caplog.text
+
+    write(f"7/target/{MANIFEST}", json.dumps(manifest({"a": ["s"]}, ["s"]), indent=2))
+    described, stored = imported()
+    assert (len(described), stored.select("file_id").distinct().count()) == (2, 3)
+    order = queries.model_build_order(spark, f"{tmp_path}/inputs")
+    assert_rows(rows_of(order, "project_id", "unique_id", "wave"), [(7, "s", 0), (7, "a", 1)])
