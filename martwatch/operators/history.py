@@ -136,11 +136,6 @@ def settle_versions(rows: DataFrame, spec: Dimension) -> DataFrame:
     return rows.where("is_current = 'N'").unionByName(latest_rows(current_rows(rows), [spec.key], order))
 
 
-def apply_delta(dimension: DataFrame, delta: DataFrame, spec: Dimension) -> DataFrame:
-    """The whole dimension after a delta; history and unchanged rows stay as they are."""
-    return settle_versions(dimension.unionByName(delta.drop("change_kind")), spec)
-
-
 def number_versions(dimension: DataFrame, spec: Dimension) -> DataFrame:
     """Add `position`, newest first, and the key's number of `versions`: at most one per extract date."""
     of_key = Window.partitionBy(spec.key)

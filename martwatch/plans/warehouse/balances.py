@@ -20,7 +20,7 @@ def demote_superseded(valuations: DataFrame, run_started: datetime, keep_one: bo
 
     Balances tied for the newest date all lose the flag, and those with a null series column or date
     are left alone. With `keep_one`, exactly the first balance of `rank_balances` keeps it instead.
-    The balances that stay flagged are joined back by their unique id, so a long series is no hot key.
+    Only eligible balances are shuffled, and by their unique id, so a long series is no hot key.
     """
     eligible = F.expr(FLAGGED if keep_one else f"{FLAGGED} AND {_COMPARABLE}")
     days = (
@@ -30,17 +30,24 @@ def demote_superseded(valuations: DataFrame, run_started: datetime, keep_one: bo
     )
     newest = latest_rows(days, SERIES, ["effective_date"])
     staying = (newest if keep_one else newest.where("balances = 1")).selectExpr("valuation_id", "true AS stays")
-    demoted = eligible & F.isnull("stays")
+    demoted = F.isnull("stays")
     updates = {
         "is_latest_balance": F.when(demoted, "N").otherwise(F.col("is_latest_balance")),
         "updated_time_stamp": F.when(demoted, instant(run_started)).otherwise(F.col("updated_time_stamp")),
     }
-    return valuations.join(staying, "valuation_id", "left").withColumns(updates).select(valuations.columns)
+    judged = valuations.where(eligible).join(staying, "valuation_id", "left").withColumns(updates)
+    return valuations.where(~eligible.eqNullSafe(True)).unionByName(judged.drop("stays"))
 
 
-def update_latest_flags(table: Table, run_started: datetime, keep_one: bool = False) -> DataFrame:
-    """Apply `demote_superseded` to a stored table in one commit, and return the table."""
-    return table.replace(demote_superseded(table.read(), run_started, keep_one))
+def update_latest_flags(table: Table, loaded: DataFrame, run_started: datetime, keep_one: bool = False) -> DataFrame:
+    """Apply `demote_superseded` to a stored table in one commit, and return the table.
+
+    The `loaded` valuations whose ids it lacks are added first. Those that it holds keep their stored state.
+    """
+    if table.exists():
+        stored = table.read()
+        loaded = stored.unionByName(loaded.join(stored, "valuation_id", "left_anti"))
+    return table.replace(demote_superseded(loaded, run_started, keep_one))
 
 
 def rank_balances(valuations: DataFrame) -> DataFrame:

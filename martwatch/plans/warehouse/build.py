@@ -1,36 +1,44 @@
-"""Building the whole star schema into a target folder."""
+"""Building the star schema, or selected models of it, into a target folder."""
 
 import logging
+import re
 import time
 import uuid
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Collection, Mapping
+from functools import cache, partial
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martwatch.operators.execution import run_together
 from martwatch.operators.quality import run_checks
+from martwatch.operators.rows import row_changes, union_tagged
+from martwatch.plans.warehouse import facts
 from martwatch.plans.warehouse.checks import MART_CHECKS
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, PRODUCTS, StoredDimension
-from martwatch.plans.warehouse.facts import order_facts, order_item_facts
-from martwatch.plans.warehouse.staging import read_sources, stage
+from martwatch.plans.warehouse.staging import Sources, stage
 from martwatch.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-LAYERS = {
-    "stg_customers": "staging",
-    "stg_products": "staging",
-    "stg_orders": "staging",
-    "stg_order_items": "staging",
-    "stg_payments": "staging",
-    "dim_customers": "dimension",
-    "dim_products": "dimension",
-    "fact_orders": "fact",
-    "fact_order_items": "fact",
+# Every model, with those that it is built from.
+PARENTS = {
+    "stg_customers": (),
+    "stg_products": (),
+    "stg_orders": (),
+    "stg_order_items": (),
+    "stg_payments": (),
+    "dim_customers": ("stg_customers",),
+    "dim_products": ("stg_products",),
+    "fact_orders": ("stg_orders", "stg_order_items", "dim_customers"),
+    "fact_order_items": ("stg_order_items", "fact_orders", "dim_products"),
 }
+CHILDREN = {name: tuple(child for child in PARENTS if name in PARENTS[child]) for name in PARENTS}
+LAYERS = {name: {"stg": "staging", "dim": "dimension", "fact": "fact"}[name.partition("_")[0]] for name in PARENTS}
+MARTS = [name for name, layer in LAYERS.items() if layer != "staging"]
 
 LOGGED_SETTINGS = ("spark.app.id", "spark.master", "spark.executor.instances", "spark.sql.shuffle.partitions")
 
@@ -39,6 +47,25 @@ MODEL_RUN_SCHEMA = (
 )
 
 
+def select_models(selectors: Collection[str]) -> list[str]:
+    """The models that any selector picks: `name`, `+name` with all upstream, `name+` with all downstream.
+
+    A `*` in a name stands for any text. A selector that matches nothing is refused.
+    """
+
+    def with_all(names: set[str], neighbours: Mapping[str, Collection[str]]) -> set[str]:
+        return names.union(*(with_all(set(neighbours[name]), neighbours) for name in names))
+
+    selected = set()
+    for selector in selectors:
+        pattern = ".*".join(map(re.escape, selector.removeprefix("+").removesuffix("+").split("*")))
+        if not (matched := {name for name in PARENTS if re.fullmatch(pattern, name)}):
+            raise ValueError(f"{selector} matches none of the models {', '.join(PARENTS)}")
+        selected |= with_all(matched, PARENTS) if selector.startswith("+") else matched
+        selected |= with_all(matched, CHILDREN) if selector.endswith("+") else matched
+    return [name for name in PARENTS if name in selected]
+
+
 class ModelRun(NamedTuple):
     """How one model fared. A model that a failed build never got to stays skipped."""
 
@@ -49,80 +76,110 @@ class ModelRun(NamedTuple):
 
 
 class Warehouse:
-    """One build of the tables in `target` from the five inputs in `source`.
+    """One build of the selected models in `target`, from those of the five `sources` that they need.
 
     Staging models are views. The folder gets the two dimensions, the two facts, the latest
-    `test_report`, and `model_runs` with the outcome of every model of every build.
+    `test_report`, and `model_runs` with the outcome of every model of every build. The tables of models
+    that aren't selected are read as they are stored.
     """
 
-    def __init__(self, spark: SparkSession, source: str, target: str) -> None:
+    def __init__(self, spark: SparkSession, sources: Sources, target: str, selectors: Collection[str] = ()) -> None:
         self.spark = spark
-        self.source = source
+        self.sources = sources
         self.target = target
+        self.selected = select_models(selectors or ["*"])
         self.build_id = str(uuid.uuid4())
-        self.models: dict[str, DataFrame] = {}
-        self._runs = dict.fromkeys(LAYERS, ModelRun())
+        self._runs = dict.fromkeys(self.selected, ModelRun())
+        self._orders = cache(lambda: facts.profile_orders(sources["src_orders"]))
+        self._items = cache(lambda: facts.profile_items(sources["src_order_items"]))
 
-    def build(self) -> DataFrame:
-        """Build and register the nine models, run the data tests, and return each model's outcome.
+    def build(self, run_tests: bool = True) -> DataFrame:
+        """Build and register the models in dependency order, run their data tests, and return each one's outcome.
 
         A failing model ends the build with its error, after the outcomes have been written.
         """
         settings = {name: self.spark.conf.get(name, None) for name in LOGGED_SETTINGS}
-        log.info("build %s of %s from %s with %s", self.build_id, self.target, self.source, settings)
+        log.info("build %s of %s in %s with %s", self.build_id, self.selected, self.target, settings)
+        order = TopologicalSorter(PARENTS)
+        order.prepare()
         try:
-            self._build_models()
+            while ready := order.get_ready():
+                run_together(self.spark, [partial(self._run, name) for name in ready if name in self.selected])
+                order.done(*ready)
         finally:
             outcomes = self._outcomes()
             self.table("model_runs").append(outcomes.coalesce(1))
-        self._test()
+        if run_tests:
+            self._test()
         return outcomes
 
+    def update(self) -> DataFrame:
+        """Like `build`, but return how each dimension and fact changed, apart from its surrogate keys."""
+        before = self._stored_marts()
+        self.build()
+
+        def changes(name: str, rows: DataFrame) -> DataFrame:
+            # A table that wasn't built only has to be counted.
+            compared = [column for column in rows.columns if name in self.selected and not column.endswith("_sk")]
+            counted = row_changes(before.get(name, rows.limit(0)), rows, compared)
+            return counted.select(F.lit(name in self.selected).alias("selected"), "*")
+
+        marts = self._stored_marts()
+        return union_tagged({name: changes(name, marts.get(name, self.spark.range(0))) for name in MARTS}, "model")
+
     def table(self, name: str) -> Table:
-        """A fact or report table of the warehouse."""
-        return Table(self.spark, f"{self.target}/{name}")
+        """A stored table of the warehouse."""
+        return self.dimension(name).table if name.startswith("dim_") else Table(self.spark, f"{self.target}/{name}")
 
     def dimension(self, name: str) -> StoredDimension:
         """A dimension table of the warehouse."""
         spec = {"dim_customers": CUSTOMERS, "dim_products": PRODUCTS}[name]
         return StoredDimension(self.spark, f"{self.target}/{name}", spec)
 
-    def _build_models(self) -> None:
-        sources, models = read_sources(self.spark, self.source), self.models
-        self._build_layer({name.replace("src_", "stg_"): partial(stage, rows) for name, rows in sources.items()})
-        self._build_layer(
-            {
-                "dim_customers": lambda: self.dimension("dim_customers").load_extracts(sources["src_customers"]),
-                "dim_products": lambda: self.dimension("dim_products").load_extracts(sources["src_products"]),
-            }
-        )
-        orders, items = models["stg_orders"], models["stg_order_items"]
-        self._build_fact("fact_orders", order_facts, orders, items, models["dim_customers"])
-        self._build_fact("fact_order_items", order_item_facts, items, models["fact_orders"], models["dim_products"])
-
-    def _build_fact(self, name: str, model: Callable[..., DataFrame], *inputs: DataFrame) -> None:
-        self._build_model(name, lambda: self.table(name).replace(model(*inputs)))
-
-    def _build_layer(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-        run_together(self.spark, [partial(self._build_model, name, builder) for name, builder in builders.items()])
-
-    def _build_model(self, name: str, builder: Callable[[], DataFrame]) -> None:
+    def _stored_marts(self) -> dict[str, DataFrame]:
+        return {name: table.read() for name in MARTS if (table := self.table(name)).exists()}
+
+    def _source_of(self, name: str) -> DataFrame:
+        return self.sources[f"src_{name.partition('_')[2]}"]
+
+    def _staging(self, name: str) -> tuple[DataFrame, int]:
+        rows = stage(self._source_of(name))
+        # The facts need a pass over the keys of these two, which counts them on the way.
+        profile = {"stg_orders": self._orders, "stg_order_items": self._items}.get(name)
+        return rows, profile().row_count if profile else rows.count()
+
+    def _dimension(self, name: str) -> tuple[DataFrame, int]:
+        rows = self.dimension(name).load_extracts(self._source_of(name))
+        return rows, rows.count()
+
+    def _fact(self, name: str) -> tuple[DataFrame, int]:
+        if name == "fact_orders":
+            customers = self.table("dim_customers").read()
+            rows = facts.order_facts(self._orders(), self.sources["src_order_items"], customers)
+        else:
+            orders, products = self.table("fact_orders").read(), self.table("dim_products").read()
+            repeated_orders = self._orders().hot["order_id"] if "fact_orders" in self.selected else None
+            rows = facts.order_item_facts(self._items(), orders, products, repeated_orders)
+        written = Observation()
+        return self.table(name).replace(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+    def _run(self, name: str) -> None:
+        builder = {"staging": self._staging, "dimension": self._dimension, "fact": self._fact}[LAYERS[name]]
         started = time.monotonic()
         try:
-            rows = builder()
+            rows, row_count = builder(name)
             rows.createOrReplaceTempView(name)
-            row_count = rows.count()
         except Exception as error:
             self._runs[name] = ModelRun("error", time.monotonic() - started, error=str(error))
             raise
-        self.models[name] = rows
         self._runs[name] = ModelRun("success", time.monotonic() - started, row_count)
         log.info("%s holds %d rows", name, row_count)
 
     def _test(self) -> None:
-        report = self.table("test_report").replace(run_checks(self.models, MART_CHECKS))
-        for failed in report.where("status = 'fail'").collect():
-            log.warning("%s.%s has %d %s failures", failed.model, failed.column_name, failed.failures, failed.test)
+        if checks := [check for check in MART_CHECKS if check.table in self.selected]:
+            report = self.table("test_report").replace(run_checks(self._stored_marts(), checks))
+            for test in report.where("status = 'fail'").collect():
+                log.warning("%s.%s has %d %s failures", test.model, test.column_name, test.failures, test.test)
 
     def _outcomes(self) -> DataFrame:
         rows = [

@@ -52,7 +52,7 @@ class StoredDimension:
 
     def __init__(self, spark: SparkSession, path: str, spec: Dimension) -> None:
         self.spec = spec
-        self.table = KeyedTable(spark, path, partial(settle_versions, spec=spec), partition_by=["is_current"])
+        self.table = KeyedTable(spark, path, partial(settle_versions, spec=spec), ["is_current"], [spec.key])
 
     def read(self) -> DataFrame:
         """Every version of every key."""

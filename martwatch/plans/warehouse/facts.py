@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.operators.history import Dimension, current_rows
-from martwatch.operators.joins import lookup_join, many_to_many_join
-from martwatch.operators.keys import with_surrogate_key
+from martwatch.operators.joins import HotKeys, hot_keys, lookup_join, many_to_many_join
+from martwatch.operators.keys import KeyProfile
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, PRODUCTS
 
 UNPAYABLE_STATUSES = ("cancelled", "pending")
@@ -22,15 +22,21 @@ def items_per_order(items: DataFrame) -> DataFrame:
     return items.where(F.isnotnull("order_id")).groupBy("order_id").agg(F.count("*").alias("total_items"))
 
 
-def with_order_key(orders: DataFrame) -> DataFrame:
-    """The orders with their `order_sk`."""
-    return with_surrogate_key(orders, "order_id", "order_sk")
+def profile_orders(orders: DataFrame) -> KeyProfile:
+    """The one pass over the keys of the orders that the facts need."""
+    return KeyProfile(orders, "order_id", "customer_id")
 
 
-def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+def profile_items(items: DataFrame) -> KeyProfile:
+    """The one pass over the keys of the items that their fact needs."""
+    return KeyProfile(items, "order_item_id", "order_id", "product_id")
+
+
+def order_facts(orders: KeyProfile, items: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order row, with its item count and its customer's current version, if known."""
-    counted = lookup_join(with_order_key(orders), items_per_order(items), ["order_id"], keys_from=orders)
-    keyed = lookup_join(counted, current_keys(customers, CUSTOMERS), ["customer_id"], keys_from=orders)
+    numbered = orders.with_surrogate_key("order_sk")
+    counted = lookup_join(numbered, items_per_order(items), ["order_id"], hot=orders.hot["order_id"])
+    keyed = lookup_join(counted, current_keys(customers, CUSTOMERS), ["customer_id"], hot=orders.hot["customer_id"])
     return keyed.select(
         "order_sk",
         "order_id",
@@ -46,14 +52,16 @@ def order_facts(orders: DataFrame, items: DataFrame, customers: DataFrame) -> Da
     )
 
 
-def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def order_item_facts(
+    items: KeyProfile, orders: DataFrame, products: DataFrame, repeated_orders: HotKeys | None = None
+) -> DataFrame:
     """One row per item row and row of its order, with its product's current version, if known.
 
-    `orders` is the order fact, or the orders `with_order_key`.
+    `orders` is the order fact, or the orders with their `order_sk`. `repeated_orders` are their hot ids, if known.
     """
-    numbered = with_surrogate_key(items, "order_item_id", "order_item_sk")
-    ordered = many_to_many_join(numbered, orders.select("order_id", "order_sk"), "order_id")
-    keyed = lookup_join(ordered, current_keys(products, PRODUCTS), ["product_id"], keys_from=items)
+    numbered, order_keys = items.with_surrogate_key("order_item_sk"), orders.select("order_id", "order_sk")
+    ordered = many_to_many_join(numbered, order_keys, "order_id", items.hot["order_id"], repeated_orders)
+    keyed = lookup_join(ordered, current_keys(products, PRODUCTS), ["product_id"], hot=items.hot["product_id"])
     return keyed.select(
         "order_item_sk",
         "order_item_id",
@@ -73,8 +81,9 @@ def order_item_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -
 def orders_with_names(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """The order rows of known customers, with their item count and the customer's current name."""
     names = current_rows(customers).select("customer_id", "first_name", "last_name")
-    named = lookup_join(orders, names, ["customer_id"], "inner")
-    return lookup_join(named, items_per_order(items), ["order_id"], keys_from=orders).select(
+    hot_customers, hot_orders = hot_keys(orders, ["customer_id"], ["order_id"])
+    named = lookup_join(orders, names, ["customer_id"], "inner", hot_customers)
+    return lookup_join(named, items_per_order(items), ["order_id"], hot=hot_orders).select(
         "order_id",
         "first_name",
         "last_name",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from martwatch.operators.execution import run_together
 from martwatch.operators.rows import union_tagged
-from martwatch.plans.warehouse.staging import NATURAL_KEYS, read_sources
-from martwatch.sources.inputs import input_path
+from martwatch.plans.warehouse.staging import NATURAL_KEYS, SourceFolder
+from martwatch.sources.inputs import input_format, input_path
 from martwatch.sources.table import Table, require_schema
 
 log = logging.getLogger(__name__)
@@ -19,26 +19,30 @@ def load_delivery(spark: SparkSession, source: str, target: str, delivery_id: st
     """Append the five inputs in `source` to the tables in `target`, and describe what these then hold.
 
     Missing tables are created. If any input's columns or types differ from its table's, the whole
-    delivery is refused. Each table remembers the `delivery_id`s it has taken, by default the source
-    folder, so running again after a stop completes the delivery and stores no row twice.
+    delivery is refused. Each table remembers the files that it has taken, by their path, size and
+    modification time, and takes only the others. So a landing folder may be refilled or added to, and
+    running again after a stop stores no row twice. With a `delivery_id`, that alone identifies the
+    delivery: all its files are taken if the id is new, and none otherwise.
     """
-    delivery_id = delivery_id or source
-    delivery = read_sources(spark, source)
+    delivery = dict(SourceFolder(spark, source))
     tables = {name: Table(spark, f"{target}/{name.removeprefix('src_')}") for name in delivery}
 
     def validate(name: str) -> None:
         expected = tables[name].schema() if tables[name].exists() else delivery[name].schema
-        delivered = spark.read.parquet(input_path(source, name), mergeSchema=True).schema
-        require_schema(delivered, expected, name)
+        # Text formats have no types of their own, and are read with the declared ones.
+        typed = input_format(spark, source, name) == "parquet"
+        delivered = spark.read.parquet(input_path(source, name), mergeSchema=True) if typed else delivery[name]
+        require_schema(delivered.schema, expected, name)
 
     def store(name: str) -> DataFrame:
         table, rows = tables[name], delivery[name]
         table.create(rows.schema)
-        taken = table.progress("deliveries", [])
-        if delivery_id in taken:
-            log.info("%s already holds delivery %s", table.path, delivery_id)
+        taken, files = set(table.progress("deliveries", [])), _file_identities(rows)
+        if new := [path for identity, path in files.items() if (delivery_id or identity) not in taken]:
+            fresh = rows if len(new) == len(files) else rows.where(F.col("_metadata.file_path").isin(new))
+            table.append(fresh, deliveries=sorted({*taken, *files, *filter(None, [delivery_id])}))
         else:
-            table.append(rows, deliveries=[*taken, delivery_id])
+            log.info("the delivery has nothing new for %s", table.path)
         return _describe(table.read(), NATURAL_KEYS[name])
 
     run_together(spark, [partial(validate, name) for name in tables])
@@ -46,6 +50,15 @@ def load_delivery(spark: SparkSession, source: str, target: str, delivery_id: st
     return union_tagged({name.removeprefix("src_"): rows for name, rows in zip(tables, stored)}, "table_name")
 
 
+def _file_identities(rows: DataFrame) -> dict[str, str]:
+    """The path of each file that holds rows, under a digest of its full path, size and modification time."""
+    files = rows.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_size AS size", "_metadata.file_modification_time AS modified"
+    )
+    identity = F.md5(F.concat_ws(" ", "path", "size", F.unix_micros("modified")))
+    return dict(files.distinct().select(identity, "path").collect())
+
+
 def _describe(rows: DataFrame, key: str) -> DataFrame:
     return rows.agg(
         F.count("*").alias("row_count"),

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwatch.operators.quality import null_profile, violations
-from martwatch.plans.defaults import REPORT_TIME
+from martwatch.plans.defaults import report_time
 from martwatch.plans.warehouse import balances, checks, facts
-from martwatch.plans.warehouse.build import Warehouse
+from martwatch.plans.warehouse.build import MARTS, Warehouse
 from martwatch.plans.warehouse.dimensions import (
     CUSTOMER_CONTACTS,
     CUSTOMERS,
@@ -21,26 +21,35 @@ from martwatch.plans.warehouse.dimensions import (
     newest_extract_delta,
 )
 from martwatch.plans.warehouse.loading import load_delivery
-from martwatch.plans.warehouse.staging import read_sources, stage
+from martwatch.plans.warehouse.staging import SourceFolder, stage
 from martwatch.sources.inputs import read_input
 from martwatch.sources.table import Table
 from martwatch.sources.workspace import new_folder
 
 
-def source_tables_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the five inputs as one delivery, and give each stored table's size and time range."""
-    return load_delivery(spark, source, target or new_folder(spark, "sources"))
+def source_tables_load(
+    spark: SparkSession, source: str, target: str | None = None, delivery_id: str | None = None
+) -> DataFrame:
+    """Store the new files of the five inputs, and give each stored table's size and time range."""
+    return load_delivery(spark, source, target or new_folder(spark, "sources"), delivery_id)
 
 
 def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build and test the star schema, and give the row count of each of its nine models."""
-    warehouse = Warehouse(spark, source, target or new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, SourceFolder(spark, source), target or new_folder(spark, "warehouse"))
     return warehouse.build().select("model", "layer", "row_count")
 
 
+def warehouse_selective_run(
+    spark: SparkSession, source: str, target: str | None = None, selectors: Collection[str] = ()
+) -> DataFrame:
+    """Bring the models that selectors such as `dim_customers+` pick up to date, and show how each table changed."""
+    return Warehouse(spark, SourceFolder(spark, source), target or new_folder(spark, "warehouse"), selectors).update()
+
+
 def warehouse_test_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the star schema, and give the outcome of its sixteen data tests."""
-    warehouse = Warehouse(spark, source, target or new_folder(spark, "warehouse"))
+    """Build the dimensions and facts, and give the outcome of their sixteen data tests."""
+    warehouse = Warehouse(spark, SourceFolder(spark, source), target or new_folder(spark, "warehouse"), MARTS)
     warehouse.build()
     return warehouse.table("test_report").read()
 
@@ -96,30 +105,31 @@ def customer_version_history(
 
 def fact_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the order fact: each order row with its item count and current customer key."""
-    sources = read_sources(spark, source)
+    sources = SourceFolder(spark, source)
     customers = full_history(sources["src_customers"], CUSTOMERS)
-    rows = facts.order_facts(sources["src_orders"], sources["src_order_items"], customers)
+    rows = facts.order_facts(facts.profile_orders(sources["src_orders"]), sources["src_order_items"], customers)
     return Table(spark, target or new_folder(spark, "fact_orders")).replace(rows)
 
 
 def fact_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the order item fact: each item with its order key and current product key."""
-    sources = read_sources(spark, source)
+    sources = SourceFolder(spark, source)
     products = full_history(sources["src_products"], PRODUCTS)
-    rows = facts.order_item_facts(sources["src_order_items"], facts.with_order_key(sources["src_orders"]), products)
+    items, orders = facts.profile_items(sources["src_order_items"]), facts.profile_orders(sources["src_orders"])
+    rows = facts.order_item_facts(items, orders.with_surrogate_key("order_sk"), products, orders.hot["order_id"])
     return Table(spark, target or new_folder(spark, "fact_order_items")).replace(rows)
 
 
 def order_customer_analysis(spark: SparkSession, source: str) -> DataFrame:
     """Orders with their amount, their item count and what their customer is called now."""
-    sources = read_sources(spark, source)
+    sources = SourceFolder(spark, source)
     customers = full_history(sources["src_customers"], CUSTOMERS)
     return facts.orders_with_names(sources["src_orders"], sources["src_order_items"], customers)
 
 
 def order_totals_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the orders with totals recomputed from their items, and show old against new."""
-    sources = read_sources(spark, source)
+    sources = SourceFolder(spark, source)
     rows = facts.recomputed_totals(sources["src_orders"], sources["src_order_items"])
     stored = Table(spark, target or new_folder(spark, "order_totals")).replace(rows)
     return stored.select("order_id", "previous_amount", "total_amount", "changed")
@@ -131,12 +141,11 @@ def payable_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def latest_balance_update(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Store a copy of the valuations, then clear the latest flag of its superseded cash balances."""
+    """Add the new valuations to their stored copy, and clear the latest flag of its superseded cash balances."""
     table = Table(spark, target or new_folder(spark, "valuations"))
-    table.replace(read_input(spark, source, "valuations"))
-    return balances.update_latest_flags(table, now)
+    return balances.update_latest_flags(table, read_input(spark, source, "valuations"), report_time(now))
 
 
 def latest_balance_ranking(spark: SparkSession, source: str) -> DataFrame:
@@ -146,24 +155,24 @@ def latest_balance_ranking(spark: SparkSession, source: str) -> DataFrame:
 
 def surrogate_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """The 32-bit keys that an older warehouse gives the sources, and which of them collide."""
-    return checks.murmur_key_audit(read_sources(spark, source))
+    return checks.murmur_key_audit(SourceFolder(spark, source))
 
 
 def unique_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """The natural keys that occur more than once in the staged sources."""
-    return violations({name: stage(rows) for name, rows in read_sources(spark, source).items()}, checks.SOURCE_KEYS)
+    return violations({name: stage(rows) for name, rows in SourceFolder(spark, source).items()}, checks.SOURCE_KEYS)
 
 
 def not_null_violations(spark: SparkSession, source: str) -> DataFrame:
     """The number of nulls in every column of the five sources."""
-    return null_profile(read_sources(spark, source))
+    return null_profile(SourceFolder(spark, source))
 
 
 def accepted_value_violations(spark: SparkSession, source: str) -> DataFrame:
     """The statuses and payment methods in the sources that aren't among the accepted ones."""
-    return violations(read_sources(spark, source), checks.SOURCE_VALUES)
+    return violations(SourceFolder(spark, source), checks.SOURCE_VALUES)
 
 
 def relationship_violations(spark: SparkSession, source: str) -> DataFrame:
     """The customer, order and product ids that the sources use but don't define."""
-    return violations(read_sources(spark, source), checks.SOURCE_RELATIONSHIPS)
+    return violations(SourceFolder(spark, source), checks.SOURCE_RELATIONSHIPS)

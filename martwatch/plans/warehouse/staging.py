@@ -1,6 +1,6 @@
 """The five operational sources and their staging models."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,20 @@ NATURAL_KEYS = {
 Sources = Mapping[str, DataFrame]
 
 
-def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five sources by name, with their declared schemas."""
-    return {name: read_input(spark, folder, name) for name in NATURAL_KEYS}
+class SourceFolder(Sources):
+    """The five sources by name, with their declared schemas. Only those that are used have to exist."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_input(self._spark, self._folder, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(NATURAL_KEYS)
+
+    def __len__(self) -> int:
+        return len(NATURAL_KEYS)
 
 
 def newest_extract(extracts: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
+import shutil
 from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from martwatch.operators.history import apply_delta, current_rows
+from martwatch.operators.history import current_rows, settle_versions
 from martwatch.plans.warehouse import balances, build, dimensions, facts, queries
 from martwatch.plans.warehouse.dimensions import CUSTOMER_CONTACTS, CUSTOMERS, StoredDimension
 from martwatch.plans.warehouse.loading import load_delivery
@@ -12,7 +13,7 @@ from martwatch.plans.warehouse.staging import NATURAL_KEYS, earlier_extracts
 from martwatch.sources.commits import CommitFolder
 from martwatch.sources.inputs import read_input
 from martwatch.sources.table import SchemaMismatchError, Table
-from tests.building import NOW, ago, frame
+from tests.building import NOW, ago, frame, input_folder
 from tests.comparing import assert_as_defined, assert_rows, rows_of
 
 
@@ -75,7 +76,8 @@ def test_an_extract_is_compared_with_the_standing_version(spark):
 def test_a_delta_completes_the_earlier_dimension(spark, source):
     extracts = read_input(spark, source, "src_customers")
     earlier = dimensions.full_history(earlier_extracts(extracts), CUSTOMERS)
-    completed = apply_delta(earlier, dimensions.newest_extract_delta(extracts, CUSTOMERS), CUSTOMERS)
+    delta = dimensions.newest_extract_delta(extracts, CUSTOMERS).drop("change_kind")
+    completed = settle_versions(earlier.unionByName(delta), CUSTOMERS)
     assert_rows(rows_of(completed), rows_of(dimensions.full_history(extracts, CUSTOMERS)))
 
 
@@ -155,6 +157,60 @@ def test_a_delivery_is_stored_once_across_a_stop(spark, source, tmp_path, monkey
     assert_rows(rows_of(twice), [(name, 2 * count, *rest) for name, count, *rest in rows_of(once)])
 
 
+def test_a_landing_folder_gives_each_of_its_files_once(spark, source, tmp_path):
+    landing = tmp_path / "landing"
+    for name in NATURAL_KEYS:
+        (landing / f"{name}.parquet").mkdir(parents=True)
+        shutil.copyfile(f"{source}/{name}.parquet", landing / f"{name}.parquet/first.parquet")
+    orders = pq.read_table(f"{source}/src_orders.parquet")
+
+    def stored_rows(folder):
+        return dict(rows_of(queries.source_tables_load(spark, folder, f"{tmp_path}/stored"), "table_name", "row_count"))
+
+    first = stored_rows(str(landing))
+    assert stored_rows(f"{landing.as_uri()}/") == first
+    pq.write_table(orders.slice(0, 10), landing / "src_orders.parquet/added.parquet")
+    pq.write_table(pq.read_table(f"{source}/src_payments.parquet")[:3], landing / "src_payments.parquet/first.parquet")
+    assert stored_rows(str(landing)) == first | {"orders": first["orders"] + 10, "payments": first["payments"] + 3}
+
+
+def test_selectors_pick_models_with_what_lies_upstream_or_downstream():
+    assert build.select_models(["dim_customers+"]) == ["dim_customers", "fact_orders", "fact_order_items"]
+    assert build.select_models(["+dim_products+"]) == ["stg_products", "dim_products", "fact_order_items"]
+    assert build.select_models(["fact_orders", "*_payments"]) == ["stg_payments", "fact_orders"]
+    with pytest.raises(ValueError, match="matches none"):
+        build.select_models(["fact_order?"])
+
+
+def test_a_selective_run_changes_only_its_models_and_only_once(spark, tmp_path):
+    def inputs(*days):
+        return input_folder(
+            tmp_path / "in",
+            src_customers=[{"row_id": d, "extract_date": day(d), "customer_id": "c", "city": str(d)} for d in days],
+            src_products=[{"row_id": d, "extract_date": day(d), "product_id": "p", "name": str(d)} for d in days],
+            src_orders=[("o1", "c"), ("o2", None)],
+            src_order_items=[("i", "o1", "p")],
+        )
+
+    def run(source, *selectors):
+        return rows_of(queries.warehouse_selective_run(spark, source, f"{tmp_path}/out", selectors))
+
+    assert {row[0]: row[2:] for row in run(inputs(1), "+fact_*")}["fact_orders"] == (0, 2, 2, 0)
+    product_files = set((tmp_path / "out/dim_products").rglob("*"))
+    assert_rows(
+        run(inputs(1, 2), "dim_customers+"),
+        [
+            ("dim_customers", True, 1, 2, 2, 1),
+            ("dim_products", False, 1, 1, 0, 0),
+            ("fact_orders", True, 2, 2, 1, 1),
+            ("fact_order_items", True, 1, 1, 0, 0),
+        ],
+    )
+    assert {row[4:] for row in run(inputs(1, 2), "dim_customers+")} == {(0, 0)}
+    assert set((tmp_path / "out/dim_products").rglob("*")) == product_files
+    assert Table(spark, f"{tmp_path}/out/test_report").read().count() == 12
+
+
 def test_a_delivery_with_one_wrong_table_is_refused_whole(spark, source, tmp_path):
     for name in NATURAL_KEYS:
         rows = pq.read_table(f"{source}/{name}.parquet")
@@ -166,7 +222,7 @@ def test_a_delivery_with_one_wrong_table_is_refused_whole(spark, source, tmp_pat
 
 def test_a_failed_build_is_recorded_and_building_again_completes_it(spark, source, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(build, "order_facts", stop)
+        patch.setattr(facts, "order_facts", stop)
         queries.warehouse_build(spark, source, str(tmp_path))
     statuses = dict(rows_of(Table(spark, f"{tmp_path}/model_runs").read(), "model", "status"))
     assert statuses == {**dict.fromkeys(build.LAYERS, "success"), "fact_orders": "error", "fact_order_items": "skipped"}
@@ -188,14 +244,15 @@ def test_facts_carry_the_keys_of_current_versions_and_of_their_orders(spark):
     items = frame(spark, "src_order_items", [("i1", "o1", "p"), ("i2", "unknown", None), ("i2", None, "unknown")])
     customer_key, product_key = current_rows(history).first().customer_sk, products.first().product_sk
     assert product_key >= 0
-    order_rows = facts.order_facts(orders, items, history)
+    order_rows = facts.order_facts(facts.profile_orders(orders), items, history)
     assert_rows(
         rows_of(order_rows, "order_id", "customer_sk", "total_items"),
         [("o1", customer_key, 1), ("o1", None, 1), ("o2", None, 0)],
     )
     order_key = dict(rows_of(order_rows, "order_id", "order_sk"))["o1"]
+    item_rows = facts.order_item_facts(facts.profile_items(items), order_rows, products)
     assert_rows(
-        rows_of(facts.order_item_facts(items, order_rows, products), "order_item_id", "order_sk", "product_sk"),
+        rows_of(item_rows, "order_item_id", "order_sk", "product_sk"),
         [("i1", order_key, product_key)] * 2 + [("i2", None, None)] * 2,
     )
 
@@ -238,13 +295,24 @@ def valuations(spark):
 @pytest.mark.parametrize(("keep_one", "demoted"), [(False, [2, 6, 7]), (True, [2, 4, 6, 8])])
 def test_superseded_balances_are_demoted_once(spark, valuations, tmp_path, keep_one, demoted):
     table = Table(spark, str(tmp_path))
-    table.replace(valuations)
     expected = [(n, "N", NOW) if n in demoted else (n, "Y", None) for n in range(1, 10)]
     for started in (NOW, ago(days=-1)):
-        updated = balances.update_latest_flags(table, started, keep_one)
+        updated = balances.update_latest_flags(table, valuations, started, keep_one)
         assert_rows(rows_of(updated, "valuation_id", "is_latest_balance", "updated_time_stamp"), expected)
 
 
+def test_a_second_balance_update_changes_only_what_new_balances_supersede(spark, valuations, tmp_path):
+    def update(rows, now):
+        source = input_folder(tmp_path / "in", valuations=rows)
+        return set(rows_of(queries.latest_balance_update(spark, source, f"{tmp_path}/out", now)))
+
+    loaded, tomorrow = rows_of(valuations), ago(days=-1)
+    first = update(loaded, NOW)
+    assert update(loaded, tomorrow) == first
+    newer = (10, "single", "BOOK", "CORE", day(2), "CASH_BALANCE", None, "Y", "Y", None)
+    assert update([*loaded, newer], tomorrow) - first == {newer, (*loaded[0][:-2], "N", tomorrow)}
+
+
 def test_ranking_leaves_one_latest_balance_per_series(valuations, any_group_size):
     ranked = dict(rows_of(balances.rank_balances(valuations), "valuation_id", "position"))
     assert ranked == {1: 1, 3: 1, 2: 2, 4: 3, 7: 1, 6: 2, 9: 1, 8: 2}
