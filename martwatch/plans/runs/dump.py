@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwatch.operators.execution import materialize, run_together
 from martwatch.operators.statistics import count_values
 from martwatch.plans.runs import records, status
-from martwatch.plans.runs.events import event_lines, without_copies
+from martwatch.plans.runs.events import CONTAINER_START, INVOCATION_CODES, event_lines, mentions, without_copies
 from martwatch.sources.text_files import read_csv, write_csv, write_json_lines
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,9 @@ def dump_intermediates(lines: DataFrame, metrics: DataFrame, folder: str, now: d
     """Write every stage of the monitor to a new dump inside `folder`, and return the data sets as read back."""
     spark = lines.sparkSession
     dump = f"{folder}/dump-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    raw_events = without_copies(event_lines(lines))
+    # The log is read once, for the lines that name an event or have a JSON escape that could spell one.
+    lines = materialize(without_copies(lines.where(mentions(*INVOCATION_CODES, CONTAINER_START, "\\u00"))))
+    raw_events = event_lines(lines)
     ordered_records = materialize(records.RunLog.from_lines(lines).records())
     statuses = materialize(status.classify_records(ordered_records, now))
     all_records = ordered_records.select(records.RECORD_COLUMNS)

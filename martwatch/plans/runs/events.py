@@ -1,15 +1,18 @@
 """Reading raw log lines: run events, error lines and the earliest lines."""
 
 import operator
+from collections.abc import Collection, Iterator
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.documents import json_object
-from martwatch.functions.text import first_filled, last_part, or_empty
-from martwatch.functions.times import ALL_TIME, TimeWindow, parse_instant
-from martwatch.operators.execution import spread
+from martwatch.functions.text import first_filled, is_selected, last_part, or_empty
+from martwatch.functions.times import ALL_TIME, TimeWindow, parse_instant, period_number
+from martwatch.operators.execution import materialize, spread
+from martwatch.operators.ordering import slice_large_groups, with_position
 from martwatch.operators.rows import latest_rows
 
 # The codes by which the build tool marks its events.
@@ -36,6 +39,9 @@ LINE_SCHEMA = """
 # Columns of an event that only the jobs built on events need.
 EVENT_PAYLOAD = ("status", "detail", "node_key")
 
+# A search for the earliest lines reads this many times as far whenever it hasn't found enough.
+GROWTH = 4
+
 
 def mentions(*words: str) -> Column:
     """Whether the line contains any of the words."""
@@ -127,9 +133,17 @@ def without_copies(events: DataFrame) -> DataFrame:
     return latest_rows(events, ["event_id", "logged_at"], ["event_id"])
 
 
-def run_events(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:
-    """One row per run event logged in the window."""
-    return without_copies(delivered_events(spread(lines.where(window.contains("logged_at")), "event_id")))
+def selected_events(lines: DataFrame, window: TimeWindow = ALL_TIME, invocations: Collection[str] = ()) -> DataFrame:
+    """The `delivered_events` logged in the window, of the given invocations or of all. Other lines aren't parsed."""
+    lines = lines.where(window.contains("logged_at"))
+    if invocations:
+        lines = lines.where(mentions(*invocations, "\\"))
+    return delivered_events(spread(lines, "event_id")).where(is_selected("invocation_id", invocations))
+
+
+def run_events(lines: DataFrame, window: TimeWindow = ALL_TIME, invocations: Collection[str] = ()) -> DataFrame:
+    """Each of the `selected_events` once."""
+    return without_copies(selected_events(lines, window, invocations))
 
 
 def error_lines(lines: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:
@@ -156,13 +170,26 @@ def event_lines(lines: DataFrame) -> DataFrame:
     return mentioning.select("event_id", "logged_at", "log_stream", "message")
 
 
+def _growing_beginnings(lines: DataFrame, first_size: int) -> Iterator[DataFrame]:
+    """Ever longer beginnings of the log, the last being all of it. They are sized by reading only the log times."""
+    hours = sorted(lines.groupBy(period_number("logged_at", timedelta(hours=1))).count().dropna().collect())
+    size, wanted = 0, first_size
+    for hour, count in hours[:-1]:
+        size += count
+        if size >= wanted:
+            yield lines.where(F.col("logged_at") < F.timestamp_seconds(F.lit((hour + 1) * 3600)))
+            wanted = size * GROWTH
+    yield lines
+
+
 def earliest_event_lines(lines: DataFrame, limit: int) -> DataFrame:
     """The first `limit` distinct `event_lines` in log order, with their `position`.
 
-    They are chosen by their keys alone, so the text of all other lines is never shuffled. Only these
-    `limit` keys are numbered in one task and broadcast.
+    Messages are read only from a beginning of the log that is long enough to hold these lines.
     """
-    first = event_lines(lines).select(*LOG_ORDER).distinct().orderBy(*LOG_ORDER).limit(limit)
-    numbered = first.withColumn("position", F.row_number().over(Window.orderBy(*LOG_ORDER)))
-    chosen = lines.join(F.broadcast(numbered), list(LOG_ORDER))
-    return chosen.select("event_id", "position", "logged_at", "log_stream", "message").distinct()
+    for beginning in _growing_beginnings(lines, limit * GROWTH):
+        first = materialize(without_copies(event_lines(beginning)).orderBy(*LOG_ORDER).limit(limit))
+        if first.count() == limit:
+            break
+    numbered = with_position(*slice_large_groups(first, [], LOG_ORDER))
+    return numbered.select("event_id", F.col("position").cast("int"), "logged_at", "log_stream", "message")

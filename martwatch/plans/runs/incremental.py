@@ -1,9 +1,8 @@
 """Keeping events, records and statuses up to date as lines arrive, in any order and however late.
 
-Past events are kept in a table by log date rather than in executor memory. An arrival searches one
-key column over the dates of its invocations, reads whole rows only of the dates on which its nodes
-were active, and recomputes only these nodes. Every step may be repeated without effect, which makes
-a replay after a stop harmless.
+Past events are kept in a table rather than in executor memory, in files sorted by invocation and node.
+An arrival reads only the pages that hold its own nodes, and recomputes only these nodes. Every step
+may be repeated without effect, which makes a replay after a stop harmless.
 """
 
 from dataclasses import dataclass
@@ -13,9 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwatch.functions.times import instant, utc_date
+from martwatch.functions.times import as_utc, instant, period_number, utc_date
 from martwatch.operators.execution import materialize, run_together
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import adaptive_join, rows_with_keys
 from martwatch.operators.rows import union_all
 from martwatch.plans.runs import records, status
 from martwatch.plans.runs.events import RUN_TOTALS, run_events
@@ -30,71 +29,41 @@ BUFFER_KEPT = timedelta(minutes=15)
 
 
 class EventTable:
-    """Each run event once, partitioned by the UTC date of `logged_at`."""
+    """Each run event once, partitioned by the UTC date of `logged_at` and sorted by its minute."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, partition_by=["log_date"])
+        self.table = Table(spark, path, partition_by=["log_date"], sort_by=["log_minute", "event_id"])
 
     def read(self) -> DataFrame:
         """All stored events."""
-        return self.table.read().drop("log_date")
-
-    def read_dates(self, rows: DataFrame, first: str, last: str) -> DataFrame:
-        """The stored events of every date from the `first` to the `last` instant of any of the rows."""
-        ranges = rows.select(utc_date(first).alias("first"), utc_date(last).alias("last"))
-        dates = ranges.select(F.explode(F.sequence("first", "last"))).distinct().collect()
-        return self.table.read().where(F.col("log_date").isin([date for (date,) in dates])).drop("log_date")
+        return self.table.read().drop("log_date", "log_minute")
 
     def add(self, events: DataFrame, **progress: Any) -> None:
-        """Append those of the distinct `events` that aren't stored yet. Copies share their log date."""
+        """Append those of the distinct `events` that aren't stored yet. Copies are sought only in their own minute."""
+        place = {"log_date": utc_date("logged_at"), "log_minute": period_number("logged_at", timedelta(minutes=1))}
+        events = events.withColumns(place)
         if self.table.exists():
-            stored = self.read_dates(events, "logged_at", "logged_at")
-            events = events.join(stored, ["event_id", "logged_at"], "left_anti")
-        dated = events.withColumn("log_date", utc_date("logged_at"))
-        self.table.append(dated.hint("rebalance", "log_date"), **progress)
+            stored = rows_with_keys(self.table.read(), events.select(*place, "event_id"))
+            events = events.join(stored, "event_id", "left_anti")
+        self.table.append(events.hint("rebalance", "log_date"), **progress)
 
 
 @dataclass(frozen=True)
 class Arrival:
-    """Newly delivered `events`, the whole `spans` of their invocations, and the `history` that they joined.
-
-    `history` is None if nothing arrived before.
-    """
+    """Newly delivered `events`, the whole `spans` of their invocations, and the whole `log` of the nodes concerned."""
 
     events: DataFrame
     spans: DataFrame
-    history: EventTable | None
+    log: records.RunLog
 
     def changed_records(self) -> DataFrame:
         """Every record that the events add or may have altered, with its values now."""
-        return union_all(
-            [
-                records.node_records(self._touched_nodes(by_closing=False).timed),
-                records.notice_records(self.events),
-                records.duration_records(self.spans),
-            ]
-        )
+        notices, durations = records.notice_records(self.events), records.duration_records(self.spans)
+        return union_all([records.node_records(self.log.timed), notices, durations])
 
     def changed_statuses(self, now: datetime) -> DataFrame:
-        """The status of every node that the events concern, also by closing its invocation."""
-        return status.classify_events(self._touched_nodes(by_closing=True).timed, self.spans.where("completed"), now)
-
-    def _touched_nodes(self, by_closing: bool) -> records.RunLog:
-        """The whole log of each node with a new event and, if asked, of each newly closed invocation."""
-        if self.history is None:
-            return records.RunLog.from_events(self.events)
-        candidates = self.history.read_dates(self.spans, "first_logged", "last_logged")
-        nodes = records.node_events(self.events).select("node_key")
-        if by_closing:
-            closed = self.events.where(F.col("code") == RUN_TOTALS).select("invocation_id").distinct()
-            nodes = nodes.union(salted_join(candidates, closed, ["invocation_id"], "left_semi").select("node_key"))
-        nodes = materialize(nodes.distinct())
-
-        def of_nodes(events: DataFrame) -> DataFrame:
-            return salted_join(events, nodes, ["node_key"], "left_semi")
-
-        active_days = self.history.read_dates(of_nodes(candidates), "logged_at", "logged_at")
-        return records.RunLog.from_events(materialize(of_nodes(active_days)))
+        """The status of every node concerned."""
+        return status.classify_events(self.log.timed, self.spans.where("completed"), now)
 
 
 class EventArchive:
@@ -102,18 +71,33 @@ class EventArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._events = EventTable(spark, f"{folder}/events")
-        self._spans = KeyedTable(spark, f"{folder}/invocations", records.merge_spans)
+        self._events = Table(spark, f"{folder}/events", sort_by=["invocation_id", "node_key"])
+        self._spans = KeyedTable(spark, f"{folder}/invocations", records.merge_spans, sort_by=["invocation_id"])
+
+    def absorb(self, lines: DataFrame, with_closed_nodes: bool = False) -> Arrival:
+        """Store the events of the lines, and return them in their context.
 
-    def absorb(self, lines: DataFrame) -> Arrival:
-        """Store the events of the lines, and return them in their context."""
-        events = materialize(run_events(lines))
+        They concern their own nodes and, if asked, all nodes of the invocations that they close.
+        """
+        new = context = events = materialize(run_events(lines).drop("log_stream"))
         spans = records.invocation_spans(events)
-        first = not self._events.table.exists()
-        run_together(self._spark, [lambda: self._events.add(events), lambda: self._spans.upsert(spans)])
-        if first:
-            return Arrival(events, spans, None)
-        return Arrival(events, materialize(self._spans.lookup(events.select("invocation_id"))), self._events)
+        if self._spans.exists():
+            known = materialize(self._spans.lookup(events.select("invocation_id")))
+            earlier = materialize(self._earlier_events(events, known, with_closed_nodes))
+            new, context = events.join(earlier, "event_id", "left_anti"), events.unionByName(earlier)
+            spans = records.merge_spans(spans.unionByName(known))
+        self._events.create(events.schema)
+        stores = [lambda: self._events.append(records.node_events(new)), lambda: self._spans.upsert(spans)]
+        run_together(self._spark, stores)
+        return Arrival(events, spans, records.RunLog.from_events(context))
+
+    def _earlier_events(self, events: DataFrame, known: DataFrame, with_closed_nodes: bool) -> DataFrame:
+        """Only the invocations that are `known` have a past to look up."""
+        continuing, stored = adaptive_join(events, known, ["invocation_id"], "left_semi"), self._events.read()
+        keys = [records.node_events(continuing).select("invocation_id", "node_key")]
+        if with_closed_nodes:
+            keys.append(continuing.where(F.col("code") == RUN_TOTALS).select("invocation_id"))
+        return union_all(rows_with_keys(stored, each) for each in keys)
 
 
 def recent_records(buffered: DataFrame, now: datetime) -> DataFrame:
@@ -158,6 +142,7 @@ class RecordBuffer:
             lines = lines.where(F.col("ingested_at") >= instant(datetime.fromisoformat(fetched_to)))
         newest = lines.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
         if newest is not None:
-            fetched_to = (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)).isoformat()
+            # A line stamped in the future must not move the point past lines that have yet to arrive.
+            fetched_to = min(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest), as_utc(now)).isoformat()
         self.merge(lines, now, fetched_to=fetched_to)
         return self.read()

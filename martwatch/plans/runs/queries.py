@@ -1,6 +1,7 @@
 """The build monitor's jobs on a folder of inputs.
 
-Jobs that write put their output in `target`, by default a new folder inside the shared one.
+A `window` keeps the lines logged in it; for a monitor it is by default the last week. An empty selection means all.
+Jobs that write put their output in `target` or `details`, by default a new folder inside the shared one.
 """
 
 from collections.abc import Collection
@@ -8,15 +9,18 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwatch.functions.text import is_selected
 from martwatch.functions.times import ALL_TIME, TimeWindow
-from martwatch.operators.execution import materialize, spread
+from martwatch.operators.execution import materialize
 from martwatch.operators.rows import row_counts
-from martwatch.plans.defaults import REPORT_TIME, REPORT_WEEK
+from martwatch.plans.defaults import report_period, report_time
 from martwatch.plans.metrics.series import session_series
 from martwatch.plans.runs import dump, events, monitor, record_files, status, summaries
 from martwatch.plans.runs.incremental import RecordBuffer
 from martwatch.plans.runs.records import RunLog
+from martwatch.plans.runs.row_counts import row_count_history
 from martwatch.sources.inputs import read_input
+from martwatch.sources.table import Table
 from martwatch.sources.workspace import new_folder
 
 REFRESH_INTERVAL = timedelta(minutes=10)
@@ -26,14 +30,6 @@ def _lines(spark: SparkSession, source: str) -> DataFrame:
     return read_input(spark, source, "run_log_lines")
 
 
-def _events(spark: SparkSession, source: str) -> DataFrame:
-    return events.run_events(_lines(spark, source))
-
-
-def _log(spark: SparkSession, source: str) -> RunLog:
-    return RunLog.from_lines(_lines(spark, source))
-
-
 def _legacy_records(spark: SparkSession, source: str) -> DataFrame:
     files = read_input(spark, source, "project_files").where("file_name = 'legacy_runs.csv'")
     return materialize(record_files.legacy_records(files))
@@ -44,9 +40,11 @@ def run_log_events(spark: SparkSession, source: str, window: TimeWindow = ALL_TI
     return events.run_events(_lines(spark, source), window).drop(*events.EVENT_PAYLOAD)
 
 
-def node_finishes(spark: SparkSession, source: str) -> DataFrame:
+def node_finishes(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, invocations: Collection[str] = ()
+) -> DataFrame:
     """Each model or test finish, paired with its start."""
-    return _log(spark, source).finishes()
+    return RunLog.from_lines(_lines(spark, source), window, invocations).finishes()
 
 
 def run_log_records(
@@ -61,12 +59,12 @@ def run_log_errors(
     source: str,
     start: datetime | None = None,
     hours: float | None = None,
-    now: datetime = REPORT_TIME,
+    now: datetime | None = None,
 ) -> DataFrame:
     """The error lines of so many `hours` from `start`, or up to `now`. With neither, those of all time."""
     window = TimeWindow(start)
     if hours is not None:
-        start = start or now - timedelta(hours=hours)
+        start = start or report_time(now) - timedelta(hours=hours)
         window = TimeWindow(start, start + timedelta(hours=hours))
     return events.error_lines(_lines(spark, source), window)
 
@@ -76,19 +74,33 @@ def earliest_run_lines(spark: SparkSession, source: str, limit: int = 10_000) ->
     return events.earliest_event_lines(_lines(spark, source), limit)
 
 
-def model_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def model_run_status(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """The final status, times and thread of every model of every invocation."""
-    return status.models(status.node_statuses(_log(spark, source), now))
+    return monitor.monitor_runs(_lines(spark, source), window, report_time(now), invocations, entities).models()
 
 
-def data_test_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def data_test_run_status(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """The final status, times and thread of every data test of every invocation."""
-    return status.data_tests(status.node_statuses(_log(spark, source), now))
+    return monitor.monitor_runs(_lines(spark, source), window, report_time(now), invocations, entities).tests()
 
 
-def legacy_run_status(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def legacy_run_status(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
     """The model statuses in the projects' old ten-column record files, file by file."""
-    classified = status.classify_records(_legacy_records(spark, source), now, order=["line"], scope=["file_id"])
+    classified = status.classify_records(_legacy_records(spark, source), report_time(now), ["line"], ["file_id"])
     return classified.select("file_id", *status.STATUS_COLUMNS)
 
 
@@ -100,89 +112,167 @@ def legacy_invocation_summary(spark: SparkSession, source: str) -> DataFrame:
 def run_monitor_report(
     spark: SparkSession,
     source: str,
-    window: TimeWindow = REPORT_WEEK,
-    now: datetime = REPORT_TIME,
+    window: TimeWindow | None = None,
+    now: datetime | None = None,
     details: str | None = None,
 ) -> DataFrame:
     """The model and test totals of a window; its models, tests and invocations go to the `details` folder."""
-    views = monitor.monitor_runs(_lines(spark, source), window, now)
-    return (views.export(details) if details else views).totals()
+    views = monitor.monitor_runs(_lines(spark, source), *report_period(window, now))
+    return views.export(details or new_folder(spark, "run_monitor")).totals()
+
+
+def completed_runs_report(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow | None = None,
+    now: datetime | None = None,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+    details: str | None = None,
+) -> DataFrame:
+    """A window's completed model runs, each entity's slowest first; their summaries go to the `details` folder."""
+    views = monitor.monitor_runs(_lines(spark, source), *report_period(window, now))
+    return views.review(details or new_folder(spark, "completed_runs"), invocations, entities)
+
+
+def model_row_count_history(spark: SparkSession, source: str, window: TimeWindow = ALL_TIME) -> DataFrame:
+    """The row count that each build logged for each table, with its change from the build before."""
+    return row_count_history(_lines(spark, source), window)
+
+
+def run_record_files_import(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the records of all CSV files below `source`, of either layout, as one typed table."""
+    return Table(spark, target or new_folder(spark, "imported_records")).replace(record_files.read_records(spark, source))
 
 
 def run_records_refresh(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Refresh the monitor's record buffer; a new one is first filled up to the previous refresh time."""
     lines, buffer = _lines(spark, source), RecordBuffer(spark, target or new_folder(spark, "record_buffer"))
+    now = report_time(now)
     buffer.fill(lines, before=now - REFRESH_INTERVAL)
     return buffer.refresh(lines, now)
 
 
 def run_debug_dump(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Dump the monitor's intermediate tables, and give the rows that each holds when read back."""
     metrics = session_series(read_input(spark, source, "metric_samples"))
-    dumped = dump.dump_intermediates(_lines(spark, source), metrics, target or new_folder(spark, "dumps"), now)
-    return row_counts(dumped, "dataset")
+    folder = target or new_folder(spark, "dumps")
+    return row_counts(dump.dump_intermediates(_lines(spark, source), metrics, folder, report_time(now)), "dataset")
 
 
-def invocation_summary(spark: SparkSession, source: str) -> DataFrame:
+def invocation_summary(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, invocations: Collection[str] = ()
+) -> DataFrame:
     """The span, duration and closing message of each finished invocation."""
-    return summaries.finished_invocations(events.delivered_events(spread(_lines(spark, source), "event_id")))
+    return summaries.finished_invocations(events.selected_events(_lines(spark, source), window, invocations))
 
 
-def invocation_counters(spark: SparkSession, source: str) -> DataFrame:
+def invocation_counters(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, invocations: Collection[str] = ()
+) -> DataFrame:
     """The passed, failed and skipped finishes of each invocation, and whether it completed."""
-    return summaries.finish_counts(_events(spark, source))
+    return summaries.finish_counts(events.run_events(_lines(spark, source), window, invocations))
 
 
-def daily_run_activity_approx(spark: SparkSession, source: str) -> DataFrame:
+def daily_run_activity_approx(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, invocations: Collection[str] = ()
+) -> DataFrame:
     """Estimates of the invocations, entities and nodes that were active each day."""
-    return summaries.daily_activity(_events(spark, source))
+    return summaries.daily_activity(events.run_events(_lines(spark, source), window, invocations))
 
 
-def invocation_labels(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def invocation_labels(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """A readable label for each invocation that has completed models."""
-    return summaries.labelled_invocations(summaries.completed_runs(model_run_status(spark, source, now)))
+    runs = model_run_status(spark, source, now, window, invocations, entities)
+    return summaries.labelled_invocations(summaries.completed_runs(runs))
 
 
 def model_status_distribution(
     spark: SparkSession,
     source: str,
-    now: datetime = REPORT_TIME,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
     invocations: Collection[str] = (),
     entities: Collection[str] = (),
 ) -> DataFrame:
-    """The completed model runs of the selected invocations and entities, or of all, counted by status."""
-    runs = model_run_status(spark, source, now)
-    return summaries.status_distribution(summaries.completed_runs(runs, invocations, entities))
+    """The completed model runs counted by status."""
+    runs = model_run_status(spark, source, now, window, invocations, entities)
+    return summaries.status_distribution(summaries.completed_runs(runs))
 
 
-def entity_wall_clock(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def entity_wall_clock(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """How long each entity takes per invocation, slowest first."""
-    return summaries.wall_clock_by_entity(summaries.completed_runs(model_run_status(spark, source, now)))
+    runs = model_run_status(spark, source, now, window, invocations, entities)
+    return summaries.wall_clock_by_entity(summaries.completed_runs(runs))
 
 
 def model_duration_stats(
-    spark: SparkSession, source: str, now: datetime = REPORT_TIME, entities: Collection[str] = ()
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
 ) -> DataFrame:
-    """How long each model of the selected entities, or of all, takes."""
-    runs = model_run_status(spark, source, now)
-    return summaries.durations_by_model(summaries.completed_runs(runs, entities=entities))
+    """How long each model takes."""
+    runs = model_run_status(spark, source, now, window, invocations, entities)
+    return summaries.durations_by_model(summaries.completed_runs(runs))
 
 
-def entity_timeline(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def entity_timeline(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """The span and status of each entity in each invocation."""
-    return summaries.timeline(model_run_status(spark, source, now), now)
+    now = report_time(now)
+    return summaries.timeline(model_run_status(spark, source, now, window, invocations, entities), now)
 
 
-def failed_model_errors(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def failed_model_errors(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """The failed model runs with their error text."""
-    run_log = _log(spark, source)
-    return summaries.failures_with_errors(status.models(status.node_statuses(run_log, now)), run_log.events)
+    # An error text may come from a namesake of another entity, so entities are selected afterwards.
+    views = monitor.monitor_runs(_lines(spark, source), window, report_time(now), invocations)
+    runs = views.models().where(is_selected("entity", entities))
+    return summaries.failures(summaries.with_error_text(runs, views.run_log.events))
 
 
-def running_models(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def running_models(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    invocations: Collection[str] = (),
+    entities: Collection[str] = (),
+) -> DataFrame:
     """The models that are running at `now`."""
-    return summaries.running_now(model_run_status(spark, source, now), now)
+    now = report_time(now)
+    return summaries.running_now(model_run_status(spark, source, now, window, invocations, entities), now)

@@ -1,13 +1,14 @@
 """Run records: the fourteen-column account of what started and ended in each invocation."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.functions.text import or_empty
+from martwatch.functions.text import is_selected, or_empty
 from martwatch.functions.times import ALL_TIME, TimeWindow, rounded_seconds_between
-from martwatch.operators.execution import materialize, share, spread
+from martwatch.operators.execution import materialize, share
 from martwatch.operators.ordering import (
     RANGE_COLUMN,
     Ordering,
@@ -23,7 +24,7 @@ from martwatch.plans.runs.events import (
     NODE_CODES,
     NODE_START,
     RUN_TOTALS,
-    delivered_events,
+    selected_events,
     without_copies,
 )
 
@@ -86,32 +87,34 @@ class RunLog:
 
     A timed event has `start_time`, `end_time`, `duration` and `error_message`. A finish starts at its
     node's last start before it in log order; without one it takes no time. A start has no end.
-    Any plan built on both frames parses the lines once.
+    The lines are read and parsed once, whatever is built on the two frames.
     """
 
     events: DataFrame
     timed: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, window: TimeWindow = ALL_TIME) -> "RunLog":
-        """The log of the raw lines logged in the window."""
-        lines = lines.where(window.contains("logged_at"))
-        return cls._arrange(delivered_events(spread(lines, "event_id")), delivered_events(sizing_sample(lines)))
+    def from_lines(
+        cls,
+        lines: DataFrame,
+        window: TimeWindow = ALL_TIME,
+        invocations: Collection[str] = (),
+        entities: Collection[str] = (),
+    ) -> "RunLog":
+        """The log of the raw lines logged in the window. An empty selection means all."""
+        events = selected_events(lines, window, invocations)
+        wanted = is_selected("entity", entities) | ~F.col("code").isin(*NODE_CODES)
+        return cls.from_events(materialize(events.where(wanted).drop("log_stream")))
 
     @classmethod
     def from_events(cls, events: DataFrame) -> "RunLog":
         """The log of events that have been stored or materialized."""
-        return cls._arrange(events, sizing_sample(events))
-
-    @classmethod
-    def _arrange(cls, events: DataFrame, sample: DataFrame) -> "RunLog":
-        large = large_groups(sample, ["node_key"])
+        large = large_groups(sizing_sample(events), ["node_key"])
         if large is None:
             # One shuffle serves to drop copies, to pair and to classify.
             events = share(events.repartition("node_key"), clustered_by=["node_key"])
             return cls(events.distinct(), _with_times(events, Ordering(PAIRED_WITHIN, LOG_ORDER, None)))
         # Some node has been retried, or some line delivered, too often for one task.
-        events = materialize(events)
         sliced = slice_by_ranges(without_copies(events.where(large)), events.where(~large), PAIRED_WITHIN, LOG_ORDER)
         return cls(events.distinct(), _with_times(*sliced).drop(RANGE_COLUMN))
 

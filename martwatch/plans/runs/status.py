@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.functions.times import instant
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import adaptive_join
 from martwatch.plans.runs.events import LOG_ORDER
 from martwatch.plans.runs.records import CLOSING_RECORDS, RunLog, model_records
 
@@ -44,7 +44,7 @@ def _classify(
         F.min_by("thread", place).alias("thread"),
     )
     completed = closings.select(*invocation).distinct().withColumn("completed", F.lit(True))
-    return salted_join(nodes, completed, invocation).withColumn("final_status", final_status(now))
+    return adaptive_join(nodes, completed, invocation).withColumn("final_status", final_status(now))
 
 
 def classify_events(timed: DataFrame, closings: DataFrame, now: datetime) -> DataFrame:

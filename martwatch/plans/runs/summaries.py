@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from martwatch.functions.text import is_selected, or_empty, sorted_list
 from martwatch.functions.times import instant, rounded_seconds_between, seconds_between, utc_date, utc_text
 from martwatch.operators.execution import materialize
-from martwatch.operators.joins import salted_join, with_group_size
+from martwatch.operators.joins import adaptive_join, with_group_size
+from martwatch.operators.ordering import slice_large_groups, with_position
 from martwatch.operators.rows import top_rows
 from martwatch.operators.statistics import count_values
 from martwatch.plans.runs.events import CONTAINER_START, LOG_ORDER, RUN_TOTALS
@@ -46,7 +47,7 @@ def recorded_invocations(records: DataFrame, order: Sequence[str] = LOG_ORDER, s
         .groupBy(*invocation)
         .agg(F.min_by(or_empty("message"), F.struct(*order)).alias("closing"))
     )
-    return salted_join(records.where("record_type = 'EXECUTION_DURATION'"), messages, invocation).selectExpr(
+    return adaptive_join(records.where("record_type = 'EXECUTION_DURATION'"), messages, invocation).selectExpr(
         *invocation,
         "start_time",
         "end_time",
@@ -166,17 +167,31 @@ def timeline(runs: DataFrame, now: datetime) -> DataFrame:
     return spans.withColumn("duration_s", seconds_between("start_time", F.coalesce("end_time", instant(now))))
 
 
-def failures_with_errors(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """The failed model runs, with the last error text that their invocation logged under their name."""
+def with_error_text(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `error_message`: for a failed run, the last error text that its invocation logged under its name."""
     model = ["invocation_id", "model_name"]
     errors = (
         node_events(events)
         .where("detail != ''")
         .groupBy(*model)
-        .agg(F.max_by("detail", F.struct(*LOG_ORDER)).alias("error_message"))
+        .agg(F.max_by("detail", F.struct(*LOG_ORDER)).alias("detail"))
     )
-    failed = runs.where("final_status = 'error'").join(errors, model, "left")
-    return failed.select(*MODEL_RUN, "start_time", "thread", or_empty("error_message").alias("error_message"))
+    message = or_empty(F.when(F.col("final_status") == "error", F.col("detail")))
+    return runs.join(errors, model, "left").select(*runs.columns, message.alias("error_message"))
+
+
+def failures(runs: DataFrame) -> DataFrame:
+    """The failed ones among model runs `with_error_text`."""
+    return runs.where("final_status = 'error'").select(*MODEL_RUN, "start_time", "thread", "error_message")
+
+
+def slowest_first(runs: DataFrame) -> DataFrame:
+    """Add each run's `position` within its entity, and the `wall_clock_s` of its entity in its invocation."""
+    together = ["invocation_id", "entity"]
+    clocks = runs.groupBy(*together).agg(seconds_between(F.min("start_time"), F.max("end_time")).alias("wall_clock_s"))
+    order = [F.desc_nulls_last("duration_s"), "invocation_id", "model_name"]
+    numbered = with_position(*slice_large_groups(runs, ["entity"], order))
+    return adaptive_join(numbered, clocks, together).select(*runs.columns, "position", "wall_clock_s")
 
 
 def running_now(runs: DataFrame, now: datetime) -> DataFrame:

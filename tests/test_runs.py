@@ -3,12 +3,15 @@ import logging
 import pytest
 
 from martwatch.functions.times import TimeWindow
+from martwatch.plans.defaults import CLOCK_VARIABLE
 from martwatch.plans.runs import events, queries, record_files, records, status, summaries
 from martwatch.plans.runs.incremental import RecordBuffer
 from martwatch.plans.runs.monitor import monitor_runs
 from martwatch.plans.runs.record_files import LEGACY_HEADER
 from martwatch.plans.runs.records import RECORD_COLUMNS, RunLog
-from tests.building import NOW, ago, container_start, event, frame, log_lines, log_rows, project_files
+from martwatch.plans.runs.row_counts import row_count_history
+from martwatch.sources.text_files import read_csv
+from tests.building import NOW, ago, container_start, event, frame, input_folder, log_lines, log_rows, project_files
 from tests.comparing import assert_rows, rows_of
 
 A, B = "model.shop.stg_a", "model.shop.stg_b"
@@ -144,7 +147,8 @@ def test_records_and_their_csv_say_the_same(spark, tmp_path):
     )
     assert records.model_records(expected).count() == 3
     assert_rows(rows_of(record_files.export_records(lines, f"{tmp_path}/out")), rows_of(expected, *RECORD_COLUMNS))
-    assert_rows(rows_of(record_files.read_records(spark, f"{tmp_path}/out")), rows_of(expected, *RECORD_COLUMNS))
+    read_back = record_files.read_records(spark, f"{tmp_path}/out")
+    assert_rows(rows_of(read_back), [(14, *record) for record in rows_of(expected, *RECORD_COLUMNS)])
 
 
 # A made-up record file.
@@ -163,10 +167,12 @@ LEGACY_FILE = "\r\n".join(
         "i,,,,2025-03-01T10:00:00,2025-03-01T10:02:00,120.0,EXECUTION_DURATION,,MainThread",
     ]
 )
+QUOTED_LEGACY_FILE = LEGACY_FILE.replace(LEGACY_HEADER, '"' + LEGACY_HEADER.replace(",", '","') + '"')
 
 
-def test_old_record_files_are_classified_by_line_order(spark, caplog):
-    contents = [LEGACY_FILE, None, ",".join(RECORD_COLUMNS) + "\ni,,e,m,,,,OK,STATUS,,T1,model,,"]
+@pytest.mark.parametrize("old_file", [LEGACY_FILE, QUOTED_LEGACY_FILE], ids=["plain header", "quoted header"])
+def test_old_record_files_are_classified_by_line_order(spark, caplog, old_file):
+    contents = [old_file, None, ",".join(RECORD_COLUMNS) + "\ni,,e,m,,,,OK,STATUS,,T1,model,,"]
     old = record_files.legacy_records(project_files(spark, *((1, "legacy_runs.csv", text) for text in contents)))
     assert "1 record files aren't in the ten-column layout" in caplog.text
     assert_rows(
@@ -189,14 +195,23 @@ def test_old_record_files_are_classified_by_line_order(spark, caplog):
     assert rows_of(summary, "total_duration_s", "status_message") == [(120.0, "N/A")]
 
 
-def test_the_layout_of_a_record_file_is_told_by_its_header(spark, tmp_path):
-    (tmp_path / "old.csv").write_text(LEGACY_FILE, newline="")
-    old = record_files.read_records(spark, f"{tmp_path}/old.csv")
-    assert old.dtypes == list(records.RECORD_LAYOUT.items())
-    assert rows_of(old, "record_type")[:5] == [("STATUS",), ("MODEL_END",), ("STATUS",), ("STATUS",), (None,)]
-    (tmp_path / "other.csv").write_text("a,b\n1,2\n")
-    with pytest.raises(ValueError, match="doesn't hold run records"):
-        record_files.read_records(spark, f"{tmp_path}/other.csv")
+def test_the_layout_of_each_record_file_is_told_by_its_header(spark, tmp_path, caplog):
+    new_file = ",".join(RECORD_COLUMNS) + '\ni,,e, m ,,,1.5,OK,STATUS,,T1,model,view,"ends in\r"\n'
+    files = {"old": QUOTED_LEGACY_FILE + "\r\n\r\n", "again": LEGACY_FILE, "new": new_file, "other": "a,b\n1,2\n"}
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text, newline="")
+    imported = queries.run_record_files_import(spark, str(tmp_path))
+    assert "1 files don't hold run records" in caplog.text and "other.csv" in caplog.text
+    assert imported.dtypes == [("layout", "int"), *records.RECORD_LAYOUT.items()]
+    assert rows_of(imported.where("layout = 14")) == [
+        (14, "i", None, "e", " m ", None, None, 1.5, "OK", "STATUS", "", "T1", "model", "view", "ends in\r")
+    ]
+    old = imported.where("layout = 10")
+    assert old.count() == 20
+    assert_rows(
+        rows_of(old.where("status IN ('error', 'ERROR')"), "record_type", "duration", "message", "thread_info"),
+        [("STATUS", 9.0, 'two\r\nlines, "quoted"', "T1"), ("", None, "", "T1")] * 2,
+    )
 
 
 def test_error_lines_come_in_time_order_with_their_best_text(spark):
@@ -229,6 +244,77 @@ def test_the_earliest_lines_count_a_copy_once(spark):
     assert_rows(rows_of(earliest, "position", "message"), [(1, "Q011 first"), (2, "cut off Z038")])
 
 
+def test_the_search_for_the_earliest_lines_goes_on_past_hours_of_chatter(spark):
+    messages = ["Q011 first", *["chatter"] * 60, "Q012 second", *["Z038 later"] * 200]
+    rows = log_rows([{"message": text, "logged_at": ago(hours=300 - hour)} for hour, text in enumerate(messages)])
+    earliest = events.earliest_event_lines(frame(spark, "run_log_lines", rows), limit=2)
+    assert_rows(rows_of(earliest, "position", "message"), [(1, "Q011 first"), (2, "Q012 second")])
+
+
+def test_row_counts_are_followed_per_relation(spark, any_group_size):
+    reports = ["a | rows: 10", "b  | rows: 007", "a | rows: 4", "a | rows: 4"]
+    near_misses = ["a | rows: -1", "a | rows: 5\n", "a|b | rows: 5", " | rows: 5", f"a | rows: {10**18}"]
+    rows = log_rows([event("I062", invocation=None, msg=f"ROW_COUNT | {text}") for text in reports + near_misses])
+    history = row_count_history(frame(spark, "run_log_lines", rows[::-1] + rows)).drop("event_id", "logged_at")
+    assert_rows(
+        rows_of(history),
+        [
+            ("a", 1, "", 10, None, None, False),
+            ("a", 2, "", 4, 10, -6, False),
+            ("a", 3, "", 4, 4, 0, True),
+            ("b ", 1, "", 7, None, None, True),
+        ],
+    )
+
+
+def test_completed_runs_are_ranked_per_entity_and_a_selection_only_removes_rows(spark, tmp_path):
+    def run(name, invocation, start, end, **finish):
+        node = f"model.p.x.shop.{name}"
+        return [
+            event("Q011", node, invocation=invocation, ts=ago(seconds=start)),
+            event("Q012", node, invocation=invocation, ts=ago(seconds=end), **finish),
+        ]
+
+    lines = [
+        *run("a", "i", 100, 90, status="error", msg="broke"),
+        *run("b", "i", 95, 55, status="error", msg="mended"),
+        *run("b", "i", 50, 45),
+        *run("a", "j", 30, 20),
+        event("Q011", "model.p.x.shop.stale", invocation="k", ts=ago(hours=1)),
+        event("Q011", "model.p.x.shop.running", invocation="j", ts=ago(seconds=200)),
+        {"message": event("Q012", "model.p.x.shop.old", invocation="i"), "logged_at": ago(days=8)},
+    ]
+    source = input_folder(tmp_path / "in", run_log_lines=log_rows(lines))
+    shown = ("position", "invocation_id", "model_name", "duration_s", "wall_clock_s", "error_message")
+    assert_rows(
+        rows_of(queries.completed_runs_report(spark, source), *shown),
+        [
+            (1, "i", "b", 40.0, 55.0, ""),
+            (2, "i", "a", 10.0, 55.0, "broke"),
+            (3, "j", "a", 10.0, 10.0, ""),
+            (4, "k", "stale", None, None, ""),
+        ],
+    )
+    selected = queries.completed_runs_report(spark, source, invocations=["j"], details=f"{tmp_path}/out")
+    assert rows_of(selected, *shown) == [(1, "j", "a", 10.0, 10.0, "")]
+    written = {view.name: read_csv(spark, str(view)).count() for view in (tmp_path / "out").iterdir()}
+    assert written == {"statuses": 1, "wall_clocks": 1, "failures": 0, "timeline": 3}
+
+
+def test_a_selection_keeps_what_tells_that_an_invocation_has_ended(spark, tmp_path):
+    lines = [event("Q011", A), event("Q011", B), event("Z038"), event("Q011", A, invocation="run-10")]
+    source = input_folder(tmp_path, run_log_lines=log_rows(lines))
+    selected = queries.model_run_status(spark, source, invocations=["run-1"], entities=["a"])
+    assert rows_of(selected, "invocation_id", "model_name", "final_status") == [("run-1", "stg_a", "unknown")]
+
+
+def test_jobs_follow_the_real_clock_unless_it_is_stopped(spark, tmp_path, monkeypatch):
+    source = input_folder(tmp_path, run_log_lines=log_rows([event("Q011", A)]))
+    assert rows_of(queries.model_run_status(spark, source), "final_status") == [("running",)]
+    monkeypatch.delenv(CLOCK_VARIABLE)
+    assert rows_of(queries.model_run_status(spark, source), "final_status") == [("unknown",)]
+
+
 def test_the_monitor_sees_only_its_window(spark, tmp_path):
     lines = log_lines(
         spark,
@@ -241,7 +327,7 @@ def test_the_monitor_sees_only_its_window(spark, tmp_path):
         ],
     )
     monitor = monitor_runs(lines, TimeWindow(ago(hours=1), NOW), NOW).export(str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == {"models", "tests", "invocations", "totals"}
+    assert {path.name for path in tmp_path.iterdir()} == {"models", "tests", "invocations"}
     assert rows_of(monitor.models(), "model_name", "duration_s") == [("stg_a", 0.0)]
     assert rows_of(monitor.tests(), "final_status") == [("warn",)]
     assert rows_of(monitor.invocations(), "total_duration_s", "status_message") == [(120.0, "done")]
@@ -289,6 +375,15 @@ def test_a_refresh_takes_only_new_lines_and_corrects_the_buffer(spark, tmp_path)
     assert_rows(rows_of(cut_back, "record_type", "model_name"), [("MODEL_START", "stg_b"), ("EXECUTION_STATUS", "")])
 
 
+def test_a_line_stamped_in_the_future_does_not_hide_later_arrivals(spark, tmp_path):
+    stamps = {A: ago(days=-1), B: ago(minutes=-5)}
+    lines = log_rows([{"message": event("Q011", node, ts=NOW), "ingested_at": at} for node, at in stamps.items()])
+    for arrived, now in ((1, NOW), (2, ago(minutes=-10))):
+        source = input_folder(tmp_path / "in", run_log_lines=lines[:arrived])
+        buffered = queries.run_records_refresh(spark, source, f"{tmp_path}/buffer", now)
+        assert_rows(rows_of(buffered, "model_name"), [("stg_a",), ("stg_b",)][:arrived])
+
+
 def test_a_dump_leaves_earlier_ones_in_place(spark, data_root, tmp_path, caplog):
     caplog.set_level(logging.INFO, "martwatch")
     for _ in range(2):
