@@ -1,56 +1,55 @@
 """Noticing, on the live log, that a build has gone quiet without finishing.
 
-Silence is the absence of lines, so this job runs on event time: Spark keeps one session per active
-invocation in its state store, and hands it over once the watermark has passed its end.
+The job keeps one row per invocation: when it was first and last heard, and whether it has completed.
+A line counts however late it comes, so the rows don't depend on how the log is cut into batches.
+Silence is the absence of lines, so it is judged against the clock whenever the alerts are read.
 """
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwatch.functions.times import period_start
-from martwatch.plans.runs.events import CONTAINER_START, RUN_TOTALS, delivered_events
+from martwatch.functions.times import instant
+from martwatch.plans.defaults import report_time
+from martwatch.plans.runs.events import RUN_TOTALS, parse_lines
 from martwatch.plans.runs.status import STALE_AFTER
-from martwatch.sources.table import Table
+from martwatch.sources.table import KeyedTable
 from martwatch.streaming.job import StreamJob
 
-# An alert can't wait for every late line; this is how long it waits by default.
-DEFAULT_LATENESS = timedelta(minutes=15)
-
-
-def _interval(span: timedelta) -> str:
-    return f"{int(span.total_seconds())} seconds"
 
+def _merge_activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("invocation_id").agg(
+        F.min("active_from").alias("active_from"),
+        F.max("last_heard").alias("last_heard"),
+        F.bool_or("completed").alias("completed"),
+    )
 
-def silences(lines: DataFrame, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """The stretches of an invocation's activity that end in half an hour of silence without run totals.
 
-    Events are dated to the minute, so even the busiest invocation shuffles one row per minute and task.
-    """
-    events = delivered_events(lines).where(F.col("code") != CONTAINER_START)
-    stretches = (
-        events.withColumn("minute", period_start("logged_at", timedelta(minutes=1)))
-        .withWatermark("minute", _interval(lateness))
-        .groupBy("invocation_id", F.session_window("minute", _interval(STALE_AFTER)))
-        .agg(
-            F.min("logged_at").alias("active_from"),
-            F.max("logged_at").alias("last_heard"),
-            F.bool_or(F.col("code") == RUN_TOTALS).alias("completed"),
+def activity(lines: DataFrame) -> DataFrame:
+    """When each invocation logged its first and its last line of any kind, and whether one held its run totals."""
+    parsed = parse_lines(lines, "invocation_id", schema="info struct<code string, invocation_id string>")
+    return _merge_activity(
+        parsed.where("info.invocation_id != ''").selectExpr(
+            "info.invocation_id",
+            "logged_at AS active_from",
+            "logged_at AS last_heard",
+            f"info.code <=> '{RUN_TOTALS}' AS completed",
         )
     )
-    return stretches.where("NOT completed").select("invocation_id", "active_from", "last_heard")
 
 
 class SilenceAlerts(StreamJob):
-    """Appends the stream of `silences` to a table."""
+    """Lists the unfinished invocations that have been silent for over half an hour. Any new line ends an alert."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder, Table(spark, f"{folder}/alerts"))
+    def __init__(self, spark: SparkSession, folder: str, clock: Callable[[], datetime] = report_time) -> None:
+        super().__init__(folder, KeyedTable(spark, f"{folder}/activity", _merge_activity))
+        self._clock = clock
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id=batch_id)
+        self.table.upsert(activity(batch), batch_id=batch_id)
 
-    def skip(self, batch: DataFrame) -> None:
-        # The sessions in the state store advance only if the batch is computed.
-        batch.count()
+    def read(self) -> DataFrame:
+        silent = F.col("last_heard") < instant(self._clock() - STALE_AFTER)
+        return self.table.read().where(silent & ~F.col("completed")).drop("completed")

@@ -23,9 +23,6 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with a batch, committing `batch_id` as its progress."""
 
-    def skip(self, batch: DataFrame) -> None:
-        """Pass over a batch that the table already holds."""
-
     def read(self) -> DataFrame:
         """The result as of the last batch applied."""
         return self.table.read()
@@ -34,8 +31,6 @@ class StreamJob(ABC):
         """Apply a batch unless that has been done."""
         if batch_id > self.table.progress("batch_id", -1):
             self.apply(batch, batch_id)
-        else:
-            self.skip(batch)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as "30 seconds", or without one until it has caught up."""

@@ -1,7 +1,7 @@
 """Jobs on the live stream of log lines."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwatch.operators.execution import materialize
 from martwatch.operators.rows import latest_rows
+from martwatch.plans.defaults import report_time
 from martwatch.plans.runs import status
 from martwatch.plans.runs.events import EVENT_PAYLOAD, LOG_ORDER, RUN_TOTALS, delivered_events, mentions, run_events
 from martwatch.plans.runs.incremental import RECORD_KEY, EventArchive, EventTable, RecordBuffer
@@ -20,11 +21,6 @@ from martwatch.streaming.job import StreamJob
 Clock = Callable[[], datetime]
 
 
-def wall_clock() -> datetime:
-    """The present moment."""
-    return datetime.now(UTC)
-
-
 class EventIngest(StreamJob):
     """Appends each run event to a table once, however often and however late it is delivered."""
 
@@ -61,14 +57,15 @@ class LiveModelStatus(StreamJob):
     Lines change a status as they arrive. Going stale takes no line, so it is judged again on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, clock: Clock = wall_clock) -> None:
+    def __init__(self, spark: SparkSession, folder: str, clock: Clock = report_time) -> None:
         newest = partial(latest_rows, by=status.MODEL_RUN, order=["batch_id"])
         super().__init__(folder, KeyedTable(spark, f"{folder}/statuses", newest))
         self._archive = EventArchive(spark, folder)
         self._clock = clock
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._archive.absorb(batch).changed_statuses(self._clock()).where("NOT is_test")
+        arrival = self._archive.absorb(batch, with_closed_nodes=True)
+        changed = arrival.changed_statuses(self._clock()).where("NOT is_test")
         self.table.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
 
     def read(self) -> DataFrame:
@@ -93,7 +90,7 @@ class CompletionWatch(StreamJob):
 class LiveBuffer(StreamJob):
     """Keeps the monitor's rolling buffer of recent records, cutting it back after each batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, clock: Clock = wall_clock) -> None:
+    def __init__(self, spark: SparkSession, folder: str, clock: Clock = report_time) -> None:
         self._buffer = RecordBuffer(spark, folder)
         self._clock = clock
         super().__init__(folder, self._buffer.table)

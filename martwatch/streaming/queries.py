@@ -8,11 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwatch.plans.defaults import REPORT_TIME
+from martwatch.plans.defaults import report_time
 from martwatch.plans.warehouse.dimensions import CUSTOMER_CONTACTS, CUSTOMERS, full_history
 from martwatch.sources.inputs import read_input, stream_input
 from martwatch.sources.workspace import new_folder
-from martwatch.streaming.alerts import SilenceAlerts, silences
+from martwatch.streaming.alerts import SilenceAlerts
 from martwatch.streaming.logs import CompletionWatch, EventIngest, LiveBuffer, LiveModelStatus, LiveRecords
 from martwatch.streaming.monitoring import CurrentExecutions, MetricBuckets
 from martwatch.streaming.warehouse import DimensionChanges, LiveOrderFacts, order_changes
@@ -31,10 +31,10 @@ def run_records_stream(spark: SparkSession, source: str, target: str | None = No
 
 
 def live_model_status_stream(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Keep every model's status up to date from the log, and give it as of `now`."""
-    job = LiveModelStatus(spark, target or new_folder(spark, "live_status"), clock=lambda: now)
+    job = LiveModelStatus(spark, target or new_folder(spark, "live_status"), clock=lambda: report_time(now))
     return job.catch_up(stream_input(spark, source, "run_log_lines"))
 
 
@@ -45,17 +45,19 @@ def completed_invocations_stream(spark: SparkSession, source: str, target: str |
 
 
 def live_monitor_buffer_stream(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Keep a buffer of the log's recent records, cut back to 15 minutes whenever it spans more than 30."""
-    job = LiveBuffer(spark, target or new_folder(spark, "live_buffer"), clock=lambda: now)
+    job = LiveBuffer(spark, target or new_folder(spark, "live_buffer"), clock=lambda: report_time(now))
     return job.catch_up(stream_input(spark, source, "run_log_lines"))
 
 
-def silent_invocations_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Raise an alert for each invocation that stops logging for half an hour without having finished."""
-    job = SilenceAlerts(spark, target or new_folder(spark, "silence_alerts"))
-    return job.catch_up(silences(stream_input(spark, source, "run_log_lines")))
+def silent_invocations_stream(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Raise an alert for each unfinished invocation that at `now` has logged nothing for over half an hour."""
+    job = SilenceAlerts(spark, target or new_folder(spark, "silence_alerts"), clock=lambda: report_time(now))
+    return job.catch_up(stream_input(spark, source, "run_log_lines"))
 
 
 def metric_buckets_stream(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,15 +1,6 @@
--- The stretches of activity without run totals that had been silent for half an hour a quarter of an
--- hour before the log's newest minute.
-WITH dated AS (
-    SELECT invocation_id, code, logged_at, date_trunc('minute', logged_at) AS moment
-    FROM run_log_events WHERE code <> 'container_start'
-), gaps AS (
-    SELECT *, moment > lag(moment) OVER (PARTITION BY invocation_id ORDER BY moment) + INTERVAL 30 MINUTE AS resumes
-    FROM dated
-), stretches AS (
-    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY invocation_id ORDER BY moment) AS stretch FROM gaps
-)
-SELECT invocation_id, min(logged_at) AS active_from, max(logged_at) AS last_heard
-FROM stretches
-GROUP BY invocation_id, stretch
-HAVING NOT bool_or(code = 'Z038') AND max(moment) + INTERVAL 45 MINUTE <= (SELECT max(moment) FROM dated)
+-- The invocations without run totals whose last line of any kind is over half an hour old.
+SELECT line ->> '$.info.invocation_id' AS invocation_id, min(logged_at) AS active_from, max(logged_at) AS last_heard
+FROM json_log_lines
+WHERE invocation_id <> ''
+GROUP BY invocation_id
+HAVING count(*) FILTER ((line ->> '$.info.code') = 'Z038') = 0 AND last_heard < TIMESTAMP '2025-03-14 23:30:00'

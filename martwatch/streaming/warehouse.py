@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwatch.operators.execution import materialize
 from martwatch.operators.history import Dimension
-from martwatch.operators.joins import lookup_join
+from martwatch.operators.joins import adaptive_join, rows_with_keys
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, StoredDimension
 from martwatch.plans.warehouse.facts import current_keys
-from martwatch.sources.table import KeyedTable
+from martwatch.sources.table import KeyedTable, Table
 from martwatch.streaming.job import StreamJob
 
 # Of an order's rows, the one that is greatest in these columns stands, nulls being lowest.
@@ -42,14 +41,13 @@ class LiveOrderFacts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
         super().__init__(folder, KeyedTable(spark, f"{folder}/fact_orders", _merge_orders))
-        self._customers = materialize(current_keys(customers, CUSTOMERS))
+        keys = Table(spark, f"{folder}/customer_keys", sort_by=["customer_id"])
+        self._customers = keys.replace(current_keys(customers, CUSTOMERS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merged = _merge_orders(batch).withColumn("customer_id", F.col("order.customer_id"))
         buyers = batch.where(F.isnotnull("order")).select("order.customer_id")
-        # Only the batch's customers take part in the join, not the whole dimension.
-        customers = self._customers.join(buyers.distinct(), "customer_id", "left_semi")
-        keyed = lookup_join(merged, customers, ["customer_id"], keys_from=buyers)
+        keyed = adaptive_join(merged, rows_with_keys(self._customers, buyers), ["customer_id"])
         order = F.col("order")
         for column in ("customer_sk", "customer_effective_date"):
             order = order.withField(column, F.col(column))

@@ -7,14 +7,17 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martwatch.jobs import JOBS
+from martwatch.plans.warehouse.dimensions import CUSTOMER_CONTACTS
 from martwatch.sources.commits import CommitFolder
 from martwatch.sources.inputs import stream_input
-from martwatch.streaming.alerts import SilenceAlerts, silences
-from martwatch.streaming.logs import LiveModelStatus
+from martwatch.streaming.alerts import SilenceAlerts
+from martwatch.streaming.logs import EventIngest, LiveBuffer, LiveModelStatus, LiveRecords
 from martwatch.streaming.monitoring import MetricBuckets
-from tests.building import NOW, ago, arrow_table, event, frame, log_rows
+from martwatch.streaming.warehouse import DimensionChanges
+from tests.building import NOW, ago, event, frame, log_rows
 from tests.comparing import assert_as_defined, assert_rows, rows_of
 
 STREAMED_INPUTS = {
@@ -23,6 +26,7 @@ STREAMED_INPUTS = {
     "live_model_status_stream": ["run_log_lines"],
     "completed_invocations_stream": ["run_log_lines"],
     "live_monitor_buffer_stream": ["run_log_lines"],
+    "silent_invocations_stream": ["run_log_lines"],
     "metric_buckets_stream": ["metric_samples"],
     "execution_upsert_stream": ["execution_polls"],
     "customer_change_stream": ["src_customers"],
@@ -112,19 +116,65 @@ def test_a_live_status_follows_the_lines_and_the_clock(spark, tmp_path):
     assert status_after(2, finish) == [("OK", 60.0)]
 
 
-def test_silence_raises_one_alert_once_the_log_has_moved_on(spark, tmp_path, monkeypatch):
-    def alerts_after(*lines):
-        rows = log_rows(
-            [{"message": event(code, invocation=name), "logged_at": ago(minutes=m)} for name, code, m in lines]
-        )
-        deliver(tmp_path, "run_log_lines", arrow_table("run_log_lines", rows))
-        stream = silences(stream_input(spark, str(tmp_path), "run_log_lines"))
-        return rows_of(SilenceAlerts(spark, f"{tmp_path}/job").catch_up(stream))
-
-    assert alerts_after(("crashed", "Q011", 300), ("done", "Q011", 300), ("slow", "Q011", 270)) == []
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_at_commit(patch, committed=True)
-        alerts_after(("crashed", "Q012", 280), ("done", "Z038", 275), ("slow", "Q012", 245), ("slow", "Q012", 220))
-    assert_rows(
-        alerts_after(("slow", "Z038", 200), ("new", "Q011", 0)), [("crashed", ago(minutes=300), ago(minutes=280))]
-    )
+@pytest.mark.parametrize("batches", [1, 4])
+def test_only_an_unfinished_and_silent_invocation_is_alerted(spark, tmp_path, batches):
+    heard = [
+        *(("chatty", "I062", minutes) for minutes in range(5, 300, 5)),
+        ("chatty", "Q011", 300),
+        ("crashed", "I062", 280),
+        ("crashed", "Q011", 300),
+        ("at the limit", "Q011", 30),
+        ("finished", "Q012", 100),
+        ("finished", "Z038", 200),
+        ("", "Q011", 300),
+    ]
+    lines = log_rows([{"message": event(code, invocation=name), "logged_at": ago(minutes=m)} for name, code, m in heard])
+    job = SilenceAlerts(spark, str(tmp_path))
+    for batch_id in range(batches):
+        job.apply_once(frame(spark, "run_log_lines", lines[batch_id::batches]), batch_id)
+    assert rows_of(job.read()) == [("crashed", ago(minutes=300), ago(minutes=280))]
+    late = log_rows([{"message": event("Z038", invocation="crashed"), "logged_at": ago(minutes=279)}])
+    job.apply_once(frame(spark, "run_log_lines", late), batches)
+    assert job.read().isEmpty()
+
+
+@pytest.mark.parametrize(("batches", "left"), [([[60, 20]], []), ([[60], [20]], [20])])
+def test_the_buffer_is_cut_back_only_after_a_batch_that_makes_it_too_long(spark, tmp_path, batches, left):
+    job = LiveBuffer(spark, str(tmp_path))
+    for batch_id, ages in enumerate(batches):
+        starts = [{"event_id": age, "message": event("Q011", f"model.p.m{age}", ts=ago(minutes=age))} for age in ages]
+        job.apply_once(frame(spark, "run_log_lines", log_rows(starts)), batch_id)
+    assert_rows(rows_of(job.read(), "start_time"), [(ago(minutes=age),) for age in left])
+
+
+def backfill(spark, first, last):
+    """The starts of one invocation's models, spread over two weeks."""
+    moment = F.timestamp_seconds(F.col("id") * 7919 % (14 * 86_400))
+    message = F.format_string(event("Q011", "model.p.m%d", invocation="backfill"), "id")
+    lines = spark.range(first, last, 1, 2).select("id", moment, moment, F.lit("backfill"), message)
+    return lines.toDF(*frame(spark, "run_log_lines", []).columns)
+
+
+def customer_changes(spark, first, last):
+    changes = spark.range(first, last, 1, 2).selectExpr("id AS row_id", "current_date() AS extract_date")
+    named = changes.withColumn("customer_id", F.format_string("customer-%d", "row_id"))
+    return frame(spark, "src_customers", []).unionByName(named, allowMissingColumns=True)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "rows"),
+    [
+        (LiveRecords, backfill),
+        (EventIngest, backfill),
+        (lambda spark, folder: DimensionChanges(spark, folder, CUSTOMER_CONTACTS), customer_changes),
+    ],
+)
+def test_a_batch_reads_no_more_when_the_history_grows_tenfold(spark, tmp_path, rows_read, make_job, rows):
+    def read_after(history):
+        job = make_job(spark, f"{tmp_path}/{history}")
+        job.apply_once(rows(spark, 0, history), 0)
+        with rows_read() as counts:
+            job.apply_once(rows(spark, 7, 8), 1)
+        return sum(counts)
+
+    assert read_after(80_000) < 2 * max(read_after(8_000), 500)
