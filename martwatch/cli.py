@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from martwatch.functions.times import TimeWindow
 from martwatch.jobs import JOBS
+from martwatch.plans.metrics.series import SessionNaming
 from martwatch.session import build_session, local_session
 from martwatch.sources.text_files import write_csv, write_json_lines
 
@@ -37,6 +38,8 @@ def _option(kind: type) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if kind is TimeWindow:
         return {"type": time_window, "metavar": "START/END"}
+    if kind is SessionNaming:
+        return {"type": lambda text: SessionNaming(*text.split(",")), "metavar": "PREFIX[,LEGACY_PREFIX]"}
     return {"type": datetime.fromisoformat if kind is datetime else kind}
 
 

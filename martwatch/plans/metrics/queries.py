@@ -1,67 +1,138 @@
-"""The resource metric jobs on a folder of inputs."""
+"""The resource metric jobs on a folder of inputs.
+
+They take the samples of a `window`, the sessions that `naming` describes, and the selected `entities` or all.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwatch.functions.times import ALL_TIME, TimeWindow
+from martwatch.plans.defaults import report_period
 from martwatch.plans.metrics import cost, sizing, summaries
 from martwatch.plans.metrics.dictionary import enrich
-from martwatch.plans.metrics.series import SessionNaming, session_series
+from martwatch.plans.metrics.monitor import monitor_metrics
+from martwatch.plans.metrics.series import DEFAULT_NAMING, SessionNaming, session_series
 from martwatch.sources.inputs import read_input
+from martwatch.sources.workspace import new_folder
+
+
+def _lines(spark: SparkSession, source: str, window: TimeWindow) -> DataFrame:
+    return read_input(spark, source, "run_log_lines").where(window.contains("logged_at"))
 
 
 def session_metric_series(
     spark: SparkSession,
     source: str,
-    entity: str | None = None,
     window: TimeWindow = ALL_TIME,
-    prefix: str = SessionNaming.prefix,
-    legacy_prefix: str = SessionNaming.legacy_prefix,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
 ) -> DataFrame:
     """The five-minute means of every metric of the build sessions, with the entity that each builds."""
-    samples = read_input(spark, source, "metric_samples")
-    return session_series(samples, SessionNaming(prefix, legacy_prefix), entity, window)
+    return session_series(read_input(spark, source, "metric_samples"), naming, entities, window)
 
 
-def metric_series_enriched(spark: SparkSession, source: str) -> DataFrame:
+def metric_series_enriched(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
     """The session series with each metric's label, unit, category and description."""
-    return enrich(session_metric_series(spark, source))
+    return enrich(session_metric_series(spark, source, window, entities, naming))
 
 
-def metric_summary(spark: SparkSession, source: str) -> DataFrame:
+def metric_summary(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
     """The mean, peak and total of each metric of each entity."""
-    return summaries.summary_by_entity(session_metric_series(spark, source))
+    return summaries.summary_by_entity(session_metric_series(spark, source, window, entities, naming))
 
 
-def entity_health_kpis(spark: SparkSession, source: str) -> DataFrame:
+def entity_health_kpis(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
     """Six peak health indicators and the number of sessions of each entity."""
-    return summaries.health_indicators(session_metric_series(spark, source))
+    return summaries.health_indicators(session_metric_series(spark, source, window, entities, naming))
 
 
-def cross_entity_metrics(spark: SparkSession, source: str) -> DataFrame:
+def cross_entity_metrics(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
     """The entities side by side on eight metrics."""
-    return summaries.entity_comparison(session_metric_series(spark, source))
+    return summaries.entity_comparison(session_metric_series(spark, source, window, entities, naming))
 
 
-def rightsizing_findings(spark: SparkSession, source: str) -> DataFrame:
+def rightsizing_findings(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
     """Verdicts on each entity's memory, CPU, spill, failed tasks and scaling."""
-    return sizing.findings(session_metric_series(spark, source))
+    return sizing.findings(session_metric_series(spark, source, window, entities, naming))
 
 
-def executor_demand_series(spark: SparkSession, source: str) -> DataFrame:
+def executor_demand_series(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
     """The executors that each entity had against those that it needed, over time."""
-    return sizing.supply_and_demand(session_metric_series(spark, source))
+    return sizing.supply_and_demand(session_metric_series(spark, source, window, entities, naming))
 
 
-def latest_run_config(spark: SparkSession, source: str) -> DataFrame:
-    """The current worker settings according to the containers' start lines, in one row."""
-    return cost.current_settings(read_input(spark, source, "run_log_lines"))
+def entity_dpu_cost(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow = ALL_TIME,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+) -> DataFrame:
+    """The estimated DPU-hours and cost of each entity at the current worker type."""
+    series = session_metric_series(spark, source, window, entities, naming)
+    return cost.cost_by_entity(series, latest_run_config(spark, source, window))
 
 
-def entity_dpu_cost(spark: SparkSession, source: str) -> DataFrame:
-    """The estimated DPU-hours and cost of each entity at the current worker type."""
-    return cost.cost_by_entity(session_metric_series(spark, source), latest_run_config(spark, source))
+def latest_run_config(spark: SparkSession, source: str, window: TimeWindow = ALL_TIME) -> DataFrame:
+    """The current worker settings according to the containers' start lines, in one row."""
+    return cost.current_settings(_lines(spark, source, window))
 
 
-def session_cost_outcomes(spark: SparkSession, source: str) -> DataFrame:
+def session_cost_outcomes(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, naming: SessionNaming = DEFAULT_NAMING
+) -> DataFrame:
     """What each build session cost and how its nodes ended."""
-    return cost.cost_and_outcomes(read_input(spark, source, "run_log_lines"), session_metric_series(spark, source))
+    series = session_metric_series(spark, source, window, naming=naming)
+    return cost.cost_and_outcomes(_lines(spark, source, window), series)
+
+
+def metric_monitor_report(
+    spark: SparkSession,
+    source: str,
+    window: TimeWindow | None = None,
+    entities: Collection[str] = (),
+    naming: SessionNaming = DEFAULT_NAMING,
+    details: str | None = None,
+) -> DataFrame:
+    """Each entity's health, cost and provisioning in the last week; the other views go to the `details` folder."""
+    window, _ = report_period(window)
+    samples, lines = read_input(spark, source, "metric_samples"), read_input(spark, source, "run_log_lines")
+    views = monitor_metrics(samples, lines, window, naming, entities)
+    return views.export(details or new_folder(spark, "metric_monitor")).report()

@@ -1,14 +1,16 @@
 """From raw metric samples to five-minute series."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwatch.functions.text import first_filled
+from martwatch.functions.text import first_filled, is_selected
 from martwatch.functions.times import ALL_TIME, TimeWindow, period_start
+from martwatch.operators.execution import share
 
 BUCKET = timedelta(minutes=5)
 BUCKET_KEY = ("job_name", "job_run_id", "metric_name", "bucket_start")
@@ -50,27 +52,28 @@ def gauge_readings(samples: DataFrame) -> DataFrame:
 def session_series(
     samples: DataFrame,
     naming: SessionNaming = DEFAULT_NAMING,
-    entity: str | None = None,
+    entities: Collection[str] = (),
     window: TimeWindow = ALL_TIME,
 ) -> DataFrame:
     """The five-minute mean of each metric of the build sessions and of their jobs' roll-ups.
 
     A roll-up takes the entity of its job's first session by id. `run_id_type` tells the two apart.
+    The samples are read once. An empty selection of `entities` means all.
     """
-
-    def means(readings: DataFrame, run_id_type: str) -> DataFrame:
-        buckets = readings.groupBy(*BUCKET_KEY).agg(F.avg("value").alias("value"))
-        return buckets.withColumn("run_id_type", F.lit(run_id_type))
-
-    readings, run_id = gauge_readings(samples.where(window.contains("sampled_at"))), F.col("job_run_id")
-    of_sessions = readings.where(naming.is_session(run_id) & (run_id != ROLL_UP))
-    first_sessions = of_sessions.groupBy("job_name").agg(F.min(run_id).alias("session_id"))
+    run_id, job = F.col("job_run_id"), F.col("job_name")
+    is_roll_up = run_id == ROLL_UP
+    readings = gauge_readings(samples.where(window.contains("sampled_at"))).where(naming.is_session(run_id) | is_roll_up)
+    # Of a session that isn't selected only the id matters, so all its samples shrink to one row.
+    wanted = is_roll_up | is_selected(naming.entity(run_id, job), entities)
+    readings = readings.withColumns({name: F.when(wanted, F.col(name)) for name in ("metric_name", "bucket_start")})
+    buckets = share(readings.groupBy(*BUCKET_KEY).agg(F.avg("value").alias("value")))
+    first_sessions = buckets.where(~is_roll_up).groupBy(job).agg(F.min(run_id).alias("session_id"))
     # Only the roll-ups are joined, and only as buckets, so a busy job is no hot key here.
-    roll_ups = means(readings.where(run_id == ROLL_UP), ROLL_UP).join(first_sessions, "job_name")
-    both = means(of_sessions, "session").withColumn("session_id", run_id).unionByName(roll_ups)
-    built = naming.entity(F.col("session_id"), F.col("job_name")).alias("entity")
-    series = both.select(*BUCKET_KEY, built, "run_id_type", "value")
-    return series if entity is None else series.where(F.col("entity") == entity)
+    roll_ups = buckets.where(is_roll_up).join(first_sessions, "job_name")
+    both = buckets.where(~is_roll_up).withColumn("session_id", run_id).unionByName(roll_ups)
+    built = naming.entity(F.col("session_id"), job).alias("entity")
+    run_id_type = F.when(is_roll_up, ROLL_UP).otherwise("session").alias("run_id_type")
+    return both.select(*BUCKET_KEY, built, run_id_type, "value").where(is_selected("entity", entities))
 
 
 def merge_buckets(buckets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwatch.operators.asof import nearest_join
 from martwatch.operators.execution import materialize
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import adaptive_join
 from martwatch.plans.metrics import dictionary as names
 from martwatch.plans.metrics.series import ROLL_UP
 
@@ -79,7 +79,7 @@ def supply_and_demand(series: DataFrame) -> DataFrame:
     active = readings.where(metric == names.ACTIVE_EXECUTORS).withColumn("of_session", F.col("run_id_type") != ROLL_UP)
     preferred = active.groupBy("entity").agg(F.bool_or("of_session").alias("of_session"))
     matched = nearest_join(
-        salted_join(active, preferred, ["entity", "of_session"], "left_semi"),
+        adaptive_join(active, preferred, ["entity", "of_session"], "left_semi"),
         readings.where(metric == names.NEEDED_EXECUTORS).withColumnRenamed("value", "needed"),
         by=["entity"],
         time="bucket_start",

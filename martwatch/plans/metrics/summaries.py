@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwatch.operators.execution import share
-from martwatch.operators.joins import salted_join
+from martwatch.operators.joins import adaptive_join
 from martwatch.plans.metrics import dictionary as names
 from martwatch.plans.metrics.series import ROLL_UP
 
@@ -43,7 +43,7 @@ def _statistics_preferring_roll_ups(series: DataFrame, within: str) -> DataFrame
         )
     )
     preferred = statistics.groupBy(within).agg(F.bool_or("roll_up").alias("roll_up"))
-    return salted_join(statistics, preferred, [within, "roll_up"], "left_semi")
+    return adaptive_join(statistics, preferred, [within, "roll_up"], "left_semi")
 
 
 def summary_by_entity(series: DataFrame) -> DataFrame:

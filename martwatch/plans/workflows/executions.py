@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwatch.functions.text import first_filled, is_selected, last_part, matches_glob, or_empty
 from martwatch.functions.times import ALL_TIME, TimeWindow, instant, parse_instant, seconds_between
 from martwatch.operators.execution import materialize, share
-from martwatch.operators.joins import with_group_size
+from martwatch.operators.joins import adaptive_join, with_group_size
 from martwatch.operators.ordering import slice_large_groups, with_position
 from martwatch.operators.rows import latest_rows
 from martwatch.operators.statistics import count_values, describe
@@ -117,6 +117,17 @@ def performance_by_bde(executions: DataFrame) -> DataFrame:
     return durations.join(rates, "bde_name").select("bde_name", *statistics).orderBy(F.desc("avg_duration"), "bde_name")
 
 
+def executions_by_bde(executions: DataFrame) -> DataFrame:
+    """The executions of each BDE that has a known duration, numbered from the newest."""
+    named = executions.select(bde_name(), "*")
+    timed = named.where(F.isnotnull("duration_seconds")).select("bde_name").distinct()
+    numbered = with_position(*slice_large_groups(named, ["bde_name"], [F.desc("start_time"), "execution_arn"]))
+    return adaptive_join(numbered, timed, ["bde_name"], "left_semi").select(
+        *("bde_name", "position", "execution_arn", "execution_name", "environment", "status"),
+        *("start_time", "stop_time", "duration_seconds"),
+    )
+
+
 def still_running(executions: DataFrame, now: datetime) -> DataFrame:
     """The running executions, with their elapsed seconds and how many are running for their BDE."""
     running = executions.where("status = 'RUNNING'").select(
@@ -168,6 +179,21 @@ class ExecutionMonitor:
         )
         return kept
 
+    def drill_down(self, folder: str, now: datetime, bdes: Collection[str] = ()) -> DataFrame:
+        """The `executions_by_bde` of the given BDEs, or of all.
+
+        Every BDE's performance, failures and running executions are written as CSV, from the same reading.
+        """
+        kept = materialize(self.selected)
+        failures = failed_executions(kept).select(bde_name(), "*")
+        write_csv_set(
+            folder,
+            performance=performance_by_bde(kept),
+            failures=failures.orderBy(F.desc("start_time"), "execution_arn"),
+            running=still_running(kept, now).orderBy("bde_name", "start_time", "execution_arn"),
+        )
+        return executions_by_bde(kept.where(is_selected(bde_name(), bdes)))
+
 
 def monitor_executions(
     polls: DataFrame, pattern: str, window: TimeWindow, environments: Collection[str] = ()

@@ -1,21 +1,31 @@
-"""The workflow and batch job monitors on a folder of inputs."""
+"""The workflow and batch job monitors on a folder of inputs.
+
+A `window` keeps what started in it; for a monitor it is by default the last week. An empty selection means all.
+Monitors write their other views to `details`, by default a new folder inside the shared one.
+"""
 
 from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwatch.functions.text import is_selected
 from martwatch.functions.times import ALL_TIME, TimeWindow
-from martwatch.plans.defaults import REPORT_TIME, REPORT_WEEK
+from martwatch.plans.defaults import report_period, report_time
 from martwatch.plans.workflows import DEFAULT_PATTERN, executions, job_runs
 from martwatch.plans.workflows.failures import failure_list
 from martwatch.sources.inputs import read_input
+from martwatch.sources.workspace import new_folder
 
 WATCHED_ENVIRONMENTS = ("prd2", "uat2", "sit1")
 
 
-def _job_runs(spark: SparkSession, source: str) -> DataFrame:
-    return job_runs.history(read_input(spark, source, "batch_job_runs"))
+def _job_runs(spark: SparkSession, source: str, window: TimeWindow) -> DataFrame:
+    return job_runs.history(read_input(spark, source, "batch_job_runs")).where(window.contains("start_time"))
+
+
+def _executions(spark: SparkSession, source: str, window: TimeWindow, environments: Collection[str]) -> DataFrame:
+    return execution_history(spark, source, window=window).where(is_selected("environment", environments))
 
 
 def execution_history(
@@ -29,49 +39,83 @@ def execution_monitor_report(
     spark: SparkSession,
     source: str,
     pattern: str = DEFAULT_PATTERN,
-    window: TimeWindow = REPORT_WEEK,
+    window: TimeWindow | None = None,
     environments: Collection[str] = WATCHED_ENVIRONMENTS,
     details: str | None = None,
 ) -> DataFrame:
     """The status counts of the watched machines in a window; their other views go to the `details` folder."""
     polls = read_input(spark, source, "execution_polls")
-    views = executions.monitor_executions(polls, pattern, window, environments)
-    return (views.export(details) if details else views).totals()
+    views = executions.monitor_executions(polls, pattern, report_period(window)[0], environments)
+    return views.export(details or new_folder(spark, "execution_monitor")).totals()
+
+
+def bde_execution_drilldown(
+    spark: SparkSession,
+    source: str,
+    pattern: str = DEFAULT_PATTERN,
+    window: TimeWindow | None = None,
+    now: datetime | None = None,
+    environments: Collection[str] = (),
+    bdes: Collection[str] = (),
+    details: str | None = None,
+) -> DataFrame:
+    """Each business data entity's executions in a window, newest first; other views go to the `details` folder."""
+    window, now = report_period(window, now)
+    views = executions.monitor_executions(read_input(spark, source, "execution_polls"), pattern, window, environments)
+    return views.drill_down(details or new_folder(spark, "bde_monitor"), now, bdes)
 
 
-def execution_status_matrix(spark: SparkSession, source: str) -> DataFrame:
+def execution_status_matrix(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, environments: Collection[str] = ()
+) -> DataFrame:
     """Executions counted by environment and status."""
-    return executions.status_matrix(execution_history(spark, source))
+    return executions.status_matrix(_executions(spark, source, window, environments))
 
 
-def execution_environment_totals(spark: SparkSession, source: str) -> DataFrame:
+def execution_environment_totals(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, environments: Collection[str] = ()
+) -> DataFrame:
     """The environments side by side: one row each, with a count for every usual status."""
-    return executions.status_totals(execution_history(spark, source), "environment")
+    return executions.status_totals(_executions(spark, source, window, environments), "environment")
 
 
-def execution_duration_stats(spark: SparkSession, source: str) -> DataFrame:
+def execution_duration_stats(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, environments: Collection[str] = ()
+) -> DataFrame:
     """Exact duration statistics of each environment's executions."""
-    return executions.duration_statistics(execution_history(spark, source))
+    return executions.duration_statistics(_executions(spark, source, window, environments))
 
 
-def execution_duration_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
+def execution_duration_quantiles_approx(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, environments: Collection[str] = ()
+) -> DataFrame:
     """The estimated median and tail of each environment's execution durations."""
-    return executions.duration_quantiles(execution_history(spark, source))
+    return executions.duration_quantiles(_executions(spark, source, window, environments))
 
 
-def execution_error_frequency(spark: SparkSession, source: str) -> DataFrame:
+def execution_error_frequency(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, environments: Collection[str] = ()
+) -> DataFrame:
     """The errors of failed executions, ranked by how often they occur."""
-    return executions.error_frequency(execution_history(spark, source))
+    return executions.error_frequency(_executions(spark, source, window, environments))
 
 
-def bde_performance(spark: SparkSession, source: str) -> DataFrame:
+def bde_performance(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, environments: Collection[str] = ()
+) -> DataFrame:
     """Durations and success rate of each business data entity, slowest first."""
-    return executions.performance_by_bde(execution_history(spark, source))
+    return executions.performance_by_bde(_executions(spark, source, window, environments))
 
 
-def running_executions(spark: SparkSession, source: str, now: datetime = REPORT_TIME) -> DataFrame:
+def running_executions(
+    spark: SparkSession,
+    source: str,
+    now: datetime | None = None,
+    window: TimeWindow = ALL_TIME,
+    environments: Collection[str] = (),
+) -> DataFrame:
     """The executions whose latest poll shows them running."""
-    return executions.still_running(execution_history(spark, source), now)
+    return executions.still_running(_executions(spark, source, window, environments), report_time(now))
 
 
 def job_run_history(spark: SparkSession, source: str) -> DataFrame:
@@ -85,19 +129,19 @@ def job_run_monitor_report(
     spark: SparkSession,
     source: str,
     pattern: str = DEFAULT_PATTERN,
-    window: TimeWindow = REPORT_WEEK,
+    window: TimeWindow | None = None,
     details: str | None = None,
 ) -> DataFrame:
     """Statuses, durations and cost of the watched jobs in a window; their runs go to the `details` folder."""
-    views = job_runs.monitor_job_runs(read_input(spark, source, "batch_job_runs"), pattern, window)
-    return (views.export(details) if details else views).totals()
+    views = job_runs.monitor_job_runs(read_input(spark, source, "batch_job_runs"), pattern, report_period(window)[0])
+    return views.export(details or new_folder(spark, "job_run_monitor")).totals()
 
 
-def job_run_daily_cost(spark: SparkSession, source: str) -> DataFrame:
+def job_run_daily_cost(spark: SparkSession, source: str, window: TimeWindow = ALL_TIME) -> DataFrame:
     """Each batch job's runs, failures and estimated cost by day."""
-    return job_runs.daily_cost(_job_runs(spark, source))
+    return job_runs.daily_cost(_job_runs(spark, source, window))
 
 
-def failed_runs(spark: SparkSession, source: str) -> DataFrame:
+def failed_runs(spark: SparkSession, source: str, window: TimeWindow = ALL_TIME) -> DataFrame:
     """Failed executions and failed job runs with their reasons, numbered from the newest."""
-    return failure_list(execution_history(spark, source), _job_runs(spark, source))
+    return failure_list(execution_history(spark, source, window=window), _job_runs(spark, source, window))

@@ -44,7 +44,7 @@ def test_buckets_average_the_finite_gauges(spark):
     values = [(1.0, 5), (1.0, 5), (4.0, 0.01), (9.0, 0), (None, 1), (float("nan"), 1), (float("-inf"), 1)]
     samples = [sample("etl.a_x", "m", value, minutes) for value, minutes in values]
     samples += [sample("etl.a_x", "m", 99.0, kind="count"), sample("etl.a_y", "m", 7.0)]
-    options = {"naming": SessionNaming("etl.a"), "entity": "x"}
+    options = {"naming": SessionNaming("etl.a"), "entities": ["x"]}
     assert_rows(
         rows_of(series(spark, *samples, **options), "bucket_start", "value"), [(ago(minutes=5), 2.0), (NOW, 9.0)]
     )
