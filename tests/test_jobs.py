@@ -1,5 +1,6 @@
 """Every job on the sample inputs against its SQL definition or another independent account, and on no input."""
 
+import re
 import struct
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
-from martwatch.definitions import statements
+from martwatch.definitions import definition, statements
 from martwatch.jobs import JOBS
 from martwatch.sources.schemas import INPUT_SCHEMAS
 from tests.building import arrow_table
@@ -19,6 +20,7 @@ DEFINED = [name for name in JOBS if STREAM_DEFINITIONS.get(name, name) in statem
 ROWS_WITHOUT_INPUT = {
     "source_tables_load": 5,
     "warehouse_build": 9,
+    "warehouse_selective_run": 4,
     "warehouse_test_report": 16,
     "not_null_violations": 53,
     "run_monitor_report": 1,
@@ -29,22 +31,39 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def folder_of(tables, sample, folder):
+    """Fill a folder with only these tables of the sample."""
+    for table in tables:
+        (folder / f"{table}.parquet").symlink_to(f"{sample}/{table}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def sample(data_root):
     return f"{data_root}/sf0.01"
 
 
-def run_selected_jobs(request, spark, folder):
+def run_selected_jobs(request, spark, folder_for):
     """The future result of each job whose test uses the fixture. Small jobs mostly wait, so they run together."""
+
+    def run(job, folder):
+        return job(spark, folder).toArrow()
+
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         names = [test.callspec.params["name"] for test in tests]
-        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+        return {name: pool.submit(run, JOBS[name], folder_for(name)) for name in names}
 
 
 @pytest.fixture(scope="module")
-def sample_results(request, spark, sample):
-    return run_selected_jobs(request, spark, sample)
+def sample_results(request, spark, sample, tmp_path_factory):
+    """Each job sees only the tables that its definition reads."""
+
+    def own_folder(name):
+        read = re.findall(r"\w+", definition(STREAM_DEFINITIONS.get(name, name)))
+        return folder_of(INPUT_SCHEMAS.keys() & read, sample, tmp_path_factory.mktemp(name))
+
+    return run_selected_jobs(request, spark, own_folder)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +71,7 @@ def results_without_input(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no_input")
     for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
-    return run_selected_jobs(request, spark, str(folder))
+    return run_selected_jobs(request, spark, lambda name: str(folder))
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -60,11 +79,16 @@ def test_job_gives_what_its_definition_states(sample_results, sample, name):
     assert_as_defined(sample_results[name].result(), name, sample)
 
 
-def test_only_hashes_and_estimates_lack_a_definition():
+def test_only_hashes_estimates_imports_and_combined_reports_lack_a_definition():
     assert set(JOBS) - set(DEFINED) == {
         "surrogate_key_audit",
         "daily_run_activity_approx",
         "execution_duration_quantiles_approx",
+        "project_folders_import",
+        "run_record_files_import",
+        "completed_runs_report",
+        "metric_monitor_report",
+        "warehouse_selective_run",
     }
 
 
@@ -89,7 +113,7 @@ def murmur3(text, seed):
     return state - (state >> 31 << 32)
 
 
-def test_key_audit_matches_a_plain_murmur3(spark, sample):
+def test_key_audit_matches_a_plain_murmur3(spark, sample, tmp_path):
     keys = {}
     for table in ("customers", "products", "orders", "order_items"):
         column = table.removesuffix("s")
@@ -100,7 +124,8 @@ def test_key_audit_matches_a_plain_murmur3(spark, sample):
             keys[f"src_{table}", row[f"{column}_id"], version] = abs(murmur3(version, hashed) if version else hashed)
     sharing = Counter((value[0], key) for value, key in keys.items())
     expected = [(*value, key, sharing[value[0], key]) for value, key in keys.items()]
-    assert_rows(rows_of(JOBS["surrogate_key_audit"](spark, sample)), expected)
+    folder = folder_of({table for table, _, _ in keys}, sample, tmp_path)
+    assert_rows(rows_of(JOBS["surrogate_key_audit"](spark, folder)), expected)
 
 
 def test_daily_activity_estimates_are_within_five_percent(spark, data_root):

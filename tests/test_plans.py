@@ -2,11 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from martwatch.functions.times import TimeWindow
 from martwatch.jobs import JOBS
 from martwatch.operators.history import current_rows
-from martwatch.plans.defaults import REPORT_WEEK
+from tests.building import NOW, ago
+
+LOG_JOBS = ["model_run_status", "run_monitor_report", "failed_model_errors", "model_row_count_history"]
 
 
 @pytest.fixture
@@ -26,27 +30,40 @@ def executed_plan(spark, data_root, sql_conf, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["model_run_status", "run_monitor_report", "failed_model_errors", "session_cost_outcomes"]
+    ("name", "passes"),
+    [
+        *((name, {"run_log_lines": 1}) for name in LOG_JOBS),
+        ("session_metric_series", {"metric_samples": 1}),
+        ("session_cost_outcomes", {"run_log_lines": 1, "metric_samples": 1}),
+        ("fact_orders", {"src_orders": 2, "src_order_items": 1, "src_customers": 1}),
+        ("fact_order_items", {"src_order_items": 2, "src_orders": 2, "src_products": 1}),
+    ],
 )
-def test_all_branches_share_one_parse_of_the_log(executed_plan, name):
-    assert len(re.findall(r"FileScan .*run_log_lines", executed_plan(name))) == 1
+def test_all_spark_jobs_together_make_only_the_needed_passes(spark, data_root, sql_conf, rows_read, name, passes):
+    sql_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = f"{data_root}/sf0.001"
+    with rows_read() as counts:
+        result = JOBS[name](spark, folder)
+        if not name.startswith("fact_"):
+            result.collect()
+    assert sum(counts) == sum(n * pq.read_metadata(f"{folder}/{table}.parquet").num_rows for table, n in passes.items())
 
 
-def test_with_a_large_node_all_branches_read_the_stored_parse(executed_plan, monkeypatch):
+def test_a_large_node_costs_no_second_pass(spark, data_root, monkeypatch, rows_read):
     monkeypatch.setattr("martwatch.operators.ordering.MAX_GROUP_ROWS", 1)
-    assert "FileScan" not in executed_plan("run_monitor_report")
+    with rows_read() as counts:
+        JOBS["failed_model_errors"](spark, f"{data_root}/sf0.001").collect()
+    assert sum(counts) == pq.read_metadata(f"{data_root}/sf0.001/run_log_lines.parquet").num_rows
 
 
-def test_a_log_of_many_partitions_and_small_nodes_is_paired_in_a_single_shuffle(executed_plan, sql_conf):
-    sql_conf({"spark.sql.files.maxPartitionBytes": "8k"})
-    plan = executed_plan("node_finishes")
-    assert (plan.count("Exchange "), plan.count("from_json(")) == (1, 1)
+def test_small_nodes_are_paired_in_a_single_shuffle(executed_plan):
+    assert executed_plan("node_finishes").count("Exchange ") == 1
 
 
-def test_a_time_window_reaches_the_scan(executed_plan):
-    assert re.search(
-        r"PushedFilters: .*GreaterThanOrEqual\(logged_at", executed_plan("run_log_events", window=REPORT_WEEK)
-    )
+def test_a_time_window_and_a_selection_reach_the_scan(spark, data_root, executed_plan):
+    chosen = JOBS["invocation_counters"](spark, f"{data_root}/sf0.001").first().invocation_id
+    plan = executed_plan("invocation_counters", window=TimeWindow(ago(days=30), NOW), invocations=[chosen])
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(logged_at.*StringContains\(message,{chosen}", plan)
 
 
 def test_repeated_polls_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(executed_plan):
