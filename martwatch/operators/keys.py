@@ -64,6 +64,8 @@ class KeyProfile:
         count = collisions.count()
         if not count:
             return keyed
-        marked = adaptive_join(keyed, F.broadcast(collisions) if count <= MAX_BROADCAST_COLLISIONS else collisions, [name])
+        if count <= MAX_BROADCAST_COLLISIONS:
+            collisions = F.broadcast(collisions)
+        marked = adaptive_join(keyed, collisions, [name])
         key = F.when(self._second != F.col("_owner"), self._second + (1 << KEY_BITS)).otherwise(F.col(name))
         return marked.select(*self.rows.columns, key.alias(name))

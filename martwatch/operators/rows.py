@@ -42,5 +42,5 @@ def row_changes(before: DataFrame, after: DataFrame, compared: Sequence[str]) ->
     sides = union_tagged({"before": before.select(*compared), "after": after.select(*compared)}, "_side")
     old, new = (F.count_if(F.col("_side") == side).alias(side) for side in ("before", "after"))
     totals = {"before": "before", "after": "after", "added": "after - before", "removed": "before - after"}
-    counted = sides.groupBy(*compared).agg(old, new)
-    return counted.selectExpr(*(f"coalesce(sum(greatest({rows}, 0)), 0) AS rows_{name}" for name, rows in totals.items()))
+    sums = (f"coalesce(sum(greatest({rows}, 0)), 0) AS rows_{name}" for name, rows in totals.items())
+    return sides.groupBy(*compared).agg(old, new).selectExpr(*sums)

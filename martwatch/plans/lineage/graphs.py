@@ -101,7 +101,7 @@ class DependencyGraph:
         )
 
     def build_order(self) -> DataFrame:
-        """The `wave` in which each vertex can be built, unless its `status` is that it lies on a cycle or behind one."""
+        """The `wave` in which each vertex can be built, unless by its `status` it lies on a cycle or behind one."""
         ordered = waves(self.edges(), ["project_id"]).withColumnRenamed("vertex", "unique_id")
         wave = F.when(F.isnull("on_cycle"), 0).otherwise(F.col("wave"))
         status = F.when(wave.isNotNull(), "buildable").when(F.col("on_cycle"), "cycle").otherwise("blocked")

@@ -23,7 +23,8 @@ def describe_documents(files: DataFrame) -> DataFrame:
     def members(name: str) -> Column:
         return F.greatest(F.size(f"document.{name}"), F.lit(0)).cast("bigint")
 
-    entries = F.when(F.col("file_name") == RUN_RESULTS, members("results")).otherwise(members("nodes") + members("sources"))
+    in_sections = members("nodes") + members("sources")
+    entries = F.when(F.col("file_name") == RUN_RESULTS, members("results")).otherwise(in_sections)
     return files.select("*", json_object("content", _MEMBERS).alias("document")).select(
         *files.columns,
         F.octet_length("content").cast("bigint").alias("size_bytes"),
@@ -44,7 +45,8 @@ def import_documents(found: DataFrame, folder: str) -> DataFrame:
     stored = read_input(spark, folder, "project_files")
     digest = F.sha2("content", 256)
     standing = stored.groupBy(*DOCUMENT).agg(F.max_by(digest, "file_id").alias("digest"))
-    documents = latest_rows(found.where(F.col("file_name").isin(*DOCUMENT_SCHEMAS)), DOCUMENT, ["written_at", "file_id"])
+    is_document = F.col("file_name").isin(*DOCUMENT_SCHEMAS)
+    documents = latest_rows(found.where(is_document), DOCUMENT, ["written_at", "file_id"])
     changed = materialize(documents.join(standing, DOCUMENT, "left").where(~digest.eqNullSafe(F.col("digest"))))
     first_id = (stored.agg(F.max("file_id")).first()[0] or 0) + 1
     numbered = changed.withColumn("file_id", F.monotonically_increasing_id() + first_id)

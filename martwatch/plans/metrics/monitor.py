@@ -34,7 +34,7 @@ class MetricMonitor:
         covered = series.groupBy("entity").agg(
             F.min("bucket_start").alias("data_from"), F.max("bucket_start").alias("data_to")
         )
-        by_area = (F.max(F.expr(f"if(area = '{area}', finding, NULL)")).alias(f"{area}_finding") for area in sizing.FINDINGS)
+        by_area = (F.expr(f"max(if(area = '{area}', finding, NULL)) AS {area}_finding") for area in sizing.FINDINGS)
         return (
             covered.join(summaries.health_indicators(series), "entity")
             .withColumn("billed_type", self.settings.select(F.first("billed_type")).scalar())

@@ -62,7 +62,7 @@ def session_series(
     """
     run_id, job = F.col("job_run_id"), F.col("job_name")
     is_roll_up = run_id == ROLL_UP
-    readings = gauge_readings(samples.where(window.contains("sampled_at"))).where(naming.is_session(run_id) | is_roll_up)
+    readings = gauge_readings(samples.where(window.contains("sampled_at") & (naming.is_session(run_id) | is_roll_up)))
     # Of a session that isn't selected only the id matters, so all its samples shrink to one row.
     wanted = is_roll_up | is_selected(naming.entity(run_id, job), entities)
     readings = readings.withColumns({name: F.when(wanted, F.col(name)) for name in ("metric_name", "bucket_start")})

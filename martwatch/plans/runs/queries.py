@@ -142,7 +142,8 @@ def model_row_count_history(spark: SparkSession, source: str, window: TimeWindow
 
 def run_record_files_import(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the records of all CSV files below `source`, of either layout, as one typed table."""
-    return Table(spark, target or new_folder(spark, "imported_records")).replace(record_files.read_records(spark, source))
+    table = Table(spark, target or new_folder(spark, "imported_records"))
+    return table.replace(record_files.read_records(spark, source))
 
 
 def run_records_refresh(

@@ -46,7 +46,8 @@ def rows_read(spark, tmp_path_factory):
     @contextmanager
     def counting():
         folder, context, java = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
-        settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        settings.set("spark.eventLog.rolling.enabled", "false")
         event_log = java.org.apache.spark.scheduler.EventLoggingListener(
             "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
         )
@@ -61,7 +62,8 @@ def rows_read(spark, tmp_path_factory):
             context.removeSparkListener(event_log)
             event_log.stop()
         events = map(json.loads, (folder / "events").read_bytes().splitlines())
-        counts += [event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event]
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        counts += [task["Input Metrics"]["Records Read"] for task in tasks]
 
     return counting
 

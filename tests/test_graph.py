@@ -56,7 +56,7 @@ def test_reach_counts_leave_out_the_vertex_itself(spark, edges):
 def test_a_cycle_may_be_hundreds_of_thousands_of_edges_long(spark):
     ring = spark.range(210_000).selectExpr("1 AS g", "string(id) AS src", "string((id + 1) % 210000) AS dst")
     found = graph.reachable(ring, ["g"], F.when(F.col("src") == "0", "only"))
-    assert rows_of(found.orderBy("hops"), "vertex", "hops") == [(str(hops % 210_000), hops) for hops in range(1, 210_001)]
+    assert rows_of(found.orderBy("hops"), "vertex", "hops") == [(str(n % 210_000), n) for n in range(1, 210_001)]
 
 
 def test_the_searches_of_a_large_graph_are_divided_among_tasks(spark):

@@ -128,7 +128,7 @@ def test_only_an_unfinished_and_silent_invocation_is_alerted(spark, tmp_path, ba
         ("finished", "Z038", 200),
         ("", "Q011", 300),
     ]
-    lines = log_rows([{"message": event(code, invocation=name), "logged_at": ago(minutes=m)} for name, code, m in heard])
+    lines = log_rows([{"message": event(code, invocation=i), "logged_at": ago(minutes=m)} for i, code, m in heard])
     job = SilenceAlerts(spark, str(tmp_path))
     for batch_id in range(batches):
         job.apply_once(frame(spark, "run_log_lines", lines[batch_id::batches]), batch_id)
