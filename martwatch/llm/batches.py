@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 import martwatch.llm
 from martwatch.llm.columns import other_columns
@@ -45,6 +46,7 @@ def with_computed(
     """Add the columns of `schema`, which `compute` derives from slices of `column`. Nothing is shuffled.
 
     A slice holds about `slice_size` bytes or list elements, so that long values don't exhaust a worker's memory.
+    Bytes of a text that aren't UTF-8 become U+FFFD.
     """
     added = StructType.fromDDL(schema)
     kept = rows.select(*other_columns(rows, added.names)).schema
@@ -59,4 +61,6 @@ def with_computed(
 
     # `mapInArrow` would take a dot in a name for a field access.
     numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    if isinstance(rows.schema[source].dataType, StringType):
+        numbered = numbered.withColumn(str(source), F.make_valid_utf8(str(source)))
     return numbered.mapInArrow(extend, StructType([*kept, *added]))

@@ -46,9 +46,9 @@ def _are_stars(links: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids, each `node` that reaches a smaller one, with the smallest as its `component`.
 
-    In each round every task merges the links of its partition, and then each link skips to its target's target, so
-    the rounds grow with the logarithm of the longest path. Links are partitioned by their larger end, which spreads
-    a large component over all tasks. Every round is checkpointed to the shared folder.
+    In each pass every task merges the links of its partition, and then each link skips to its target's target, so
+    the passes grow with the logarithm of the longest path. Links are partitioned by their larger end, which spreads
+    a large component over all tasks. Every pass is checkpointed to the shared folder.
     """
     links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
     while not _are_stars(links := materialize(links.repartition("node").mapInArrow(_contract, LINKS))):

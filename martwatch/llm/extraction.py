@@ -201,7 +201,8 @@ def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_
     """Drop forms, headers and what its name marks as furniture, unless it wraps the title and most of the page."""
     _measure(elements, blocks)
     parts = [element for element in elements if not element.holds_title or 2 * element.length <= elements[0].length]
-    furniture = _with_descendants(elements, {part for part in parts if part.tag == "form" or part.names & FURNITURE_WORDS})
+    marked = {part for part in parts if part.tag == "form" or part.names & FURNITURE_WORDS}
+    furniture = _with_descendants(elements, marked)
     headers = {part for part in parts if "header" in part.names and part.tag not in HEADINGS}
     headers = _with_descendants(elements, headers | {element for element in elements if element.tag == "header"})
     # The header of an article holds its headline.

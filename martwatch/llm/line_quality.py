@@ -65,10 +65,11 @@ def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     kinds = _KINDS.take(np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32), mode="clip")
     bounds = boundaries(lengths)
     words, distinct, doubled, repeated = np.array(list(_word_features(documents)), float).reshape(-1, 4).T
+    counts = np.array([np.add.reduceat(kinds == kind, bounds[:-1], dtype=np.int32) for kind in CHARACTER_KINDS])
     size = np.log1p(lengths) / 5
     own = np.column_stack(
         [
-            *(np.sqrt(np.add.reduceat(kinds == kind, bounds[:-1], dtype=np.int32) / lengths) for kind in CHARACTER_KINDS),
+            *np.sqrt(counts / lengths),
             kinds[bounds[:-1]] == CAPITAL,
             kinds[bounds[1:] - 1] == STOP,
             np.log(lengths / words).clip(max=4) / 2,

@@ -123,7 +123,8 @@ class Mixture:
         )
         lane = F.when(place < len(sources), place).otherwise(-1).cast("int")
         draw = F.xxhash64(F.lit(seed), "doc_id")
-        self._keys = [lane.alias("lane"), F.pmod(draw, SLICES_PER_SOURCE).alias("slice"), draw.alias("draw"), _size(size)]
+        own_slice = F.pmod(draw, SLICES_PER_SOURCE)
+        self._keys = [lane.alias("lane"), own_slice.alias("slice"), draw.alias("draw"), _size(size)]
         self._slices = materialize(docs.select(*self._keys).groupBy("lane", "slice").agg(F.sum("size").alias("size")))
         self.length = self._first_empty_slot()
 

@@ -47,7 +47,7 @@ def _at_start(words: str) -> str:
 
 def _candidate(kind: Column, value: Column, before: Column, after: Column) -> Column:
     """A span's kind, the votes on it in the order of LABELERS, and its shapes."""
-    valid = F.coalesce(*(F.when(kind == number, own.is_valid(value)) for number, own in enumerate(KINDS) if own.is_valid))
+    valid = F.coalesce(*(F.when(kind == at, own.is_valid(value)) for at, own in enumerate(KINDS) if own.is_valid))
     never = F.lit(False)
     votes = F.array(
         let(valid, lambda passes: vote(~passes, passes)),
@@ -93,7 +93,8 @@ def _candidates(text: Column) -> Column:
         return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
     def scans(hinted: Column) -> Column:
-        return F.array(*(F.when(hinted[hints.index(kind.hint)], scan(at, kind.pattern)) for at, kind in enumerate(KINDS)))
+        needed = (F.when(hinted[hints.index(kind.hint)], scan(at, kind.pattern)) for at, kind in enumerate(KINDS))
+        return F.array(*needed)
 
     found = F.filter(let(F.array(*map(text.rlike, hints)), scans), lambda scanned: scanned.isNotNull())
     return F.flatten(F.transform(found, _spans_of))
@@ -146,7 +147,8 @@ def personal_spans(text: Column, classifier: SpanClassifier, min_score: float =
     def uncovered(spans: Column, reach: Column) -> Column:
         return F.filter(spans, lambda span, at: span["base"] | (span["byte_end"] > reach[at]))
 
-    return _with_reach(F.filter(F.transform(F.sort_array(_candidates(text)), judged), lambda span: span.isNotNull()), uncovered)
+    accepted = F.filter(F.transform(F.sort_array(_candidates(text)), judged), lambda span: span.isNotNull())
+    return _with_reach(accepted, uncovered)
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, min_score: float = 0.5) -> DataFrame:
@@ -170,7 +172,8 @@ def redact(docs: DataFrame, classifier: SpanClassifier, min_score: float = 0.5)
         def pieces(data: Column) -> Column:
             def up_to(span: Column, at: Column) -> Column:
                 gap = F.substring(data, reach[at] + 1, span["byte_start"] - reach[at]).cast("string")
-                return F.when(span["byte_start"] >= reach[at], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+                mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+                return F.when(span["byte_start"] >= reach[at], F.concat(gap, mark))
 
             rest = F.substring(data, F.element_at(reach, -1) + 1, F.length(data)).cast("string")
             return F.concat_ws("", F.transform(spans, up_to), rest)

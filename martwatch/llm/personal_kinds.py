@@ -103,7 +103,14 @@ KINDS = (
         impersonal=r"^(?:0|10|127|192\.168|255)\.",
         cues="client from host ip server",
     ),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", base=True, is_valid=_is_card, known=_CARD_ISSUERS + ".{12}", cues=_CARD_CUES),
+    Kind(
+        "card",
+        r"[0-9](?:[\x20-]?[0-9])++",
+        base=True,
+        is_valid=_is_card,
+        known=_CARD_ISSUERS + ".{12}",
+        cues=_CARD_CUES,
+    ),
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -115,7 +122,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![0-9.-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ ./-]?[0-9]){8,9})(?![.-]?[0-9])",
+        r"(?<![0-9.-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+        r"|0[1-9](?:[ ./-]?[0-9]){8,9})(?![.-]?[0-9])",
         is_valid=lambda value: F.when(value.rlike(r"^(?:\(|[2-9])"), True),
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)\b",
         cues=_PHONE_CUES,
@@ -137,7 +145,12 @@ KINDS = (
         known=_CARD_ISSUERS,
         cues=_CARD_CUES,
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", is_valid=_is_iban, cues="account iban konto"),
+    Kind(
+        "iban",
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
+        is_valid=_is_iban,
+        cues="account iban konto",
+    ),
     Kind(
         "national_id",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",

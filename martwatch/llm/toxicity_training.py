@@ -36,7 +36,8 @@ def _distinct_words(texts: pa.Array) -> list[pa.Array]:
 
 def _as_terms(words: DataFrame) -> DataFrame:
     """A row for each word as a `term` of its own, and one for each of its stems."""
-    stems = (F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
+    word, mark = F.col("word"), F.lit(STEM_MARK)
+    stems = (F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), mark)) for size in STEM_LENGTHS)
     return words.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
 
 
@@ -70,7 +71,7 @@ def _choose_terms(candidates: Sequence[Row], seeds: Collection[str], toxic_share
         *_, term = ranked = heapq.heappop(queue)
         if rank(term) != ranked:
             heapq.heappush(queue, rank(term))
-        elif not any(_covers(term, other) or _covers(other, term) for other in chosen):
+        elif not any(_covers(other, term) for other in chosen):
             choose(term, precision[term])
     # The words that were seen under a stem are terms too, so that their misspellings are found.
     words = (term for term in precision if not term.endswith(STEM_MARK))

@@ -86,17 +86,17 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to every capture, with its `url` and `fetched_at`, the RULE_COLUMNS of the rule that decides it, and `kept`.
 
     That rule is the most specific of the `validity_intervals` that cover the URL and hold at the fetch time, so an
-    allowed path makes an exception from a blocked domain. Scheme, user, port, query and fragment play no part. A capture
-    is kept unless its rule blocks it. Where there is no rule, as for a null time or a URL without a host, the rule's
-    columns are null. Repeated captures each keep their row.
+    allowed path makes an exception from a blocked domain. Scheme, user, port, query and fragment play no part. A
+    capture is kept unless its rule blocks it. Where there is no rule, as for a null time or a URL without a host, the
+    rule's columns are null. Repeated captures each keep their row.
     """
     intervals = materialize(validity_intervals(entries))
-    max_labels, max_segments = intervals.agg(
-        F.max(F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))), F.max(F.regexp_count("pattern", F.lit("/")))
-    ).first()
+    labels = F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))
+    max_labels, max_segments = intervals.agg(F.max(labels), F.max(F.regexp_count("pattern", F.lit("/")))).first()
     covering = _covering_patterns(F.col("url"), max_labels or 0, max_segments or 0)
     capture = ["url", "fetched_at"]
-    probes = captures.select(*capture).dropna().distinct().select("*", F.posexplode(covering).alias("specificity", "key"))
+    distinct = captures.select(*capture).dropna().distinct()
+    probes = distinct.select("*", F.posexplode(covering).alias("specificity", "key"))
     rules = intervals.select(
         F.col("pattern").alias("key"), F.col("valid_from").alias("fetched_at"), F.struct(*RULE_COLUMNS).alias("rule")
     )

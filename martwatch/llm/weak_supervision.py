@@ -17,7 +17,7 @@ from martwatch.llm.fitting import sigmoid
 # The initial guess weighs as much as this many rows, so that a small corpus can't overturn it.
 GUESS_ROWS = 50
 MAX_ACCURACY = 0.995
-MAX_ROUNDS = 500
+MAX_STEPS = 500
 
 
 def vote(against: Column, in_favour: Column) -> Column:
@@ -78,7 +78,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, guess: LabelModel,
         return np.clip((part + GUESS_ROWS * guessed) / (whole + GUESS_ROWS), 1 - MAX_ACCURACY, MAX_ACCURACY)
 
     model, posteriors = guess, guess.posteriors(patterns)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_STEPS):
         positives, negatives = counts * posteriors, counts * (1 - posteriors)
         right = np.array([positives @ in_favour, negatives @ against])
         cast = right + np.array([positives @ against, negatives @ in_favour])

@@ -15,7 +15,7 @@ def by_brute_force(vectors, min_cosine):
     norms = np.linalg.norm(vectors, axis=1)
     linked = vectors @ vectors.T / np.outer(norms, norms) >= min_cosine
     component = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    return [(number, linked[number].sum() - 1, root, root == number) for number, root in component.items()]
+    return [(number, int(linked[number].sum()) - 1, root, root == number) for number, root in component.items()]
 
 
 @pytest.mark.parametrize(("dims", "block_dims", "min_cosine"), [(64, 16, 0.9), (10, 4, 0.9), (24, 16, 0.5)])
@@ -29,7 +29,7 @@ def test_every_link_is_found_once_across_cells_and_parts(spark, monkeypatch, dim
     crowd = spread[0] + 0.3 * chance.standard_normal((300, dims))
     vectors = chance.permutation(np.vstack([spread, near_the_threshold, crowd, [spread[1]] * 200, 7 * spread[:20]]))
     found = embeddings.near_duplicate_vectors(frame(spark, SCHEMA, enumerate(vectors.tolist())), min_cosine, block_dims)
-    assert_rows(rows_of(found), [(number, int(links), *rest) for number, links, *rest in by_brute_force(vectors, min_cosine)])
+    assert_rows(rows_of(found), by_brute_force(vectors, min_cosine))
 
 
 def test_unusable_vectors_link_with_nothing_and_the_threshold_is_exact(spark):
@@ -50,5 +50,5 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_job_gives_one_row_per_sample_vector(spark, data_root):
     found = queries.near_duplicate_embeddings(spark, f"{data_root}/sf0.001")
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert found.count() == spark.read.parquet(f"{data_root}/sf0.001/embeddings.parquet").count()

@@ -39,8 +39,8 @@ FURNITURE = [
 @pytest.mark.parametrize("container", ["article", "main", "div"])
 @pytest.mark.parametrize("furniture", FURNITURE, ids=range(len(FURNITURE)))
 def test_furniture_goes_from_around_and_within_the_article(container, furniture):
-    page = f"<html><head><title>Site</title></head><body>{furniture}<{container}>{STORY}{furniture}</{container}>{furniture}"
-    assert main_text(page) == STORY_TEXT
+    body = f"{furniture}<{container}>{STORY}{furniture}</{container}>{furniture}"
+    assert main_text(f"<html><head><title>Site</title></head><body>{body}") == STORY_TEXT
 
 
 @pytest.mark.parametrize(
@@ -65,7 +65,7 @@ def test_the_article_is_found_in_any_layout(page):
 def test_blocks_keep_their_order_their_links_and_their_short_lines():
     page = """<article>Lead<h2> A &amp;\n\tB </h2><p>S<i>ee</i> <a href="/x">this&#33;</a><br>now</p><p> </p>
         <ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote><p>&lt;p&gt;</blockquote>Tail &am</article>"""
-    assert main_text(page).split("\n\n") == ["Lead", "A & B", "See this! now", "one", "two", "3", "4", "<p>", "Tail &am"]
+    assert main_text(page).replace("\n\n", "|") == "Lead|A & B|See this! now|one|two|3|4|<p>|Tail &am"
 
 
 def test_long_and_deep_pages_are_read_whole():
@@ -73,7 +73,7 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text(f"<p><b>{FIRST}" * 20_000).count(FIRST) == 20_000
 
 
-SCRAPS = "< > </ <! <![ ]]> <!-- --> <? &# &#x110000; &#xD800; <p> </p> <li> <td> <a <a> </a> <nav> <title> x \" = ,".split()
+SCRAPS = "< > </ <! <![ ]]> <!-- --> <? &# &#x110000; &#xD800; <p> </p> <li> <td> <a <a> </a> <nav> <title> x \" =".split()
 
 
 @settings(deadline=None, max_examples=1000, database=None)

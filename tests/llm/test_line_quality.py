@@ -48,7 +48,8 @@ def test_a_score_is_the_length_weighted_mean_of_lines_that_are_labelled_one_by_o
     text = f"{prose(chance)}\n\n{junk(chance)}\n \n{prose(chance)}"
     ((score, line_scores),) = rows_of(score_quality(documents(spark, [text]), model), "score", "line_scores")
     assert [good > 0.5 for good in line_scores] == [True] * 4 + [False] * 4 + [True] * 4
-    assert score == pytest.approx(np.average(line_scores, weights=[len(line) for line in text.split("\n") if line.strip()]))
+    lengths = [len(line) for line in text.split("\n") if line.strip()]
+    assert score == pytest.approx(np.average(line_scores, weights=lengths))
 
 
 def test_odd_rows_get_scores(spark, model):
@@ -63,7 +64,8 @@ def test_odd_rows_get_scores(spark, model):
 
 def test_the_training_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")])
-    marks = frame(spark, "doc_id bigint, label int", [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 2), (9, 1)])
+    given = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 2), (9, 1)]
+    marks = frame(spark, "doc_id bigint, label int", given)
     assert_rows(rows_of(labelled_sample(docs, marks, 10), "doc_id", "text", "label"), [(1, "a", 1), (2, "", 0)])
     assert labelled_sample(docs, marks, 1).count() == 1
 

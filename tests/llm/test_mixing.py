@@ -20,10 +20,13 @@ def corpus(spark, **lengths):
     return frame(spark, SCHEMA, [(number, *doc) for number, doc in enumerate(docs)])
 
 
+def shares_of(weights):
+    return {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
+
+
 def earliest_deadline_first(weights, blocks):
     """The source of each slot, worked out one slot at a time until a source has run out."""
-    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    served, order = Counter(), []
+    shares, served, order = shares_of(weights), Counter(), []
     while True:
         released = [source for source in shares if math.floor(served[source] / shares[source]) <= len(order)]
         source = min(released, key=lambda source: (math.ceil((served[source] + 1) / shares[source]), source))
@@ -50,7 +53,7 @@ def test_the_schedule_is_earliest_deadline_first_and_stays_within_one_block(spar
     assert len(slots) == sum(blocks.values()) and all(release <= slot < due for slot, _, release, due, _ in slots)
     order = earliest_deadline_first(weights, blocks)
     assert [slot[:2] for slot in slots if slot[-1]] == list(enumerate(order))
-    assert_within_one_block(order, {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()})
+    assert_within_one_block(order, shares_of(weights))
 
 
 def test_documents_are_cut_into_full_blocks_whatever_the_partitioning(spark, capsys):
@@ -74,7 +77,8 @@ def test_documents_are_cut_into_full_blocks_whatever_the_partitioning(spark, cap
 
 
 def test_odd_rows_are_pooled_or_left_out(spark):
-    rows = [(1, "a", "x"), (1, "a", "x"), (None, None, "x"), (3, "new", "x"), (4, "a", ""), (5, "a", None), (6, "off", "x")]
+    rows = [(1, "a", "x"), (1, "a", "x"), (None, None, "x"), (3, "new", "x")]
+    rows += [(4, "a", ""), (5, "a", None), (6, "off", "x")]
     schedule = Mixture(frame(spark, SCHEMA, rows), {"a": 1, None: 1, "off": 0}, block_size=1).schedule()
     placed = rows_of(schedule, "doc_id", "slot", "selected")
     assert_rows([row for row in placed if row[0] == 1], [(1, 0, True), (1, 2, True)])
@@ -99,6 +103,7 @@ def test_only_sources_above_the_mean_are_damped_and_tiny_ones_are_pooled(spark):
 
 
 def test_the_job_keeps_every_sample_source_within_one_block(spark, data_root):
-    slots = sorted(set(rows_of(queries.source_mix(spark, f"{data_root}/sf0.01").where("selected"), "slot", "source", "target_weight")))
+    selected = queries.source_mix(spark, f"{data_root}/sf0.01").where("selected")
+    slots = sorted(set(rows_of(selected, "slot", "source", "target_weight")))
     assert [slot for slot, _, _ in slots] == list(range(len(slots))) and len(slots) > 100
     assert_within_one_block([source for _, source, _ in slots], {source: weight for _, source, weight in slots})

@@ -69,5 +69,6 @@ def test_the_base_rules_veto_at_their_exact_limits(spark):
 
 def test_the_job_agrees_with_the_sample_labels_without_seeing_them(spark, data_root):
     judged = queries.quality_verdicts(spark, f"{data_root}/sf0.01").where("NOT base_failed")
-    labelled = rows_of(judged.join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id"), "kept", "quality")
+    marks = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    labelled = rows_of(judged.join(marks, "doc_id"), "kept", "quality")
     assert np.mean([kept == quality for kept, quality in labelled]) > 0.99

@@ -69,6 +69,12 @@ def test_odd_rows_are_encoded_whole_and_keep_their_columns(spark, vocabulary, ot
     assert encode(docs.limit(0), vocabulary).count() == 0
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark, vocabulary):
+    # Deliberately corrupted text.
+    encoded = encode(spark.sql("SELECT string(X'61FF62') AS text"), vocabulary, decoded=True)
+    assert rows_of(encoded, "decoded_bytes") == [("a�b".encode(),)]
+
+
 def test_ranks_without_all_bytes_are_refused(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="256 bytes"):

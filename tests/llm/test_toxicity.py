@@ -20,7 +20,8 @@ def distance(one, other):
     """The fewest insertions, deletions, replacements and swaps of neighbours that turn one text into the other."""
     if not one or not other:
         return len(one + other)
-    ways = [distance(one[1:], other) + 1, distance(one, other[1:]) + 1, distance(one[1:], other[1:]) + (one[0] != other[0])]
+    replacing = distance(one[1:], other[1:]) + (one[0] != other[0])
+    ways = [replacing, distance(one[1:], other) + 1, distance(one, other[1:]) + 1]
     return min(ways + [distance(one[2:], other[2:]) + 1] * (one[:2] == other[:2][::-1]))
 
 
@@ -88,12 +89,12 @@ def test_terms_and_stems_are_learned_but_not_the_words_of_a_copied_document(spar
     assert {"zarnik", "grumpel*"} <= model.terms.keys() and model.harmless == {"zarnak"}
     assert sum(term.startswith("rare") for term in model.terms) <= 2
     texts = [f"{prose(chance)} {ending}" for ending in ("grumpelzzy zarnick grumpels", "zarnak zarnak zarnak")]
-    assert [score >= 0.3 for (score,) in rows_of(score_toxicity(documents(spark, texts), model), "score")] == [True, False]
+    assert rows_of(drop_toxic(documents(spark, texts), model, 0.3), "doc_id") == [(1,)]
 
 
 @pytest.mark.parametrize("marks", [[], [0, 0], [1, 1]])
 def test_labels_of_one_class_or_none_leave_the_seed_terms(spark, marks):
-    assert fit_toxicity(documents(spark, ["some words", "some words"]), labels(spark, marks)).terms == ToxicityModel().terms
+    assert fit_toxicity(documents(spark, ["some words"] * 2), labels(spark, marks)).terms == ToxicityModel().terms
 
 
 def test_the_job_is_accurate_on_held_out_labels_which_it_never_reads(spark, data_root, tmp_path):

@@ -15,11 +15,12 @@ def day(number):
 def entries(spark, *rows):
     """Entries from (pattern, action, day listed, day of expiry)."""
     schema = "pattern string, action string, listed_at timestamp, expires_at timestamp, category string"
-    return frame(spark, schema, [(pattern, action, day(start), day(end), "spam") for pattern, action, start, end in rows])
+    return frame(spark, schema, [(*entry, day(start), day(end), "spam") for *entry, start, end in rows])
 
 
 def captures(spark, rows):
-    return frame(spark, "n int, url string, fetched_at timestamp", [(n, url, day(d)) for n, (url, d) in enumerate(rows)])
+    numbered = [(number, url, day(fetched)) for number, (url, fetched) in enumerate(rows)]
+    return frame(spark, "n int, url string, fetched_at timestamp", numbered)
 
 
 def test_an_entry_holds_until_it_expires_or_the_next_one_follows(spark):
@@ -75,7 +76,7 @@ def test_the_join_agrees_with_replaying_the_list_for_each_capture(spark, sql_con
     def action_on(url, today):
         covering = {p for p in patterns if f"{url}/".startswith(f"{p}/") or url.split("/")[0].endswith(f".{p}")}
         for pattern in sorted(covering, key=len, reverse=True):
-            past = [(d, ACTIONS.index(action), end or 999) for p, action, d, end in listed if p == pattern and d <= today]
+            past = [(d, ACTIONS.index(a), end or 999) for p, a, d, end in listed if p == pattern and d <= today]
             if past and max(past)[1] and today < max(past)[2]:
                 return ACTIONS[max(past)[1]]
         return None
