@@ -6,7 +6,7 @@ discounted by the share of its text that lies in links. The best element is kept
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -35,25 +35,29 @@ ENDS = {
 
 # What marks an element as furniture rather than content: its tag, its role, or a word in its class or id.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
+    "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript object script select "
+    "style svg template textarea title video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert alert aside banner breadcrumb comment consent cookie copyright disclaimer discussion footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
+    "recommended related replies reply respond responses share sharing sidebar signup social sponsor subscribe teaser "
+    "toolbar topbar widget".split()
 )
+# These of them also count inside longer words, as in "commentlist".
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|sidebar|sponsor")
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # The part of a class that describes the page, as in "has-sidebar", and not the element itself.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_DATE = re.compile(r"\b20\d\d\b|\d:\d\d|\bago\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 FULL_PARAGRAPH = 25
+MAX_BYLINE = 60
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
@@ -67,13 +71,17 @@ class _Element:
 
     tag: str
     parent: "_Element | None" = None
+    classes: str = ""
     names: frozenset[str] = frozenset()
     hidden: bool = False
     linked: bool = False
     # The nearest block and the nearest article around its text; either may be the element itself.
     block: "_Element | None" = None
     article: "_Element | None" = None
-    holds_blocks: bool = False
+    children: list["_Element"] = field(default_factory=list)
+    # Whether its tag or name says that it holds content, and whether that of an ancestor does.
+    marked: bool = False
+    in_content: bool = False
     holds_title: bool = False
     length: int = 0
     link_length: int = 0
@@ -85,8 +93,7 @@ class _Element:
 
     @property
     def score(self) -> float:
-        marked = self.tag in ("article", "main") or not self.names.isdisjoint(CONTENT_WORDS)
-        return (self.points + CONTENT_BONUS * marked) * (1 - self.link_density) if self.points else 0.0
+        return (self.points + CONTENT_BONUS * self.marked) * (1 - self.link_density) if self.points else 0.0
 
 
 @dataclass
@@ -107,7 +114,7 @@ class _Page(HTMLParser):
         root.block = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
-        self._pieces, self._link_length = [], 0
+        self._pieces, self._line_start, self._link_length = [], 0, 0
         self.feed(html)
         self.close()
         self._end_block()
@@ -119,7 +126,15 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(_Block(self._open[-1].block, text, min(self._link_length, len(text))))
-        self._pieces, self._link_length = [], 0
+        self._pieces, self._line_start, self._link_length = [], 0, 0
+
+    def _break_line(self) -> None:
+        """One line break is white space; a second in a row ends the block."""
+        if not self._open[-1].hidden:
+            if not "".join(self._pieces[self._line_start :]).strip():
+                self._end_block()
+            self._line_start = len(self._pieces)
+            self._pieces.append(" ")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not self._open[-1].hidden:
@@ -129,7 +144,7 @@ class _Page(HTMLParser):
         while (last := self._open[-1].block if tag in BLOCKS else self._open[-1]).tag in ENDS.get(tag, ()):
             self.handle_endtag(last.tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag not in EMPTY:
             self._open_element(tag, {name: value or "" for name, value in attrs})
 
@@ -138,7 +153,8 @@ class _Page(HTMLParser):
         element = _Element(tag, parent.block, hidden=parent.hidden or tag in FURNITURE_TAGS)
         if attributes:
             named = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")))
-            element.names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
+            words = [*_NAME_WORD.findall(named), *_FURNITURE_STEM.findall(named.lower())]
+            element.classes, element.names = attributes.get("class", ""), frozenset(map(str.lower, words))
             element.hidden |= bool(
                 "hidden" in attributes
                 or attributes.get("aria-hidden") == "true"
@@ -149,11 +165,13 @@ class _Page(HTMLParser):
         element.linked = parent.linked or (tag == "a" and "href" in attributes)
         element.block = element if tag in BLOCKS else parent.block
         element.article = element if tag == "article" else parent.article
+        element.marked = tag in ("article", "main") or not element.names.isdisjoint(CONTENT_WORDS)
+        element.in_content = parent.in_content or parent.marked
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in BLOCKS:
             self.elements.append(element)
-            parent.block.holds_blocks = True
+            parent.block.children.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in BLOCKS and self._open_tags[tag] and self._is_stale(tag):
@@ -197,16 +215,35 @@ def _with_descendants(elements: list[_Element], chosen: set[_Element]) -> set[_E
     return chosen
 
 
+def _comment_threads(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
+    """The elements outside any article that consist of posts, each of which opens with a linked or dated byline."""
+    bylines = {
+        block.element
+        for block in blocks
+        if block.element.length <= MAX_BYLINE and block.element.tag not in HEADINGS and not block.text.endswith(".")
+        if block.link_length or _DATE.search(block.text)
+    }
+
+    def is_post(element: _Element) -> bool:
+        return element.tag in ("div", "li") and len(element.children) > 1 and element.children[0] in bylines
+
+    def is_thread(element: _Element) -> bool:
+        posts = list(filter(is_post, element.children))
+        return len(posts) > 1 and element.length - sum(post.length for post in posts) <= MAX_BYLINE
+
+    return {element for element in elements[1:] if not (element.article or element.holds_title) and is_thread(element)}
+
+
 def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
-    """Drop forms, headers and what its name marks as furniture, unless it wraps the title and most of the page."""
+    """Drop forms, headers, comments and what is named as furniture, unless it wraps the title and most of the page."""
     _measure(elements, blocks)
     parts = [element for element in elements if not element.holds_title or 2 * element.length <= elements[0].length]
-    marked = {part for part in parts if part.tag == "form" or part.names & FURNITURE_WORDS}
-    furniture = _with_descendants(elements, marked)
+    named = {part for part in parts if part.tag == "form" or part.names & FURNITURE_WORDS}
+    furniture = _with_descendants(elements, named | _comment_threads(elements, blocks))
     headers = {part for part in parts if "header" in part.names and part.tag not in HEADINGS}
     headers = _with_descendants(elements, headers | {element for element in elements if element.tag == "header"})
-    # The header of an article holds its headline.
-    furniture |= {element for element in headers if not (element.article and element.tag in HEADINGS)}
+    # A header within the content holds its headline.
+    furniture |= {element for element in headers if not (element.in_content and element.tag in HEADINGS)}
     return [block for block in blocks if block.element not in furniture]
 
 
@@ -215,7 +252,7 @@ def _award_points(blocks: list[_Block]) -> None:
         length = len(block.text)
         points = min(length / FULL_PARAGRAPH, 1) + sum(map(block.text.count, ",،、，")) + min(length // 100, 3)
         element = block.element
-        ancestor = element if element.holds_blocks or not element.parent else element.parent
+        ancestor = element if element.children or not element.parent else element.parent
         for share in ANCESTOR_SHARES:
             if ancestor:
                 ancestor.points += share * points
@@ -238,10 +275,11 @@ def _continues(sibling: _Element, best: _Element, comes_before: bool) -> bool:
         return False
     if sibling.tag in PARAGRAPHS:
         return sibling.link_density < MAX_LINK_DENSITY / 2
-    alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-    return bool(alike) or sibling.points * (1 - sibling.link_density) >= max(
-        MIN_SIBLING_SCORE, SIBLING_SHARE * best.score
-    )
+    if (sibling.tag, sibling.classes) == (best.tag, best.classes):
+        wrap_paragraphs = all([child.tag for child in element.children] == ["p"] for element in (sibling, best))
+        if best.classes or best.tag == "section" or wrap_paragraphs:
+            return True
+    return sibling.points * (1 - sibling.link_density) >= max(MIN_SIBLING_SCORE, SIBLING_SHARE * best.score)
 
 
 def main_text(html: str | None) -> str:
@@ -251,7 +289,7 @@ def main_text(html: str | None) -> str:
     _measure(elements, blocks)
     _award_points(blocks)
     best = _best_container(elements)
-    siblings = [element for element in elements if element.parent is best.parent]
+    siblings = best.parent.children if best.parent else [best]
     place = siblings.index(best)
     chosen = {best} | {other for at, other in enumerate(siblings) if _continues(other, best, at < place)}
     menus = {

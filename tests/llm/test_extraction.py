@@ -28,6 +28,7 @@ FURNITURE = [
     f'<div class="ad">{NOISE}</div>',
     f'<div id="cookieNotice"><p>{NOISE}</p></div>',
     f'<section id="comments"><h2>Replies</h2><article><p>{NOISE}</p><p>{NOISE}</p></article></section>',
+    f'<ol class="commentlist"><li>{NOISE}</ol>',
     f'<div class="left-sidebar"><p>{NOISE}</p></div>',
     f'<div role="complementary"><p>{NOISE}</p></div>',
     f'<p style="display: none">{NOISE}</p>',
@@ -54,14 +55,23 @@ def test_furniture_goes_from_around_and_within_the_article(container, furniture)
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>All rights reserved</table>",
         f"<article><h1>Open again</h1><p><b>{FIRST}<br><p>{SECOND[:20]}</b>{SECOND[20:]}</div></span>",
         f"<div>Weather: fair</div><div><div>Open again</div><div>{FIRST}</div><div>{SECOND}</div></div>",
+        f"<div><div><p>Open again</p></div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
+        f"<main><header><h1>Open again</h1></header><p>{FIRST}<br> <br>{SECOND}</p></main>",
+        f'<div class="c1"><p>We count visits.</p></div><div class="c2">{STORY}</div><div class="c3">Imprint</div>',
         STORY,
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
 
 
+def test_unnamed_posts_are_comments_beside_an_article_but_part_of_it_within():
+    posts = f'<div><div><a href="/jo">jo</a></div><p>{NOISE}</p></div>' * 3
+    assert main_text(f"<div>{STORY}</div><div><h3>3 replies</h3>{posts}</div>") == STORY_TEXT
+    assert main_text(f"<article>{STORY}<div>{posts}</div></article>").count(NOISE.strip()) == 3
+
+
 def test_blocks_keep_their_order_their_links_and_their_short_lines():
     page = """<article>Lead<h2> A &amp;\n\tB </h2><p>S<i>ee</i> <a href="/x">this&#33;</a><br>now</p><p> </p>
         <ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote><p>&lt;p&gt;</blockquote>Tail &am</article>"""
