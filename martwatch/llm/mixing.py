@@ -99,7 +99,7 @@ class Mixture:
     The key None stands for the null source and all sources without a weight of their own, which are mixed as one.
     Without that key they are left out, as are sources of weight 0 and documents of no size. The size is the length of
     the text unless a column is given, such as a count of tokens, or the constant 1 to mix by documents. The mix ends
-    at the first slot for which a source has no block left, so it is empty or very short if a source has no documents.
+    when the first source is used up, so it is empty or very short if a source with a weight has no documents.
     Repeated rows are documents of their own. Ties between deadlines go to the source whose name sorts first.
     """
 
@@ -126,18 +126,21 @@ class Mixture:
         own_slice = F.pmod(draw, SLICES_PER_SOURCE)
         self._keys = [lane.alias("lane"), own_slice.alias("slice"), draw.alias("draw"), _size(size)]
         self._slices = materialize(docs.select(*self._keys).groupBy("lane", "slice").agg(F.sum("size").alias("size")))
-        self.length = self._first_empty_slot()
+        self.length = self._supported_length()
 
     def _with_slot(self, blocks: DataFrame) -> DataFrame:
         placed = blocks.withColumn("turn", F.col("block") % self._quota)
         slot = _floor_ratio(F.col("block"), self._quota) * self._period + F.col("place")
         return placed.join(F.broadcast(self._places), ["lane", "turn"], "left").withColumn("slot", slot)
 
-    def _first_empty_slot(self) -> int:
+    def _supported_length(self) -> int:
+        """The slots until a source's share exceeds its size, but one per source at least, or until it lacks a block."""
         every_lane = self._places.select(F.col("lane").cast("int"), F.lit(0).alias("size"))
-        blocks = _floor_ratio(F.sum("size") + self._block_size - 1, self._block_size).alias("block")
-        lacking = self._slices.select("lane", "size").union(every_lane).groupBy("lane").agg(blocks)
-        return self._with_slot(lacking).agg(F.min("slot")).first()[0] or 0
+        lanes = self._slices.select("lane", "size").union(every_lane).groupBy("lane").agg(F.sum("size").alias("size"))
+        lacking = lanes.withColumn("block", _floor_ratio(F.col("size") + self._block_size - 1, self._block_size))
+        supported = F.min(F.ceil(F.col("size") / self._block_size * self._period / self._quota))
+        length = F.least(F.greatest(supported, F.count("slot")), F.min("slot"))
+        return self._with_slot(lacking).agg(length).first()[0]
 
     def _laid_out(self, row: Column) -> DataFrame:
         """Each document's `offset` in its source: the size of the slices before its own, and of its slice before it."""

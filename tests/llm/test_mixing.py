@@ -30,7 +30,7 @@ def earliest_deadline_first(weights, blocks):
     while True:
         released = [source for source in shares if math.floor(served[source] / shares[source]) <= len(order)]
         source = min(released, key=lambda source: (math.ceil((served[source] + 1) / shares[source]), source))
-        if served[source] == blocks[source]:
+        if served[source] == blocks[source] or any(len(order) * shares[s] >= blocks[s] for s in shares):
             return order
         served[source] += 1
         order.append(source)

@@ -36,7 +36,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     redacted = [(n, texts[n], None if n == 203 else len(texts[n])) for n in [*range(200), 203, 204]]
     assert_rows(rows_of(kept["personal_data"], "doc_id", "text", "n_chars"), redacted)
     mixed = Counter(kept["source_mix"]["source"].to_pylist())
-    assert 70 < mixed.pop("large") < 95 and sum(mixed.values()) == 41
+    # The large source has four times the mean size, so it counts as twice the mean. A block holds three documents.
+    assert mixed == pytest.approx({"large": 80, **{f"small{number}": 10 for number in range(4)}}, abs=3)
     decoded = decode(tokens.where("round_trip_ok"), Vocabulary.from_ranks())
     assert_rows(rows_of(decoded, "doc_id", "decoded_text"), rows_of(kept["source_mix"], "doc_id", "text"))
 
