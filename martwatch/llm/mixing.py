@@ -21,7 +21,7 @@ from martwatch.operators.execution import materialize
 
 # Weights are rounded to this many parts if they need more. This bounds the period, which is broadcast.
 MAX_PARTS = 10_000
-SLICES_PER_SOURCE = 4096
+SLICES_PER_EPOCH = 4096
 # Appending copies an array, so a period is filled in runs of this many slots.
 _RUN_SLOTS = 128
 
@@ -100,11 +100,18 @@ class Mixture:
     Without that key they are left out, as are sources of weight 0 and documents of no size. The size is the length of
     the text unless a column is given, such as a count of tokens, or the constant 1 to mix by documents. The mix ends
     when the first source is used up, so it is empty or very short if a source with a weight has no documents.
+    A small source lasts longer with several `epochs`, in each of which its documents come again in a new order.
     Repeated rows are documents of their own. Ties between deadlines go to the source whose name sorts first.
     """
 
     def __init__(
-        self, docs: DataFrame, weights: Weights, block_size: int = 8192, size: Column | None = None, seed: int = 0
+        self,
+        docs: DataFrame,
+        weights: Weights,
+        block_size: int = 8192,
+        size: Column | None = None,
+        epochs: Mapping[str | None, int] | None = None,
+        seed: int = 0,
     ) -> None:
         if block_size < 1 or len(weights) > MAX_PARTS or not all(0 <= weight < math.inf for weight in weights.values()):
             raise ValueError(f"a mix needs a positive block size and up to {MAX_PARTS} finite weights, none negative")
@@ -122,9 +129,15 @@ class Mixture:
             F.lit(sources.index(None) if None in sources else -1),
         )
         lane = F.when(place < len(sources), place).otherwise(-1).cast("int")
-        draw = F.xxhash64(F.lit(seed), "doc_id")
-        own_slice = F.pmod(draw, SLICES_PER_SOURCE)
-        self._keys = [lane.alias("lane"), own_slice.alias("slice"), draw.alias("draw"), _size(size)]
+        lane_epochs = F.lit([(epochs or {}).get(source, 1) for source in sources]).cast("array<int>")
+
+        def shuffled(epoch: Column) -> Column:
+            draw = F.xxhash64(F.lit(seed), epoch, "doc_id")
+            own_slice = epoch * SLICES_PER_EPOCH + F.pmod(draw, SLICES_PER_EPOCH)
+            return F.struct(own_slice.alias("slice"), draw.alias("draw"))
+
+        own_epochs = F.sequence(F.lit(1), F.greatest(F.get(lane_epochs, lane), F.lit(1)))
+        self._keys = [lane.alias("lane"), F.inline_outer(F.transform(own_epochs, shuffled)), _size(size)]
         self._slices = materialize(docs.select(*self._keys).groupBy("lane", "slice").agg(F.sum("size").alias("size")))
         self.length = self._supported_length()
 

@@ -83,11 +83,11 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text(f"<p><b>{FIRST}" * 20_000).count(FIRST) == 20_000
 
 
-SCRAPS = "< > </ <! <![ ]]> <!-- --> <? &# &#x110000; &#xD800; <p> </p> <li> <td> <a <a> </a> <nav> <title> x \" =".split()
+SCRAPS = "< > </ <! <![ ]]> <!-- --> <? &# &#x110000; &#xD800; <p> </p> <li> <td> <a <a> </a> <nav> <title>".split()
 
 
 @settings(deadline=None, max_examples=1000, database=None)
-@given(st.lists(st.sampled_from([*SCRAPS, " ", "</body>", "<div class=ad>", "<article>", "<svg/>", "<tr>"])))
+@given(st.lists(st.sampled_from([*SCRAPS, *' x"=', "</body>", "<div class=ad>", "<article>", "<svg/>", "<tr>"])))
 def test_any_markup_gives_trimmed_blocks(scraps):
     text = main_text("".join(scraps))
     assert all(block == " ".join(block.split()) for block in text.encode().decode().split("\n\n"))

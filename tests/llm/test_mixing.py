@@ -76,6 +76,13 @@ def test_documents_are_cut_into_full_blocks_whatever_the_partitioning(spark, cap
     assert rows_of(again, "doc_id") == [row[:1] for row in mixed]
 
 
+def test_a_small_source_is_read_whole_before_its_next_epoch(spark):
+    mixture = Mixture(corpus(spark, small=[1] * 10, large=[1] * 90), {"small": 1, "large": 1}, 1, epochs={"small": 3})
+    small = [doc_id for doc_id, source in rows_of(mixture.documents(), "doc_id", "source") if source == "small"]
+    epochs = [tuple(small[first : first + 10]) for first in (0, 10, 20)]
+    assert mixture.length == 60 and len(set(epochs)) == 3 and all(sorted(ids) == list(range(10)) for ids in epochs)
+
+
 def test_odd_rows_are_pooled_or_left_out(spark):
     rows = [(1, "a", "x"), (1, "a", "x"), (None, None, "x"), (3, "new", "x")]
     rows += [(4, "a", ""), (5, "a", None), (6, "off", "x")]

@@ -68,7 +68,7 @@ def test_the_window_tells_quotation_from_abuse(text, context):
 
 def test_abuse_scores_high_and_quotation_low_wherever_they_stand(spark):
     long = prose(random.Random(1), 5_000)
-    texts = ["🦜 you stuupid id1ot", 'They wrote "stupid idiot" there.', None, "", f"{long} {'you moron ' * 3_000}", long]
+    texts = ["🦜 you stuupid id1ot", 'They wrote "stupid idiot".', None, "", f"{long} {'you moron ' * 3_000}", long]
     docs = with_clashing_columns(documents(spark, texts * 2))
     scored = rows_of(score_toxicity(docs, ToxicityModel()), "score", "hits")
     assert [score >= 0.3 for score, _ in scored] == [True, False, False, False, True, False] * 2
