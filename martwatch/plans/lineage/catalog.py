@@ -66,3 +66,19 @@ def column_rows(described: DataFrame) -> DataFrame:
         "col.type AS column_type",
         "col.comment AS column_comment",
     )
+
+
+def column_changes(catalogs: DataFrame) -> DataFrame:
+    """The columns that were added, removed or retyped between the `last_two_documents`, going by their keys.
+
+    All columns of an entity that came or went are listed. A change to or from an unknown type counts.
+    """
+    columns = entries(catalogs, "is_new").selectExpr("*", "explode(entry.columns) AS (column_name, described)")
+    is_new, column_type = F.col("is_new"), F.from_json("described", COLUMN_SCHEMA)["type"]
+    change = F.when(F.bool_and(is_new), "added").when(F.bool_or(is_new), "retyped").otherwise("removed")
+    compared = columns.groupBy("project_id", "unique_id", "column_name").agg(
+        change.alias("change"),
+        F.max(F.when(~is_new, column_type)).alias("old_type"),
+        F.max(F.when(is_new, column_type)).alias("new_type"),
+    )
+    return compared.where("change != 'retyped' OR NOT old_type <=> new_type")

@@ -1,10 +1,11 @@
 """The JSON documents among the project files, with their declared schemas."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwatch.functions.documents import json_object
-from martwatch.operators.execution import share
+from martwatch.operators.execution import materialize, share
+from martwatch.operators.rows import top_rows
 
 CATALOG = "catalog.json"
 MANIFEST = "manifest.json"
@@ -56,6 +57,17 @@ def latest_documents(files: DataFrame, file_name: str) -> DataFrame:
     return all_documents(files.join(newest.select("file_id"), "file_id", "left_semi"), file_name)
 
 
+def last_two_documents(files: DataFrame, file_name: str) -> DataFrame:
+    """The two newest of `all_documents` of each project, where both are readable; the newer `is_new`."""
+    ids = files.where(F.col("file_name") == file_name).select("project_id", "file_id")
+    newest = top_rows(ids, ["project_id"], [F.desc("file_id")], 2)
+    project = Window.partitionBy("project_id")
+    paired = newest.withColumn("files", F.count("*").over(project)).where("files = 2")
+    documents = materialize(all_documents(files.join(paired, "file_id", "left_semi"), file_name))
+    readable = documents.groupBy("project_id").agg(F.max("file_id").alias("newer"), F.count("document").alias("n"))
+    return documents.join(readable.where("n = 2"), "project_id").selectExpr("*", "file_id = newer AS is_new")
+
+
 def entries(documents: DataFrame, *carried: str) -> DataFrame:
     """One row per `entry` of the documents' `section` "node" or "source", with its key and `place` in it."""
     sections = "explode(map('node', document.nodes, 'source', document.sources)) AS (section, members)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwatch.plans.lineage import catalog, exports
-from martwatch.plans.lineage.documents import CATALOG, MANIFEST, RUN_RESULTS, latest_documents
+from martwatch.plans.lineage.documents import CATALOG, MANIFEST, RUN_RESULTS, last_two_documents, latest_documents
 from martwatch.plans.lineage.graphs import DependencyGraph
 from martwatch.plans.lineage.importing import import_documents
 from martwatch.plans.lineage.relationships import manifest_relationships, rewire
@@ -40,6 +40,11 @@ def catalog_columns(spark: SparkSession, source: str) -> DataFrame:
     return catalog.column_rows(_described_entities(spark, source))
 
 
+def catalog_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The columns that each project's newest catalog adds, removes or retypes against the one before."""
+    return catalog.column_changes(last_two_documents(_files(spark, source), CATALOG))
+
+
 def er_relationships(spark: SparkSession, source: str) -> DataFrame:
     """The lineage edges and foreign keys in each project's newest manifest."""
     return manifest_relationships(latest_documents(_files(spark, source), MANIFEST))

@@ -238,6 +238,13 @@ def model_duration_stats(
     return summaries.durations_by_model(summaries.completed_runs(runs))
 
 
+def flaky_models(
+    spark: SparkSession, source: str, window: TimeWindow = ALL_TIME, entities: Collection[str] = ()
+) -> DataFrame:
+    """The models that keep changing between success and failure."""
+    return summaries.flaky(model_run_status(spark, source, window=window, entities=entities))
+
+
 def entity_timeline(
     spark: SparkSession,
     source: str,

@@ -10,7 +10,7 @@ from martwatch.functions.text import is_selected, or_empty, sorted_list
 from martwatch.functions.times import instant, rounded_seconds_between, seconds_between, utc_date, utc_text
 from martwatch.operators.execution import materialize
 from martwatch.operators.joins import adaptive_join, with_group_size
-from martwatch.operators.ordering import slice_large_groups, with_position
+from martwatch.operators.ordering import slice_large_groups, with_position, with_previous
 from martwatch.operators.rows import top_rows
 from martwatch.operators.statistics import count_values
 from martwatch.plans.runs.events import CONTAINER_START, LOG_ORDER, RUN_TOTALS
@@ -144,6 +144,28 @@ def durations_by_model(runs: DataFrame) -> DataFrame:
     )
 
 
+def flaky(runs: DataFrame) -> DataFrame:
+    """The models whose outcome `flips` between OK and error at least twice, in order of start, most flips first.
+
+    A model that broke once and stayed broken, or was mended, isn't flaky. Runs without a start don't count.
+    """
+    model, order = ["entity", "model_name"], ["start_time", "invocation_id"]
+    decided = runs.where("final_status IN ('OK', 'error') AND start_time IS NOT NULL")
+    decided, status = materialize(decided.select(*model, *order, "final_status")), F.col("final_status")
+    return (
+        with_previous(*slice_large_groups(decided, model, order), {"previous": status})
+        .groupBy(*model)
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(status == "error").alias("failures"),
+            F.count_if(status != F.col("previous")).alias("flips"),
+            F.max_by(status, F.struct(*order)).alias("last_status"),
+        )
+        .where("flips >= 2")
+        .orderBy(F.desc("flips"), *model)
+    )
+
+
 def timeline(runs: DataFrame, now: datetime) -> DataFrame:
     """One span and its worst status per invocation and entity. A span without an end lasts until `now`."""
     status = F.col("final_status")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwatch.functions.times import utc_date
 from martwatch.operators.history import Dimension, current_rows
-from martwatch.operators.joins import HotKeys, hot_keys, lookup_join, many_to_many_join
+from martwatch.operators.joins import HotKeys, adaptive_join, hot_keys, lookup_join, many_to_many_join
 from martwatch.operators.keys import KeyProfile
 from martwatch.plans.warehouse.dimensions import CUSTOMERS, PRODUCTS
 
@@ -93,6 +94,20 @@ def orders_with_names(orders: DataFrame, items: DataFrame, customers: DataFrame)
     )
 
 
+def orders_with_versions(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each order row with the version of its customer that was valid on its UTC date, or nulls if none was.
+
+    The order fact points to the current version, which would credit old sales to a customer's new address.
+    A customer's versions, at most one per extract, are joined as one row, so no order is multiplied.
+    """
+    since = F.col("effective_date").alias("customer_effective_date")
+    version = F.struct("customer_sk", since, "city", "state", "status").alias("version")
+    histories = customers.groupBy("customer_id").agg(F.collect_list(F.struct("effective_date", version)).alias("all"))
+    begun = F.filter("all", lambda dated: dated["effective_date"] <= utc_date("order_date"))
+    dated = adaptive_join(orders, histories, ["customer_id"]).withColumn("valid", F.array_max(begun)["version"])
+    return dated.select("order_id", "order_date", "total_amount", "customer_id", "valid.*")
+
+
 def recomputed_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders with `total_amount` summed from their items, the `previous_amount` and whether it `changed`."""
     totals = items.groupBy("order_id").agg(F.sum("line_total").alias("total_amount"))

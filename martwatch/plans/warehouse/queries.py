@@ -127,6 +127,12 @@ def order_customer_analysis(spark: SparkSession, source: str) -> DataFrame:
     return facts.orders_with_names(sources["src_orders"], sources["src_order_items"], customers)
 
 
+def orders_at_customer_version(spark: SparkSession, source: str) -> DataFrame:
+    """Orders with the city, state and status that their customer had when they were placed."""
+    sources = SourceFolder(spark, source)
+    return facts.orders_with_versions(sources["src_orders"], full_history(sources["src_customers"], CUSTOMERS))
+
+
 def order_totals_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the orders with totals recomputed from their items, and show old against new."""
     sources = SourceFolder(spark, source)

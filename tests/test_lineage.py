@@ -3,7 +3,7 @@ import json
 import pytest
 
 from martwatch.plans.lineage import catalog, exports, queries
-from martwatch.plans.lineage.documents import CATALOG, MANIFEST, RUN_RESULTS, latest_documents
+from martwatch.plans.lineage.documents import CATALOG, MANIFEST, RUN_RESULTS, last_two_documents, latest_documents
 from martwatch.plans.lineage.graphs import DependencyGraph
 from martwatch.plans.lineage.relationships import manifest_relationships, rewire
 from martwatch.plans.lineage.results import result_metrics
@@ -268,3 +268,21 @@ def test_imported_folders_feed_the_jobs_and_only_changes_are_added(spark, tmp_pa
     assert (len(described), stored.select("file_id").distinct().count()) == (2, 3)
     order = queries.model_build_order(spark, f"{tmp_path}/inputs")
     assert_rows(rows_of(order, "project_id", "unique_id", "wave"), [(7, "s", 0), (7, "a", 1)])
+
+
+def test_drift_is_measured_between_the_two_newest_catalogs_if_both_are_readable(spark):
+    def described(**types):
+        return {"nodes": {"t": {"columns": {name: {"type": kind} for name, kind in types.items()}}}}
+
+    # Made-up documents, one deliberately cut off.
+    versions = {
+        1: [described(old="int"), described(same="int", wider="int", gone=None), described(same="int", wider="long")],
+        2: [{}, described(new="text")],
+        3: [described(a="int"), '{"nodes": {'],
+        4: [described(only="int")],
+    }
+    files = project_files(spark, *((project, CATALOG, text) for project, texts in versions.items() for text in texts))
+    assert_rows(
+        rows_of(catalog.column_changes(last_two_documents(files, CATALOG)).drop("unique_id")),
+        [(1, "wider", "retyped", "int", "long"), (1, "gone", "removed", None, None), (2, "new", "added", None, "text")],
+    )

@@ -353,6 +353,14 @@ def test_parallel_models_are_not_added_up_and_selections_narrow(spark):
     )
 
 
+def test_a_model_is_flaky_once_its_outcome_has_changed_twice(spark, any_group_size):
+    outcomes = {"flaky": "OK error skipped error OK", "broken": "OK OK error error", "mended": "error OK running"}
+    rows = [(f"i{n}", "e", name, end, NOW) for name, ends in outcomes.items() for n, end in enumerate(ends.split())]
+    schema = "invocation_id string, entity string, model_name string, final_status string, start_time timestamp"
+    runs = frame(spark, schema, [*rows[::-1], ("undated", "e", "broken", "error", None)])
+    assert rows_of(summaries.flaky(runs)) == [("e", "flaky", 4, 2, 2, "OK")]
+
+
 def test_a_refresh_takes_only_new_lines_and_corrects_the_buffer(spark, tmp_path):
     rows = log_rows(
         [

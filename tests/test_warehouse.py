@@ -1,5 +1,5 @@
 import shutil
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -257,6 +257,21 @@ def test_facts_carry_the_keys_of_current_versions_and_of_their_orders(spark):
     )
 
 
+def test_an_order_gets_the_version_that_was_valid_on_its_date(spark):
+    history = dimensions.full_history(customers(spark, (2, "c", {"city": "A"}), (4, "c", {"city": "B"})), CUSTOMERS)
+    cities = {
+        ("c", datetime(2025, 3, 1, 23, 59)): None,
+        ("c", datetime(2025, 3, 2)): "A",
+        ("c", datetime(2025, 3, 3, 23, 59)): "A",
+        ("c", datetime(2025, 3, 4)): "B",
+        ("c", None): None,
+        ("unknown", NOW): None,
+        (None, NOW): None,
+    }
+    dated = facts.orders_with_versions(frame(spark, "src_orders", [("o", *order) for order in cities] * 2), history)
+    assert_rows(rows_of(dated, "customer_id", "order_date", "city"), [(*order, cities[order]) for order in cities] * 2)
+
+
 def test_totals_and_payments_treat_nulls_as_documented(spark):
     stated = {"exact": Decimal(3), "no items": None, "wrong": Decimal(1)}
     orders = frame(spark, "src_orders", [{"order_id": name, "total_amount": total} for name, total in stated.items()])
