@@ -23,8 +23,8 @@ from martwatch.llm.weak_supervision import LabelModel, fit_label_model, probabil
 
 # Each labeler, with the accuracy that it is believed to have until the corpus shows otherwise.
 LABELERS = {"form": 0.8, "boundary": 0.9, "placeholder": 0.9, "gazetteer": 0.85, "before": 0.9, "after": 0.8}
-# Shapes of a span: long, very long, with a letter, with a digit, with a space.
-SHAPES = (".{12}", ".{24}", r"\p{L}", "[0-9]", " ")
+# Shapes of a span: any, long, very long, with a letter, with a digit, with a space.
+SHAPES = (".", ".{12}", ".{24}", r"\p{L}", "[0-9]", " ")
 CONTEXT_CHARS = 48
 
 _PLACEHOLDER = r"(?i)^\W*+(\w)(?:\W*+\1)++$|xxxx|^(?:John|Jane) Doe$"
@@ -102,29 +102,50 @@ def _candidates(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated accuracies, and the logistic weights of a span's votes, shapes and kind."""
+    """The labelers' estimated accuracies, the logistic weight of each one's vote, and each kind's for the shapes."""
 
     labelers: LabelModel
-    weights: np.ndarray
+    vote_weights: list[float]
+    shape_weights: list[list[float]]
 
     def score(self, features: Column) -> Column:
         """The probability that a candidate is personal data."""
-        common, by_kind = (F.lit(part.tolist()) for part in np.split(self.weights, [-len(KINDS)]))
-        terms = F.zip_with(F.concat(features["votes"], features["shapes"]), common, lambda value, by: value * by)
-        return probability(F.aggregate(terms, by_kind[features["kind"]], lambda total, term: total + term))
+        weights = F.concat(F.lit(self.vote_weights), F.lit(self.shape_weights)[features["kind"]])
+        terms = F.zip_with(F.concat(features["votes"], features["shapes"]), weights, lambda value, by: value * by)
+        return probability(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+
+
+def _train(labelers: LabelModel, table: np.ndarray) -> SpanClassifier:
+    """Fit the classifier to the labelers' posteriors on rows of votes, shapes, kind and count.
+
+    Given the votes, it would only copy the labelers. So it also sees every span without them, with the two classes of
+    each kind in balance, and has to learn what personal data of that kind looks like.
+    """
+    votes, shapes, kinds, counts = table[:, : len(LABELERS)], table[:, len(LABELERS) : -2], table[:, -2], table[:, -1]
+    looks = np.hstack([shapes * (kinds == kind)[:, None] for kind in range(len(KINDS))])
+    soft = labelers.posteriors(votes)
+    classes = counts * np.array([soft, 1 - soft])
+    class_sizes = np.array([np.bincount(kinds, weights)[kinds] for weights in classes])
+    positive, negative = classes * class_sizes.min(axis=0) / class_sizes
+    weights = fit_logistic(
+        np.block([[votes, looks], [0 * votes, looks]]),
+        np.concatenate([soft, positive / (positive + negative)]),
+        np.concatenate([counts, positive + negative]),
+        prior=np.concatenate([labelers.evidence()[1], np.zeros(looks.shape[1])]),
+    )
+    of_votes, of_shapes = np.split(weights, [len(LABELERS)])
+    return SpanClassifier(labelers, of_votes.tolist(), of_shapes.reshape(len(KINDS), -1).tolist())
 
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn, without labels, from all candidates that got a vote. Without any, the believed accuracies stand."""
     candidates = docs.select(F.inline_outer(_candidates(F.col("text"))["features"]))
     counted = candidates.groupBy("votes", "shapes", "kind").count().dropna().collect()
-    rows = sorted((*votes, *shapes, *np.eye(len(KINDS))[kind], n) for votes, shapes, kind, n in counted if any(votes))
-    table = np.array(rows).reshape(-1, len(LABELERS) + len(SHAPES) + len(KINDS) + 1)
-    features, votes, counts = table[:, :-1], table[:, : len(LABELERS)], table[:, -1]
+    rows = sorted((*votes, *shapes, kind, count) for votes, shapes, kind, count in counted if any(votes))
+    table = np.array(rows, np.int64).reshape(-1, len(LABELERS) + len(SHAPES) + 2)
     believed = np.array(list(LABELERS.values()))
-    labelers = fit_label_model(votes, counts, LabelModel(0.5, believed, believed), balanced=True)
-    prior = np.concatenate([labelers.evidence()[1], np.zeros(len(SHAPES) + len(KINDS))])
-    return SpanClassifier(labelers, fit_logistic(features, labelers.posteriors(votes), counts, prior))
+    guess = LabelModel(0.5, believed, believed)
+    return _train(fit_label_model(table[:, : len(LABELERS)], table[:, -1], guess, balanced=True), table)
 
 
 def _with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Column:

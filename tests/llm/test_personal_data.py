@@ -88,6 +88,13 @@ def test_a_labeler_that_contradicts_the_others_loses_trust(spark):
     assert accuracies["after"] < 0.5 < LABELERS["form"] < accuracies["form"]
 
 
+def test_the_classifier_settles_split_votes_by_what_it_learned_of_shapes(spark):
+    long, short = "0a1b2c3d" * 4, "0a1b2c3d"
+    classifier = fit_span_classifier(documents(spark, [f"token {long}", f"commit {short}"] * 200))
+    disputed = documents(spark, [f"key {long} bytes", f"key {short} bytes"])
+    assert rows_of(redact(disputed, classifier), "text") == [("key [SECRET] bytes",), (f"key {short} bytes",)]
+
+
 def test_long_runs_take_neither_stack_nor_quadratic_time(spark, untrained):
     runs = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, "Aa " * 100_000, "Aa" * 100_000, "a-" * 100_000 + ")"]
     texts = [f"{run}; jo@example.org" for run in runs] + ["a@b" + ".c" * 100_000]
