@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 
@@ -16,6 +16,8 @@ from martwatch.plans.metrics.series import SessionNaming
 from martwatch.session import build_session, local_session
 from martwatch.sources.text_files import write_csv, write_json_lines
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 WRITERS = {"parquet": lambda rows, path: rows.write.parquet(path), "csv": write_csv, "json": write_json_lines}
 
 
@@ -43,11 +45,11 @@ def _option(kind: type) -> dict:
     return {"type": datetime.fromisoformat if kind is datetime else kind}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="martwatch", description="Run a job on a folder of inputs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("source", help="the folder of inputs")
         command.add_argument("--output", help="a new folder for the result; without it, its first rows are shown")
@@ -59,13 +61,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, output_format, cores = map(options.pop, ("job", "output", "output_format", "local_cores"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("martwatch").setLevel(logging.INFO)
-    result: DataFrame = JOBS[job](local_session(cores) if cores else build_session(), **options)
+    result: DataFrame = jobs[job](local_session(cores) if cores else build_session(), **options)
     if output:
         WRITERS[output_format](result, output)
     else:
