@@ -152,7 +152,9 @@ class _Page(HTMLParser):
         parent = self._open[-1]
         element = _Element(tag, parent.block, hidden=parent.hidden or tag in FURNITURE_TAGS)
         if attributes:
-            named = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")))
+            # The id of a heading repeats its words, and says nothing of its role.
+            naming = ("class",) if tag in HEADINGS else ("class", "id", "itemprop")
+            named = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in naming))
             words = [*_NAME_WORD.findall(named), *_FURNITURE_STEM.findall(named.lower())]
             element.classes, element.names = attributes.get("class", ""), frozenset(map(str.lower, words))
             element.hidden |= bool(
@@ -269,7 +271,8 @@ def _best_container(elements: list[_Element]) -> _Element:
 
 
 def _continues(sibling: _Element, best: _Element, comes_before: bool) -> bool:
-    if sibling.tag in HEADINGS:
+    """Whether a sibling is the headline of the best container, a loose paragraph, its like, or scores well itself."""
+    if sibling.tag in HEADINGS or (sibling.holds_title and sibling.in_content):
         return comes_before and not best.holds_title
     if best.article and sibling.tag != "article":
         return False

@@ -58,9 +58,10 @@ def test_furniture_goes_from_around_and_within_the_article(container, furniture)
         f"<div><div><p>Open again</p></div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
         f"<main><header><h1>Open again</h1></header><p>{FIRST}<br> <br>{SECOND}</p></main>",
         f'<div class="c1"><p>We count visits.</p></div><div class="c2">{STORY}</div><div class="c3">Imprint</div>',
+        f'<main><div><h1 id="social-life">Open again</h1></div><div class="text"><p>{FIRST}<p>{SECOND}</div></main>',
         STORY,
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
