@@ -1,6 +1,9 @@
 """Running Python over Arrow batches of a bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,13 @@ def boundaries(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def with_computed(
     rows: DataFrame,
     column: str,
@@ -53,11 +63,14 @@ def with_computed(
     places = [place for place, name in enumerate(rows.columns) if name in kept.names]
     source, names = list(map(str.lower, rows.columns)).index(column), [*kept.names, *added.names]
 
+    def extend_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first, count in bounded_runs(value_sizes(batch[source]), slice_size):
+            part = batch.slice(first, count)
+            yield pa.RecordBatch.from_arrays([*part.select(places).columns, *compute(part[source])], names)
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, count in bounded_runs(value_sizes(batch[source]), slice_size):
-                part = batch.slice(first, count)
-                yield pa.RecordBatch.from_arrays([*part.select(places).columns, *compute(part[source])], names)
+        yield from chain.from_iterable(map(extend_slices, batches))
+        _release_memory()
 
     # `mapInArrow` would take a dot in a name for a field access.
     numbered = rows.toDF(*map(str, range(len(rows.columns))))

@@ -28,7 +28,7 @@ OFFSETS = "token_starts array<int>, token_ends array<int>"
 DECODED = "decoded_bytes binary"
 
 # A larger slice repeats more of its words; the library needs some hundred bytes for each byte of one call.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 CALL_BYTES = 2 << 10
 
 _ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
