@@ -5,6 +5,8 @@ or abstains, expectation-maximisation estimates from the whole corpus how accura
 its posterior probability of being good.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +15,30 @@ from martwatch.llm.columns import let
 from martwatch.llm.weak_supervision import LabelModel, fit_label_model, vote
 from martwatch.operators.execution import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In these patterns, which are Java's, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
+PLAIN_WORD = r"(?<!\S)[\p{Ps}\p{Pi}\x22'¿¡]?\p{L}[\p{L}\p{M}'’-]*+[\p{Pe}\p{Pf}\x22]?[.,;:!?]?(?!\S)"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 
-def _repeated_words(words: Column) -> Column:
+def _window_hashes(codes: Column) -> Column:
+    """A hash of each window of word codes. Each step joins two neighbouring windows into one of twice the width."""
+
+    def widened(hashes: Column, width: int) -> Column:
+        following = F.slice(hashes, width + 1, F.size(hashes))
+        return F.transform(following, lambda later, at: hashes[at].bitwiseXOR(F.shiftleft(later, width)))
+
+    for step in range(WINDOW_WORDS.bit_length() - 1):
+        codes = let(codes, partial(widened, width=1 << step))
+    return codes
+
+
+def _repeated_words(words: Column, codes: Column) -> Column:
     """The number of words inside windows that occur more than once. Only texts with equal hashes need the sort."""
     firsts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, WINDOW_WORDS)))
 
     def window(first: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, first, WINDOW_WORDS), " ").alias("text"), first.alias("first"))
@@ -40,14 +55,14 @@ def _repeated_words(words: Column) -> Column:
 
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - WINDOW_WORDS + 1, 0)
+        .when(F.size(F.array_distinct(_window_hashes(codes))) == F.size(words) - WINDOW_WORDS + 1, 0)
         .otherwise(let(let(F.sort_array(F.transform(firsts, window)), repeated), covered))
     )
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """`doc_id` and the counts over the whole `text` on which the rules vote. All are 0 for a null or empty text."""
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, codes, lines = map(F.col, ("text", "words", "codes", "lines"))
 
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
@@ -57,11 +72,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": matches(SYMBOL),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, codes),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1))),
-        "n_plain_words": matches(r"(?<!\S)[\p{Ps}\p{Pi}\x22'¿¡]?\p{L}[\p{L}\p{M}'’-]*+[\p{Pe}\p{Pf}\x22]?[.,;:!?]?(?!\S)"),
+        "n_distinct_words": F.size(F.array_distinct(codes)),
+        "n_doubled_words": F.size(F.filter(codes, lambda code, at: code == F.get(codes, at + 1))),
+        "n_plain_words": matches(PLAIN_WORD),
         "n_short_words": matches(r"(?<!\S)\p{L}{1,3}+[.,]?(?!\S)"),
         "n_shouted_words": matches(r"\p{Lu}{2,}+"),
         "n_sign_runs": matches(r"[!?#*$%&|<>=~^_+]{2,}+"),
@@ -69,13 +84,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("codes", F.transform(words, lambda word: F.xxhash64(word)))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
         .select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     )
 
 
 def rule_votes() -> dict[str, Column]:
-    """Each rule's vote on the `text_statistics`. A rule abstains between its two limits, and on a text without words."""
+    """Each rule's vote on the `text_statistics`. A rule abstains between its limits, and on a text without words."""
     words = F.col("n_words")
 
     def at_most(count: str, good: float, bad: float, whole: str = "n_words") -> Column:
