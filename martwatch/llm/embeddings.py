@@ -130,7 +130,9 @@ class _PigeonholeJoin:
                 merged, targets = local_components(roots[rows[apart]], roots[columns[apart]])
                 roots[merged] = targets
                 roots = roots[roots]
-        return pa.table({"node": nodes, "root": nodes[roots], "links": counts}).filter(counts > 0)
+        smallest = nodes.copy()
+        np.minimum.at(smallest, roots, nodes)
+        return pa.table({"node": nodes, "root": smallest[roots], "links": counts}).filter(counts > 0)
 
 
 def _tiles(places: DataFrame) -> DataFrame:
