@@ -24,9 +24,9 @@ from martwatch.llm.components import connected_components, local_components, wit
 from martwatch.operators.execution import materialize
 from martwatch.operators.joins import adaptive_join
 
-CELL_VECTORS = 8192
+CELL_VECTORS = 1 << 15
 # The coordinates that a part of a cell holds; a tile has two parts.
-PART_VALUES = 1 << 20
+PART_VALUES = 1 << 21
 # Margins against rounding: of the budgets, and of the first look at the distances in single precision.
 BUDGET_MARGIN = 1e-9
 COARSE_MARGIN = 1e-4
