@@ -128,7 +128,7 @@ def settle_regions(members: DataFrame, sets: DataFrame, components: DataFrame, m
     members = materialize(_in_divided_regions(members.join(linkable, "doc_id", "left_semi")).drop("region").distinct())
     if members.isEmpty():
         return components
-    crowds = with_component(members, connected_components(members.select("component", "lowest")), "lowest")
+    crowds = with_component(members, connected_components(members.select("component", "lowest").distinct()), "lowest")
     docs = materialize(linkable.join(crowds.select("doc_id", F.col("component").alias("crowd")).distinct(), "doc_id"))
     large = _crowd_plans(docs).where(F.col("target_blocks") > FEW_BLOCKS)
     if not large.isEmpty():
