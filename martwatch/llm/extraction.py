@@ -4,277 +4,78 @@ Every paragraph earns points for its length and its commas and passes them to it
 discounted by the share of its text that lies in links. The best element is kept, with the siblings that continue it.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martwatch.llm.batches import with_computed
-
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
-BLOCKS = PARAGRAPHS | frozenset(
-    "address article aside caption center dd details dialog div dl dt fieldset figcaption figure footer form header "
-    "hgroup hr legend li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
-)
-# Elements that have no content, or that only frame the document.
-EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
-# Opening one of these ends the open elements listed with it.
-ENDS = {
-    "a": {"a"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "li": {"li"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# What marks an element as furniture rather than content: its tag, its role, or a word in its class or id.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript object script select "
-    "style svg template textarea title video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert alert aside banner breadcrumb comment consent cookie copyright disclaimer discussion footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo "
-    "recommended related replies reply respond responses share sharing sidebar signup social sponsor subscribe teaser "
-    "toolbar topbar widget".split()
+from martwatch.llm.furniture import without_furniture
+from martwatch.llm.html_tree import (
+    HEADINGS,
+    MAX_LINK_DENSITY,
+    PARAGRAPHS,
+    Block,
+    Element,
+    Page,
+    measure,
+    with_descendants,
 )
-# These of them also count inside longer words, as in "commentlist".
-_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|sidebar|sponsor")
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# The part of a class that describes the page, as in "has-sidebar", and not the element itself.
-_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DATE = re.compile(r"\b20\d\d\b|\d:\d\d|\bago\b")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 FULL_PARAGRAPH = 25
-MAX_BYLINE = 60
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# The container of the headline gets the points of its own paragraphs this many times, but not of a site's tagline.
+HEADLINE_FACTOR = 3
+MAX_TAGLINE = 80
 CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
 MIN_SIBLING_SCORE = 10
-MAX_LINK_DENSITY = 0.5
-
-
-@dataclass(eq=False)
-class _Element:
-    """An element of a page. Its lengths count the characters of all text below it."""
-
-    tag: str
-    parent: "_Element | None" = None
-    classes: str = ""
-    names: frozenset[str] = frozenset()
-    hidden: bool = False
-    linked: bool = False
-    # The nearest block and the nearest article around its text; either may be the element itself.
-    block: "_Element | None" = None
-    article: "_Element | None" = None
-    children: list["_Element"] = field(default_factory=list)
-    # Whether its tag or name says that it holds content, and whether that of an ancestor does.
-    marked: bool = False
-    in_content: bool = False
-    holds_title: bool = False
-    length: int = 0
-    link_length: int = 0
-    points: float = 0.0
-
-    @property
-    def link_density(self) -> float:
-        return self.link_length / max(self.length, 1)
-
-    @property
-    def score(self) -> float:
-        return (self.points + CONTENT_BONUS * self.marked) * (1 - self.link_density) if self.points else 0.0
-
-
-@dataclass
-class _Block:
-    """Text that no block element interrupts."""
-
-    element: _Element
-    text: str
-    link_length: int
-
-
-class _Page(HTMLParser):
-    """The elements and visible blocks of a page, in page order. End tags may be missing or superfluous."""
-
-    def __init__(self, html: str) -> None:
-        super().__init__()
-        root = _Element("body")
-        root.block = root
-        self.elements, self.blocks = [root], []
-        self._open, self._open_tags = [root], Counter()
-        self._pieces, self._line_start, self._link_length = [], 0, 0
-        self.feed(html)
-        self.close()
-        self._end_block()
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read `<![...>` as browsers do, as a comment."""
-        return self.parse_bogus_comment(start)
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1].block, text, min(self._link_length, len(text))))
-        self._pieces, self._line_start, self._link_length = [], 0, 0
-
-    def _break_line(self) -> None:
-        """One line break is white space; a second in a row ends the block."""
-        if not self._open[-1].hidden:
-            if not "".join(self._pieces[self._line_start :]).strip():
-                self._end_block()
-            self._line_start = len(self._pieces)
-            self._pieces.append(" ")
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and not self._open[-1].hidden:
-            self._end_block()
-        if tag in BLOCKS and self._open[-1].block.tag == "p" and self._open[-1].hidden == self._open[-1].block.hidden:
-            self.handle_endtag("p")
-        while (last := self._open[-1].block if tag in BLOCKS else self._open[-1]).tag in ENDS.get(tag, ()):
-            self.handle_endtag(last.tag)
-        if tag == "br":
-            self._break_line()
-        if tag not in EMPTY:
-            self._open_element(tag, {name: value or "" for name, value in attrs})
-
-    def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        element = _Element(tag, parent.block, hidden=parent.hidden or tag in FURNITURE_TAGS)
-        if attributes:
-            # The id of a heading repeats its words, and says nothing of its role.
-            naming = ("class",) if tag in HEADINGS else ("class", "id", "itemprop")
-            named = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in naming))
-            words = [*_NAME_WORD.findall(named), *_FURNITURE_STEM.findall(named.lower())]
-            element.classes, element.names = attributes.get("class", ""), frozenset(map(str.lower, words))
-            element.hidden |= bool(
-                "hidden" in attributes
-                or attributes.get("aria-hidden") == "true"
-                or attributes.get("role") in FURNITURE_ROLES
-                or _HIDING_STYLE.search(attributes.get("style", ""))
-                or (tag not in BLOCKS and element.names & FURNITURE_WORDS and not self._open_tags["code"])
-            )
-        element.linked = parent.linked or (tag == "a" and "href" in attributes)
-        element.block = element if tag in BLOCKS else parent.block
-        element.article = element if tag == "article" else parent.article
-        element.marked = tag in ("article", "main") or not element.names.isdisjoint(CONTENT_WORDS)
-        element.in_content = parent.in_content or parent.marked
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag in BLOCKS:
-            self.elements.append(element)
-            parent.block.children.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in BLOCKS and self._open_tags[tag] and self._is_stale(tag):
-            return
-        while self._open_tags[tag]:
-            if self._open[-1].tag in BLOCKS and not self._open[-1].hidden:
-                self._end_block()
-            closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
-            if closed.tag == tag:
-                return
 
-    def _is_stale(self, tag: str) -> bool:
-        """Whether an inline end tag would end a visible paragraph that began after its start tag."""
-        last = self._open[-1]
-        return last.tag in BLOCKS and not last.hidden and tag != "a"
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden:
-            self._pieces.append(data)
-            self._link_length += len(data.strip()) if self._open[-1].linked else 0
-
-
-def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Sum the lengths of these blocks up the tree."""
-    for element in elements:
-        element.length = element.link_length = 0
-    for block in blocks:
-        block.element.length += len(block.text)
-        block.element.link_length += block.link_length
-    for element in reversed(elements[1:]):
-        element.parent.length += element.length
-        element.parent.link_length += element.link_length
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
-
-
-def _with_descendants(elements: list[_Element], chosen: set[_Element]) -> set[_Element]:
-    for element in elements:
-        if element.parent in chosen:
-            chosen.add(element)
-    return chosen
-
-
-def _comment_threads(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
-    """The elements outside any article that consist of posts, each of which opens with a linked or dated byline."""
-    bylines = {
-        block.element
-        for block in blocks
-        if block.element.length <= MAX_BYLINE and block.element.tag not in HEADINGS and not block.text.endswith(".")
-        if block.link_length or _DATE.search(block.text)
-    }
-
-    def is_post(element: _Element) -> bool:
-        return element.tag in ("div", "li") and len(element.children) > 1 and element.children[0] in bylines
-
-    def is_thread(element: _Element) -> bool:
-        posts = list(filter(is_post, element.children))
-        return len(posts) > 1 and element.length - sum(post.length for post in posts) <= MAX_BYLINE
-
-    return {element for element in elements[1:] if not (element.article or element.holds_title) and is_thread(element)}
-
-
-def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
-    """Drop forms, headers, comments and what is named as furniture, unless it wraps the title and most of the page."""
-    _measure(elements, blocks)
-    parts = [element for element in elements if not element.holds_title or 2 * element.length <= elements[0].length]
-    named = {part for part in parts if part.tag == "form" or part.names & FURNITURE_WORDS}
-    furniture = _with_descendants(elements, named | _comment_threads(elements, blocks))
-    headers = {part for part in parts if "header" in part.names and part.tag not in HEADINGS}
-    headers = _with_descendants(elements, headers | {element for element in elements if element.tag == "header"})
-    # A header within the content holds its headline.
-    furniture |= {element for element in headers if not (element.in_content and element.tag in HEADINGS)}
-    return [block for block in blocks if block.element not in furniture]
-
-
-def _award_points(blocks: list[_Block]) -> None:
+def _award_points(blocks: list[Block]) -> None:
+    headed = {block.element.parent for block in blocks if block.element.tag == "h1" and not block.link_length}
     for block in blocks:
         length = len(block.text)
         points = min(length / FULL_PARAGRAPH, 1) + sum(map(block.text.count, ",،、，")) + min(length // 100, 3)
         element = block.element
         ancestor = element if element.children or not element.parent else element.parent
+        if ancestor in headed and length > MAX_TAGLINE:
+            ancestor.points += (HEADLINE_FACTOR - 1) * points
         for share in ANCESTOR_SHARES:
             if ancestor:
                 ancestor.points += share * points
                 ancestor = ancestor.parent
 
 
-def _best_container(elements: list[_Element]) -> _Element:
+def _score(element: Element) -> float:
+    return (element.points + CONTENT_BONUS * element.marked) * (1 - element.link_density) if element.points else 0.0
+
+
+def _candidates(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements of the articles with a headline, else of the main part, if these have a paragraph; else all."""
+
+    def has_paragraph(element: Element) -> bool:
+        tags = (blocks[place].element.tag for place in element.span)
+        return element.link_density <= MAX_LINK_DENSITY and not all(tag in HEADINGS for tag in tags)
+
+    articles = (element for element in elements if element.tag == "article" and element.holds_title)
+    main_parts = (element for element in elements if element.is_main)
+    declared = set(filter(has_paragraph, articles)) or set(filter(has_paragraph, main_parts))
+    return with_descendants(elements, declared or {elements[0]})
+
+
+def _best_container(candidates: list[Element]) -> Element:
     """The element with the best score, the first on a tie, widened to its article and over mere wrappers."""
-    best = max(elements, key=lambda element: element.score)
+    best = max(candidates, key=_score)
     best = best.article or best
     while best.parent and (best.parent.length == best.length or best.tag in ("blockquote", "dl", "ol", "ul")):
         best = best.parent
     return best
 
 
-def _continues(sibling: _Element, best: _Element, comes_before: bool) -> bool:
+def _continues(sibling: Element, best: Element, candidates: set[Element]) -> bool:
     """Whether a sibling is the headline of the best container, a loose paragraph, its like, or scores well itself."""
     if sibling.tag in HEADINGS or (sibling.holds_title and sibling.in_content):
-        return comes_before and not best.holds_title
-    if best.article and sibling.tag != "article":
+        return sibling.span.start < best.span.start and not best.holds_title
+    if sibling not in candidates or (best.article and sibling.tag != "article"):
         return False
     if sibling.tag in PARAGRAPHS:
         return sibling.link_density < MAX_LINK_DENSITY / 2
@@ -282,27 +83,27 @@ def _continues(sibling: _Element, best: _Element, comes_before: bool) -> bool:
         wrap_paragraphs = all([child.tag for child in element.children] == ["p"] for element in (sibling, best))
         if best.classes or best.tag == "section" or wrap_paragraphs:
             return True
-    return sibling.points * (1 - sibling.link_density) >= max(MIN_SIBLING_SCORE, SIBLING_SHARE * best.score)
+    return sibling.points * (1 - sibling.link_density) >= max(MIN_SIBLING_SCORE, SIBLING_SHARE * _score(best))
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's main content, joined by empty lines."""
-    page = _Page((html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    elements, blocks = page.elements, _without_furniture(page.elements, page.blocks)
-    _measure(elements, blocks)
+    page = Page((html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    elements, blocks = page.elements, without_furniture(page.elements, page.blocks)
+    measure(elements, blocks)
     _award_points(blocks)
-    best = _best_container(elements)
+    candidates = _candidates(elements, blocks)
+    best = _best_container([element for element in elements if element in candidates])
     siblings = best.parent.children if best.parent else [best]
-    place = siblings.index(best)
-    chosen = {best} | {other for at, other in enumerate(siblings) if _continues(other, best, at < place)}
+    chosen = {best} | {sibling for sibling in siblings if _continues(sibling, best, candidates)}
     menus = {
         element
-        for element in _with_descendants(elements, chosen)
+        for element in with_descendants(elements, chosen)
         if element.link_density > MAX_LINK_DENSITY
         and element.tag in ("body", "div", "ol", "section", "table", "ul")
         and (element is not best or element.length - element.link_length < FULL_PARAGRAPH)
     }
-    kept = chosen - _with_descendants(elements, menus)
+    kept = chosen - with_descendants(elements, menus)
     return "\n\n".join(block.text for block in blocks if block.element in kept)
 
 

@@ -67,6 +67,42 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
 
 
+LONG_NOISE = f"<div><p>{NOISE}</p></div>" * 6
+UNNAMED_FURNITURE = {
+    "comments beside an article": f"<article>{STORY}</article><div><h3>Comments</h3>{LONG_NOISE}</div>",
+    "counted comments": f"<div>{STORY}</div><div><h3>12 Kommentare</h3>{LONG_NOISE}</div>",
+    "comments without a box": f"<div>{STORY}<h3>Comments (6)</h3>{LONG_NOISE}<h3>Leave a reply</h3>{NOISE}</div>",
+    "comments in an article": f"<article>{STORY}<section><h2>Leave a reply</h2><p>{NOISE}</section></article>",
+    "comments as articles": f"<main><article>{STORY}</article>{f'<article>{NOISE}</article>' * 3}</main>",
+    "loose bylines": f"<div>{STORY}</div><div>{f'<div><b>jo</b> wrote:<p>{NOISE}</div>' * 6}</div>",
+    "empty advert": f"<article><h1>Open again</h1><p>{FIRST}<div>Advertisement</div><p>{SECOND}</article>",
+    "advert box": f"<article><h1>Open again</h1><p>{FIRST}<div><i>Sponsored</i><p>{NOISE}</div><p>{SECOND}</article>",
+    "related links": f"<div><h1>Open again</h1><p>{FIRST}<h3>Related</h3><ul>{LINKS}</ul><p>{SECOND}</div>",
+    "row of links": f"<article>{STORY}<p><a href=a>Share</a> | <a href=b>Mail</a> | <a href=c>Print</a></article>",
+    "beside a wrapped article": f"<div><article>{STORY}</article></div><div>{LONG_NOISE}</div>",
+    "beside the main part": f"<div role=main>{STORY}</div><div>{LONG_NOISE}</div>",
+    "misleading class": f"<article class='post comments-open'>{STORY}</article><div class=comments>{NOISE}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", UNNAMED_FURNITURE)
+def test_furniture_goes_even_if_it_has_no_name_and_outweighs_the_article(layout):
+    assert main_text(UNNAMED_FURNITURE[layout]) == STORY_TEXT
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", "<div class=content-sidebar-wrap>"])
+def test_a_wrapper_stays_on_a_page_without_a_title_but_a_mere_box_goes(wrapper):
+    story = STORY.replace("h1", "h2")
+    assert main_text(f"{wrapper}<div>{story}</div><div class=sidebar>{NOISE}</div>") == STORY_TEXT
+    assert main_text(f"{wrapper}<h2>Our letter</h2><p>{NOISE}</p>") == ""
+
+
+@pytest.mark.parametrize("chapter", ["<h2>{}</h2><p>{}</p>", "<section><h2>{}</h2><p>{}</section>", "<li>{}<li>{}"])
+def test_a_chapter_about_comments_is_content(chapter):
+    page = f"<article><h1>Comments</h1>{chapter.format('Comments', FIRST)}{chapter.format('Strings', SECOND)}"
+    assert main_text(page).split("\n\n") == ["Comments", "Comments", FIRST, "Strings", SECOND]
+
+
 def test_unnamed_posts_are_comments_beside_an_article_but_part_of_it_within():
     posts = f'<div><div><a href="/jo">jo</a></div><p>{NOISE}</p></div>' * 3
     assert main_text(f"<div>{STORY}</div><div><h3>3 replies</h3>{posts}</div>") == STORY_TEXT
@@ -82,9 +118,11 @@ def test_blocks_keep_their_order_their_links_and_their_short_lines():
 def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + STORY) == STORY_TEXT
     assert main_text(f"<p><b>{FIRST}" * 20_000).count(FIRST) == 20_000
+    assert main_text(STORY + "<div><h3>Related</h3>" * 20_000) == STORY_TEXT
 
 
 SCRAPS = "< > </ <! <![ ]]> <!-- --> <? &# &#x110000; &#xD800; <p> </p> <li> <td> <a <a> </a> <nav> <title>".split()
+SCRAPS += ["<h1>", "<h2>", "<div>", "</div>", "<form>", "<main>", "Comments", "Related"]
 
 
 @settings(deadline=None, max_examples=1000, database=None)
