@@ -6,6 +6,7 @@ are built when first needed and then reused, so a word costs one lookup per lett
 """
 
 import re
+import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -18,6 +19,15 @@ WORD = re.compile(r"\$?[^\W_]+(?:[@$!*]+[^\W_]+)*")
 _DISGUISES = str.maketrans("013457@$!", "oieastasi")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 
+# What breaks a word without ending it: the underscore, the soft hyphen, characters of no width and the hyphen.
+_JOINER = "[_\u00ad\u200b\u200c\u200d\u2060\ufeff-]"
+# A word that is spelled out letter by letter or broken by those signs, and a faster test that any such text passes.
+BROKEN_WORD = re.compile(rf"(?<![^\W_])[^\W_](?:(?:[ .][^\W_](?![^\W_])){{3,}}|[^\W_]*+(?:{_JOINER}++[^\W_]++)+)")
+BROKEN_WORD_HINT = rf"(?:[ .][^ .]){{3}}|{_JOINER}"
+# Cyrillic and Greek letters and the dotless i, with the Latin letters that they look like.
+_LOOKALIKES = str.maketrans("авекмнорстухѕіј" + "αβεικνορτυ" + "ı", "abekmhopctyxsij" + "abeikvoptu" + "i")
+_NO_LETTER = re.compile(r"[\W_]+")
+
 
 def normalize(word: str) -> str:
     """A word in lower case, with digits and signs read as the letters they resemble, and stretched letters single."""
@@ -25,6 +35,11 @@ def normalize(word: str) -> str:
     return _STRETCHED.sub(r"\1", word if word.isalpha() or word.isdigit() else word.translate(_DISGUISES))
 
 
+def unmask(word: str) -> str:
+    """A word without its accents and breaks, and with wide, styled and foreign letters read as plain Latin ones."""
+    return normalize(_NO_LETTER.sub("", unicodedata.normalize("NFKD", word)).lower().translate(_LOOKALIKES))
+
+
 def allowed_edits(term: str) -> int:
     """Short terms lie close to ordinary words, so only longer ones may be misspelled."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2

@@ -1,7 +1,7 @@
 """Toxicity from the terms of a lexicon, misspelled or not, each weighed by the words around it.
 
 A term that is quoted, reported or denied counts for little, and one that is aimed at the reader counts for more. A
-logistic model turns the sum of these hits, and their density in the text, into a score.
+logistic model turns the sum of these hits, their density in the text and their sum in its worst passage into a score.
 """
 
 import re
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from martwatch.llm.batches import with_computed
 from martwatch.llm.columns import packed
 from martwatch.llm.fitting import sigmoid
-from martwatch.llm.lexicon import WORD, Match, Matcher, normalize
+from martwatch.llm.lexicon import BROKEN_WORD, BROKEN_WORD_HINT, STEM_MARK, WORD, Match, Matcher, normalize, unmask
 
 # Common English insults, with which a lexicon starts. Other terms and languages are learned from labels.
 SEED_TERMS = tuple(
     "asshole bastard bitch cretin dumbass idiot imbecile jerk loser moron pathetic scum stupid worthless".split()
 )
-# The bias, and the weights of the evidence and of its density, before any labels are seen.
-DEFAULT_WEIGHTS = (-4.0, 1.5, 2.5)
+# The bias, and the weights of the evidence, of its density and of the worst passage, before any labels are seen.
+DEFAULT_WEIGHTS = (-4.0, 1.5, 2.5, 0.5)
 EDIT_DISCOUNT = 0.7
+PASSAGE_CHARS = 400
 
 WINDOW_CHARS = 120
 # What each kind of context makes of a hit.
@@ -34,11 +35,12 @@ CONTEXT_FACTORS = {"quoted": 0.1, "reported": 0.25, "denied": 0.25, "aimed": 1.5
 _OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?!\s)|[“„«‘])(?:[^"'“”«»’\n]|\b['’]\b)*\Z""")
 _CLOSE_QUOTE = re.compile(r"""[^\n]*?(?:(?<!\s)["'’](?!\w)|[”“»])""")
 _QUOTED_LINE = re.compile(r"(?:^|\n) *>[^\n]*\Z")
-# Words that set the context when they stand at most three words before a term, in the same clause.
+# Words that set the context when they stand at most three words before a term, in the same clause: English, then German,
+# French and Spanish ones.
 CONTEXT_WORDS = {
-    "reported": "called calling calls insult said says slur term word wrote",
-    "denied": "aren't isn't never no not wasn't",
-    "aimed": "u ur you you're your yourself",
+    "reported": "called calling calls insult said says slur term word wrote nannte sagte wort mot traité llamó palabra",
+    "denied": "aren't isn't never no not wasn't kein keine nie jamais pas nunca",
+    "aimed": "u ur you you're your yourself bist dich toi tu eres tú",
 }
 _CONTEXTS = {
     name: re.compile(rf"\b(?:{words.replace(' ', '|')})(?: +[\w']+){{0,2}} +\Z", re.IGNORECASE)
@@ -60,6 +62,17 @@ def context_of(text: str, start: int, end: int) -> str:
     return next((name for name, pattern in _CONTEXTS.items() if pattern.search(before)), "plain")
 
 
+def _worst_passage(hits: list[tuple]) -> float:
+    """The greatest weight of hits that start within PASSAGE_CHARS, which no amount of other text dilutes."""
+    worst, weight, first = 0.0, 0.0, 0
+    for start, *_, own in hits:
+        while hits[first][0] <= start - PASSAGE_CHARS:
+            weight, first = weight - hits[first][-1], first + 1
+        weight += own
+        worst = max(worst, weight)
+    return worst
+
+
 @dataclass
 class ToxicityModel:
     """A lexicon with each term's weight from 0 to 1, ordinary words that only resemble a term, and logistic weights."""
@@ -75,31 +88,55 @@ class ToxicityModel:
     def match(self, word: str) -> Match | None:
         """The term that a word stands for, if any."""
         spelling = normalize(word)
-        return None if spelling in self.harmless else self._matcher.match(spelling)
-
-    def _hits(self, text: str, matches: Mapping[str, Match]) -> Iterator[tuple]:
-        for word in WORD.finditer(text):
-            if match := matches.get(word[0]):
-                context = context_of(text, *word.span())
+        if spelling in self.harmless:
+            return None
+        return self._matcher.match(spelling) or (None if word.isascii() else self._match_masked(word))
+
+    def _match_masked(self, word: str) -> Match | None:
+        """The whole term that a word spells exactly once it is unmasked, which counts as one edit."""
+        match = self._matcher.match(unmask(word))
+        return Match(1, match.term) if match and not (match.edits or match.term.endswith(STEM_MARK)) else None
+
+    def _broken_terms(self, text: str) -> Iterator[tuple[int, int, Match]]:
+        for word in BROKEN_WORD.finditer(text):
+            # A word of one letter may stand before one that is spelled out.
+            for start in (word.start(), word.start() + 2) if word[0][1] == " " else (word.start(),):
+                if match := self._match_masked(text[start : word.end()]):
+                    yield start, word.end(), match
+
+    def _hits(self, text: str, matches: Mapping[str, Match], may_be_broken: bool) -> Iterator[tuple]:
+        """The hits in order, without those that lie within a longer one."""
+        words = WORD.finditer(text) if matches else ()
+        found = [(*word.span(), matches[word[0]]) for word in words if word[0] in matches]
+        found.extend(self._broken_terms(text) if may_be_broken else ())
+        reach = 0
+        for start, end, match in sorted(found, key=lambda hit: (hit[0], -hit[1])):
+            if end > reach:
+                reach, context = end, context_of(text, start, end)
                 weight = self.terms[match.term] * EDIT_DISCOUNT**match.edits * CONTEXT_FACTORS[context]
-                yield *word.span(), match.term, match.edits, context, weight
+                yield start, end, match.term, match.edits, context, weight
 
     def examine(self, texts: pa.Array) -> tuple[list[list[tuple]], np.ndarray]:
         """The hits in each text, and its features. Each distinct word is looked up once."""
-        chunks = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.flatten().dictionary_encode()
         matches, suspect = {}, np.zeros(len(coded.dictionary), bool)
         for code, chunk in enumerate(coded.dictionary.to_pylist()):
             for word in (chunk,) if chunk.isalpha() else WORD.findall(chunk):
                 if match := self.match(word):
                     matches[word], suspect[code] = match, True
+        has_match = np.zeros(len(texts), bool)
+        has_match[chunks.value_parent_indices().to_numpy()[suspect[coded.indices.to_numpy()]]] = True
+        may_be_broken = pc.match_substring_regex(texts, BROKEN_WORD_HINT).to_numpy(zero_copy_only=False)
         hits = [[] for _ in range(len(texts))]
-        for row in np.unique(chunks.value_parent_indices().to_numpy()[suspect[coded.indices.to_numpy()]]):
-            hits[row].extend(self._hits(texts[row].as_py(), matches))
+        for row in np.flatnonzero(has_match | may_be_broken):
+            hits[row].extend(self._hits(texts[row].as_py(), matches if has_match[row] else {}, may_be_broken[row]))
         evidence = np.array([sum(hit[-1] for hit in own) for own in hits])
         # Evidence per hundred words, damped for very short texts.
         density = 100 * evidence / (chunks.value_lengths().to_numpy() + 20)
-        return hits, np.column_stack([np.ones(len(texts)), np.log1p(evidence), np.log1p(density)])
+        worst = np.array(list(map(_worst_passage, hits)))
+        return hits, np.column_stack([np.ones(len(texts)), *np.log1p([evidence, density, worst])])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,26 @@ def test_misspelled_and_disguised_terms_are_found():
     assert not any(map(model.match, "idiom scam scuma cupid studio dumps 1 i".split()))
 
 
+@pytest.mark.parametrize(
+    "masked", ["m o r o n", "m.0.r.0.n", "mo-ron", "m_o_r_o_n", "mo\u200bron", "mörôn", "m\u043er\u043en", "ｍｏｒｏｎ"]
+)
+def test_a_term_is_found_behind_breaks_accents_and_foreign_letters(masked):
+    [[hit]], _ = ToxicityModel().examine(pa.array([f"You are a {masked} indeed."]))
+    assert hit[:5] == (10, 10 + len(masked), "moron", 1, "aimed")
+
+
+def test_broken_words_count_once_and_only_as_whole_terms():
+    texts = ["dumb-ass", "a b c d e, U.S.A.F., more-on, lo-sers, scum_", "x " * 200_000, "x-" * 200_000]
+    hits, _ = ToxicityModel(dict.fromkeys(["dumb", "ass", "dumbass", "moron", "loser"], 1)).examine(pa.array(texts))
+    assert [[hit[2] for hit in own] for own in hits] == [["dumbass"], [], [], []]
+
+
+def test_a_long_text_dilutes_scattered_terms_but_not_an_abusive_passage(spark):
+    filler, insults = prose(random.Random(1), 200), ["You idiot.", "You moron.", "You loser."]
+    texts = [f"{filler} {' '.join(insults)} {filler}", f" {filler} ".join(insults)]
+    assert rows_of(drop_toxic(documents(spark, texts), ToxicityModel(), 0.3), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize(
     ("text", "context"),
     [
@@ -60,6 +81,9 @@ def test_misspelled_and_disguised_terms_are_found():
         ("They called me an idiot.", "reported"),
         ("You are not an idiot.", "denied"),
         ("No, idiot.", "plain"),
+        ("Man nannte mich idiot.", "reported"),
+        ("Ce n'est pas un idiot.", "denied"),
+        ("Tu es un idiot.", "aimed"),
     ],
 )
 def test_the_window_tells_quotation_from_abuse(text, context):
