@@ -6,6 +6,8 @@ character, and decoding reverses that table.
 
 import base64
 import os
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, compress
@@ -32,6 +34,8 @@ SLICE_BYTES = 2 << 20
 CALL_BYTES = 2 << 10
 
 _ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+# No piece goes on from a letter or number to white space, or to ASCII or East Asian punctuation.
+_PIECE_START = re.compile(r"(?<=[^\W_])[\s!-/:-@\[-`{-~、。，！？：；]")
 
 
 def byte_characters() -> str:
@@ -54,6 +58,15 @@ def _breaks(data: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _inner_breaks(data: np.ndarray, bounds: np.ndarray) -> Iterator[int]:
+    """Places between pieces that cut long stretches without a space, as in Chinese or in packed code, into calls."""
+    for long in np.flatnonzero(np.diff(bounds) > CALL_BYTES):
+        text, place, done = data[bounds[long] : bounds[long + 1]].tobytes().decode(), bounds[long], 0
+        while piece := _PIECE_START.search(text, done + CALL_BYTES):
+            place, done = place + len(text[done : piece.start()].encode()), piece.start()
+            yield place
+
+
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
@@ -131,6 +144,7 @@ class Vocabulary:
         data, bounds = _utf8(texts)
         cut = _breaks(data)
         cut[bounds] = True
+        cut[list(_inner_breaks(data, np.flatnonzero(cut)))] = True
         words = _strings(data, np.flatnonzero(cut)).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices).flatten().to_numpy()
         return _lists(np.searchsorted(self._token_bounds(ids), bounds), ids)

@@ -3,6 +3,7 @@ import hashlib
 import os
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +41,21 @@ def test_any_texts_are_encoded_as_tiktoken_does_and_decode_to_themselves(vocabul
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.sampled_from([*PIECES, "。", "_", "'re", "'l", "½", "\r"]), min_size=20).map("".join))
+def test_cutting_a_stretch_at_every_chance_changes_no_token(vocabulary, other_library, text):
+    with patch.object(tokenization, "CALL_BYTES", 1):
+        assert vocabulary.encode(pa.array([text])).to_pylist() == [other_library.encode_ordinary(text)]
+
+
+@pytest.mark.parametrize("phrase", ["港口重新开放，第{}条船出海。", "f(x[{}]);"])
+def test_a_long_text_without_spaces_reaches_the_library_in_short_calls(vocabulary, other_library, phrase):
+    text = "".join(map(phrase.format, range(20_000)))
+    with patch.object(vocabulary, "_tokenizer", Mock(wraps=vocabulary._tokenizer)) as library:
+        assert vocabulary.encode(pa.array([text])).to_pylist() == [other_library.encode_ordinary(text)]
+    assert max(len(call.args[0][0]) for call in library.encode_batch_fast.mock_calls) < 2 * tokenization.CALL_BYTES
+
+
 def test_offsets_give_the_characters_that_a_token_touches(spark, vocabulary, other_library):
     texts = ["Größe: 🦜 語", "", "it's  fine\n"]
     encoded = rows_of(encode(documents(spark, texts), vocabulary), "text", "token_ids", "token_starts", "token_ends")
