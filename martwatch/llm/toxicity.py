@@ -35,8 +35,8 @@ CONTEXT_FACTORS = {"quoted": 0.1, "reported": 0.25, "denied": 0.25, "aimed": 1.5
 _OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(\[:])["'](?!\s)|[“„«‘])(?:[^"'“”«»’\n]|\b['’]\b)*\Z""")
 _CLOSE_QUOTE = re.compile(r"""[^\n]*?(?:(?<!\s)["'’](?!\w)|[”“»])""")
 _QUOTED_LINE = re.compile(r"(?:^|\n) *>[^\n]*\Z")
-# Words that set the context when they stand at most three words before a term, in the same clause: English, then German,
-# French and Spanish ones.
+# Words that set the context when they stand at most three words before a term, in the same clause:
+# English ones, then German, French and Spanish.
 CONTEXT_WORDS = {
     "reported": "called calling calls insult said says slur term word wrote nannte sagte wort mot traité llamó palabra",
     "denied": "aren't isn't never no not wasn't kein keine nie jamais pas nunca",

@@ -24,6 +24,8 @@ MAX_TERM_LENGTH = 40
 MIN_LIFT = 8
 # The log-likelihood that a term must explain; by chance, some word of a vocabulary explains nearly as much.
 MIN_GAIN = 5.0
+# A stem stays if its words that are no terms of their own are this many times as frequent among toxic documents.
+MIN_STEM_LIFT = 2
 MAX_CANDIDATES = 5_000
 MAX_HARMLESS_WORDS = 50_000
 
@@ -45,18 +47,23 @@ def _covers(term: str, other: str) -> bool:
     return term == other or (term.endswith(STEM_MARK) and other.startswith(term.removesuffix(STEM_MARK)))
 
 
-def _choose_terms(candidates: Sequence[Row], seeds: Collection[str], toxic_share: float) -> dict[str, float]:
+def _precision(toxic: int, clean: int, toxic_share: float) -> float:
+    """The share of toxic uses, drawn towards the usual one by one imagined use."""
+    return (toxic + toxic_share) / (toxic + clean + 1)
+
+
+def _choose_terms(candidates: Sequence[Row], seeds: Collection[str], toxic_share: float) -> list[str]:
     """Pick, one by one, the term that best explains the toxic documents that the terms so far explain least.
 
     Every word of a toxic document that was copied many times is frequent among toxic documents, so frequency alone
     would fill the lexicon with harmless words. Here a document counts half as much for each term found in it.
     """
-    precision = {row.term: (len(row.toxic) + toxic_share) / (len(row.toxic) + row.clean + 1) for row in candidates}
+    precision = {row.term: _precision(len(row.toxic), row.clean, toxic_share) for row in candidates}
     toxic_docs = {row.term: row.toxic for row in candidates}
-    unexplained, chosen = defaultdict(lambda: 1.0), {}
+    unexplained, chosen = defaultdict(lambda: 1.0), []
 
-    def choose(term: str, weight: float) -> None:
-        chosen[term] = weight
+    def choose(term: str) -> None:
+        chosen.append(term)
         for doc in toxic_docs.get(term, ()):
             unexplained[doc] /= 2
 
@@ -65,32 +72,50 @@ def _choose_terms(candidates: Sequence[Row], seeds: Collection[str], toxic_share
         return -gain, term.endswith(STEM_MARK), -len(term), term
 
     for seed in seeds:
-        choose(seed, 1.0)
+        choose(seed)
     queue = sorted(map(rank, toxic_docs))
     while queue and -queue[0][0] >= MIN_GAIN:
         *_, term = ranked = heapq.heappop(queue)
         if rank(term) != ranked:
             heapq.heappush(queue, rank(term))
         elif not any(_covers(other, term) for other in chosen):
-            choose(term, precision[term])
-    # The words that were seen under a stem are terms too, so that their misspellings are found.
-    words = (term for term in precision if not term.endswith(STEM_MARK))
-    return {word: weight for word in words for stem, weight in chosen.items() if _covers(stem, word)} | chosen
+            choose(term)
+    return chosen
+
+
+def _weigh_families(candidates: Sequence[Row], chosen: Collection[str], toxic_share: float) -> dict[str, float]:
+    """The weights of the chosen words, of the stems of all chosen terms, and of the candidates under these stems.
+
+    A stem is weighed by its other words alone, since only those will be matched by it. Otherwise the beginning of one
+    insult would take the credit for it, and put the blame on every word that begins alike.
+    """
+    words = [row for row in candidates if not row.term.endswith(STEM_MARK)]
+    weights = {}
+    for head in (row for row in candidates if any(_covers(row.term, term) for term in chosen)):
+        family = [word for word in words if _covers(head.term, word.term)]
+        weights |= {word.term: _precision(word.uses, word.clean, toxic_share) for word in family}
+        toxic, clean = (head[count] - sum(word[count] for word in family) for count in ("uses", "clean"))
+        if toxic > 1 and toxic * (1 - toxic_share) >= MIN_STEM_LIFT * clean * toxic_share:
+            weights[head.term] = _precision(toxic, clean, toxic_share)
+    return weights
 
 
 def _mine_terms(sample: DataFrame, uses: DataFrame, clean_words: DataFrame, seeds: Collection[str]) -> dict[str, float]:
     toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    in_toxic = _as_terms(uses.where("label = 1")).groupBy("term").agg(F.collect_set("doc_id").alias("toxic"))
+    in_toxic = _as_terms(uses.where("label = 1")).groupBy("term")
     in_clean = _as_terms(clean_words).groupBy("term").agg(F.sum("count").alias("clean"))
     candidates = (
-        in_toxic.where(F.size("toxic") > 1)
+        in_toxic.agg(F.collect_set("doc_id").alias("toxic"), F.count("*").alias("uses"))
+        .where(F.size("toxic") > 1)
         .join(in_clean, "term", "left")
-        .select("term", F.sort_array("toxic").alias("toxic"), F.coalesce("clean", F.lit(0)).alias("clean"))
+        .select("term", "uses", F.sort_array("toxic").alias("toxic"), F.coalesce("clean", F.lit(0)).alias("clean"))
         .where(F.size("toxic") * float(clean) > F.col("clean") * float(MIN_LIFT * toxic))
         .orderBy(F.size("toxic").desc(), "term")
         .take(MAX_CANDIDATES)
     )
-    return _choose_terms(candidates, seeds, toxic / max(toxic + clean, 1))
+    toxic_share = toxic / max(toxic + clean, 1)
+    chosen = _choose_terms(candidates, seeds, toxic_share)
+    return _weigh_families(candidates, chosen, toxic_share) | dict.fromkeys(seeds, 1.0)
 
 
 def _lookalikes(clean_words: DataFrame, model: ToxicityModel) -> frozenset[str]:

@@ -116,6 +116,13 @@ def test_terms_and_stems_are_learned_but_not_the_words_of_a_copied_document(spar
     assert rows_of(drop_toxic(documents(spark, texts), model, 0.3), "doc_id") == [(1,)]
 
 
+def test_the_beginning_of_one_insult_does_not_blame_words_that_begin_alike(spark):
+    chance = random.Random(3)
+    texts = [f"{prose(chance)} {ending}" for ending in ["worthless"] * 60 + ["work"] * 5 + [""] * 295]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [1] * 60 + [0] * 300))
+    assert model.match("wortless").term == "worthless" and not any(map(model.match, ["work", "world"]))
+
+
 @pytest.mark.parametrize("marks", [[], [0, 0], [1, 1]])
 def test_labels_of_one_class_or_none_leave_the_seed_terms(spark, marks):
     assert fit_toxicity(documents(spark, ["some words"] * 2), labels(spark, marks)).terms == ToxicityModel().terms
