@@ -1,14 +1,12 @@
 """Learning a toxicity model from labelled documents: its terms, the words that only resemble them, and its weights."""
 
 import heapq
-import math
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwatch.llm.batches import with_computed
@@ -26,7 +24,8 @@ MIN_LIFT = 8
 MIN_GAIN = 5.0
 # A stem stays if its words that are no terms of their own are this many times as frequent among toxic documents.
 MIN_STEM_LIFT = 2
-MAX_CANDIDATES = 5_000
+# Candidates are fetched this many at a time, as often as it takes. The lexicon doesn't depend on the number.
+CANDIDATES_PER_FETCH = 5_000
 MAX_HARMLESS_WORDS = 50_000
 
 
@@ -43,79 +42,111 @@ def _as_terms(words: DataFrame) -> DataFrame:
     return words.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
 
 
-def _covers(term: str, other: str) -> bool:
-    return term == other or (term.endswith(STEM_MARK) and other.startswith(term.removesuffix(STEM_MARK)))
+def _covering(term: str) -> set[str]:
+    """A term and its stems."""
+    return {term, *(term[:size] + STEM_MARK for size in STEM_LENGTHS)}
 
 
-def _precision(toxic: int, clean: int, toxic_share: float) -> float:
+def _precision(toxic: Column, clean: Column, toxic_share: float) -> Column:
     """The share of toxic uses, drawn towards the usual one by one imagined use."""
     return (toxic + toxic_share) / (toxic + clean + 1)
 
 
-def _choose_terms(candidates: Sequence[Row], seeds: Collection[str], toxic_share: float) -> list[str]:
+def _unexplained(docs: Iterable[int], left: Mapping[int, float]) -> float:
+    return sum(left.get(doc, 1.0) for doc in docs)
+
+
+def _best_candidates(candidates: DataFrame, chosen: Collection[str], left: Mapping[int, float]) -> list[Row]:
+    """The next candidates by their present gain, among all that reach MIN_GAIN and that no chosen term covers."""
+
+    def compute(toxic: pa.Array) -> list[pa.Array]:
+        return [pa.array([_unexplained(docs.as_py(), left) for docs in toxic], pa.float64())]
+
+    term, gain = F.col("term"), F.col("unexplained") * F.col("strength")
+    stems = F.lit([stem[:-1] for stem in chosen if stem.endswith(STEM_MARK)]).cast("array<string>")
+    uncovered = candidates.where(~term.isin(*chosen) & ~F.exists(stems, lambda stem: term.startswith(stem)))
+    gaining = with_computed(uncovered, "toxic", compute, "unexplained double").where(gain >= MIN_GAIN)
+    return gaining.orderBy(-gain, term.endswith(STEM_MARK), -F.length(term), term).take(CANDIDATES_PER_FETCH)
+
+
+def _choose_terms(candidates: DataFrame, seeds: Collection[str]) -> list[str]:
     """Pick, one by one, the term that best explains the toxic documents that the terms so far explain least.
 
-    Every word of a toxic document that was copied many times is frequent among toxic documents, so frequency alone
+    Every word of a toxic document with many near copies is frequent among toxic documents, so frequency alone
     would fill the lexicon with harmless words. Here a document counts half as much for each term found in it.
+
+    Gains only fall, so a fetched term is the best of all as long as it ranks no lower than the last one fetched did.
+    When none does, all candidates are ranked anew.
     """
-    precision = {row.term: _precision(len(row.toxic), row.clean, toxic_share) for row in candidates}
-    toxic_docs = {row.term: row.toxic for row in candidates}
-    unexplained, chosen = defaultdict(lambda: 1.0), []
-
-    def choose(term: str) -> None:
-        chosen.append(term)
-        for doc in toxic_docs.get(term, ()):
-            unexplained[doc] /= 2
-
-    def rank(term: str) -> tuple[float, bool, int, str]:
-        gain = sum(unexplained[doc] for doc in toxic_docs[term]) * math.log(precision[term] / toxic_share)
-        return -gain, term.endswith(STEM_MARK), -len(term), term
-
-    for seed in seeds:
-        choose(seed)
-    queue = sorted(map(rank, toxic_docs))
-    while queue and -queue[0][0] >= MIN_GAIN:
-        *_, term = ranked = heapq.heappop(queue)
-        if rank(term) != ranked:
-            heapq.heappush(queue, rank(term))
-        elif not any(_covers(other, term) for other in chosen):
-            choose(term)
+    left, chosen = {}, list(seeds)
+
+    def explain(row: Row) -> None:
+        left.update({doc: left.get(doc, 1.0) / 2 for doc in row.toxic})
+
+    def rank(row: Row) -> tuple[float, bool, int, str]:
+        return -_unexplained(row.toxic, left) * row.strength, row.term.endswith(STEM_MARK), -len(row.term), row.term
+
+    for seed in candidates.where(F.col("term").isin(*seeds)).collect():
+        explain(seed)
+    while fetched := {row.term: row for row in _best_candidates(candidates, chosen, left)}:
+        queue, is_all = sorted(map(rank, fetched.values())), len(fetched) < CANDIDATES_PER_FETCH
+        last = queue[-1]
+        while queue and -queue[0][0] >= MIN_GAIN and (is_all or queue[0] <= last):
+            *_, term = ranked = heapq.heappop(queue)
+            if (present := rank(fetched[term])) != ranked:
+                heapq.heappush(queue, present)
+            elif not any(stem.endswith(STEM_MARK) and term.startswith(stem[:-1]) for stem in chosen):
+                chosen.append(term)
+                explain(fetched[term])
+        if is_all:
+            break
     return chosen
 
 
-def _weigh_families(candidates: Sequence[Row], chosen: Collection[str], toxic_share: float) -> dict[str, float]:
+def _weigh_families(candidates: DataFrame, chosen: Collection[str], toxic_share: float) -> dict[str, float]:
     """The weights of the chosen words, of the stems of all chosen terms, and of the candidates under these stems.
 
     A stem is weighed by its other words alone, since only those will be matched by it. Otherwise the beginning of one
     insult would take the credit for it, and put the blame on every word that begins alike.
     """
-    words = [row for row in candidates if not row.term.endswith(STEM_MARK)]
-    weights = {}
-    for head in (row for row in candidates if any(_covers(row.term, term) for term in chosen)):
-        family = [word for word in words if _covers(head.term, word.term)]
-        weights |= {word.term: _precision(word.uses, word.clean, toxic_share) for word in family}
-        toxic, clean = (head[count] - sum(word[count] for word in family) for count in ("uses", "clean"))
-        if toxic > 1 and toxic * (1 - toxic_share) >= MIN_STEM_LIFT * clean * toxic_share:
-            weights[head.term] = _precision(toxic, clean, toxic_share)
-    return weights
+    term, toxic, clean = F.col("term"), F.col("uses"), F.col("clean")
+    is_head = term.isin(*set().union(*map(_covering, chosen)))
+    family = _as_terms(candidates.where(~term.endswith(STEM_MARK)).withColumnRenamed("term", "word")).where(is_head)
+    heads = (
+        candidates.where(is_head)
+        .select(term, toxic, clean)
+        .union(family.select(term, -toxic, -clean))
+        .groupBy(term)
+        .agg(F.sum(toxic).alias("uses"), F.sum(clean).alias("clean"))
+        .where((toxic > 1) & (toxic * (1 - toxic_share) >= MIN_STEM_LIFT * clean * toxic_share))
+    )
+    lexicon = heads.union(family.select("word", toxic, clean).distinct())
+    return dict(sorted(lexicon.select(term, _precision(toxic, clean, toxic_share)).collect()))
 
 
 def _mine_terms(sample: DataFrame, uses: DataFrame, clean_words: DataFrame, seeds: Collection[str]) -> dict[str, float]:
     toxic, clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not toxic or not clean:
+        return dict.fromkeys(seeds, 1.0)
+    toxic_share = toxic / (toxic + clean)
     in_toxic = _as_terms(uses.where("label = 1")).groupBy("term")
     in_clean = _as_terms(clean_words).groupBy("term").agg(F.sum("count").alias("clean"))
-    candidates = (
+    candidates = materialize(
         in_toxic.agg(F.collect_set("doc_id").alias("toxic"), F.count("*").alias("uses"))
         .where(F.size("toxic") > 1)
         .join(in_clean, "term", "left")
         .select("term", "uses", F.sort_array("toxic").alias("toxic"), F.coalesce("clean", F.lit(0)).alias("clean"))
         .where(F.size("toxic") * float(clean) > F.col("clean") * float(MIN_LIFT * toxic))
-        .orderBy(F.size("toxic").desc(), "term")
-        .take(MAX_CANDIDATES)
+        .withColumn("strength", F.log(_precision(F.size("toxic"), F.col("clean"), toxic_share) / toxic_share))
     )
-    toxic_share = toxic / max(toxic + clean, 1)
-    chosen = _choose_terms(candidates, seeds, toxic_share)
-    return _weigh_families(candidates, chosen, toxic_share) | dict.fromkeys(seeds, 1.0)
+    return _weigh_families(candidates, _choose_terms(candidates, seeds), toxic_share) | dict.fromkeys(seeds, 1.0)
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The first of each group of documents that have the same label and the same `words`."""
+    wording = F.sha2(F.array_join(F.sort_array("words"), " "), 256)
+    firsts = materialize(sample.groupBy("label", wording).agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return sample.join(F.broadcast(firsts), "doc_id", "left_semi")
 
 
 def _lookalikes(clean_words: DataFrame, model: ToxicityModel) -> frozenset[str]:
@@ -143,13 +174,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to a sample of at most `max_docs` documents whose `label` in `labels` is 1 (toxic) or 0.
 
-    The lexicon holds the `seeds` and the words and stems that best explain the labels. Without labels, the model is
-    the seeds with the default weights.
+    The lexicon holds the `seeds` and the words and stems that best explain the labels, for which copies of a
+    document count once. Without labels, the model is the seeds with the default weights.
     """
     sample = labelled_sample(docs, labels, max_docs)
     sample = materialize(with_computed(sample, "text", _distinct_words, "words array<string>"))
-    uses = sample.select("doc_id", "label", F.explode("words").alias("word")).where(F.length("word") <= MAX_TERM_LENGTH)
+    unique = _without_copies(sample)
+    uses = unique.select("doc_id", "label", F.explode("words").alias("word")).where(F.length("word") <= MAX_TERM_LENGTH)
     clean_words = materialize(uses.where("label = 0").groupBy("word").count())
-    model = ToxicityModel(_mine_terms(sample, uses, clean_words, seeds))
+    model = ToxicityModel(_mine_terms(unique, uses, clean_words, seeds))
     model = replace(model, harmless=_lookalikes(clean_words, model))
     return replace(model, weights=_fit_weights(sample, model))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwatch.llm import queries
+from martwatch.llm import queries, toxicity_training
 from martwatch.llm.lexicon import Matcher, allowed_edits, normalize
 from martwatch.llm.toxicity import ToxicityModel, context_of, drop_toxic, score_toxicity
 from martwatch.llm.toxicity_training import fit_toxicity
@@ -116,6 +116,28 @@ def test_terms_and_stems_are_learned_but_not_the_words_of_a_copied_document(spar
     assert rows_of(drop_toxic(documents(spark, texts), model, 0.3), "doc_id") == [(1,)]
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_insults(spark, exact):
+    # The long text is made-up gibberish, and the German abuse is made up for the test too.
+    chance, insults = random.Random(4), ["trottel", "dummkopf", "mistkerl"]
+    long = " ".join("".join(chance.choices("bcfghjkqvxz", k=10)) for _ in range(2_000))
+    copies = [f"{long} idiot {'' if exact else number}" for number in range(50)]
+    rarer = [f"{prose(chance)} {insult}" for insult in insults * 8]
+    texts = [*copies, *rarer, *(prose(chance) for _ in range(400))]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [1] * 74 + [0] * 400))
+    assert set(insults) <= model.terms.keys()
+    assert not exact or not any(map(model.match, long.split()))
+
+
+def test_the_lexicon_is_the_same_however_few_candidates_are_fetched_at_a_time(spark, monkeypatch):
+    chance, insults = random.Random(5), ["zarnik", "grumpelak", "grumpelon", "blorf"]
+    texts = [f"{prose(chance)} {' '.join(chance.sample(insults, count))}" for count in [2] * 20 + [0] * 200]
+    docs, marks = documents(spark, texts), labels(spark, [1] * 20 + [0] * 200)
+    at_once = fit_toxicity(docs, marks)
+    monkeypatch.setattr(toxicity_training, "CANDIDATES_PER_FETCH", 2)
+    assert fit_toxicity(docs, marks) == at_once and all(map(at_once.match, insults))
+
+
 def test_the_beginning_of_one_insult_does_not_blame_words_that_begin_alike(spark):
     chance = random.Random(3)
     texts = [f"{prose(chance)} {ending}" for ending in ["worthless"] * 60 + ["work"] * 5 + [""] * 295]
