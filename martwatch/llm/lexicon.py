@@ -2,7 +2,7 @@
 
 The terms form a trie, and a word is run through the intersection of that trie with their Levenshtein automata. A state
 of the intersection is the set of trie nodes that the letters read so far can reach, each with the edits it took. States
-are built when first needed and then reused, so a word costs one lookup per letter, and most end after two or three.
+are built when first needed and then reused, so a word costs one lookup per letter, and most end after a few.
 """
 
 import re
@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# A term that ends in this mark is a stem: it matches, without edits, every word that begins with it.
+# A term that ends in this mark is a stem: it matches every word that begins with it or with a misspelling of it.
 STEM_MARK = "*"
 
 # Letters and digits, and between them the signs that are used to disguise letters.
@@ -42,7 +42,8 @@ def unmask(word: str) -> str:
 
 def allowed_edits(term: str) -> int:
     """Short terms lie close to ordinary words, so only longer ones may be misspelled."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    letters = len(term.removesuffix(STEM_MARK))
+    return 0 if letters < 5 else 1 if letters < 9 else 2
 
 
 class Match(NamedTuple):
@@ -52,6 +53,17 @@ class Match(NamedTuple):
     term: str
 
 
+def _nearest(matches: Iterable[Match | None]) -> Match | None:
+    """The allowed match with the fewest edits. On a tie a whole term wins, then the longest stem, then the first."""
+
+    def rank(match: Match) -> tuple[int, bool, int, str]:
+        is_stem = match.term.endswith(STEM_MARK)
+        return match.edits, is_stem, -len(match.term) if is_stem else 0, match.term
+
+    allowed = (match for match in matches if match and match.edits <= allowed_edits(match.term))
+    return min(allowed, key=rank, default=None)
+
+
 @dataclass(eq=False)
 class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
@@ -79,16 +91,17 @@ class _State:
 class Matcher:
     """Finds the term of a lexicon that a normalized word spells or misspells.
 
-    An edit inserts, drops or replaces a letter, or swaps two neighbours. The first letter must be right.
+    An edit inserts, drops or replaces a letter, or swaps two neighbours, anywhere in a term or a stem.
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
         root = _Node()
         for term in terms:
             node, is_stem = root, term.endswith(STEM_MARK)
+            root.max_edits = max(root.max_edits, allowed_edits(term))
             for letter in normalize(term.removesuffix(STEM_MARK)):
                 node = node.children.setdefault(letter, _Node())
-                node.max_edits = max(node.max_edits, 0 if is_stem else allowed_edits(term))
+                node.max_edits = max(node.max_edits, allowed_edits(term))
             node.stem, node.term = (term, node.term) if is_stem else (node.stem, term)
         self._states: dict[frozenset[_Position], _State] = {}
         self._start = self._state([_Position(root, 0)])
@@ -104,9 +117,8 @@ class Matcher:
                     reached.extend(_Position(child, edits + 1) for child in node.children.values())
         key = frozenset(positions)
         if key not in self._states:
-            ends = (Match(edits, node.term) for node, edits, owed in key if node.term and not owed)
-            match = min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
-            stem = next((Match(0, node.stem) for node, edits, _ in key if node.stem and not edits), None)
+            match = _nearest(Match(edits, node.term) for node, edits, owed in key if node.term and not owed)
+            stem = _nearest(Match(edits, node.stem) for node, edits, owed in key if node.stem and not owed)
             self._states[key] = _State(key, match, stem)
         return self._states[key]
 
@@ -127,11 +139,12 @@ class Matcher:
         return state.following[letter]
 
     def match(self, word: str) -> Match | None:
-        """The term that equals the word, else its longest stem, else the nearest term, the first on a tie."""
+        """The term that equals the word, else its longest stem, else the nearest term or stem."""
         state, stem = self._start, None
         for letter in word:
             state = state.following.get(letter) or self._step(state, letter)
             if not state.positions:
                 return stem
-            stem = state.stem or stem
-        return state.match if state.match and not state.match.edits else stem or state.match
+            if state.stem:
+                stem = _nearest([stem, state.stem])
+        return _nearest([stem, state.match]) if stem else state.match

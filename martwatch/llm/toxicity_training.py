@@ -26,7 +26,6 @@ MIN_GAIN = 5.0
 MIN_STEM_LIFT = 2
 # Candidates are fetched this many at a time, as often as it takes. The lexicon doesn't depend on the number.
 CANDIDATES_PER_FETCH = 5_000
-MAX_HARMLESS_WORDS = 50_000
 
 
 def _distinct_words(texts: pa.Array) -> list[pa.Array]:
@@ -156,7 +155,7 @@ def _lookalikes(clean_words: DataFrame, model: ToxicityModel) -> frozenset[str]:
         return [pa.array([bool(match and match.edits) for match in map(model.match, words.to_pylist())])]
 
     lookalikes = with_computed(clean_words, "word", compute, "resembles boolean").where("resembles")
-    return frozenset(row.word for row in lookalikes.orderBy(F.desc("count"), "word").take(MAX_HARMLESS_WORDS))
+    return frozenset(row.word for row in lookalikes.select("word").collect())
 
 
 def _fit_weights(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:

@@ -37,7 +37,7 @@ def test_the_automaton_finds_the_term_that_the_edit_distance_finds(terms, chance
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(word) + 1)
             word = word[:place] + chance.choice(["", "a", "b", "ba"]) + word[place + chance.randrange(3) :]
-        near = [(distance(word[1:], term[1:]), term) for term in terms if word[:1] == term[0]]
+        near = [(distance(word, term), term) for term in terms]
         assert matcher.match(word) == min((hit for hit in near if hit[0] <= allowed_edits(hit[1])), default=None)
 
 
@@ -48,6 +48,22 @@ def test_misspelled_and_disguised_terms_are_found():
     assert not any(map(model.match, "idiom scam scuma cupid studio dumps 1 i".split()))
 
 
+def test_the_first_letter_may_be_misspelled():
+    found = [ToxicityModel().match(word) for word in ("ldiot", "tupid", "omron", "xloser", "xcum")]
+    assert found == [(1, "idiot"), (1, "stupid"), (1, "moron"), (1, "loser"), None]
+
+
+def test_a_stem_may_be_misspelled_like_a_term_of_its_length():
+    matcher = Matcher(["grumpel*", "dumb*"])
+    assert {matcher.match(word) for word in ("grumplezzy", "rumpelzzy", "grampels", "grumppel")} == {(1, "grumpel*")}
+    assert matcher.match("grumpels") == (0, "grumpel*") and not any(map(matcher.match, ["grampals", "numbers"]))
+
+
+def test_ordinary_words_one_first_letter_away_are_learned_as_harmless(spark):
+    model = fit_toxicity(documents(spark, ["you loser", "come closer to the pitch"]), labels(spark, [1, 0]))
+    assert model.harmless == {"closer", "pitch"} and model.match("xloser")
+
+
 @pytest.mark.parametrize(
     "masked", ["m o r o n", "m.0.r.0.n", "mo-ron", "m_o_r_o_n", "mo\u200bron", "mörôn", "m\u043er\u043en", "ｍｏｒｏｎ"]
 )
