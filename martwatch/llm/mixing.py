@@ -21,6 +21,8 @@ from martwatch.operators.execution import materialize
 
 # Weights are rounded to this many parts if they need more. This bounds the period, which is broadcast.
 MAX_PARTS = 10_000
+# Rounding would cost a source of fewer parts over 1% of its size, so such sources are mixed as one.
+MIN_OWN_PARTS = 100
 SLICES_PER_EPOCH = 4096
 # Appending copies an array, so a period is filled in runs of this many slots.
 _RUN_SLOTS = 128
@@ -32,27 +34,41 @@ def _size(size: Column | None) -> Column:
     return F.greatest((F.length("text") if size is None else size).cast("bigint"), F.lit(0)).alias("size")
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> dict[str | None, int]:
-    """Weights that keep large sources from dominating, and that no source is too small to meet.
+def damped_weights(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> dict[str | None, float]:
+    """Weights, in parts of MAX_PARTS, that keep large sources from dominating and that no source is too small to meet.
 
-    A source up to the mean size is taken whole; one of x times the mean counts as x ** exponent times the mean. The
-    weights are in parts of MAX_PARTS. Sources too small for one part, and the null source, share the key None.
+    A source up to the mean size counts in full; one of x times the mean counts as x ** exponent times the mean.
+    A weight of its own is rounded down, which costs a source that counts in full less than 1% of its size.
+
+    The key None pools the null source, sources under one part, and those that count in full but are under
+    MIN_OWN_PARTS. Its weight isn't rounded, so the pool is taken whole, unless it holds a damped source. Then all its
+    members share that loss, and a small source keeps its own weight if rounding costs it less.
     """
     sizes = docs.select("source", _size(size)).where("size > 0").groupBy("source").agg(F.sum("size").alias("size"))
     sizes = materialize(sizes)
     mean = F.lit(sizes.agg(F.avg("size")).first()[0])
     damped = F.least("size", mean * F.pow(F.col("size") / mean, exponent))
     parts = MAX_PARTS * damped / F.lit(sizes.agg(F.sum(damped)).first()[0])
-    pooled = sizes.groupBy(F.when(parts >= 1, F.col("source"))).agg(F.floor(F.sum(parts) + 1e-6).alias("parts"))
-    return dict(pooled.where("parts > 0").collect())
-
-
-def _quotas(weights: Sequence[float]) -> list[int]:
-    """The slots that each source gets in a period."""
-    exact = [Fraction(weight / max(weights)).limit_denominator(MAX_PARTS**2) for weight in weights]
-    shares = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PARTS)
-    return [max(round(share * period), 1) for share in shares]
+    must_pool = F.isnull("source") | (parts < 1)
+    pool_rate = F.lit(sizes.where(must_pool).agg(F.sum(damped) / F.sum("size")).first()[0] or 1.0)
+    small = (parts < MIN_OWN_PARTS) & (damped / F.col("size") > 1 - 1e-9)
+    pooled = must_pool | (small & (F.floor(parts) <= parts * pool_rate))
+    weights = sizes.groupBy(F.when(~pooled, F.col("source"))).agg(F.sum(parts)).collect()
+    # The last digits of a sum depend on the order of its rows.
+    return {source: float(f"{own:.10g}") if source is None else math.floor(own + 1e-6) for source, own in weights}
+
+
+def _slots(weights: Weights) -> dict[str | None, Fraction]:
+    """The slots that each source is due in a period, before rounding. Weights in whole parts stay whole."""
+    largest = max(weights.values(), default=1)
+    exact = {source: Fraction(weight / largest).limit_denominator(MAX_PARTS**2) for source, weight in weights.items()}
+    total = sum(exact.values())
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    in_parts = all(weight % 1 == 0 for source, weight in weights.items() if source is not None)
+    if in_parts and (period > MAX_PARTS or not all(exact.values())):
+        if scale := math.floor(MAX_PARTS / sum(weights.values()) + 1e-9):
+            return {source: Fraction(float(weight)) * scale for source, weight in weights.items()}
+    return {source: weight / total * min(period, MAX_PARTS) for source, weight in exact.items()}
 
 
 def _floor_ratio(numerator: Column, denominator: Column) -> Column:
@@ -100,6 +116,8 @@ class Mixture:
     Without that key they are left out, as are sources of weight 0 and documents of no size. The size is the length of
     the text unless a column is given, such as a count of tokens, or the constant 1 to mix by documents. The mix ends
     when the first source is used up, so it is empty or very short if a source with a weight has no documents.
+    The share of None alone is rounded up, not to the nearest slot. If it runs out early because of that, its slots stay
+    empty and the mix goes on; a block of it that is released within the mix is taken even if its slot lies beyond.
     A small source lasts longer with several `epochs`, in each of which its documents come again in a new order.
     Repeated rows are documents of their own. Ties between deadlines go to the source whose name sorts first.
     """
@@ -116,7 +134,10 @@ class Mixture:
         if block_size < 1 or len(weights) > MAX_PARTS or not all(0 <= weight < math.inf for weight in weights.values()):
             raise ValueError(f"a mix needs a positive block size and up to {MAX_PARTS} finite weights, none negative")
         sources = sorted(filter(weights.get, weights), key=lambda source: (source is None, source))
-        quotas = _quotas([weights[source] for source in sources])
+        due = _slots({source: weights[source] for source in sources})
+        quotas = [max(math.ceil(slots) if source is None else round(slots), 1) for source, slots in due.items()]
+        self._pool_due = F.lit(float(due.get(None, 0)))
+        self._rounded_up = (F.col("lane") == len(sources) - 1) & F.lit(None in due and due[None] < quotas[-1])
         self._docs, self._block_size, self._period = docs, F.lit(block_size), sum(quotas)
         self._quotas = F.lit(quotas).cast("array<bigint>")
         self._quota = F.get(self._quotas, "lane")
@@ -151,10 +172,16 @@ class Mixture:
         every_lane = self._places.select(F.col("lane").cast("int"), F.lit(0).alias("size"))
         lanes = self._slices.select("lane", "size").union(every_lane).groupBy("lane").agg(F.sum("size").alias("size"))
         lacking = lanes.withColumn("block", _floor_ratio(F.col("size") + self._block_size - 1, self._block_size))
-        supported = F.min(F.ceil(F.col("size") / self._block_size * self._period / self._quota))
-        length = F.least(F.greatest(supported, F.count("slot")), F.min("slot"))
+        due = F.when(self._rounded_up, self._pool_due).otherwise(self._quota)
+        supported = F.min(F.ceil(F.try_divide(F.col("size") / self._block_size * self._period, due)))
+        first_lack = F.min(F.when(~self._rounded_up | (F.col("size") == 0), F.col("slot")))
+        length = F.least(F.greatest(supported, F.count("slot")), first_lack)
         return self._with_slot(lacking).agg(length).first()[0]
 
+    def _selected(self) -> Column:
+        release, _ = _window(F.col("block"), self._quota, self._period)
+        return F.when(self._rounded_up, release).otherwise(F.col("slot")) < self.length
+
     def _laid_out(self, row: Column) -> DataFrame:
         """Each document's `offset` in its source: the size of the slices before its own, and of its slice before it."""
 
@@ -188,11 +215,11 @@ class Mixture:
             release.alias("release"),
             deadline.alias("deadline"),
             "slot",
-            F.coalesce(F.col("slot") < self.length, F.lit(False)).alias("selected"),
+            F.coalesce(self._selected(), F.lit(False)).alias("selected"),
         )
 
     def documents(self) -> DataFrame:
         """The whole documents that begin within the mix, in the order in which they do, with all their columns."""
         laid_out = self._laid_out(packed(self._docs))
         begun = self._with_slot(laid_out.withColumn("block", _floor_ratio(F.col("offset"), self._block_size)))
-        return begun.where(F.col("slot") < self.length).orderBy("slot", "offset").select("row.*")
+        return begun.where(self._selected()).orderBy("slot", "offset").select("row.*")

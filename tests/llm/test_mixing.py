@@ -109,6 +109,22 @@ def test_only_sources_above_the_mean_are_damped_and_tiny_ones_are_pooled(spark):
     assert damped_weights(corpus(spark, a=[19_998], b=[1], c=[1], d=[0]), exponent=1) == {"a": 9999, None: 1}
 
 
+@pytest.mark.parametrize(("small", "block_size"), [(190, 10), (30, 10), (30, 8192)])
+def test_a_small_source_is_taken_whole_and_does_not_end_the_mix(spark, small, block_size):
+    docs = corpus(spark, a=[1_000] * 500, b=[1_000] * 500, small=[10] * (small // 10))
+    mixture = Mixture(docs, damped_weights(docs, exponent=1), block_size)
+    taken = Counter(source for (source,) in rows_of(mixture.documents(), "source"))
+    assert taken["small"] == small // 10 and min(taken["a"], taken["b"]) >= 499
+
+
+def test_a_long_tail_is_taken_whole_while_large_sources_stay_damped(spark):
+    tail = {f"tail{number}": [1] * (3 + number) for number in range(30)}
+    docs = corpus(spark, a=[100] * 2_000, b=[100] * 500, **tail)
+    taken = Counter(source for (source,) in rows_of(Mixture(docs, damped_weights(docs), 1).documents(), "source"))
+    assert all(taken[source] == len(own) for source, own in tail.items())
+    assert taken["a"] == pytest.approx(396, abs=2) and taken["b"] == pytest.approx(198, abs=2)
+
+
 def test_the_job_keeps_every_sample_source_within_one_block(spark, data_root):
     selected = queries.source_mix(spark, f"{data_root}/sf0.01").where("selected")
     slots = sorted(set(rows_of(selected, "slot", "source", "target_weight")))
