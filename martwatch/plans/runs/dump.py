@@ -20,7 +20,10 @@ LOGGED_STATUSES = ("OK", "error", "skipped", "running", "unknown")
 
 
 def dump_intermediates(lines: DataFrame, metrics: DataFrame, folder: str, now: datetime) -> dict[str, DataFrame]:
-    """Write every stage of the monitor to a new dump inside `folder`, and return the data sets as read back."""
+    """Write every stage of the monitor to a new dump inside `folder`, and return the data sets as read back.
+
+    The files are gzipped, since as plain text they would be many times the size of the stored log.
+    """
     spark = lines.sparkSession
     dump = f"{folder}/dump-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     # The log is read once, for the lines that name an event or have a JSON escape that could spell one.
@@ -40,8 +43,8 @@ def dump_intermediates(lines: DataFrame, metrics: DataFrame, folder: str, now: d
     run_together(
         spark,
         [
-            partial(write_json_lines, raw_events, f"{dump}/raw_events"),
-            *(partial(write_csv, rows, f"{dump}/{name}") for name, rows in tables.items()),
+            partial(write_json_lines, raw_events, f"{dump}/raw_events", compression="gzip"),
+            *(partial(write_csv, rows, f"{dump}/{name}", compression="gzip") for name, rows in tables.items()),
             partial(_log_status_counts, statuses),
         ],
     )

@@ -50,7 +50,7 @@ def node_finishes(
 def run_log_records(
     spark: SparkSession, source: str, target: str | None = None, window: TimeWindow = ALL_TIME
 ) -> DataFrame:
-    """Export the run records of the log as CSV, and give them as read back."""
+    """Export the run records of the log as gzipped CSV, and give them as read back."""
     return record_files.export_records(_lines(spark, source), target or new_folder(spark, "run_records"), window)
 
 

@@ -1,3 +1,7 @@
+import csv
+import gzip
+import io
+import json
 import logging
 
 import pytest
@@ -398,3 +402,60 @@ def test_a_dump_leaves_earlier_ones_in_place(spark, data_root, tmp_path, caplog)
         queries.run_debug_dump(spark, f"{data_root}/sf0.001", str(tmp_path))
     assert [len(list(dump.iterdir())) for dump in tmp_path.iterdir()] == [7, 7]
     assert "models: {'OK'" in caplog.text and "tests: {'OK'" in caplog.text
+
+
+AWKWARD_ERROR = 'no column "é",\nin line 2'
+
+
+@pytest.fixture
+def repeated_builds(tmp_path):
+    """Made-up inputs: 500 builds, each with a failing model, a passing test and a metric sample."""
+    messages, samples = [], []
+    for number in range(500):
+        run = f"run-{number}"
+        messages += [
+            event("Q011", A, invocation=run),
+            event("Q012", A, invocation=run, status="error", msg=AWKWARD_ERROR),
+            event("Q007", "test.shop.unique_a", invocation=run, status="pass"),
+        ]
+        session = {"job_name": run, "job_run_id": "wh_build_a_14032025"}
+        samples.append(session | {"metric_name": "load", "metric_type": "gauge", "sampled_at": NOW, "value": 0.5})
+    return input_folder(tmp_path / "in", run_log_lines=log_rows(messages), metric_samples=samples)
+
+
+def unpacked(folder):
+    """The text of each file of an export, which has to take under a fifth of that text's size on disk."""
+    files = {path: path.read_bytes() for path in folder.glob("part-*")}
+    texts = [gzip.decompress(stored) if path.suffix == ".gz" else stored for path, stored in files.items()]
+    assert 5 * sum(map(len, files.values())) < sum(map(len, texts)), folder.name
+    return [text.decode() for text in texts]
+
+
+def unpacked_csv(folder):
+    return [row for text in unpacked(folder) for row in csv.DictReader(io.StringIO(text))]
+
+
+def test_a_dump_holds_every_row_in_a_fraction_of_the_space(spark, tmp_path, repeated_builds):
+    counts = dict(rows_of(queries.run_debug_dump(spark, repeated_builds, f"{tmp_path}/out")))
+    (dump,) = (tmp_path / "out").iterdir()
+    written = {name: unpacked_csv(dump / name) for name in counts if name != "raw_events"}
+    written["raw_events"] = [json.loads(line) for text in unpacked(dump / "raw_events") for line in text.splitlines()]
+    assert {name: len(rows) for name, rows in written.items()} == counts
+    assert counts == {
+        "raw_events": 1500,
+        "all_records": 2500,
+        "model_records": 1500,
+        "test_records": 1000,
+        "classified_models": 500,
+        "classified_tests": 500,
+        "session_metrics": 500,
+    }
+    assert {row["event_id"] for row in written["raw_events"]} == set(range(1500))
+    assert {row["error_message"] for row in written["model_records"]} == {"", AWKWARD_ERROR}
+
+
+def test_exported_records_take_a_fraction_of_the_space_and_can_be_imported(spark, tmp_path, repeated_builds):
+    exported = queries.run_log_records(spark, repeated_builds, f"{tmp_path}/out")
+    errors = [row["error_message"] for row in unpacked_csv(tmp_path / "out")]
+    assert sorted(errors) == [""] * 1500 + [AWKWARD_ERROR] * 1000
+    assert_rows(rows_of(record_files.read_records(spark, f"{tmp_path}/out"), *RECORD_COLUMNS), rows_of(exported))
